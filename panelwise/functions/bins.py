@@ -10,14 +10,13 @@ HISTOGRAM_BINS = 30
 EDGE_TOLERANCE = 5e-10
 
 
-def equal_width_bin(value: Column, low: Column, high: Column, bins: int = HISTOGRAM_BINS) -> Column:
-    """The value's bin in `[low, high]`, the last bin closed; -1 below and `bins` above."""
-    inside = F.floor(bins * (value - low) / F.nullif(high - low, F.lit(0.0)) + EDGE_TOLERANCE)
-    return (
-        F.when(value < low, -1)
-        .when(value > high, bins)
-        .when(value.isNotNull(), F.least(inside, F.lit(bins - 1)))
-        .cast("int")
+def equal_width_bin(name: str, low: float, high: float, bins: int = HISTOGRAM_BINS) -> Column:
+    """A column's bin in `[low, high]`, the last bin closed; -1 below and `bins` above."""
+    low, high = f"double('{low!r}')", f"double('{high!r}')"
+    inside = f"floor(try_divide({bins} * ({name} - {low}), {high} - {low}) + {EDGE_TOLERANCE})"
+    return F.expr(
+        f"""CASE WHEN {name} < {low} THEN -1 WHEN {name} > {high} THEN {bins}
+        WHEN {name} IS NOT NULL THEN int(least({inside}, {bins - 1})) END"""
     )
 
 

@@ -100,7 +100,7 @@ def synthetic_rows(
         f"{key} AS base_id",
         "donor_id AS neighbour_id",
         "share",
-        *(f"base.{name} + share * (donor.{name} - base.{name}) AS {name}" for name in features),
+        *(f"base.{name} + share * (donor_{name} - base.{name}) AS {name}" for name in features),
         f"{sizes.minority_label} AS label",
     )
 

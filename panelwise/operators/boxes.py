@@ -166,6 +166,12 @@ def nearest_in_block(
     Returns their row numbers (-1 where there are fewer) and nearness; ties go to the earlier row.
     Only boxes within `reach` times the current k-th nearness are opened, so 1 is exact.
     """
+    # Equal queries are answered once.
+    asked = np.column_stack([queries, wanted, radius])
+    as_bytes = np.ascontiguousarray(asked).view(f"V{asked.itemsize * asked.shape[1]}").ravel()
+    _, distinct, copy_of = np.unique(as_bytes, return_index=True, return_inverse=True)
+    queries, wanted, radius = queries[distinct], wanted[distinct], radius[distinct]
+
     cuts = Cuts.through(donors, LEAF_ROWS)
     leaf = cuts.leaf_of(donors)
     members = _rows_by_value(leaf)
@@ -193,7 +199,7 @@ def nearest_in_block(
             scan(node, rows[home[rows] != node])
         elif len(rows):
             pending += [(left + 1, rows), (left, rows)]
-    best.sort()
+    best = np.sort(best)[copy_of]
     return np.where(best.imag < len(donors), best.imag, -1).astype(int), best.real
 
 

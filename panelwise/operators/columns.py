@@ -4,7 +4,7 @@ import logging
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
@@ -46,16 +46,14 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def with_cuts_below(
-    frame: DataFrame, name: str, value: Column, cuts: Column, n_cuts: int
-) -> DataFrame:
-    """Add how many of the ascending `cuts` lie strictly below `value`.
+def with_cuts_below(frame: DataFrame, name: str, value: str, cuts: str, n_cuts: int) -> DataFrame:
+    """Add how many entries of the ascending array `cuts` lie strictly below `value`.
 
     This is a binary search unrolled into projections, so it stays inside generated code.
     """
     frame = frame.withColumn(name, F.lit(0))
     for power in reversed(range(n_cuts.bit_length())):
-        ahead = F.col(name) + 2**power
-        passed = F.try_element_at(cuts, ahead) < value
-        frame = frame.withColumn(name, F.when(passed, ahead).otherwise(F.col(name)))
+        ahead = f"{name} + {2**power}"
+        step = f"IF(try_element_at({cuts}, {ahead}) < {value}, {ahead}, {name})"
+        frame = frame.withColumn(name, F.expr(step))
     return frame

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from panelwise.functions.cells import add_up
 from panelwise.operators.columns import for_every_column
-from panelwise.operators.lookup import GroupLookup
+from panelwise.operators.lookup import GroupLookup, attach
 from panelwise.operators.neighbours import EXACT, NEIGHBOURS, NeighbourIndex, Space
 from panelwise.operators.quantiles import value_counts
 from panelwise.schema import KEY
@@ -52,7 +52,7 @@ def fill_with_mode(frame: DataFrame, column: str) -> DataFrame:
     counts = frame.where(F.isnotnull(column)).groupBy(column).count()
     mode = counts.orderBy(F.desc("count"), column).select(F.col(column).alias("_mode"))
     filled = {column: F.coalesce(column, "_mode"), "was_missing": F.isnull(column)}
-    return GroupLookup(mode.limit(1), ()).attach(frame).withColumns(filled).drop("_mode")
+    return attach(frame, mode.limit(1), ()).withColumns(filled).drop("_mode")
 
 
 class Imputer:

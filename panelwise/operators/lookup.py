@@ -11,12 +11,14 @@ from panelwise.sources.storage import checkpoint
 BROADCAST_NUMBERS = 4_000_000
 # Beyond that, a group's rows are spread so that about this many meet in one task.
 ROWS_PER_SALT = 2_000_000
+# Only the largest groups are salted, which bounds the list of them. The rest join as they are.
+MAX_SALTED_GROUPS = 100_000
 
 
 class GroupLookup:
     """A table with one fixed-width row per group, computed once and attached on demand.
 
-    Null is a group like any other. Without key columns there is one row, which is attached as
+    Null is a group like any other. Without key columns there is one `row`, which is attached as
     literals. A table that is measured to be small is broadcast. A larger one is joined, with
     every hot group salted in proportion to its size.
 
@@ -25,41 +27,44 @@ class GroupLookup:
 
     def __init__(self, values: DataFrame, on: Sequence[str], width: int | None = None):
         self._on = list(on)
-        self._schema = values.schema
+        types = values.dtypes
         if self._on:
             self._values = checkpoint(values)
-            self._is_small = _is_small(self._values.count(), width or len(self._schema))
+            self._is_small = _is_small(self._values.count(), width or len(types))
         else:
-            self.row = values.first() or dict.fromkeys(self._schema.names)
+            self.row = values.first() or dict.fromkeys(values.columns)
+            self._literals = {name: F.lit(self.row[name]).cast(kind) for name, kind in types}
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add the group's values to each row; they are null for a group that is not listed."""
         if not self._on:
-            return rows.withColumns(
-                {f.name: F.lit(self.row[f.name]).cast(f.dataType) for f in self._schema}
-            )
+            return rows.withColumns(self._literals)
         if self._is_small:
-            return left_join(rows, F.broadcast(self._values), self._on)
+            return _left_join(rows, F.broadcast(self._values), self._on)
         return self._attach_salted(rows)
 
     def _attach_salted(self, rows: DataFrame) -> DataFrame:
         sizes = rows.groupBy(*self._on).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
-        # Only the largest groups are salted, which bounds the broadcast. The rest join unsalted.
-        hottest = sizes.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(100_000)
+        hottest = sizes.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_SALTED_GROUPS)
         hot = F.broadcast(checkpoint(hottest))
         salts = F.coalesce("_salts", F.lit(1))
-        spread = left_join(rows, hot, self._on).withColumn(
+        spread = _left_join(rows, hot, self._on).withColumn(
             "_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts)
         )
-        copies = left_join(self._values, hot, self._on).withColumn(
+        copies = _left_join(self._values, hot, self._on).withColumn(
             "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
         )
-        joined = left_join(spread.drop("_salts"), copies.drop("_salts"), [*self._on, "_salt"])
+        joined = _left_join(spread.drop("_salts"), copies.drop("_salts"), [*self._on, "_salt"])
         return joined.drop("_salt")
 
 
-def _is_small(n_rows: int, width: int) -> bool:
-    return n_rows * width <= BROADCAST_NUMBERS
+def attach(
+    rows: DataFrame, values: DataFrame, on: Sequence[str], max_rows: int | None = None
+) -> DataFrame:
+    """Use a `GroupLookup` once. A known bound on its rows can save the jobs that measure it."""
+    if on and max_rows is not None and _is_small(max_rows, len(values.columns)):
+        return _left_join(rows, F.broadcast(values), on)
+    return GroupLookup(values, on).attach(rows)
 
 
 def broadcast_if_small(frame: DataFrame, max_rows: int, width: int) -> DataFrame:
@@ -67,8 +72,12 @@ def broadcast_if_small(frame: DataFrame, max_rows: int, width: int) -> DataFrame
     return F.broadcast(frame) if _is_small(max_rows, width) else frame
 
 
-def left_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+def _is_small(n_rows: int, width: int) -> bool:
+    return n_rows * width <= BROADCAST_NUMBERS
+
+
+def _left_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """A left equi-join in which null keys match each other."""
     renamed = {name: f"_right_{name}" for name in on}
-    matches = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
+    matches = F.expr(" AND ".join(f"{name} <=> {other}" for name, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), matches, "left").drop(*renamed.values())

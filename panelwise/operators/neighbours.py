@@ -5,7 +5,7 @@ two shuffles by cell, after Lu et al., "Efficient Processing of k Nearest Neighb
 MapReduce" (2012):
 
 1. Each query visits one home cell. Its k-th nearest donor there gives it a radius.
-2. It visits every cell whose bounding box reaches into that radius, and the best k are kept.
+2. It visits the other cells whose bounding box reaches into that radius, and the best k are kept.
 
 No donor outside those cells can be nearer, so the sample affects the cost but never the result.
 Groups are just two more axes of the space: a hot group is cut into many cells, while small groups
@@ -14,17 +14,16 @@ share one. Cells are counted before each shuffle and split further if either sid
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 import panelwise
-from panelwise.functions.cells import add_up
 from panelwise.operators.boxes import LABELS, LEAF_ROWS, Boxes, Cuts, nearest_in_block
 from panelwise.sources.storage import checkpoint
 from panelwise.sources.tables import small_table
@@ -51,6 +50,8 @@ MAX_VIEWS = 6
 # Keeping a donor in one more view costs about as much as this many comparisons.
 VIEW_COST = 400
 
+GROUP_LABELS = [f"_group_{number}" for number in range(LABELS)]
+
 
 @dataclass(frozen=True)
 class Space:
@@ -66,42 +67,51 @@ class Space:
 
     @property
     def axes(self) -> list[str]:
-        """The columns that hold a point: its group's labels, then its coordinates."""
-        return [f"_axis_{number}" for number in range(LABELS + len(self.coordinates))]
-
-    def gaps(self) -> Column:
-        """The bit mask of the coordinates that a row lacks."""
-        return add_up(F.isnull(name).cast("long") * 2**bit for bit, name in self._bits())
-
-    def point(self, hidden: Column | None = None) -> list[Column]:
-        """A row's axes. Coordinates in the bit mask `hidden` only show whether they are present."""
-        group = [part for name in self.by for part in (F.isnull(name), F.col(name))]
-        values = [F.col(name).cast("double") for name in self.coordinates]
-        if hidden is not None:
-            group.append(hidden)
-            values = [values[bit] * (1 - F.bit_get(hidden, F.lit(bit))) for bit, _ in self._bits()]
-        # Two 52-bit hashes, each exact as a double, stand for a group of any type.
-        labels = [F.shiftright(F.xxhash64(F.lit(n), *group), 12) * 1.0 for n in range(LABELS)]
-        return [axis.alias(name) for axis, name in zip(labels + values, self.axes, strict=True)]
+        """The columns that make a point: its group's labels, then its coordinates."""
+        return [*GROUP_LABELS, *self.coordinates]
+
+    def place(self, rows: DataFrame, view: str, *others: str) -> DataFrame:
+        """Select `others`, the axes, and `_view`: a bit mask of the coordinates to be hidden."""
+        group = "".join(f"isnull({name}), {name}, " for name in self.by)
+        # Two 52-bit hashes, each exact as a double, stand for a group of any type and a view.
+        labels = [
+            f"shiftright(xxhash64({seed}, {group}_view), 12) AS {label}"
+            for seed, label in enumerate(GROUP_LABELS)
+        ]
+        values = [f"double({name}) AS {name}" for name in self.coordinates]
+        return rows.withColumn("_view", F.expr(view)).selectExpr(*others, "_view", *labels, *values)
+
+    def fingerprints(self) -> list[str]:
+        """Two hashes, 128 bits in all, shared by placed rows that their view cannot tell apart."""
+        shown = ", ".join(
+            f"nvl({name} * (1 - bit_get(_view, {bit})), double('NaN'))"
+            for bit, name in enumerate(self.coordinates)
+        )
+        return [f"xxhash64({label}, {shown})" for label in GROUP_LABELS]
 
-    def _bits(self) -> Iterator[tuple[int, str]]:
-        return enumerate(self.coordinates)
+    def points(self, placed: pa.Table | pa.RecordBatch) -> np.ndarray:
+        """Placed rows as an array, in which a hidden coordinate only shows that it is present."""
+        points = _matrix(placed, self.axes)
+        hidden = placed["_view"].to_numpy()[:, None] >> np.arange(len(self.coordinates)) & 1
+        points[:, LABELS:] *= 1 - hidden
+        return points
 
 
 class NeighbourIndex:
     """Donors laid out for any number of searches for their `k` nearest; `key` breaks ties."""
 
     def __init__(self, donors: DataFrame, key: str, space: Space, k: int = NEIGHBOURS):
-        self._key, self._space, self._k = key, space, k
-        self._views: list[int] = []
-        self._boxes: Boxes | None = None
+        self._space, self._k = space, k
         size = donors.count()
-        if size <= CELL_ROWS:
-            self._donors = self._without_spare_copies(self._points(donors))
-            self._cell_sizes = {0: size}
-        else:
-            self._views = _choose_views(donors, key, space, size)
-            self._cut_into_cells(self._points(donors), size * (1 + len(self._views)))
+        self._views = _choose_views(donors, key, space, size) if size > CELL_ROWS else []
+        every_view = f"explode(array({', '.join(f'{view}L' for view in [0, *self._views])}))"
+        placed = space.place(donors, every_view, f"{key} AS donor_id")
+        self._donors = self._without_spare_copies(placed)
+        self._boxes: Boxes | None = None
+        if size > CELL_ROWS:
+            cuts = _cut_cells(placed, space, size * (1 + len(self._views)))
+            self._donors = _with_cell(self._donors, lambda batch: cuts.leaf_of(space.points(batch)))
+            self._boxes = _measure_cells(self._donors, cuts, space)
 
     def search(
         self,
@@ -113,203 +123,168 @@ class NeighbourIndex:
     ) -> DataFrame:
         """One row per query and each of its nearest donors, numbered from 1 in `place`.
 
-        `keys` identify a query row. If the column `wanted` names a coordinate, only donors that
-        have it qualify, and `donor_value` is their value of it. The result also holds the `carry`
-        columns, `donor_id`, the struct `donor` of its coordinates, `n_shared` and `squared_sum`.
+        `keys` identify a query row. The result holds them, the `carry` columns, `donor_id`, and
+        the `squared_sum` of differences over `n_shared` coordinates. If the column `wanted` names
+        a coordinate, only donors that have it qualify, and it is given as `donor_value`.
+        Otherwise every coordinate is given, as `donor_<name>`.
         """
+        space, boxes, k = self._space, self._boxes, self._k
         asked = [*keys, wanted] if wanted else list(keys)
-        visits = queries.select(
-            F.struct(*asked, *carry).alias("query"),
-            self._wanted_axis(wanted).alias("_wanted"),
-            *self._space.point(self._view_of_query()),
-            F.lit(math.inf).alias("_radius"),
+        # Every donor has axis 0, its group's label, so wanting that asks for nothing.
+        axis = f"array_position(array{tuple(space.axes)}, {wanted}) - 1" if wanted else "0L"
+        visits = space.place(
+            queries,
+            self._view_of_query(),
+            f"struct({', '.join([*asked, *carry])}) AS query",
+            f"{axis} AS _wanted",
+            "double('inf') AS _radius",
         )
-        if self._boxes is not None:
-            visits = checkpoint(self._cells_in_radius(checkpoint(self._home_cells(visits)), reach))
+        task = _Task(space, k, reach, whole_donors=wanted is None)
+        if boxes is None:
+            matches = self._meet(visits, {0: visits.count()}, task)
+        else:
+            at_home = _with_cell(
+                visits, lambda batch: boxes.home(space.points(batch), _wanted(batch), k)
+            )
+            matches = self._meet_in_two_steps(at_home, task)
         nearest_first = Window.partitionBy(*asked).orderBy("nearness", "donor_id")
         return (
-            self._matches(visits, reach)
-            .select("query.*", "*")
-            .drop("query")
+            matches.select("query.*", *matches.columns[1:])
             .repartition(*keys)
             .withColumn("place", F.row_number().over(nearest_first))
-            .where(F.col("place") <= self._k)
+            .where(f"place <= {k}")
             .drop("nearness")
         )
 
-    def _points(self, donors: DataFrame) -> DataFrame:
-        hidden = None
-        if self._views:
-            donors = donors.withColumn("_view", F.explode(F.lit([0, *self._views])))
-            hidden = F.col("_view").cast("long")
-        return donors.select(
-            F.col(self._key).alias("donor_id"),
-            F.struct(*self._space.coordinates).alias("donor"),
-            *self._space.point(hidden),
-        )
-
-    def _without_spare_copies(self, points: DataFrame) -> DataFrame:
+    def _without_spare_copies(self, placed: DataFrame) -> DataFrame:
         """Of equal donors only the first k can ever win. Spark drops the rest before shuffling."""
-        copy = F.row_number().over(Window.partitionBy(*self._space.axes).orderBy("donor_id"))
-        return points.withColumn("_copy", copy).where(F.col("_copy") <= self._k).drop("_copy")
-
-    def _cut_into_cells(self, points: DataFrame, size: int) -> None:
-        axes = self._space.axes
-        n_cells = min(size / CELL_ROWS, MAX_CELLS)
-        n_sampled = min(size, max(MIN_SAMPLE_ROWS, SAMPLE_ROWS_PER_CELL * n_cells))
-        sample = _to_array(_hash_sample(points.select(axes), axes, n_sampled / size).distinct())
-        cuts = Cuts.through(sample, math.ceil(n_sampled / n_cells))
-
-        def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch.append_column("_cell", pa.array(cuts.leaf_of(_matrix(batch, axes))))
-
-        distinct = self._without_spare_copies(points)
-        self._donors = checkpoint(distinct.mapInArrow(locate, _extended(distinct, "_cell long")))
-        extents = [F.array(*map(figure, axes)) for figure in (F.min, F.max, F.count)]
-        cells, *figures = zip(*self._donors.groupBy("_cell").agg(*extents).collect(), strict=True)
-        figures = [np.array(figure, dtype=float) for figure in figures]
-        self._boxes = Boxes.from_leaves(cuts, np.array(cells), figures, self._space.averaged)
-        self._cell_sizes = {cell: int(self._boxes.holders[cell, 0]) for cell in cells}
-
-    def _wanted_axis(self, wanted: str | None) -> Column:
-        if wanted is None:
-            return F.lit(0)
-        return F.array_position(F.lit(list(self._space.coordinates)), F.col(wanted)) - 1 + LABELS
-
-    def _view_of_query(self) -> Column | None:
-        """The view that hides the most, among those that hide only what the query lacks anyway."""
-        if not self._views:
-            return None
-        gaps = self._space.gaps()
-        widest_first = sorted(self._views, key=int.bit_count, reverse=True)
-        fits = [F.when(gaps.bitwiseAND(view) == view, view) for view in widest_first]
-        return F.coalesce(*fits, F.lit(0)).cast("long")
-
-    def _home_cells(self, visits: DataFrame) -> DataFrame:
-        boxes, axes, k = self._boxes, self._space.axes, self._k
-
-        def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                home = boxes.home(_matrix(batch, axes), batch["_wanted"].to_numpy(), k)
-                yield batch.append_column("_cell", pa.array(home))
-
-        return visits.mapInArrow(locate, _extended(visits, "_cell long"))
-
-    def _cells_in_radius(self, at_home: DataFrame, reach: float) -> DataFrame:
-        boxes, axes, search = self._boxes, self._space.axes, self._block_search()
-
-        def fan_out(visits: pa.Table, donors: pa.Table) -> pa.Table:
-            # Any k donors give a valid radius, so a quick look suffices here.
-            radius = search(visits, donors, APPROXIMATE)[1][:, -1]
-            home, wanted = visits["_cell"].to_numpy(), visits["_wanted"].to_numpy()
-            rows, cells = boxes.within(_matrix(visits, axes), wanted, reach * radius)
-            away = cells != home[rows]
-            # The home visit is repeated without a radius, so that it always finds k donors again.
-            radii = np.append(np.full(len(home), np.inf), radius[rows[away]])
-            return (
-                visits.drop_columns(["_radius", "_cell"])
-                .take(np.append(np.arange(len(home)), rows[away]))
-                .append_column("_radius", pa.array(radii))
-                .append_column("_cell", pa.array(np.append(home, cells[away])))
-            )
+        copies = f"PARTITION BY {', '.join(self._space.fingerprints())} ORDER BY donor_id"
+        numbered = placed.selectExpr("*", f"row_number() OVER ({copies}) AS _copy")
+        return numbered.where(f"_copy <= {self._k}").drop("_copy")
 
-        return self._meet(at_home, fan_out, at_home.schema, whole_cell=False)
-
-    def _matches(self, visits: DataFrame, reach: float) -> DataFrame:
-        axes, search = self._space.axes, self._block_search()
-
-        def match(visits: pa.Table, donors: pa.Table) -> pa.Table:
-            found, nearness = search(visits, donors, reach)
-            visits, donors = visits.take(np.nonzero(found >= 0)[0]), donors.take(found[found >= 0])
-            difference = _matrix(visits, axes[LABELS:]) - _matrix(donors, axes[LABELS:])
-            shown = donors.select([*axes[:LABELS], "donor"]).flatten()
-            values = _matrix(shown, shown.column_names)
-            return pa.table(
-                {
-                    "query": visits["query"],
-                    "donor_id": donors["donor_id"],
-                    "donor": donors["donor"],
-                    "donor_value": values[np.arange(len(values)), visits["_wanted"].to_numpy()],
-                    "nearness": nearness[found >= 0],
-                    "n_shared": (~np.isnan(difference)).sum(axis=1, dtype=np.int32),
-                    "squared_sum": np.nansum(difference**2, axis=1),
-                }
-            )
-
-        figures = "donor_value double, nearness double, n_shared int, squared_sum double"
-        carried = [visits.schema["query"], *self._donors.select("donor_id", "donor").schema]
-        schema = StructType([*carried, *StructType.fromDDL(figures)])
-        return self._meet(visits, match, schema, whole_cell=True)
-
-    def _block_search(self) -> Callable[[pa.Table, pa.Table, float], tuple[np.ndarray, np.ndarray]]:
-        axes, k, averaged = self._space.axes, self._k, self._space.averaged
-
-        def search(visits: pa.Table, donors: pa.Table, reach: float):
-            wanted, radius = visits["_wanted"].to_numpy(), visits["_radius"].to_numpy()
-            points = _matrix(visits, axes)
-            return nearest_in_block(points, wanted, radius, _matrix(donors, axes), k, averaged, reach)
-
-        return search
-
-    def _meet(
-        self,
-        visits: DataFrame,
-        work: Callable[[pa.Table, pa.Table], pa.Table],
-        schema: StructType,
-        whole_cell: bool,
-    ) -> DataFrame:
-        """Run `work` on bounded batches of a cell's visits and bounded blocks of its donors.
-
-        A visit meets every block of its cell if `whole_cell`, else just one.
-        """
-        layout = self._layout(visits)
+    def _view_of_query(self) -> str:
+        """The view that hides the most, among those that hide only what the query lacks anyway."""
+        choice = "0L"
+        for view in sorted(self._views, key=int.bit_count):
+            hidden = [name for bit, name in enumerate(self._space.coordinates) if view >> bit & 1]
+            choice = f"IF(coalesce({', '.join(hidden)}) IS NULL, {view}L, {choice})"
+        return choice
+
+    def _meet_in_two_steps(self, at_home: DataFrame, task: "_Task") -> DataFrame:
+        def demand(visits: DataFrame) -> dict[int, int]:
+            return dict(visits.groupBy("_cell").count().collect())
+
+        first = checkpoint(self._meet(at_home, demand(at_home), replace(task, cells=self._boxes)))
+        matches = first.where("_cell IS NULL").drop(*at_home.columns[1:])
+        onward = first.where("_cell IS NOT NULL").select(at_home.columns)
+        still_asked = demand(onward)
+        return matches.union(self._meet(onward, still_asked, task)) if still_asked else matches
+
+    def _meet(self, visits: DataFrame, demand: dict[int, int], task: "_Task") -> DataFrame:
+        """Run the task on every batch of a cell's visits with every block of its donors."""
+        spark = visits.sparkSession
+        layout = self._layout(demand, spark.sparkContext.defaultParallelism)
         n_tasks = sum(cell["_batches"] * cell["_blocks"] for cell in layout)
 
-        def by_task(side: DataFrame, batch: Column, block: Column):
+        def by_task(side: DataFrame, batch: str, block: str) -> GroupedData:
             if self._boxes is None:
-                side = side.withColumns({name: F.lit(size) for name, size in layout[0].items()})
+                sized = side.selectExpr("*", *(f"{n} AS {name}" for name, n in layout[0].items()))
             else:
                 # One row per visited cell, and `MAX_CELLS` bounds the cells.
-                sizes = "_cell long, _first long, _batches long, _blocks long"
-                side = side.join(F.broadcast(small_table(side.sparkSession, layout, sizes)), "_cell")
-            side = side.withColumn("_batch", batch).withColumn("_block", block)
-            task = F.col("_first") + F.col("_batch") * F.col("_blocks") + F.col("_block")
-            side = side.withColumn("_task", task.cast("int"))
-            side = side.drop("_first", "_batches", "_blocks", "_batch", "_block")
-            return side.repartitionById(max(n_tasks, 1), "_task").groupBy("_task")
-
-        def every(count: str) -> Column:
-            return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-
-        def one_of(count: str, key: str) -> Column:
-            return F.pmod(F.xxhash64(F.lit(count), key), count)
-
-        def run(visits: pa.Table, donors: pa.Table) -> pa.Table:
-            return work(visits.drop_columns("_task"), donors.sort_by("donor_id"))
+                sizes = small_table(spark, layout, ", ".join(f"{name} long" for name in layout[0]))
+                sized = side.join(F.broadcast(sizes), "_cell")
+            return (
+                sized.selectExpr("*", f"{batch} AS _batch", f"{block} AS _block")
+                .selectExpr(*side.columns, "_block", "int(_first + _batch * _blocks + _block) _task")
+                .repartitionById(max(n_tasks, 1), "_task")
+                .groupBy("_task")
+            )
 
-        blocks = every("_blocks") if whole_cell else one_of("_blocks", "query")
-        visit_side = by_task(visits, one_of("_batches", "query"), blocks)
-        donor_side = by_task(self._donors, every("_batches"), one_of("_blocks", "donor_id"))
-        return visit_side.cogroup(donor_side).applyInArrow(run, schema)
+        batches = by_task(
+            visits, "pmod(xxhash64(query), _batches)", "explode(sequence(0, _blocks - 1))"
+        )
+        blocks = by_task(
+            self._donors, "explode(sequence(0, _batches - 1))", "pmod(xxhash64(donor_id), _blocks)"
+        )
+        schema = task.schema(visits.schema, self._donors.schema["donor_id"])
+        return batches.cogroup(blocks).applyInArrow(lambda left, right: task(left, right), schema)
 
-    def _layout(self, visits: DataFrame) -> list[dict[str, int]]:
+    def _layout(self, demand: dict[int, int], cores: int) -> list[dict[str, int]]:
         """Each visited cell's first task number and its counts of batches and blocks."""
-        if self._boxes is None:
-            demand = {0: visits.count()}
-        else:
-            demand = dict(visits.groupBy("_cell").count().collect())
-        fair_share = sum(demand.values()) / visits.sparkSession.sparkContext.defaultParallelism
-        batch_rows = min(max(fair_share, MIN_BATCH_ROWS), BATCH_ROWS)
+        batch_rows = min(max(sum(demand.values()) / cores, MIN_BATCH_ROWS), BATCH_ROWS)
         layout, first = [], 0
-        for cell, n_visits in sorted(demand.items(), key=lambda item: -item[1]):
+        for cell, n_visits in sorted(demand.items(), key=lambda item: -item[1]) or [(0, 0)]:
+            n_donors = self._boxes.holders[cell, 0] if self._boxes and n_visits else 0
             batches = max(math.ceil(n_visits / batch_rows), 1)
-            blocks = max(math.ceil(self._cell_sizes.get(cell, 0) / BLOCK_ROWS), 1)
+            blocks = max(math.ceil(n_donors / BLOCK_ROWS), 1)
             layout.append({"_cell": cell, "_first": first, "_batches": batches, "_blocks": blocks})
             first += batches * blocks
         return layout
 
 
+@dataclass(frozen=True)
+class _Task:
+    """The work on one batch of visits and one block of donors.
+
+    It returns matches and, given the boxes of all `cells`, the visits that are still needed.
+    """
+
+    space: Space
+    k: int
+    reach: float
+    whole_donors: bool
+    cells: Boxes | None = None
+
+    @property
+    def donor_columns(self) -> list[str]:
+        shown = self.space.coordinates if self.whole_donors else ["value"]
+        return [f"donor_{name}" for name in shown]
+
+    def schema(self, visits: StructType, donor_id: StructField) -> StructType:
+        doubles = [*self.donor_columns, "nearness", "squared_sum"]
+        figures = StructType.fromDDL(" double, ".join([*doubles, "n_shared int"]))
+        query, *visit = visits
+        return StructType([query, donor_id, *figures, *(visit if self.cells else [])])
+
+    def __call__(self, visits: pa.Table, donors: pa.Table) -> pa.Table:
+        space, donors = self.space, donors.sort_by("donor_id")
+        points, wanted, radius = space.points(visits), _wanted(visits), visits["_radius"].to_numpy()
+        found, nearness = nearest_in_block(
+            points, wanted, radius, space.points(donors), self.k, space.averaged, self.reach
+        )
+        rows, places = np.nonzero(found >= 0)
+        chosen = donors.take(found[rows, places])
+        values = _matrix(chosen, space.axes)
+        difference = (points[rows] - values)[:, LABELS:]
+        shown = values.T[LABELS:] if self.whole_donors else [values[range(len(rows)), wanted[rows]]]
+        matches = pa.table(
+            {
+                "query": visits["query"].take(rows),
+                "donor_id": chosen["donor_id"],
+                **dict(zip(self.donor_columns, shown, strict=True)),
+                "nearness": nearness[rows, places],
+                "squared_sum": np.nansum(difference**2, axis=1),
+                "n_shared": (~np.isnan(difference)).sum(axis=1, dtype=np.int32),
+            }
+        )
+        if self.cells is None:
+            return matches
+        onward = self._onward(visits, points, nearness[:, -1])
+        return pa.concat_tables([matches, onward], promote_options="default")
+
+    def _onward(self, visits: pa.Table, points: np.ndarray, radius: np.ndarray) -> pa.Table:
+        # Any k donors give a valid radius, so just one of the home cell's blocks sends queries on.
+        sent = np.where(visits["_block"].to_numpy() == 0, self.reach * radius, np.nan)
+        rows, cells = self.cells.within(points, _wanted(visits), sent)
+        away = cells != visits["_cell"].to_numpy()[rows]
+        return (
+            visits.drop_columns(["_radius", "_cell", "_block", "_task"])
+            .take(rows[away])
+            .append_column("_radius", pa.array(radius[rows[away]]))
+            .append_column("_cell", pa.array(cells[away]))
+        )
+
+
 def _choose_views(donors: DataFrame, key: str, space: Space, size: int) -> list[int]:
     """Gap patterns that deserve a copy of the donors with those coordinates hidden.
 
@@ -317,33 +292,64 @@ def _choose_views(donors: DataFrame, key: str, space: Space, size: int) -> list[
     doubles its work. A view is never cut along what it hides. Queries are expected to have gaps
     like the donors' own; a poor choice costs time but changes no result.
     """
-    rows = _hash_sample(donors, [key], MIN_SAMPLE_ROWS / size).select(*space.coordinates)
-    sample = _to_array(rows)
-    present = [values[~np.isnan(values)] for values in sample.T]
+    rows = _hash_sample(donors, f"xxhash64({key})", MIN_SAMPLE_ROWS / size)
+    sample = space.points(space.place(rows, "0L").toArrow())
+    if not len(sample):
+        return []
+    group_shares = np.unique(sample[:, 0], return_counts=True)[1] / len(sample)
+    values = sample[:, LABELS:]
+    present = [column[~np.isnan(column)] for column in values.T]
     widths = np.array([np.ptp(np.quantile(v, [1 / 8, 7 / 8])) if len(v) else 0 for v in present])
     n_cuts = np.zeros(len(widths))
-    for _ in range(int(math.log2(size / LEAF_ROWS))):
+    for _ in range(int(math.log2(size * (group_shares @ group_shares) / LEAF_ROWS))):
         n_cuts[np.argmax(widths / 2**n_cuts)] += 1
-    patterns, counts = np.unique(np.isnan(sample), axis=0, return_counts=True)
-    queries_per_donor = counts * patterns.sum(axis=1) * ~patterns.all(axis=1) / max(len(sample), 1)
-    cost = queries_per_donor * LEAF_ROWS * 2 ** (patterns @ n_cuts)
+    patterns, counts = np.unique(np.isnan(values), axis=0, return_counts=True)
+    queries_per_donor = counts / len(sample) * patterns.sum(axis=1) * ~patterns.all(axis=1)
+    cost = queries_per_donor * LEAF_ROWS * (2 ** (patterns @ n_cuts) - 1)
     chosen = [row for row in np.argsort(-cost, kind="stable")[:MAX_VIEWS] if cost[row] > VIEW_COST]
     return [sum(2 ** int(bit) for bit in np.flatnonzero(patterns[row])) for row in chosen]
 
 
-def _hash_sample(frame: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
-    return frame.where(F.shiftrightunsigned(F.xxhash64(*columns), 11) < share * 2.0**53)
+def _cut_cells(placed: DataFrame, space: Space, size: int) -> Cuts:
+    """Cut a sample of the distinct points into cells that should hold equally many donors."""
+    n_cells = min(size / CELL_ROWS, MAX_CELLS)
+    n_sampled = min(size, max(MIN_SAMPLE_ROWS, SAMPLE_ROWS_PER_CELL * n_cells))
+    sample = _hash_sample(placed, space.fingerprints()[0], n_sampled / size)
+    hashes = [f"{expression} AS _hash_{n}" for n, expression in enumerate(space.fingerprints())]
+    distinct = sample.groupBy(*map(F.expr, hashes)).agg(
+        *(F.expr(f"min({name}) AS {name}") for name in ["_view", *space.axes])
+    )
+    return Cuts.through(space.points(distinct.toArrow()), math.ceil(n_sampled / n_cells))
+
+
+def _with_cell(placed: DataFrame, locate: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+    def add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("_cell", pa.array(locate(batch)))
+
+    nullable = [StructField(field.name, field.dataType) for field in placed.schema]
+    return checkpoint(placed.mapInArrow(add_cells, StructType(nullable).add("_cell", "long")))
 
 
-def _to_array(sample: DataFrame) -> np.ndarray:
-    return _matrix(sample.toArrow(), sample.columns)
+def _measure_cells(donors: DataFrame, cuts: Cuts, space: Space) -> Boxes:
+    extents = [
+        F.expr(f"array({', '.join(f'double({figure}({axis}))' for axis in space.axes)})")
+        for figure in ("min", "max", "count")
+    ]
+    cells, *figures = zip(*donors.groupBy("_cell").agg(*extents).collect(), strict=True)
+    figures = [np.array(figure, dtype=float) for figure in figures]
+    return Boxes.from_leaves(cuts, np.array(cells), figures, space.averaged)
+
+
+def _hash_sample(frame: DataFrame, hashed: str, share: float) -> DataFrame:
+    return frame.where(f"shiftrightunsigned({hashed}, 11) < {int(min(share, 1) * 2**53)}")
+
+
+def _wanted(visits: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return visits["_wanted"].to_numpy()
 
 
 def _matrix(table: pa.Table | pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
     """The columns as one row of doubles per record, with NaN for null."""
     values = [table[name].to_numpy(zero_copy_only=False) for name in columns]
     return np.column_stack(values).astype(float, copy=False)
-
-
-def _extended(frame: DataFrame, columns: str) -> StructType:
-    return StructType([*frame.schema, *StructType.fromDDL(columns)])

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwise.functions.bins import HISTOGRAM_BINS, bin_edge, equal_width_bin
-from panelwise.operators.columns import to_cells
 from panelwise.operators.imputation import fill_with_mode
+from panelwise.operators.lookup import attach
 from panelwise.sources.tables import small_table
 
 Ranges = Mapping[str, tuple[float, float] | None]
@@ -30,12 +30,15 @@ def bin_counts(frame: DataFrame, ranges: Ranges, bins: int = HISTOGRAM_BINS) ->
 
     Values outside their range fall in bins -1 and `bins`. Columns without a range are left out.
     """
-    cells = _with_range(to_cells(frame, list(ranges), ["label"]), ranges)
-    number = equal_width_bin(F.col("value"), F.col("low"), F.col("high"), bins)
+    numbers = [
+        (equal_width_bin(name, *span, bins) if span else F.lit(None).cast("int")).alias(name)
+        for name, span in ranges.items()
+    ]
     return (
-        cells.where(F.col("column_name").isin([name for name in ranges if ranges[name]]))
-        .groupBy("column_name", number.alias("bin"), "label")
+        frame.unpivot("label", numbers, "column_name", "bin")
+        .groupBy("column_name", "bin", "label")
         .agg(F.count("*").alias("n"))
+        .where(F.isnotnull("bin"))
     )
 
 
@@ -44,8 +47,10 @@ def class_histograms(
 ) -> DataFrame:
     """Equal-width histograms per label, with edges that both labels share; empty bins omitted."""
     ranges = value_ranges(frame, columns)
-    number, low, high = F.col("bin"), F.col("low"), F.col("high")
-    return _with_range(bin_counts(frame, ranges, bins), ranges).select(
+    rows = [{"column_name": name, "span": span} for name, span in ranges.items()]
+    spans = small_table(frame.sparkSession, rows, "column_name string, span array<double>")
+    number, low, high = F.col("bin"), F.col("span")[0], F.col("span")[1]
+    return attach(bin_counts(frame, ranges, bins), spans, ["column_name"], len(columns)).select(
         "column_name",
         "bin",
         "label",
@@ -106,12 +111,3 @@ def category_by_class(frame: DataFrame, column: str) -> DataFrame:
         .groupBy(column, "label")
         .agg(F.count("*").alias("n"), F.count_if("was_missing").alias("n_filled"))
     )
-
-
-def _with_range(cells: DataFrame, ranges: Ranges) -> DataFrame:
-    def end(side: int):
-        ends = [None if span is None else span[side] for span in ranges.values()]
-        by_name = F.map_from_arrays(F.lit(list(ranges)), F.lit(ends).cast("array<double>"))
-        return by_name[F.col("column_name")]
-
-    return cells.withColumns({"low": end(0), "high": end(1)})

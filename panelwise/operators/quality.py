@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from panelwise.functions.cells import count_missing, is_finite
 from panelwise.operators.cleaning import clean_all
-from panelwise.operators.lookup import GroupLookup
+from panelwise.operators.lookup import attach
 from panelwise.schema import GENDER_CODES, INPUTS, KEY, LABEL_CODES, MAX_AGE, MEASURES
 from panelwise.sources.storage import checkpoint
 
@@ -82,9 +82,9 @@ def gap_patterns(cleaned: DataFrame) -> DataFrame:
             F.count("*").alias("n_rows"), F.count_if(F.col("label") == 1).alias("n_label_1")
         )
     )
-    total = GroupLookup(counts.agg(F.sum("n_rows").alias("total")), ())
+    total = counts.agg(F.sum("n_rows").alias("total"))
     names = F.array_compact(F.array(*(F.when(F.col(name), name) for name in INPUTS)))
-    return total.attach(counts).select(
+    return attach(counts, total, ()).select(
         F.array_join(names, ",").alias("pattern"),
         F.size(names).alias("n_gaps"),
         "n_rows",

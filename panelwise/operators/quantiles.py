@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from panelwise.functions.cells import round_to
 from panelwise.operators.columns import for_every_column, to_cells
-from panelwise.operators.lookup import GroupLookup
+from panelwise.operators.lookup import attach
 from panelwise.operators.ranking import running_totals
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -71,19 +71,18 @@ def box_plots(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
     """
     keys = [*by, "column_name"]
     ranked = _ranked_values(frame, columns, by)
-    boxes = GroupLookup(_with_fences(_quantiles(ranked, QUARTILES, by)).drop("n"), keys)
-    value, n = F.col("value"), F.col("n")
-    inside = F.when(value.between(F.col("fence_low"), F.col("fence_high")), value)
+    boxes = _with_fences(_quantiles(ranked, QUARTILES, by)).drop("n")
+    inside = "FILTER (WHERE value BETWEEN fence_low AND fence_high)"
     plots = (
-        boxes.attach(ranked.select(*keys, "value", "n"))
+        attach(ranked.select(*keys, "value", "n"), boxes, keys, None if by else len(columns))
         .groupBy(*keys)
         .agg(
-            F.sum(n).alias("n"),
+            F.sum("n").alias("n"),
             *(F.max(name).alias(name) for name in QUARTILES),
-            F.min(inside).alias("whisker_low"),
-            F.max(inside).alias("whisker_high"),
-            F.sum(F.when(value < F.col("fence_low"), n)).alias("n_low"),
-            F.sum(F.when(value > F.col("fence_high"), n)).alias("n_high"),
+            F.expr(f"min(value) {inside} AS whisker_low"),
+            F.expr(f"max(value) {inside} AS whisker_high"),
+            F.expr("sum(n) FILTER (WHERE value < fence_low) AS n_low"),
+            F.expr("sum(n) FILTER (WHERE value > fence_high) AS n_high"),
         )
     )
     return (plots if by else for_every_column(plots, columns)).fillna(0, ["n", "n_low", "n_high"])
@@ -91,10 +90,10 @@ def box_plots(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
 
 def outlying_cells(frame: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
     """Every cell strictly outside its column's box-plot fences, with the fence that it passed."""
-    fences = GroupLookup(_with_fences(exact_quantiles(frame, columns, QUARTILES)), ["column_name"])
+    fences = _with_fences(exact_quantiles(frame, columns, QUARTILES))
     is_low = F.col("value") < F.col("fence_low")
     return (
-        fences.attach(to_cells(frame, columns, [key]))
+        attach(to_cells(frame, columns, [key]), fences, ["column_name"], len(columns))
         .where(is_low | (F.col("value") > F.col("fence_high")))
         .select(
             key,
@@ -109,14 +108,14 @@ def outlying_cells(frame: DataFrame, columns: Sequence[str], key: str) -> DataFr
 def upper_tails(frame: DataFrame, columns: Sequence[str], level: float) -> DataFrame:
     """Per column: `n_values`, their quantile `cap`, and `n_above`, those strictly above it."""
     ranked = _ranked_values(frame, columns, ())
-    caps = GroupLookup(_quantiles(ranked, {"cap": level}, ()).drop("n"), ["column_name"])
+    caps = _quantiles(ranked, {"cap": level}, ()).drop("n")
     tails = (
-        caps.attach(ranked.select("column_name", "value", "n"))
+        attach(ranked.select("column_name", "value", "n"), caps, ["column_name"], len(columns))
         .groupBy("column_name")
         .agg(
             F.sum("n").alias("n_values"),
             F.max("cap").alias("cap"),
-            F.sum(F.when(F.col("value") > F.col("cap"), F.col("n"))).alias("n_above"),
+            F.expr("sum(n) FILTER (WHERE value > cap) AS n_above"),
         )
     )
     return for_every_column(tails, columns).fillna(0, ["n_values", "n_above"])
@@ -133,12 +132,11 @@ def _quantiles(ranked: DataFrame, levels: Mapping[str, float], by: Sequence[str]
 
 
 def _quantile(level: float) -> Column:
-    position = (F.col("n_total") - 1) * level
+    position = f"(n_total - 1) * {level!r}D"
     lower, upper = (
-        F.max(F.when(F.col("n_before") <= rank, F.col("value")))
-        for rank in (F.floor(position), F.ceil(position))
+        f"max(IF(n_before <= {nearest}({position}), value, NULL))" for nearest in ("floor", "ceil")
     )
-    return lower + (upper - lower) * F.max(position - F.floor(position))
+    return F.expr(f"{lower} + ({upper} - {lower}) * max({position} % 1)")
 
 
 def _with_fences(quartiles: DataFrame) -> DataFrame:

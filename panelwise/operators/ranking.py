@@ -6,11 +6,11 @@ gets its own window, and is then shifted by the totals of the slices before it.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwise.functions.draws import uniform
-from panelwise.operators.lookup import GroupLookup
+from panelwise.operators.lookup import attach
 from panelwise.sources.storage import checkpoint
 
 SLICE = "_slice"
@@ -29,12 +29,12 @@ def window_totals(
     frame: DataFrame, amounts: Sequence[str], order: Sequence[str], by: Sequence[str]
 ) -> DataFrame:
     """`running_totals` by one plain window, for groups whose size is known to be bounded."""
-    group = Window.partitionBy(*by).orderBy(*order)
-    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return frame.withColumns(
-        {f"{name}_before": F.zeroifnull(F.sum(name).over(earlier)) for name in amounts}
-        | {f"{name}_total": F.sum(name).over(whole) for name in amounts}
+    group = f"PARTITION BY {', '.join(by) or 0} ORDER BY {', '.join(order)}"
+    since_start = f"{group} ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    return frame.selectExpr(
+        "*",
+        *(f"nvl(sum({a}) OVER ({since_start} 1 PRECEDING), 0) AS {a}_before" for a in amounts),
+        *(f"sum({a}) OVER ({since_start} UNBOUNDED FOLLOWING) AS {a}_total" for a in amounts),
     )
 
 
@@ -45,7 +45,8 @@ def running_totals(
 
     `order` must be unique within a group.
     """
-    return _sliced_totals(checkpoint(range_slices(frame, [*by, *order])), amounts, order, by)
+    sliced = checkpoint(range_slices(frame, [*by, *order]))
+    return _sliced_totals(sliced, sliced.rdd.getNumPartitions(), amounts, order, by)
 
 
 def shuffled_totals(
@@ -56,31 +57,38 @@ def shuffled_totals(
     The draws are uniform, so equal-width slices of them are even without any sampling.
     """
     partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_slices = partitions * SLICES_PER_PARTITION
     drawn = frame.withColumn("_draw", uniform(key, seed, purpose))
-    sliced = drawn.withColumn(SLICE, F.floor(F.col("_draw") * (partitions * SLICES_PER_PARTITION)))
-    return _sliced_totals(sliced, amounts, ["_draw", key], ()).drop("_draw")
+    sliced = drawn.selectExpr("*", f"floor(_draw * {n_slices}) AS {SLICE}")
+    return _sliced_totals(sliced, n_slices, amounts, ["_draw", key], ()).drop("_draw")
 
 
 def _sliced_totals(
-    sliced: DataFrame, amounts: Sequence[str], order: Sequence[str], by: Sequence[str]
+    sliced: DataFrame,
+    n_slices: int,
+    amounts: Sequence[str],
+    order: Sequence[str],
+    by: Sequence[str],
 ) -> DataFrame:
+    if n_slices <= 1:
+        return window_totals(sliced.drop(SLICE), amounts, order, by)
     keys = [*by, SLICE]
     per_slice = sliced.groupBy(*keys).agg(
-        F.lit(1).alias("_slices"), *(F.sum(name).alias(name) for name in amounts)
+        F.expr("1 AS _slices"), *(F.expr(f"sum({a}) AS {a}") for a in amounts)
     )
-    # Only groups that span slices need a shift, so this table does not grow with the groups.
     shifts = (
         window_totals(per_slice, ["_slices", *amounts], [SLICE], by)
-        .where(F.col("_slices_total") > 1)
-        .select(
+        .where("_slices_total > 1")
+        .selectExpr(
             *keys,
-            *(F.col(f"{name}_before").alias(f"_{name}_shift") for name in amounts),
-            *(F.col(f"{name}_total").alias(f"_{name}_overall") for name in amounts),
+            *(f"{a}_before AS _{a}_shift" for a in amounts),
+            *(f"{a}_total AS _{a}_overall" for a in amounts),
         )
     )
-    local = GroupLookup(shifts, keys).attach(window_totals(sliced, amounts, order, keys))
-    totals = {}
-    for name in amounts:
-        totals[f"{name}_before"] = F.col(f"{name}_before") + F.zeroifnull(f"_{name}_shift")
-        totals[f"{name}_total"] = F.coalesce(f"_{name}_overall", f"{name}_total")
-    return local.withColumns(totals).drop(*shifts.columns[len(by) :])
+    # Only a slice's first and last group can continue in another slice, and so need a shift.
+    shifted = attach(window_totals(sliced, amounts, order, keys), shifts, keys, 2 * n_slices)
+    return shifted.selectExpr(
+        *(name for name in sliced.columns if name != SLICE),
+        *(f"{a}_before + nvl(_{a}_shift, 0) AS {a}_before" for a in amounts),
+        *(f"nvl(_{a}_overall, {a}_total) AS {a}_total" for a in amounts),
+    )

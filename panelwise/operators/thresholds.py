@@ -21,7 +21,7 @@ from panelwise.functions.metrics import (
     predict,
 )
 from panelwise.operators.columns import with_cuts_below
-from panelwise.operators.lookup import GroupLookup
+from panelwise.operators.lookup import attach
 from panelwise.operators.ranking import window_totals
 
 # Fifty evenly spaced candidates from 0.1 to 0.9.
@@ -47,8 +47,7 @@ def confusion_at(
 
 def with_slot(scores: DataFrame) -> DataFrame:
     """The judgeable rows with their `slot`: how many of the `CUTS` their score is above."""
-    judged = scores.where(is_judgeable())
-    return with_cuts_below(judged, "slot", F.col("score"), _doubles(CUTS), len(CUTS))
+    return with_cuts_below(scores.where(is_judgeable()), "slot", "score", _array(CUTS), len(CUTS))
 
 
 def tally_slots(scores: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -70,16 +69,13 @@ def confusion_curves(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
         .selectExpr(*by, "slot", *(f"nvl(tally[slot].{n}, 0) AS {n}" for n in ("n_pos", "n_neg")))
     )
     # The scores before a slot are those at or below the cut that opens it.
-    threshold = F.element_at(_doubles(CUTS), F.col("slot"))
-    number = F.nullif(F.array_position(_doubles(THRESHOLDS), F.col("threshold")), F.lit(0)) - 1
     return _with_quality(
         window_totals(every_slot, ["n_pos", "n_neg"], ["slot"], by)
-        .where(F.col("slot") > 0)
-        .withColumn("threshold", threshold)
-        .withColumn("threshold_no", number.cast("int"))
+        .where("slot > 0")
+        .selectExpr("*", f"element_at({_array(CUTS)}, slot) AS threshold")
         .selectExpr(
             *by,
-            "threshold_no",
+            f"int(nullif(array_position({_array(THRESHOLDS)}, threshold), 0) - 1) AS threshold_no",
             "threshold",
             "n_pos_total - n_pos_before AS true_pos",
             "n_neg_total - n_neg_before AS false_pos",
@@ -112,8 +108,7 @@ def tune_threshold(scores: DataFrame, by: Sequence[str]) -> DataFrame:
 def apply_thresholds(scores: DataFrame, tuned: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add each row's group's tuned `threshold`, or else the default, and its `prediction`."""
     return (
-        GroupLookup(tuned.select(*by, "threshold"), by)
-        .attach(scores)
+        attach(scores, tuned.select(*by, "threshold"), by)
         .fillna(DEFAULT_THRESHOLD, ["threshold"])
         .withColumn("prediction", predict(F.col("threshold")))
     )
@@ -163,5 +158,5 @@ def _with_quality(counts: DataFrame) -> DataFrame:
     return counts.withColumns({"accuracy": accuracy(), "mcc": mcc()})
 
 
-def _doubles(values: Sequence[float]) -> Column:
-    return F.expr(f"array({', '.join(f'{value!r}D' for value in values)})")
+def _array(values: Sequence[float]) -> str:
+    return f"array({', '.join(f'{value!r}D' for value in values)})"

@@ -3,37 +3,31 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelwise.operators.cleaning import clean_labelled
-from panelwise.schema import CSV_HEADERS
 from panelwise.sources.exports import parse_lines, read_lines
-from panelwise.sources.storage import claim_folder, publish, publish_once
+from panelwise.sources.storage import claim_folder, exists, publish
 
 log = logging.getLogger(__name__)
 
 
-def load_files(spark: SparkSession, path: str, folder: str) -> tuple[DataFrame, DataFrame]:
+def load_files(spark: SparkSession, path: str, folder: str) -> DataFrame:
     """`load_lines` for a CSV file or a folder of them. A missing path is an error."""
     return load_lines(read_lines(spark, path), folder)
 
 
-def load_lines(lines: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Write and return the typed table `panels`, and the `refused` lines with text and status.
+def load_lines(lines: DataFrame, folder: str) -> DataFrame:
+    """Parse the data lines in one pass into `folder/lines`, partitioned by `status`.
 
-    Every data line ends up in exactly one of the two, however often the job is stopped and rerun.
+    `status=ok` is the typed table, with `line_id` as its row id. The other partitions set the
+    refused lines aside with their text. Each line is there once, however often the job is rerun.
     """
-    spark = lines.sparkSession
+    spark, path = lines.sparkSession, f"{folder}/lines"
     claim_folder(folder, lines, "load")
     parsed = parse_lines(lines)
-    is_ok = F.col("status") == "ok"
-    panels = publish_once(
-        spark, f"{folder}/panels", lambda: parsed.where(is_ok).drop("status", "line")
-    )
-    refused = publish_once(
-        spark, f"{folder}/refused", lambda: parsed.where(~is_ok).drop(*CSV_HEADERS)
-    )
-    return panels, refused
+    if exists(spark, path):
+        return spark.read.schema(parsed.schema).parquet(path)
+    return publish(parsed, path, partition_by=["status"])
 
 
 def write_cleaned(panels: DataFrame, path: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 The output folder holds:
 
-    load/panels, load/refused    typed rows, and the lines set aside with their reason
+    load/lines                   typed rows and refused lines, partitioned by status
     label_audit                  how many rows were dropped for lack of a diagnosis
     prepared                     the model-ready table
     profile/                     correlations, genders, histograms
@@ -36,8 +36,8 @@ def run_study_on_lines(
 ) -> DataFrame:
     """Return each quality figure's mean and deviation over the folds, with the cohort's size."""
     spark = lines.sparkSession
-    loaded, _ = load_lines(lines, f"{folder}/load")
-    panels = loaded.withColumnRenamed("line_id", KEY)
+    loaded = load_lines(lines, f"{folder}/load")
+    panels = loaded.where(F.col("status") == "ok").withColumnRenamed("line_id", KEY)
     audit = publish_once(spark, f"{folder}/label_audit", lambda: label_audit(panels)).first()
     prepared = publish_once(spark, f"{folder}/prepared", lambda: prepare(panels))
     write_profile(prepared, f"{folder}/profile")

@@ -1,9 +1,7 @@
 """Queries on the CSV exports in `panel_lines`."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from panelwise.operators.columns import stack
 from panelwise.plans.ingest import load_lines
 from panelwise.schema import CSV_HEADERS
 from panelwise.sources.exports import check_headers, infer_types
@@ -14,9 +12,8 @@ from panelwise.sources.tables import read_table
 def load_panel_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load the exports into a typed table; list every data line, loaded or refused."""
     lines = read_table(spark, folder, "panel_lines")
-    panels, refused = load_lines(lines, scratch_folder(spark, "load"))
-    every_line = stack([panels.withColumn("status", F.lit("ok")), refused])
-    return every_line.select("line_id", "file_id", "status", *CSV_HEADERS)
+    loaded = load_lines(lines, scratch_folder(spark, "load"))
+    return loaded.select("line_id", "file_id", "status", *CSV_HEADERS)
 
 
 def infer_column_types(spark: SparkSession, folder: str) -> DataFrame:

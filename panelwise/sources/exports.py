@@ -82,7 +82,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """One row per data line, with its `status`, its typed values if that is `'ok'`, and its text.
+    """One row per data line, with its `status`, and its typed values if `'ok'`, else its text.
 
     A line is refused for `'missing_column'` if its file lacks a required column, for
     `'extra_fields'` if it is longer than the header, and for `'bad_number'` if a numeric field
@@ -113,7 +113,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "file_id",
         "status",
         *(f"IF(status = 'ok', _typed_{name}, NULL) AS {name}" for name in CSV_HEADERS),
-        "line",
+        "IF(status = 'ok', NULL, line) AS line",
     )
 
 
@@ -135,7 +135,7 @@ def infer_types(lines: DataFrame) -> DataFrame:
             F.count_if(field.isNull()).alias("n_missing"),
             F.count(_number(field)).alias("n_numbers"),
             F.count(field).alias("n_present"),
-            F.count_if(field.contains(".") | F.lower(field).contains("e")).alias("n_fractional"),
+            F.count_if(field.rlike("[.eE]")).alias("n_fractional"),
         )
     )
     n_text = F.col("n_present") - F.col("n_numbers")
@@ -196,7 +196,8 @@ def _data_lines(lines: DataFrame, headers: DataFrame, *facts: Column) -> DataFra
         GroupLookup(layouts, ["file_id"])
         .attach(_non_empty(lines))
         .where(F.col("line_id") != F.col("header_id"))
-        .withColumn("fields", F.split("text", ","))
+        # As a generator's output, the split runs once and is not copied into later filters.
+        .withColumn("fields", F.explode(F.array(F.split("text", ","))))
     )
 
 

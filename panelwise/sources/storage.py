@@ -10,7 +10,7 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,11 +87,11 @@ def staged(spark: SparkSession, path: str) -> Iterator[str]:
         file_system.delete(staging, True)
 
 
-def publish(frame: DataFrame, path: str) -> DataFrame:
+def publish(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table atomically and return it as stored."""
     spark = frame.sparkSession
     with staged(spark, path) as staging:
-        frame.write.parquet(staging)
+        frame.write.parquet(staging, partitionBy=list(partition_by) or None)
     return spark.read.schema(frame.schema).parquet(path)
 
 
