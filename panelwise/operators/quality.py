@@ -1,5 +1,7 @@
 """Reports on raw panels: what cleaning would drop, and what it would leave to be filled."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +45,15 @@ def label_audit(panels: DataFrame) -> DataFrame:
     )
 
 
+def null_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each column's `n_missing` cells among the table's `n_rows`."""
+    counts = frame.agg(
+        F.count("*").alias("n_rows"), *(F.count_if(F.isnull(name)).alias(name) for name in columns)
+    )
+    by_column = counts.unpivot("n_rows", list(columns), "column_name", "n_missing")
+    return by_column.select("column_name", "n_rows", "n_missing")
+
+
 def missing_by_cause(panels: DataFrame) -> DataFrame:
     """Per column of the raw panels, how many cells each cleaning rule leaves missing."""
     never = F.lit(False)

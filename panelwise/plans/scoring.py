@@ -5,11 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from panelwise.functions.cells import count_missing
 from panelwise.functions.draws import DEFAULT_SEED
 from panelwise.functions.metrics import predict
-from panelwise.models.boosting import Balancing, BoostedTrees, Examples, Settings
+from panelwise.models.boosting import STANDARD_SETTINGS, Balancing, BoostedTrees, Examples, Settings
 from panelwise.operators.cleaning import clean_inputs, clean_labelled, recode_label
 from panelwise.operators.features import add_ratios
 from panelwise.plans.preparation import model_columns, newcomer_imputer, prepare
-from panelwise.plans.validation import STANDARD_SETTINGS
 from panelwise.schema import FEATURES, INPUTS, KEY
 from panelwise.sources.storage import checkpoint, publish, staged
 

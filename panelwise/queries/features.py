@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelwise.operators import quality
 from panelwise.operators.features import add_ratios, pack_features, take_logs
 from panelwise.operators.quantiles import upper_tails
 from panelwise.operators.scaling import CLIP_LEVEL, UpperCaps, scale_features
@@ -64,6 +65,12 @@ def prepare_features_all_options(spark: SparkSession, folder: str) -> DataFrame:
     return preparation.write_prepared(study, scratch_folder(spark, "prepared"), options)
 
 
+def null_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The gaps that preparing the study leaves in each feature, which should be none."""
+    prepared = preparation.prepare(read_table(spark, folder, "study_panels"))
+    return quality.null_counts(prepared, FEATURES)
+
+
 def prepare_screening_panels(spark: SparkSession, folder: str) -> DataFrame:
     """New patients' features, with gaps filled from the study and never from one another."""
     imputer = preparation.newcomer_imputer(labelled(spark, folder, "study_panels"))

@@ -56,5 +56,11 @@ PREPARE_FEATURES_ALL_OPTIONS = f"""{filling(_CLIPPED_STUDY, _CLIPPED_STUDY, max_
     SELECT panel_id, {_FEATURES}, label
     FROM {scaled("unscaled", "unscaled", (*MEASURES, *RATIOS))}"""
 
+NULL_COUNTS = f"""
+    WITH prepared AS MATERIALIZED ({PREPARE_FEATURES})
+    SELECT column_name, count(panel_id) AS n_rows, n_rows - count(value) AS n_missing
+    FROM (SELECT unnest({list(FEATURES)}) AS column_name)
+    LEFT JOIN {cells("prepared", FEATURES)} USING (column_name) GROUP BY column_name"""
+
 PREPARE_SCREENING_PANELS = f"""{filling(cleaned("screening_panels"), _STUDY)}
     SELECT panel_id, {_FEATURES} FROM {with_ratios("filled")}"""

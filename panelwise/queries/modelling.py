@@ -1,18 +1,19 @@
 """Queries that train, tune, validate and apply boosted-tree classifiers.
 
-Those that search take a `grid`. It defaults to the quick one here, whereas the jobs in
-`panelwise.plans` and the command line default to the full grids.
+Each takes `settings` or, if it searches, a `grid`. The grid defaults to the quick one here, whereas
+the jobs in `panelwise.plans` and the `study` and `evaluate` commands default to the full grids.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelwise.models.boosting import Balancing, Settings
+from panelwise.models.boosting import STANDARD_SETTINGS, Balancing, Settings
 from panelwise.models.search import QUICK_GRID, search_grid
 from panelwise.operators.features import add_ratios
 from panelwise.plans import nested, scoring, validation
 from panelwise.plans.study import run_study_on_lines
+from panelwise.plans.validation import HOLDOUT_SETTINGS
 from panelwise.queries.inputs import labelled, prepared_study
 from panelwise.schema import KEY
 from panelwise.sources.storage import scratch_folder
@@ -21,43 +22,58 @@ from panelwise.sources.tables import read_table
 Grid = Sequence[Settings]
 
 
-def fit_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
+def fit_boosted_trees(
+    spark: SparkSession, folder: str, settings: Settings = STANDARD_SETTINGS
+) -> DataFrame:
     """Fit and save class-weighted trees on all labelled routine panels, and score those panels."""
     panels = add_ratios(labelled(spark, folder))
-    model = scoring.fit_weighted(panels)
+    model = scoring.fit_weighted(panels, settings)
     model.save(spark, scratch_folder(spark, "model"))
     return model.score(panels).select(KEY, "label", "score")
 
 
-def holdout_evaluate(spark: SparkSession, folder: str) -> DataFrame:
+def holdout_evaluate(
+    spark: SparkSession, folder: str, settings: Settings = HOLDOUT_SETTINGS
+) -> DataFrame:
     """A quarter of the study, scored by unweighted trees fitted on the rest, with the accuracy."""
-    return validation.evaluate_holdout(prepared_study(spark, folder))
+    return validation.evaluate_holdout(prepared_study(spark, folder), settings)
 
 
-def boosting_loss_curve(spark: SparkSession, folder: str) -> DataFrame:
+def boosting_loss_curve(
+    spark: SparkSession, folder: str, settings: Settings = STANDARD_SETTINGS
+) -> DataFrame:
     """Training and validation log loss after each added tree, to see how many trees help."""
-    return validation.loss_curve(prepared_study(spark, folder))
+    return validation.loss_curve(prepared_study(spark, folder), settings)
 
 
-def out_of_fold_scores(spark: SparkSession, folder: str) -> DataFrame:
+def out_of_fold_scores(
+    spark: SparkSession, folder: str, settings: Settings = STANDARD_SETTINGS
+) -> DataFrame:
     """Every study patient's probability from a model that never saw that patient's label."""
-    return validation.weighted_cross_fit(prepared_study(spark, folder)).scores()
+    return validation.weighted_cross_fit(prepared_study(spark, folder), settings).scores()
 
 
-def feature_importances(spark: SparkSession, folder: str) -> DataFrame:
+def feature_importances(
+    spark: SparkSession, folder: str, settings: Settings = STANDARD_SETTINGS
+) -> DataFrame:
     """How much each feature contributes to each fold's model."""
-    return validation.weighted_cross_fit(prepared_study(spark, folder)).importances()
+    return validation.weighted_cross_fit(prepared_study(spark, folder), settings).importances()
 
 
-def compare_preparations(spark: SparkSession, folder: str) -> DataFrame:
+def compare_preparations(
+    spark: SparkSession, folder: str, settings: Settings = STANDARD_SETTINGS
+) -> DataFrame:
     """Plain, clipped, logged and scaled features, cross-validated on the same folds."""
     study = read_table(spark, folder, "study_panels")
-    return validation.compare(validation.preparation_variants(study))
+    return validation.compare(validation.preparation_variants(study, settings=settings))
 
 
-def compare_balancing(spark: SparkSession, folder: str) -> DataFrame:
+def compare_balancing(
+    spark: SparkSession, folder: str, settings: Settings = STANDARD_SETTINGS
+) -> DataFrame:
     """No balancing, class weights and oversampling, cross-validated on the same folds."""
-    return validation.compare(validation.balancing_variants(prepared_study(spark, folder)))
+    prepared = prepared_study(spark, folder)
+    return validation.compare(validation.balancing_variants(prepared, settings=settings))
 
 
 def grid_search(spark: SparkSession, folder: str, grid: Grid = QUICK_GRID) -> DataFrame:
@@ -97,20 +113,26 @@ def run_full_study(spark: SparkSession, folder: str, grid: Grid = QUICK_GRID) ->
     return run_study_on_lines(lines, scratch_folder(spark, "study"), nested.Protocol(grid))
 
 
-def score_routine_panels(spark: SparkSession, folder: str) -> DataFrame:
+def score_routine_panels(
+    spark: SparkSession, folder: str, settings: Settings = STANDARD_SETTINGS
+) -> DataFrame:
     """All routine panels scored by the saved study model, to validate it on other patients."""
-    scores = _score_with_study_model(spark, folder, "lab_panels")
+    scores = _score_with_study_model(spark, folder, "lab_panels", settings)
     return scores.select(KEY, "site_id", "label", "score", "prediction")
 
 
-def score_screening_panels(spark: SparkSession, folder: str) -> DataFrame:
+def score_screening_panels(
+    spark: SparkSession, folder: str, settings: Settings = STANDARD_SETTINGS
+) -> DataFrame:
     """New, undiagnosed patients scored by the saved study model."""
-    scores = _score_with_study_model(spark, folder, "screening_panels")
+    scores = _score_with_study_model(spark, folder, "screening_panels", settings)
     return scores.select(KEY, "n_filled", "score", "prediction")
 
 
-def _score_with_study_model(spark: SparkSession, folder: str, table: str) -> DataFrame:
+def _score_with_study_model(
+    spark: SparkSession, folder: str, table: str, settings: Settings
+) -> DataFrame:
     output = scratch_folder(spark, "scoring")
-    scoring.save_study_model(read_table(spark, folder, "study_panels"), f"{output}/model")
+    scoring.save_study_model(read_table(spark, folder, "study_panels"), f"{output}/model", settings)
     panels = read_table(spark, folder, table)
     return scoring.write_scores(panels, f"{output}/model", f"{output}/scores")

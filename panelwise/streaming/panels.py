@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelwise.models.boosting import STANDARD_SETTINGS, Settings
 from panelwise.operators.cleaning import clean_all, clean_labelled
 from panelwise.operators.quality import label_audit
 from panelwise.plans.corrections import CONTENT, VERSION
@@ -76,11 +77,13 @@ def prepared_messages(feed: DataFrame, study: DataFrame, folder: str) -> StreamJ
     return StreamJob(messages, folder, to_part=prepare)
 
 
-def scored_messages(feed: DataFrame, study: DataFrame, folder: str) -> StreamJob:
+def scored_messages(
+    feed: DataFrame, study: DataFrame, folder: str, settings: Settings = STANDARD_SETTINGS
+) -> StreamJob:
     """Append each message's score from `folder/model`, which is trained only if it is absent."""
     spark, model_folder = feed.sparkSession, f"{folder}/model"
     if not exists(spark, model_folder):
-        save_study_model(study, model_folder)
+        save_study_model(study, model_folder, settings)
     scorer = Scorer(spark, model_folder)
 
     def score(batch: DataFrame, number: int) -> DataFrame:

@@ -32,13 +32,13 @@ TABLES = {
 
 HEADER = "Age,Gender,TB,DB,Alkphos,Sgpt,Sgot,TP,ALB,A/G Ratio,Selector"
 CSV_FILES = [
-    [f"﻿{HEADER}\r", "60,Male,1.5,.6,360.,+2E2, 298 ,4.5,2,0.8,1\r", "", "\r", HEADER, "7"],
+    [f"\ufeff{HEADER}\r", "60,Male,1.5,.6,360.,+2E2, 298 ,4.5,2,0.8,1\r", "", "\r", HEADER, "7"],
     ["", "Selector,Age,Note,Gender,Age", "2,41,fine,Female,oops", "1,NA,,null,", "1,2,3,4,5,6"],
-    ["Age,Gender,Selector", "inf,Male,1", "1e999,Male,1", "٣,Male,1", "1d,Male,2", " ,Male,1"],
+    ["Age,Gender,Selector", "inf,Male,1", "1e999,Male,1", "\u0663,Male,1", "1d,Male,2", " ,Male,1"],
     ["Age,Gender,Selector", '5,"Male",1.0', "6, Male,N/A", "7,Male,1\r\r", "0x1F,Male,1", ",,"],
     ["age,gender,selector", "30,Male,1"],
     ["TB,TP,ALB,Selector"],
-    ["", "﻿"],
+    ["", "\ufeff"],
     ["Age,Gender,Selector", "30,Male,1", "31,Female,2"],
 ]
 
@@ -88,6 +88,22 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     return tables
 
 
+def learnable_tables(seed: int = 11) -> dict[str, list[dict]]:
+    """Panels with the same odd rows, in which sick patients tend to have a higher `sgot`."""
+    draw = random.Random(seed)
+
+    def cohort(n: int) -> list[dict]:
+        rows = []
+        for panel_id in draw.sample(range(-5000, 5000), n):
+            panel = _panel(draw) | {"selector": draw.choice([1] * 14 + [2] * 6 + [None, 9])}
+            if panel["sgot"] is not None and 0 <= panel["sgot"] < math.inf:
+                panel["sgot"] = round(abs(draw.gauss(30 if panel["selector"] == 2 else 70, 15)))
+            rows.append(panel | {"panel_id": panel_id, "site_id": 5})
+        return rows + [row | {"panel_id": 6000 + number} for number, row in enumerate(rows[:20])]
+
+    return {"lab_panels": cohort(300), "study_panels": cohort(400), "screening_panels": cohort(80)}
+
+
 def _panel(draw: random.Random) -> dict:
     values = {name: float(draw.randrange(12)) for name in MEASURES} | {
         "age": draw.choice([0.0, -0.0, 110.0, 110.5, 30.0, 31.0, 45.0, 60.0, 72.0]),

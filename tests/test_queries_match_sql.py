@@ -1,21 +1,19 @@
 """Every query that SQL can state returns what its DuckDB SQL does."""
 
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
+from panelwise.queries.catalogue import QUERIES
 from tests.support import assert_same_rows, run_sql
 
-TOPICS = "files cleaning imputation features profiles sampling evaluation streams".split()
-
 
 def queries_with_sql():
-    for topic in TOPICS:
-        queries = import_module(f"panelwise.queries.{topic}")
-        for name, sql in vars(import_module(f"panelwise.queries.{topic}_sql")).items():
-            if isinstance(sql, str) and name.isupper() and not name.startswith("_"):
-                if query := getattr(queries, name.lower(), None):
-                    yield pytest.param(query, sql, id=name.lower())
+    for name, query in QUERIES.items():
+        beside = f"{query.__module__}_sql"
+        if find_spec(beside) and (sql := getattr(import_module(beside), name.upper(), None)):
+            yield pytest.param(query, sql, id=name)
 
 
 @pytest.mark.parametrize("tables", ["small", "awkward", "empty"])
