@@ -51,10 +51,7 @@ def load(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def explore(spark: SparkSession, args: Arguments) -> DataFrame:
     """Show the ends of raw panels and of a working copy, gender counts and a box plot."""
-    exploration = profiles.explore(spark.read.parquet(args.panels))
-    exploration.raw_preview.show()
-    exploration.working_preview.show()
-    return exploration.figures
+    return profiles.explore(spark.read.parquet(args.panels))
 
 
 def clean(spark: SparkSession, args: Arguments) -> None:
@@ -83,7 +80,8 @@ def evaluate(spark: SparkSession, args: Arguments) -> DataFrame:
     claim_folder(args.output, raw, "prepare")
     prepared = publish_once(spark, f"{args.output}/prepared", lambda: preparation.prepare(raw))
     if args.method == "oversampled":
-        return nested.oversampled_nested_cv(prepared, folder, _protocol(args, "oversampling")).summary
+        protocol = _protocol(args, "oversampling")
+        return nested.oversampled_nested_cv(prepared, folder, protocol).summary
     return nested.weighted_nested_cv(prepared, folder, _protocol(args, "full")).summary
 
 

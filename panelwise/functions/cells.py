@@ -58,4 +58,5 @@ def round_to(value: Column, decimals: int) -> Column:
     """`F.round` for doubles in plain arithmetic, without its detour through decimal text."""
     scale = 10.0**decimals
     scaled = F.abs(value) * scale
-    return F.when(scaled < 2.0**52, F.signum(value) * F.floor(scaled + 0.5) / scale).otherwise(value)
+    rounded = F.signum(value) * F.floor(scaled + 0.5) / scale
+    return F.when(scaled < 2.0**52, rounded).otherwise(value)

@@ -159,7 +159,8 @@ class Imputer:
     def _donors_of(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         ruled = self._numeric_only(self._rules.attach(rows))
         lacks = {name: F.expr(f"_is_numeric_{name} AND {name} IS NULL") for name in self._measures}
-        return self._index.search(_one_row_per(ruled, lacks), keys, "column_name", reach=self._reach)
+        gaps = _one_row_per(ruled, lacks)
+        return self._index.search(gaps, keys, "column_name", reach=self._reach)
 
     def _donor_means(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         # Adding in order of place gives equal rows the same mean down to the last bit.

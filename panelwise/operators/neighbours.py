@@ -193,9 +193,10 @@ class NeighbourIndex:
                 # One row per visited cell, and `MAX_CELLS` bounds the cells.
                 sizes = small_table(spark, layout, ", ".join(f"{name} long" for name in layout[0]))
                 sized = side.join(F.broadcast(sizes), "_cell")
+            number = "int(_first + _batch * _blocks + _block) AS _task"
             return (
                 sized.selectExpr("*", f"{batch} AS _batch", f"{block} AS _block")
-                .selectExpr(*side.columns, "_block", "int(_first + _batch * _blocks + _block) _task")
+                .selectExpr(*side.columns, "_block", number)
                 .repartitionById(max(n_tasks, 1), "_task")
                 .groupBy("_task")
             )
@@ -261,7 +262,10 @@ class _Task:
             {
                 "query": visits["query"].take(rows),
                 "donor_id": chosen["donor_id"],
-                **dict(zip(self.donor_columns, shown, strict=True)),
+                **{
+                    name: pa.array(column, mask=np.isnan(column))
+                    for name, column in zip(self.donor_columns, shown, strict=True)
+                },
                 "nearness": nearness[rows, places],
                 "squared_sum": np.nansum(difference**2, axis=1),
                 "n_shared": (~np.isnan(difference)).sum(axis=1, dtype=np.int32),

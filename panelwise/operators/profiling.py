@@ -88,10 +88,11 @@ def full_matrix(pairs: DataFrame, columns: Sequence[str]) -> DataFrame:
         for a, first in enumerate(columns)
         for b, second in enumerate(columns)
     ]
-    matrix = small_table(pairs.sparkSession, cells, "column_a string, column_b string, a int, b int")
+    schema = "column_a string, column_b string, a int, b int"
+    matrix = small_table(pairs.sparkSession, cells, schema)
     r = F.col("r")
     at_limit = (F.col("a") == F.col("b")) | (F.abs(r) > 1)
-    return matrix.join(F.broadcast(pairs), ["a", "b"], "left").select(
+    return attach(matrix, pairs, ["a", "b"], len(cells)).select(
         "column_a",
         "column_b",
         F.zeroifnull("n").alias("n"),

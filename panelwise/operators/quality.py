@@ -41,7 +41,7 @@ def label_audit(panels: DataFrame) -> DataFrame:
         (F.count(selector) - n_after).alias("n_invalid"),
         (n_before - n_after).alias("n_removed"),
         n_after.alias("n_after"),
-        *(F.count_if(selector == raw).alias(f"n_label_{code}") for raw, code in LABEL_CODES.items()),
+        *(F.count_if(selector == raw).alias(f"n_label_{to}") for raw, to in LABEL_CODES.items()),
     )
 
 
@@ -75,9 +75,8 @@ def missing_by_cause(panels: DataFrame) -> DataFrame:
     def of_code(name: str, codes: dict) -> Column:
         return tally(name, F.isnull(name), unmapped=~F.col(name).isin(*codes))
 
-    tallies = F.array(
-        *map(of_measure, MEASURES), of_code("gender", GENDER_CODES), of_code("selector", LABEL_CODES)
-    )
+    of_codes = [of_code("gender", GENDER_CODES), of_code("selector", LABEL_CODES)]
+    tallies = F.array(*map(of_measure, MEASURES), *of_codes)
     return (
         panels.agg(tallies.alias("tallies"))
         .select(F.inline("tallies"))
@@ -122,8 +121,9 @@ def gap_counts(panels: DataFrame, *by: str | Column) -> DataFrame:
 def site_quality(panels: DataFrame, sites: DataFrame) -> DataFrame:
     """`gap_counts` for every site that is listed or has sent a panel, beside its name."""
     counts = gap_counts(panels, "site_id")
+    missing_share = F.try_divide("n_missing_cells", F.col("n_panels") * len(INPUTS))
     return (
         sites.join(counts, "site_id", "full")
         .fillna(0, counts.columns[1:])
-        .withColumn("missing_share", F.try_divide("n_missing_cells", F.col("n_panels") * len(INPUTS)))
+        .withColumn("missing_share", missing_share)
     )

@@ -92,7 +92,8 @@ def best_point(curves: DataFrame, by: Sequence[str], merit: str = "mcc") -> Data
     """
     rounded = F.when(F.isnull("threshold_no"), -1.0).otherwise(round_to(F.col(merit), 12))
     order = Window.partitionBy(*by).orderBy(rounded.desc(), F.asc_nulls_first("threshold_no"))
-    return curves.withColumn("_place", F.row_number().over(order)).where("_place = 1").drop("_place")
+    ranked = curves.withColumn("_place", F.row_number().over(order))
+    return ranked.where("_place = 1").drop("_place")
 
 
 def sweep_thresholds(scores: DataFrame, by: Sequence[str]) -> DataFrame:

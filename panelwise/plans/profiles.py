@@ -1,5 +1,6 @@
 """A first look at raw panels, and the profile of a prepared cohort."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,20 +12,19 @@ from panelwise.operators.profiling import class_histograms, correlation_matrix
 from panelwise.operators.quality import preview
 from panelwise.operators.quantiles import box_plots
 from panelwise.schema import KEY
-from panelwise.sources.storage import publish_once
+from panelwise.sources.storage import checkpoint, publish_once
 
+log = logging.getLogger(__name__)
 
-@dataclass(frozen=True)
-class Exploration:
-    """The first and last rows of the raw table and of its working copy, and summary figures."""
-
-    raw_preview: DataFrame
-    working_preview: DataFrame
-    figures: DataFrame
 
+def explore(panels: DataFrame, measure: str = "tb") -> DataFrame:
+    """Count the genders of a lightly cleaned copy, and summarise one measure as a box plot.
 
-def explore(panels: DataFrame, measure: str = "tb") -> Exploration:
-    """Count the genders of a lightly cleaned copy, and summarise one measure as a box plot."""
+    The first and last rows of the raw table and of the copy go to the log.
+    """
+    ends = checkpoint(preview(panels))
+    for name, rows in {"raw table": ends, "working copy": working_copy(ends)}.items():
+        log.info("ends of the %s:\n%s", name, rows.toArrow().to_pandas().to_string(index=False))
     working = working_copy(panels)
     genders = working.groupBy(F.col("gender").alias("item")).agg(F.count("*").alias("figure"))
     items = ["n", "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers"]
@@ -33,7 +33,7 @@ def explore(panels: DataFrame, measure: str = "tb") -> Exploration:
         .withColumn("n_outliers", F.col("n_low") + F.col("n_high"))
         .unpivot([], items, "item", "figure")
     )
-    return Exploration(preview(panels), preview(working), _sections({"gender": genders, measure: box}))
+    return _sections({"gender": genders, measure: box})
 
 
 @dataclass(frozen=True)
@@ -54,7 +54,9 @@ class Profile:
                 "gender": self.genders.selectExpr(
                     "'gender' AS column_name", "gender AS bin", "label", "n AS figure"
                 ),
-                "histogram": self.histograms.selectExpr("column_name", "bin", "label", "n AS figure"),
+                "histogram": self.histograms.selectExpr(
+                    "column_name", "bin", "label", "n AS figure"
+                ),
             }
         ).select("section", "column_name", "other_column", "bin", "label", "figure")
 

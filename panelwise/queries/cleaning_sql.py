@@ -60,7 +60,8 @@ SITE_QUALITY_REPORT = f"""
 
 MERGE_PANEL_CORRECTIONS = f"""
     WITH winners AS (FROM panel_feed
-        QUALIFY row_number() OVER (PARTITION BY panel_id ORDER BY sent_at DESC, message_id DESC) = 1),
+        QUALIFY row_number() OVER (
+            PARTITION BY panel_id ORDER BY sent_at DESC, message_id DESC) = 1),
     merged AS (
         SELECT *, if(panel_id IN (SELECT panel_id FROM lab_panels), 'updated', 'inserted') AS action
         FROM winners

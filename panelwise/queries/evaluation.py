@@ -18,9 +18,9 @@ def apply_threshold(spark: SparkSession, folder: str) -> DataFrame:
     """Every logged score as a prediction, at its own fold's tuned threshold and at 0.5."""
     scores = _scores(spark, folder)
     tuned = thresholds.tune_threshold(on_side(scores, "val"), FOLD)
-    return thresholds.apply_thresholds(scores.select("score_id", *FOLD, "score"), tuned, FOLD).select(
-        "score_id", "threshold", "prediction", predict().alias("default_prediction")
-    )
+    judged = thresholds.apply_thresholds(scores.select("score_id", *FOLD, "score"), tuned, FOLD)
+    by_default = predict().alias("default_prediction")
+    return judged.select("score_id", "threshold", "prediction", by_default)
 
 
 def confusion_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +62,8 @@ def fold_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def pooled_confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's confusion matrix, every held-out case judged at its own fold's threshold."""
-    return thresholds.pooled_confusion(thresholds.tune_threshold(_held_out(spark, folder), FOLD), RUN)
+    tuned = thresholds.tune_threshold(_held_out(spark, folder), FOLD)
+    return thresholds.pooled_confusion(tuned, RUN)
 
 
 def cross_fold_threshold(spark: SparkSession, folder: str) -> DataFrame:

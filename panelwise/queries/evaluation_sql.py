@@ -29,7 +29,8 @@ def tuned(rows: str, keys: str) -> str:
         SELECT {keys}, if(round(mcc, 12) = -1, NULL, s.threshold_no) AS threshold_no,
             if(round(mcc, 12) = -1, 0.5, s.threshold) AS threshold
         FROM {_sweep(rows, keys)} s
-        QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY -round(mcc, 12), s.threshold) = 1)"""
+        QUALIFY row_number() OVER (
+            PARTITION BY {keys} ORDER BY -round(mcc, 12), s.threshold) = 1)"""
 
 
 _FOLDS = f"""{JUDGED_SCORES},

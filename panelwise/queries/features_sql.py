@@ -37,7 +37,8 @@ CLIP_REPORT = f"""{_KEPT},
         SELECT *, ascending[floor(spot)::BIGINT + 1] AS below,
             below + (ascending[ceil(spot)::BIGINT + 1] - below) * (spot - floor(spot)) AS cap
         FROM sorted)
-    SELECT column_name, n_values, cap, ifnull(len([v FOR v IN ascending IF v > cap]), 0) AS n_clipped
+    SELECT column_name, n_values, cap,
+        ifnull(len([v FOR v IN ascending IF v > cap]), 0) AS n_clipped
     FROM capped"""
 
 ROBUST_SCALE = f"""{_KEPT}

@@ -16,7 +16,8 @@ _FIELDS = r"""WITH
         FROM headers),
     data_lines AS (FROM lines JOIN headers USING (file_id) WHERE NOT is_header),
     cells AS (
-        SELECT *, if(fields[place] IN ('', 'NA', 'N/A', 'NaN', 'null'), NULL, fields[place]) AS field,
+        SELECT *,
+            if(fields[place] IN ('', 'NA', 'N/A', 'NaN', 'null'), NULL, fields[place]) AS field,
             CASE WHEN regexp_full_match(field, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
                 AND isfinite(try_cast(field AS DOUBLE)) THEN try_cast(field AS DOUBLE) END AS number
         FROM data_lines JOIN header_fields USING (file_id))

@@ -24,7 +24,8 @@ def cleaned(table: str) -> str:
 
 def with_label(table: str) -> str:
     """A cleaned table with its possibly missing label."""
-    return f"(SELECT *, CASE selector WHEN 1 THEN 0 WHEN 2 THEN 1 END AS label FROM {cleaned(table)})"
+    label = "CASE selector WHEN 1 THEN 0 WHEN 2 THEN 1 END"
+    return f"(SELECT *, {label} AS label FROM {cleaned(table)})"
 
 
 def labelled(table: str) -> str:
@@ -61,7 +62,8 @@ def logged(table: str) -> str:
 def scaled(table: str, learned_on: str, names: Iterable[str]) -> str:
     """A table with the named columns scaled robustly."""
     quartiles = each("quantile_cont({0}, [0.25, 0.5, 0.75]) AS q_{0}", names)
-    values = each("round(({0} - q_{0}[2]) / ifnull(nullif(q_{0}[3] - q_{0}[1], 0), 1), 9) AS {0}", names)
+    value = "round(({0} - q_{0}[2]) / ifnull(nullif(q_{0}[3] - q_{0}[1], 0), 1), 9) AS {0}"
+    values = each(value, names)
     return f"(SELECT t.* REPLACE ({values}) FROM {table} t, (SELECT {quartiles} FROM {learned_on}))"
 
 

@@ -1,7 +1,5 @@
 """Queries that describe distributions and relationships in the panels."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,16 +12,10 @@ from panelwise.schema import INPUTS, KEY, MEASURES
 from panelwise.sources.storage import scratch_folder
 from panelwise.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 
 def explore_raw_panels(spark: SparkSession, folder: str) -> DataFrame:
     """Gender counts and a box plot of total bilirubin; the tables' ends go to the log."""
-    exploration = explore(read_table(spark, folder, "lab_panels"))
-    if log.isEnabledFor(logging.INFO):
-        log.info("raw table:\n%s", exploration.raw_preview.toPandas().to_string())
-        log.info("working copy:\n%s", exploration.working_preview.toPandas().to_string())
-    return exploration.figures
+    return explore(read_table(spark, folder, "lab_panels"))
 
 
 def profile_prepared_panels(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,8 @@ def _fenced(keys: str) -> str:
         SELECT *, round(q1 - 1.5 * (q3 - q1), 9) AS low, round(q3 + 1.5 * (q3 - q1), 9) AS high
         FROM (
             SELECT *, quantile_cont(value, 0.25) OVER box AS q1,
-                quantile_cont(value, 0.5) OVER box AS median, quantile_cont(value, 0.75) OVER box AS q3
+                quantile_cont(value, 0.5) OVER box AS median,
+                quantile_cont(value, 0.75) OVER box AS q3
             FROM {cells("panels", MEASURES)} WHERE value IS NOT NULL
             WINDOW box AS (PARTITION BY {keys})))"""
 

@@ -20,7 +20,8 @@ _FEED = f"""WITH
     study AS {labelled("study_panels")},
     latest AS (
         SELECT *, count(*) OVER (PARTITION BY panel_id) AS n_versions FROM messages
-        QUALIFY row_number() OVER (PARTITION BY panel_id ORDER BY sent_at DESC, message_id DESC) = 1)
+        QUALIFY row_number() OVER (
+            PARTITION BY panel_id ORDER BY sent_at DESC, message_id DESC) = 1)
     """
 
 STREAM_CLEAN_PANELS = f"{_FEED} SELECT message_id, panel_id, {_CONTENT} FROM kept"

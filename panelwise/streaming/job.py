@@ -12,8 +12,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelwise.sources.parts import Merge, PartTable
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State grows with the messages seen and can outgrow an executor's heap, so it is kept in RocksDB,
+# and a batch uploads only its changes to it.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 BATCHES_PER_SNAPSHOT = 100
 
 
@@ -67,12 +74,12 @@ class StreamJob:
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start queries on RocksDB unless a store was chosen: state can outgrow an executor's heap."""
-    if spark.conf.get(STATE_STORE_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
+    """Apply those `STATE_SETTINGS` that the session leaves open, just while a query starts."""
+    left_open = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in left_open:
+        spark.conf.set(name, STATE_SETTINGS[name])
     try:
         yield
     finally:
-        spark.conf.unset(STATE_STORE_SETTING)
+        for name in left_open:
+            spark.conf.unset(name)

@@ -1,4 +1,4 @@
-"""Small tables full of odd rows. Every patient, site and corrupted line is made up for the tests."""
+"""Small tables of odd rows. Every patient, site and corrupted line is made up for the tests."""
 
 import math
 import random
@@ -74,9 +74,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "screening_panels": _panels(draw, 40),
         "panel_feed": _feed(draw, [panel["panel_id"] for panel in lab[:15]], sites),
         "panel_lines": [
-            {"line_id": 100 * file_id - line_no, "file_id": file_id, "line_no": line_no, "line": line}
-            for file_id, lines in enumerate(CSV_FILES)
-            for line_no, line in enumerate(lines, start=1)
+            {"line_id": 100 * file - number, "file_id": file, "line_no": number, "line": line}
+            for file, lines in enumerate(CSV_FILES)
+            for number, line in enumerate(lines, start=1)
         ],
         "lab_sites": [{"site_id": site, "site_name": "Clinic"} for site in (5, 6, 8)],
         "cv_scores": _scores(draw),

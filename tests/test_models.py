@@ -73,8 +73,8 @@ def test_search_reports_what_separate_fits_give(spark, learnable, prepared):
     assert list(zip(table.depth, table.trees, strict=True)) == [(1, 1), (1, 4), (2, 1), (2, 4)]
     assert list(table.is_best) == list(table.candidate == table.mean_auc.idxmax())
     assert np.allclose(table.mean_auc, table[["auc_0", "auc_1", "auc_2"]].mean(axis=1))
-    folded = with_ordered_fold(prepared)
-    alone = fit(folded.where("fold != 1"), Settings(trees=1, depth=2), Balancing.by_weight(prepared))
+    folded, weighted = with_ordered_fold(prepared), Balancing.by_weight(prepared)
+    alone = fit(folded.where("fold != 1"), Settings(trees=1, depth=2), weighted)
     assert table.auc_1[2] == pytest.approx(auc_of(alone.score(folded.where("fold = 1")).toPandas()))
 
 

@@ -5,8 +5,14 @@ from hypothesis import strategies as st
 
 from panelwise.operators import boxes, lookup, neighbours
 from panelwise.operators.imputation import Imputer
-from panelwise.queries import features, features_sql, imputation, imputation_sql
-from panelwise.queries import sampling, sampling_sql
+from panelwise.queries import (
+    features,
+    features_sql,
+    imputation,
+    imputation_sql,
+    sampling,
+    sampling_sql,
+)
 from panelwise.queries.inputs import measures
 from panelwise.schema import MEASURES
 from tests.support import assert_same_rows, run_sql

@@ -6,9 +6,11 @@ from panelwise.queries.catalogue import QUERIES
 
 
 @pytest.fixture
-def plan_of(spark, tiny, capsys):
+def plan_of(spark, small, capsys):
+    """Plans on tables that are too large to be given to one task."""
+
     def explain(name: str) -> str:
-        QUERIES[name](spark, tiny).explain("formatted")
+        QUERIES[name](spark, small).explain("formatted")
         return capsys.readouterr().out
 
     return explain

@@ -1,4 +1,5 @@
 import math
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -56,8 +57,7 @@ def test_a_share_that_floats_cannot_hold_is_still_exact(spark):
 
 
 @pytest.mark.parametrize(
-    "draw",
-    [with_holdout_side, with_stratified_fold, lambda rows, seed: synthetic_rows(rows, ["tb"], seed)],
+    "draw", [with_holdout_side, with_stratified_fold, partial(synthetic_rows, features=["tb"])]
 )
 def test_draws_depend_on_the_seed_but_not_on_storage_order(spark, draw):
     rows = cohort(spark, 349, 147)
@@ -102,7 +102,8 @@ def test_synthetic_patients_lie_between_true_neighbours(spark, request, tables):
     synthetic = sampling.smote_oversample(spark, folder)
     assert not synthetic.where("isnan(ag_ratio)").count()
     synthetic = synthetic.toPandas()
-    assert_interpolated(synthetic, run_sql(features_sql.PREPARE_FEATURES, folder).to_pandas(), FEATURES)
+    prepared = run_sql(features_sql.PREPARE_FEATURES, folder).to_pandas()
+    assert_interpolated(synthetic, prepared, FEATURES)
     pairs = run_sql(sampling_sql.MINORITY_NEIGHBOURS, folder).to_pandas()
     places = synthetic.merge(pairs.rename(columns={"panel_id": "base_id"})).place
     assert len(places) == len(synthetic)

@@ -1,7 +1,6 @@
 """Hand-computed figures, and the two building blocks that keep hot groups out of single tasks."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from panelwise.functions.metrics import CONFUSION, mcc
 from panelwise.operators import lookup
@@ -71,8 +70,8 @@ def test_correlation_is_pairwise_and_null_for_a_constant(spark):
 
 
 def test_running_totals_split_a_hot_group_yet_equal_one_window(one_hot_group):
-    slices = range_slices(one_hot_group, ["site", "id"]).groupBy(SLICE).agg(F.count_if(F.col("site") == 0))
-    assert sum(n_hot > 0 for _, n_hot in slices.collect()) > 1
+    sliced = range_slices(one_hot_group, ["site", "id"]).collect()
+    assert len({row[SLICE] for row in sliced if row.site == 0}) > 1
     arguments = (one_hot_group, ["n"], ["id"], ["site"])
     assert_same_rows(running_totals(*arguments), window_totals(*arguments))
 

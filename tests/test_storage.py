@@ -72,7 +72,7 @@ def test_line_numbers_do_not_depend_on_how_files_are_split(spark, exports, split
     assert lines == [(line_id, *line) for line_id, line in enumerate(written)]
 
 
-def test_loading_twice_leaves_each_line_once_and_keeps_refused_text(spark, exports, awkward, tmp_path):
+def test_a_second_load_leaves_each_line_there_once(spark, exports, awkward, tmp_path):
     load_files(spark, exports, str(tmp_path / "loaded"))
     loaded = load_files(spark, exports, str(tmp_path / "loaded"))
     expected = run_sql(f"SELECT * EXCLUDE (line_id) FROM ({LOAD_PANEL_FILES})", awkward)

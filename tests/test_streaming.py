@@ -52,9 +52,10 @@ def run_with_a_stop(spark, awkward, tmp_path, monkeypatch):
 
         deliver(0)
         deliver(1)
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        with monkeypatch.context() as patch:
             patch.setattr(job.StreamJob, "_store", store_then_die)
-            resume()
+            with pytest.raises(StreamingQueryException, match="stopped"):
+                resume()
         deliver(2)
         return resume()
 
@@ -86,7 +87,7 @@ def test_dropped_messages_are_counted_once(spark, run_with_a_stop, awkward, tmp_
     assert audit.groupBy().sum("n_removed").first()[0] == messages - kept
 
 
-def test_stream_scores_equal_batch_scores_of_the_first_model(spark, run_with_a_stop, awkward, tmp_path):
+def test_scores_are_the_first_models_batch_scores(spark, run_with_a_stop, awkward, tmp_path):
     studies = iter([read_table(spark, awkward, "study_panels"), None])
     scores = run_with_a_stop(
         lambda feed, folder: panels.scored_messages(feed, next(studies), folder, Settings(trees=3))
@@ -99,4 +100,4 @@ def test_stream_scores_equal_batch_scores_of_the_first_model(spark, run_with_a_s
 def test_a_stream_leaves_the_session_as_it_was(spark, awkward, tmp_path):
     feed = read_stream(spark, f"{awkward}/panel_feed.parquet", FEED_SCHEMA)
     panels.current_panels(feed, str(tmp_path)).catch_up()
-    assert spark.conf.get(job.STATE_STORE_SETTING, None) is None
+    assert not any(spark.conf.get(name, None) for name in job.STATE_SETTINGS)
