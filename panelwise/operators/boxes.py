@@ -166,6 +166,8 @@ def nearest_in_block(
     Returns their row numbers (-1 where there are fewer) and nearness; ties go to the earlier row.
     Only boxes within `reach` times the current k-th nearness are opened, so 1 is exact.
     """
+    if not len(donors):
+        return np.full((len(queries), k), -1), np.repeat(radius[:, None], k, axis=1)
     # Equal queries are answered once.
     asked = np.column_stack([queries, wanted, radius])
     as_bytes = np.ascontiguousarray(asked).view(f"V{asked.itemsize * asked.shape[1]}").ravel()

@@ -40,7 +40,8 @@ def sketched_column_roles(frame: DataFrame, columns: Sequence[str], by: Sequence
     def distinct_values(name: str) -> Column:
         # The hash gives the sketch an integer to count, and is the same for 0 and -0.
         sketch = F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), SKETCH_BITS)
-        return F.hll_sketch_estimate(sketch).alias(name)
+        # A union's estimate depends on the set of values alone, not on the order they came in.
+        return F.hll_sketch_estimate(F.hll_union(sketch, sketch)).alias(name)
 
     counts = frame.groupBy(*by).agg(*map(distinct_values, columns))
     by_column = counts.unpivot(list(by), list(columns), "column_name", "n_distinct")

@@ -16,6 +16,7 @@ from tests.made_up import learnable_tables
 from tests.support import assert_same_rows, auc_of
 
 FEW_TREES = Settings(trees=6, depth=2, rate=0.2)
+TWO_TREES = Settings(trees=2, depth=2)
 ONE_TREE = Settings(trees=1, depth=1)
 
 
@@ -111,13 +112,13 @@ def test_weights_centre_the_scores_of_a_table_with_gaps(spark, learnable):
 
 
 def test_out_of_fold_scores_cover_every_patient_once(spark, learnable, prepared):
-    rows = modelling.out_of_fold_scores(spark, learnable, Settings(trees=2, depth=2)).toPandas()
+    rows = modelling.out_of_fold_scores(spark, learnable, TWO_TREES).toPandas()
     assert rows.panel_id.nunique() == len(rows) == prepared.count()
     assert rows.fold.nunique() == 10 and auc_of(rows) > 0.8
 
 
 def test_the_telling_feature_is_the_most_important_in_every_fold(spark, learnable):
-    rows = modelling.feature_importances(spark, learnable, Settings(trees=2, depth=2)).toPandas()
+    rows = modelling.feature_importances(spark, learnable, TWO_TREES).toPandas()
     shares = rows.pivot(index="fold", columns="feature", values="importance")
     assert shares.shape == (10, 12) and np.allclose(shares.sum(axis=1), 1)
     assert set(shares.idxmax(axis=1)) == {"sgot"}
@@ -131,7 +132,7 @@ def test_the_telling_feature_is_the_most_important_in_every_fold(spark, learnabl
     ],
 )
 def test_variants_are_compared_on_the_same_real_rows(spark, learnable, prepared, query, variants):
-    rows = query(spark, learnable, ONE_TREE).toPandas()
+    rows = query(spark, learnable, TWO_TREES).toPandas()
     rows = rows.eval("pos = true_pos + false_neg\nneg = true_neg + false_pos")
     assert set(rows.variant) == variants and len(rows) == 10 * len(variants)
     folds = rows[["fold", "pos", "neg"]].drop_duplicates()
