@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwise.functions.cells import add_up
-from panelwise.operators.columns import for_every_column
+from panelwise.operators.columns import for_every_column, stack
 from panelwise.operators.lookup import GroupLookup, attach
 from panelwise.operators.neighbours import EXACT, NEIGHBOURS, NeighbourIndex, Space
 from panelwise.operators.quantiles import value_counts
@@ -25,9 +25,16 @@ SKETCH_BITS = 12
 def column_roles(
     frame: DataFrame, columns: Sequence[str], max_levels: int = MAX_LEVELS
 ) -> DataFrame:
-    """Each numeric-typed column's exact `n_distinct`, and the `role` that follows from it."""
-    counts = _summary(frame, columns, ()).select("column_name", "n_distinct")
-    return for_every_column(counts, columns).fillna(0).withColumn("role", _role(max_levels))
+    """Each column's exact `n_distinct`, and its `role`: categorical if it is text or has few."""
+    types = dict(frame.dtypes)
+    texts = [name for name in columns if types[name] == "string"]
+    numbers = [name for name in columns if name not in texts]
+    distinct = [value_counts(frame, numbers)] if numbers else []
+    if texts:
+        distinct.append(frame.unpivot([], texts, "column_name", "text").dropna().distinct())
+    counts = stack(distinct).groupBy("column_name").agg(F.count("*").alias("n_distinct"))
+    role = F.when(F.col("column_name").isin(texts), "categorical").otherwise(_role(max_levels))
+    return for_every_column(counts, columns).fillna(0).withColumn("role", role)
 
 
 def sketched_column_roles(frame: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -63,6 +70,9 @@ class Imputer:
     the mean of all donors. A column in `codes` takes the donors' most frequent value, the
     smallest on a tie. So does a measure with at most `max_levels` distinct values, which then
     plays no part in nearness either. With `by`, every group is its own table.
+
+    Among equally near donors the lowest `key` wins. A `reach` below `EXACT` trades accuracy for
+    speed. The methods take `keys`: non-null columns that together identify a row to be filled.
     """
 
     def __init__(

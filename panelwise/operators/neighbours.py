@@ -107,6 +107,7 @@ class NeighbourIndex:
         every_view = f"explode(array({', '.join(f'{view}L' for view in [0, *self._views])}))"
         placed = space.place(donors, every_view, f"{key} AS donor_id")
         self._donors = self._without_spare_copies(placed)
+        # Donors that fit into one cell need no sample, no boxes and no second step.
         self._boxes: Boxes | None = None
         if size > CELL_ROWS:
             cuts = _cut_cells(placed, space, size * (1 + len(self._views)))
@@ -174,6 +175,7 @@ class NeighbourIndex:
         def demand(visits: DataFrame) -> dict[int, int]:
             return dict(visits.groupBy("_cell").count().collect())
 
+        # The first step returns matches and onward visits together; only visits have a cell.
         first = checkpoint(self._meet(at_home, demand(at_home), replace(task, cells=self._boxes)))
         matches = first.where("_cell IS NULL").drop(*at_home.columns[1:])
         onward = first.where("_cell IS NOT NULL").select(at_home.columns)
@@ -257,7 +259,8 @@ class _Task:
         chosen = donors.take(found[rows, places])
         values = _matrix(chosen, space.axes)
         difference = (points[rows] - values)[:, LABELS:]
-        shown = values.T[LABELS:] if self.whole_donors else [values[range(len(rows)), wanted[rows]]]
+        asked_for = np.take_along_axis(values, wanted[rows, None], axis=1)
+        shown = (values[:, LABELS:] if self.whole_donors else asked_for).T
         matches = pa.table(
             {
                 "query": visits["query"].take(rows),

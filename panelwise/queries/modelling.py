@@ -83,9 +83,9 @@ def grid_search(spark: SparkSession, folder: str, grid: Grid = QUICK_GRID) -> Da
 
 
 def refit_best_model(spark: SparkSession, folder: str, grid: Grid = QUICK_GRID) -> DataFrame:
-    """Tune, refit and save a model on three quarters of the study, and score the rest."""
+    """Tune and refit on three quarters of the study, save model and search, and score the rest."""
     tuned, scores = validation.tune_on_holdout(prepared_study(spark, folder), grid)
-    tuned.model.save(spark, scratch_folder(spark, "model"))
+    tuned.save(spark, scratch_folder(spark, "model"))
     return scores
 
 

@@ -1,5 +1,7 @@
 """Streams that keep summaries current: data quality, distributions and decision thresholds."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -100,8 +102,8 @@ def _upserting(
     aggregate: DataFrame,
     folder: str,
     key: list[str],
-    derive=lambda updated: updated,
-    present=lambda table: table,
+    derive: Callable[[DataFrame], DataFrame] = lambda updated: updated,
+    present: Callable[[DataFrame], DataFrame] = lambda table: table,
 ) -> StreamJob:
     """Store a streaming aggregate's updated rows, of which a key's latest counts."""
     return StreamJob(

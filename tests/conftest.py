@@ -15,6 +15,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # Many short jobs gain nothing from the JVM's optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "4",
             # Small inputs would be merged into one partition, hiding faults at partition borders.
             "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from panelwise.operators import boxes, lookup, neighbours
-from panelwise.operators.imputation import Imputer
+from panelwise.operators.imputation import Imputer, column_roles
 from panelwise.queries import (
     features,
     features_sql,
@@ -85,6 +85,26 @@ def test_a_table_of_nothing_but_copies_finds_the_first_ones(spark):
     assert [(row.panel_id, row.donor_id) for row in donors] == [(150, n) for n in range(5)]
 
 
+@pytest.mark.parametrize("cell_rows", [10, 1_000])
+def test_rows_without_gaps_or_without_any_shared_column(spark, monkeypatch, cell_rows):
+    monkeypatch.setattr(neighbours, "CELL_ROWS", cell_rows)
+    donors = spark.range(41).selectExpr("id AS panel_id", "id * 1D AS a", "id * 2D AS b")
+    imputer = Imputer(donors, ["a", "b"])
+    assert_same_rows(imputer.transform(donors), donors)
+    blank = spark.createDataFrame([(99, None, None)], "panel_id long, a double, b double")
+    assert imputer.transform(blank).collect() == [(99, 20, 40)]
+
+
+def test_text_and_few_values_make_a_column_categorical(spark):
+    columns = ["nullif(id % 6, 0) AS five", "id % 6 AS six", "hex(id) AS text"]
+    table = spark.range(7).selectExpr(*columns)
+    assert sorted(column_roles(table, table.columns).collect()) == [
+        ("five", 5, "categorical"),
+        ("six", 6, "numeric"),
+        ("text", 7, "categorical"),
+    ]
+
+
 def test_nearness_is_averaged_over_shared_columns_and_the_mean_is_the_last_resort(spark):
     rows = [(0, 0.0, 0.0, None), (1, 2.0, None, 10.0), (2, 2.0, 1.0, 20.0), (3, None, None, None)]
     table = spark.createDataFrame(rows, "panel_id long, a double, b double, c double")
