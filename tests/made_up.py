@@ -101,7 +101,12 @@ def learnable_tables(seed: int = 11) -> dict[str, list[dict]]:
             rows.append(panel | {"panel_id": panel_id, "site_id": 5})
         return rows + [row | {"panel_id": 6000 + number} for number, row in enumerate(rows[:20])]
 
-    return {"lab_panels": cohort(300), "study_panels": cohort(400), "screening_panels": cohort(80)}
+    blank = dict.fromkeys(INPUTS) | {"panel_id": 7000}
+    return {
+        "lab_panels": cohort(300),
+        "study_panels": cohort(400),
+        "screening_panels": [*cohort(80), blank],
+    }
 
 
 def _panel(draw: random.Random) -> dict:

@@ -150,5 +150,5 @@ def test_equal_newcomers_get_equal_scores_however_many_gaps_they_have(spark, lea
     rows = modelling.score_screening_panels(spark, learnable, FEW_TREES).toPandas()
     scores, panels = rows.set_index("panel_id").score, learnable_tables()["screening_panels"]
     assert len(rows) == len(panels) and rows.n_filled.max() == len(INPUTS)
-    for original, copy in zip(panels, panels[-20:], strict=False):
+    for original, copy in zip(panels, panels[-21:-1], strict=False):
         assert scores[original["panel_id"]] == scores[copy["panel_id"]]
