@@ -22,7 +22,11 @@ SETTINGS_SCHEMA = "trees int, depth int, rate double, row_share double, feature_
 MAX_BINS = 64
 # MLlib does not shrink the values of small leaves, so they are kept from forming instead.
 MIN_LEAF_ROWS = 10
+# Every tree level is a job, so a task must be worth starting: partitions multiply only until there
+# are enough of them, then grow, and multiply again once they are full.
+MIN_PARTITION_ROWS = 25_000
 MAX_PARTITION_ROWS = 2_000_000
+ENOUGH_PARTITIONS = 32
 # MLlib takes only finite features. A gap sorts below every value, so one split sets it apart.
 FEATURE_LIMIT = 1e300
 
@@ -84,8 +88,8 @@ class Examples:
         n_rows = sizes.n_pos + sizes.n_neg
         if balancing.oversampled:
             rows, n_rows = oversample(rows, features, seed), n_rows + sizes.n_synthetic
-        # Every tree level is a job, so small inputs get few tasks and large ones full tasks.
-        partitions = max(math.sqrt(n_rows / 10_000), n_rows / MAX_PARTITION_ROWS, 1)
+        worthwhile = min(n_rows / MIN_PARTITION_ROWS, ENOUGH_PARTITIONS)
+        partitions = max(worthwhile, n_rows / MAX_PARTITION_ROWS, 1)
         frame = (
             rows.repartition(math.ceil(partitions), KEY)
             .sortWithinPartitions(KEY)
