@@ -10,13 +10,15 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _folder_lock = threading.Lock()
 
@@ -53,6 +55,50 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+class Workspace:
+    """A job's intermediate Parquet tables in the shared folder.
+
+    Like a checkpoint, a stored table outlives any executor. Unlike one it is compressed, can be
+    read by column, and is deleted at a known time: on `release`, or when a `with` block ends.
+    """
+
+    def __init__(self, spark: SparkSession, options: Mapping[str, str] | None = None):
+        self._spark = spark
+        self._options = dict(options or {})
+        self._paths: dict[DataFrame, str] = {}
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        """Compute a frame once. The shuffle files behind it are freed as soon as it is written."""
+        spark, path = self._spark, scratch_folder(self._spark, "table")
+        before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+        try:
+            frame.write.options(**self._options).parquet(path)
+        finally:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+        table = spark.read.schema(frame.schema).parquet(path)
+        self._paths[table] = path
+        return table
+
+    def release(self, table: DataFrame) -> None:
+        """Delete a table that `store` returned. Any other frame is left alone."""
+        if table in self._paths:
+            file_system, location = _hadoop_path(self._spark, self._paths.pop(table))
+            file_system.delete(location, True)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        for table in list(self._paths):
+            self.release(table)
+
+
+def materialise(frame: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Store a frame that a job's lazy result depends on, and that must therefore stay."""
+    return Workspace(frame.sparkSession, options).store(frame)
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
