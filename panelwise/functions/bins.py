@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from panelwise.functions.names import quoted
+
 HISTOGRAM_BINS = 30
 
 # Half a unit in the ninth decimal: a value on an edge belongs to the bin above the edge even if
@@ -12,7 +14,7 @@ EDGE_TOLERANCE = 5e-10
 
 def equal_width_bin(name: str, low: float, high: float, bins: int = HISTOGRAM_BINS) -> Column:
     """A column's bin in `[low, high]`, the last bin closed; -1 below and `bins` above."""
-    low, high = f"double('{low!r}')", f"double('{high!r}')"
+    name, low, high = quoted(name), f"double('{low!r}')", f"double('{high!r}')"
     inside = f"floor(try_divide({bins} * ({name} - {low}), {high} - {low}) + {EDGE_TOLERANCE})"
     return F.expr(
         f"""CASE WHEN {name} < {low} THEN -1 WHEN {name} > {high} THEN {bins}

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from panelwise.functions.names import named
+
 LARGEST = sys.float_info.max
 RATIO_GUARD = 1e-6
 
@@ -43,7 +45,7 @@ def add_up(terms: Iterable[Column]) -> Column:
 
 def count_missing(names: Iterable[str]) -> Column:
     """How many of the named columns are null in a row."""
-    return add_up(F.isnull(name).cast("int") for name in names)
+    return add_up(named(name).isNull().cast("int") for name in names)
 
 
 def safe_ratio(numerator: Column, denominator: Column, guard: float = RATIO_GUARD) -> Column:

@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwise.functions.draws import DEFAULT_SEED
+from panelwise.functions.names import quoted
 from panelwise.operators.balancing import ClassSizes, class_weight, oversample
-from panelwise.operators.columns import require
-from panelwise.schema import FEATURES, KEY
+from panelwise.operators.columns import feature_columns, require
+from panelwise.schema import KEY
 from panelwise.sources.storage import checkpoint
 from panelwise.sources.tables import small_table
 
@@ -79,20 +80,28 @@ class Examples:
     n_rows: int
 
     @classmethod
-    def of(cls, rows: DataFrame, balancing: Balancing, seed: int = DEFAULT_SEED) -> Self:
-        """Take the label and whichever of the panel features the rows have."""
+    def of(
+        cls,
+        rows: DataFrame,
+        balancing: Balancing,
+        seed: int = DEFAULT_SEED,
+        features: Sequence[str] | None = None,
+        key: str = KEY,
+    ) -> Self:
+        """Take the label and the features, by default all of the rows' `feature_columns`."""
         require(rows, ["label"], "training")
-        present = rows.columns
-        features = [name for name in FEATURES if name in present]
-        sizes = ClassSizes.of(rows)
-        n_rows = sizes.n_pos + sizes.n_neg
+        features = list(features or feature_columns(rows, key))
         if balancing.oversampled:
-            rows, n_rows = oversample(rows, features, seed), n_rows + sizes.n_synthetic
+            sizes = ClassSizes.of(rows)
+            n_rows = sizes.n_pos + sizes.n_neg + sizes.n_synthetic
+            rows = oversample(rows, features, seed, key)
+        else:
+            n_rows = rows.count()
         worthwhile = min(n_rows / MIN_PARTITION_ROWS, ENOUGH_PARTITIONS)
         partitions = max(worthwhile, n_rows / MAX_PARTITION_ROWS, 1)
         frame = (
-            rows.repartition(math.ceil(partitions), KEY)
-            .sortWithinPartitions(KEY)
+            rows.repartition(math.ceil(partitions), key)
+            .sortWithinPartitions(key)
             .select(
                 _vector(features).alias("features"),
                 "label",
@@ -131,8 +140,9 @@ class BoostedTrees:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add `score`, the probability of label 1. This needs no shuffle."""
-        scored = self.ensemble.transform(rows.withColumn("features", _vector(self.features)))
-        return scored.select(*rows.columns, vector_to_array("probability")[1].alias("score"))
+        packed = rows.select(F.struct("*").alias("row"), _vector(self.features).alias("features"))
+        score = vector_to_array("probability")[1].alias("score")
+        return self.ensemble.transform(packed).select("row.*", score)
 
     def first_trees(self, n: int) -> Self:
         """The model that a fit of only `n` trees would have given."""
@@ -173,5 +183,6 @@ class BoostedTrees:
 
 
 def _vector(features: Sequence[str]) -> Column:
-    bounded = (f"least(greatest({name}, -{FEATURE_LIMIT}), {FEATURE_LIMIT})" for name in features)
+    names = map(quoted, features)
+    bounded = (f"least(greatest({name}, -{FEATURE_LIMIT}), {FEATURE_LIMIT})" for name in names)
     return array_to_vector(F.expr(f"array({', '.join(bounded)})"))

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwise.functions.cells import LARGEST, encode, replace_text, within
-from panelwise.operators.columns import require
-from panelwise.schema import GENDER_CODES, LABEL_CODES, MAX_AGE, MEASURES, REQUIRED
+from panelwise.functions.names import named
+from panelwise.operators.columns import measure_columns, require
+from panelwise.schema import GENDER_CODES, KEY, LABEL_CODES, MAX_AGE, REQUIRED
 
 
 def recode_label(panels: DataFrame, codes: Mapping[int, int] = LABEL_CODES) -> DataFrame:
@@ -30,33 +31,31 @@ def encode_gender(panels: DataFrame, codes: Mapping[str, int] = GENDER_CODES) ->
     return panels.withColumn("gender", encode(F.col("gender"), codes))
 
 
-def blank_impossible(panels: DataFrame, max_age: float = MAX_AGE) -> DataFrame:
+def blank_impossible(panels: DataFrame, max_age: float = MAX_AGE, key: str = KEY) -> DataFrame:
     """Blank negative and non-finite measures, and ages above `max_age`. The rows stay."""
-    present = panels.columns
     return panels.withColumns(
         {
-            name: within(F.col(name), 0, max_age if name == "age" else LARGEST)
-            for name in MEASURES
-            if name in present
+            name: within(named(name), 0, max_age if name == "age" else LARGEST)
+            for name in measure_columns(panels, key)
         }
     )
 
 
-def clean_inputs(panels: DataFrame) -> DataFrame:
+def clean_inputs(panels: DataFrame, key: str = KEY) -> DataFrame:
     """Clean gender and the measures of panels that may or may not have a diagnosis."""
     require(panels, ["age", "gender"], "cleaning")
-    return blank_impossible(encode_gender(panels))
+    return blank_impossible(encode_gender(panels), key=key)
 
 
-def clean_all(panels: DataFrame) -> DataFrame:
+def clean_all(panels: DataFrame, key: str = KEY) -> DataFrame:
     """Clean the inputs and recode the label, keeping unlabelled panels."""
     require(panels, REQUIRED, "cleaning")
-    return recode_label(clean_inputs(panels))
+    return recode_label(clean_inputs(panels, key))
 
 
-def clean_labelled(panels: DataFrame) -> DataFrame:
+def clean_labelled(panels: DataFrame, key: str = KEY) -> DataFrame:
     """Clean the inputs and recode the label, dropping unlabelled panels."""
-    return clean_all(drop_unlabelled(panels))
+    return clean_all(drop_unlabelled(panels), key)
 
 
 def working_copy(panels: DataFrame) -> DataFrame:

@@ -6,6 +6,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
+
+from panelwise.functions.names import quoted
+from panelwise.schema import INPUTS, KEY, NOT_FEATURES, RATIOS
 
 log = logging.getLogger(__name__)
 
@@ -26,10 +30,27 @@ def available(frame: DataFrame, names: Sequence[str], step: str) -> list[str]:
     return [name for name in names if name in present]
 
 
+def feature_columns(frame: DataFrame, key: str = KEY) -> list[str]:
+    """A table's features: the usual inputs, any further numeric columns, and then the ratios.
+
+    Only the key, the diagnosis and the other `NOT_FEATURES` are left out.
+    """
+    types = {field.name: field.dataType for field in frame.schema}
+    known = {key, *NOT_FEATURES, *INPUTS, *RATIOS}
+    further = [name for name in types if name not in known and isinstance(types[name], NumericType)]
+    return [name for name in (*INPUTS, *further, *RATIOS) if name in types]
+
+
+def measure_columns(frame: DataFrame, key: str = KEY) -> list[str]:
+    """The features that were measured: all but gender and the derived ratios."""
+    return [name for name in feature_columns(frame, key) if name not in ("gender", *RATIOS)]
+
+
 def to_cells(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row `(*keep, column_name, value)` per non-missing cell of the numeric columns."""
-    doubles = [F.expr(f"double({name}) AS {name}") for name in columns]
-    return frame.unpivot(list(keep), doubles, "column_name", "value").where(F.isnotnull("value"))
+    doubles = [F.expr(f"double({name}) AS {name}") for name in map(quoted, columns)]
+    cells = frame.unpivot([quoted(name) for name in keep], doubles, "column_name", "value")
+    return cells.where(F.isnotnull("value"))
 
 
 def for_every_column(summary: DataFrame, columns: Sequence[str]) -> DataFrame:

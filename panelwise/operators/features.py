@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwise.functions.cells import count_missing, safe_ratio
-from panelwise.operators.columns import available
-from panelwise.schema import FEATURES, LONG_TAILED
+from panelwise.functions.names import named
+from panelwise.operators.columns import available, feature_columns
+from panelwise.schema import LONG_TAILED
 
 
 def add_ratios(panels: DataFrame) -> DataFrame:
@@ -26,11 +27,12 @@ def add_ratios(panels: DataFrame) -> DataFrame:
 def take_logs(panels: DataFrame, columns: Sequence[str] = LONG_TAILED) -> DataFrame:
     """Replace long-tailed columns by `ln(1 + x)`; an absent one is skipped with a warning."""
     present = available(panels, columns, "the log transform")
-    return panels.withColumns({name: F.log1p(name) for name in present})
+    return panels.withColumns({name: F.log1p(named(name)) for name in present})
 
 
-def pack_features(panels: DataFrame, columns: Sequence[str] = FEATURES) -> DataFrame:
+def pack_features(panels: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Replace the feature columns by the array `features` and its null count `n_missing`."""
-    features = F.array(*(F.col(name).cast("double") for name in columns))
+    columns = columns or feature_columns(panels)
+    features = F.array(*(named(name).cast("double") for name in columns))
     packed = panels.withColumns({"features": features, "n_missing": count_missing(columns)})
     return packed.drop(*columns)

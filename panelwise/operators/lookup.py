@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelwise.functions.names import quoted
 from panelwise.sources.storage import checkpoint
 
 # A lookup is broadcast up to this many numbers (32 MB as doubles).
@@ -30,7 +31,7 @@ class GroupLookup:
         types = values.dtypes
         if self._on:
             self._values = checkpoint(values)
-            self._is_small = _is_small(self._values.count(), width or len(types))
+            self._is_small = is_small(self._values.count(), width or len(types))
         else:
             self.row = values.first() or dict.fromkeys(values.columns)
             self._literals = {name: F.lit(self.row[name]).cast(kind) for name, kind in types}
@@ -48,8 +49,9 @@ class GroupLookup:
         hottest = sizes.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_SALTED_GROUPS)
         hot = F.broadcast(checkpoint(hottest))
         salts = F.coalesce("_salts", F.lit(1))
+        hashable = [quoted(name) for name, kind in rows.dtypes if "map<" not in kind]
         spread = _left_join(rows, hot, self._on).withColumn(
-            "_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts)
+            "_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), salts)
         )
         copies = _left_join(self._values, hot, self._on).withColumn(
             "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
@@ -62,22 +64,23 @@ def attach(
     rows: DataFrame, values: DataFrame, on: Sequence[str], max_rows: int | None = None
 ) -> DataFrame:
     """Use a `GroupLookup` once. A known bound on its rows can save the jobs that measure it."""
-    if on and max_rows is not None and _is_small(max_rows, len(values.columns)):
+    if on and max_rows is not None and is_small(max_rows, len(values.columns)):
         return _left_join(rows, F.broadcast(values), on)
     return GroupLookup(values, on).attach(rows)
 
 
 def broadcast_if_small(frame: DataFrame, max_rows: int, width: int) -> DataFrame:
     """Mark a frame for broadcast if its known bound of rows, each `width` numbers, allows it."""
-    return F.broadcast(frame) if _is_small(max_rows, width) else frame
+    return F.broadcast(frame) if is_small(max_rows, width) else frame
 
 
-def _is_small(n_rows: int, width: int) -> bool:
+def is_small(n_rows: int, width: int) -> bool:
+    """Whether so many rows, each of `width` numbers, may be broadcast."""
     return n_rows * width <= BROADCAST_NUMBERS
 
 
 def _left_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """A left equi-join in which null keys match each other."""
-    renamed = {name: f"_right_{name}" for name in on}
-    matches = F.expr(" AND ".join(f"{name} <=> {other}" for name, other in renamed.items()))
+    renamed = {name: f"_right_{number}" for number, name in enumerate(on)}
+    matches = F.expr(" AND ".join(f"{quoted(own)} <=> {other}" for own, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), matches, "left").drop(*renamed.values())

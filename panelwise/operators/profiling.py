@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwise.functions.bins import HISTOGRAM_BINS, bin_edge, equal_width_bin
+from panelwise.functions.names import named
 from panelwise.operators.imputation import fill_with_mode
 from panelwise.operators.lookup import attach
 from panelwise.sources.tables import small_table
@@ -15,7 +16,7 @@ Ranges = Mapping[str, tuple[float, float] | None]
 
 def value_ranges(frame: DataFrame, columns: Sequence[str]) -> Ranges:
     """Each column's smallest and largest value, half a unit wider each way if they are equal."""
-    extremes = frame.agg(*(F.array(F.min(name), F.max(name)) for name in columns)).first()
+    extremes = frame.agg(*(F.array(F.min(c), F.max(c)) for c in map(named, columns))).first()
 
     def widened(low: float | None, high: float | None) -> tuple[float, float] | None:
         if low is None:
@@ -68,7 +69,7 @@ def pair_correlations(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     numbers = range(len(columns))
     pairs = ", ".join(f"struct({a} AS a, {b} AS b)" for a in numbers for b in numbers[a:])
-    values = F.array(*(F.col(name).cast("double") for name in columns))
+    values = F.array(*(named(name).cast("double") for name in columns))
     both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
     ratio = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
     return (

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwise.functions.cells import round_to
+from panelwise.functions.names import quoted
 from panelwise.operators.columns import for_every_column, to_cells
 from panelwise.operators.lookup import attach
 from panelwise.operators.ranking import running_totals
@@ -49,8 +50,8 @@ def sketched_quantiles(
             *(
                 F.struct(
                     F.lit(name).alias("column_name"),
-                    F.count(name).alias("n"),
-                    F.percentile_approx(name, list(levels), accuracy).alias("estimates"),
+                    F.count(quoted(name)).alias("n"),
+                    F.percentile_approx(quoted(name), list(levels), accuracy).alias("estimates"),
                 )
                 for name in columns
             )

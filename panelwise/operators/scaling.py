@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwise.functions.cells import round_to
-from panelwise.operators.columns import available
+from panelwise.functions.names import named
+from panelwise.operators.columns import available, feature_columns
 from panelwise.operators.quantiles import QUARTILES, exact_quantiles
-from panelwise.schema import LAB_VALUES, MEASURES, RATIOS
+from panelwise.schema import KEY, LAB_VALUES
 
 log = logging.getLogger(__name__)
 
@@ -40,14 +41,14 @@ class UpperCaps:
         """Lower the values above a cap to the cap. Missing values stay missing."""
         return frame.withColumns(
             {
-                name: F.when(F.col(name) > cap, cap).otherwise(F.col(name))
+                name: F.when(named(name) > cap, cap).otherwise(named(name))
                 for name, cap in self.caps.items()
             }
         )
 
     def count_clipped(self, frame: DataFrame) -> dict[str, int]:
         """How many values of each column `transform` would change."""
-        counts = [F.count_if(F.col(name) > cap).alias(name) for name, cap in self.caps.items()]
+        counts = [F.count_if(named(name) > cap).alias(name) for name, cap in self.caps.items()]
         return frame.agg(*counts).first().asDict() if counts else {}
 
 
@@ -72,19 +73,18 @@ class RobustScaler:
         scaled = {}
         for name, learned in self.statistics.items():
             median, spread = learned or (None, 1.0)
-            scaled[name] = round_to((F.col(name) - F.lit(median)) / spread, 9)
+            scaled[name] = round_to((named(name) - F.lit(median)) / spread, 9)
         return frame.withColumns(scaled)
 
 
-def scale_features(panels: DataFrame) -> DataFrame:
+def scale_features(panels: DataFrame, key: str = KEY) -> DataFrame:
     """Scale a labelled table's measures and ratios by its own statistics.
 
     Gender and the label keep their codes. A table without a label is not a training table, and
     must not be scaled by its own statistics: an error is logged and it is returned as it is.
     """
-    present = panels.columns
-    if "label" not in present:
+    if "label" not in panels.columns:
         log.error("scaling needs a label column; the table is left unscaled")
         return panels
-    columns = [name for name in (*MEASURES, *RATIOS) if name in present]
+    columns = [name for name in feature_columns(panels, key) if name != "gender"]
     return RobustScaler.fit(panels, columns).transform(panels)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from panelwise.functions.cells import add_up
 from panelwise.functions.draws import DEFAULT_SEED
+from panelwise.functions.names import quoted
 from panelwise.operators.ranking import running_totals, shuffled_totals
 from panelwise.schema import KEY
 from panelwise.sources.storage import checkpoint
@@ -39,7 +40,7 @@ def with_holdout_side(
         raise ValueError("the validation share must lie strictly between 0 and 1")
     ranked = shuffled_totals(rows.withColumn("_rows", F.lit(1)), ["_rows"], key, seed, "holdout")
     held_out = F.col("_rows_before") < F.col("_rows_total") * F.lit(Decimal(str(share)))
-    return ranked.select(*rows.columns, side_of(held_out).alias("side"))
+    return _adding(ranked, rows, side_of(held_out).alias("side"))
 
 
 def with_stratified_fold(
@@ -52,7 +53,7 @@ def with_stratified_fold(
     _check_fold_count(n_folds)
     ranked = shuffled_totals(_with_class_flags(rows), ["_zeros", "_ones"], key, seed, "folds")
     turn = _per_label(F.col("_zeros_before"), F.col("_zeros_total") + F.col("_ones_before"))
-    return ranked.select(*rows.columns, (turn % n_folds).cast("int").alias("fold"))
+    return _adding(ranked, rows, (turn % n_folds).cast("int").alias("fold"))
 
 
 def with_ordered_fold(
@@ -81,14 +82,14 @@ def with_ordered_fold(
             F.col("_ones_before") >= dealt_before(fold, zeros + ones) - zeros_dealt,
         ).cast("int")
 
-    return ranked.select(*rows.columns, add_up(map(has_reached, range(1, n_folds))).alias(name))
+    return _adding(ranked, rows, add_up(map(has_reached, range(1, n_folds))).alias(name))
 
 
 def with_dealt_fold(rows: DataFrame, n_folds: int = OUTER_FOLDS, key: str = KEY) -> DataFrame:
     """Add `fold` by dealing out the rows in order of label and key, which needs no seed."""
     _check_fold_count(n_folds)
     ranked = running_totals(rows.withColumn("_rows", F.lit(1)), ["_rows"], ["label", key])
-    return ranked.select(*rows.columns, (F.col("_rows_before") % n_folds).cast("int").alias("fold"))
+    return _adding(ranked, rows, (F.col("_rows_before") % n_folds).cast("int").alias("fold"))
 
 
 def per_fold_sides(folded: DataFrame, n_folds: int = OUTER_FOLDS) -> DataFrame:
@@ -116,6 +117,11 @@ def nested_folds(
     return training.unionByName(on_side(sides, "val"), allowMissingColumns=True)
 
 
+def _adding(ranked: DataFrame, rows: DataFrame, added: Column) -> DataFrame:
+    """The columns that the rows had before they were ranked, and one more."""
+    return ranked.select(*map(quoted, rows.columns), added)
+
+
 def _check_fold_count(n_folds: int) -> None:
     if n_folds < 2:
         raise ValueError("cross-validation needs at least two folds")

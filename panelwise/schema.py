@@ -10,6 +10,9 @@ MEASURES = ("age", *LAB_VALUES)
 INPUTS = ("age", "gender", *LAB_VALUES)
 RATIOS = ("de_ritis_ratio", "ag_ratio_calculated")
 FEATURES = (*INPUTS, *RATIOS)
+# Any further numeric column is a measure too, unless it is the diagnosis, an id or a fold.
+NOT_FEATURES = (KEY, "selector", "label", "site_id", "message_id", "line_id", "file_id")
+NOT_FEATURES += ("fold", "outer_fold", "inner_fold")
 
 # Selector 1 is a sick patient and 2 a healthy one, so label 1 is the healthy minority.
 LABEL_CODES = {1: 0, 2: 1}
