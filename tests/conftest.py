@@ -9,6 +9,10 @@ from panelwise.session import build_session
 from tests import made_up
 
 
+def pytest_addoption(parser):
+    parser.addoption("--slow", action="store_true", help="also fit hundreds of real models")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = build_session(
@@ -32,6 +36,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

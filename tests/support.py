@@ -1,6 +1,9 @@
 """Comparing tables, and brute-force figures to compare with."""
 
 import math
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
 import duckdb
 import pandas as pd
@@ -41,6 +44,23 @@ def _is_close(got, wanted) -> bool:
     return got == wanted
 
 
+@contextmanager
+def side_by_side(
+    request, test: Callable, work: Callable, at_once: int
+) -> Iterator[dict[str, Future]]:
+    """Start `work(**parameters)` for all selected cases of a test, as one leaves most cores idle."""
+    cases = [item for item in request.session.items if item.function is test]
+    pool = ThreadPoolExecutor(at_once)
+    try:
+        yield {case.nodeid: pool.submit(work, **case.callspec.params) for case in cases}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def plan_of(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def column(frame: DataFrame, name: str, order: str = "panel_id") -> list:
     return [row[name] for row in frame.orderBy(order).collect()]
 

@@ -6,7 +6,7 @@ from importlib.util import find_spec
 import pytest
 
 from panelwise.queries.catalogue import QUERIES
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, side_by_side
 
 
 def queries_with_sql():
@@ -16,8 +16,19 @@ def queries_with_sql():
             yield pytest.param(query, sql, id=name)
 
 
+@pytest.fixture(scope="module")
+def results(spark, request, small, awkward, empty):
+    folders = {"small": small, "awkward": awkward, "empty": empty}
+
+    def run(query, sql, tables):
+        return query(spark, folders[tables]).toArrow()
+
+    with side_by_side(request, test_query_matches_sql, run, at_once=4) as started:
+        yield started
+
+
 @pytest.mark.parametrize("tables", ["small", "awkward", "empty"])
 @pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
-def test_query_matches_sql(spark, request, query, sql, tables):
-    folder = request.getfixturevalue(tables)
-    assert_same_rows(query(spark, folder), run_sql(sql, folder))
+def test_query_matches_sql(results, request, query, sql, tables):
+    expected = run_sql(sql, request.getfixturevalue(tables))
+    assert_same_rows(results[request.node.nodeid].result(), expected)
