@@ -4,25 +4,42 @@ A window over a group runs in a single task. Here the sort order is cut into sli
 gets its own window, and is then shifted by the totals of the slices before it.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from panelwise.functions.draws import uniform
+from panelwise.functions.names import named, quoted
+from panelwise.operators.columns import with_cuts_below
 from panelwise.operators.lookup import attach
 from panelwise.sources.storage import checkpoint
 
 SLICE = "_slice"
+SPAN = "_span"
 SLICES_PER_PARTITION = 8
+SAMPLE_ROWS_PER_SLICE = 16
+# This bounds the sample that is collected, and the cuts that every task is sent.
+MAX_SLICES = 1 << 16
 
 
 def range_slices(frame: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Number consecutive, evenly filled ranges of a sort order in the column `SLICE`.
+    """Number consecutive, evenly filled ranges of a sort order in `SLICE`, without a shuffle.
 
-    Spark samples the range bounds anew for each plan, so use the result once or checkpoint it.
+    The cuts come from a sample, and affect no result. Rows equal to a cut have an odd-numbered
+    slice of their own. Only such a slice can be overfull: it is as large as `SPAN` ordinary ones.
     """
-    return frame.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
+    fields = (named(name).alias(f"field_{number}") for number, name in enumerate(order))
+    keyed = frame.withColumn("_key", F.struct(*fields))
+    spans = Counter(_sampled_cuts(keyed.select("_key")))
+    cuts = F.from_json(F.lit(f"[{','.join(spans)}]"), ArrayType(keyed.schema["_key"].dataType))
+    placed = with_cuts_below(keyed.withColumn("_cuts", cuts), SLICE, "_key", "_cuts", len(spans))
+    is_on_cut = F.get("_cuts", SLICE).eqNullSafe(F.col("_key"))
+    span = F.get(F.from_json(F.lit(str(list(spans.values()))), "array<int>"), SLICE)
+    number, span = 2 * F.col(SLICE) + is_on_cut.cast("int"), F.when(is_on_cut, span).otherwise(1)
+    return placed.withColumns({SLICE: number, SPAN: span}).drop("_key", "_cuts")
 
 
 def window_totals(
@@ -43,10 +60,14 @@ def running_totals(
 ) -> DataFrame:
     """Add `<amount>_before`, summed over the group's earlier rows, and `<amount>_total`.
 
-    `order` must be unique within a group.
+    `order` must be unique within a group. The rows are shuffled once. Rows that a single task
+    holds already are not sliced.
     """
-    sliced = checkpoint(range_slices(frame, [*by, *order]))
-    return _sliced_totals(sliced, sliced.rdd.getNumPartitions(), amounts, order, by)
+    stored = checkpoint(frame)
+    if stored.rdd.getNumPartitions() <= 1:
+        return window_totals(stored, amounts, order, by)
+    sliced = range_slices(stored, [*by, *order]).drop(SPAN)
+    return _sliced_totals(sliced, 2 * _n_slices(frame), amounts, order, by)
 
 
 def shuffled_totals(
@@ -56,13 +77,26 @@ def shuffled_totals(
 
     The draws are uniform, so equal-width slices of them are even without any sampling.
     """
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_slices = partitions * SLICES_PER_PARTITION
+    n_slices = _n_slices(frame)
     drawn = frame.withColumn("_draw", uniform(key, seed, purpose))
     sliced = drawn.selectExpr("*", f"floor(_draw * {n_slices}) AS {SLICE}")
     return _sliced_totals(sliced, n_slices, amounts, ["_draw", key], ()).drop("_draw")
 
 
+def _n_slices(frame: DataFrame) -> int:
+    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(partitions * SLICES_PER_PARTITION, MAX_SLICES)
+
+
+def _sampled_cuts(keys: DataFrame) -> list[str]:
+    """Evenly spaced values of `_key` in ascending order, as JSON. A frequent one is repeated."""
+    n = _n_slices(keys)
+    sample = keys.sample(min(1.0, n * SAMPLE_ROWS_PER_SLICE / max(keys.count(), 1)), seed=0)
+    listed = sample.agg(F.sort_array(F.collect_list("_key")).alias("keys"))
+    picks = f"transform(sequence(1L, {n - 1}), i -> to_json(get(keys, int(i * size(keys) / {n}))))"
+    return listed.selectExpr(f"array_compact({picks})").first()[0]
+
+
 def _sliced_totals(
     sliced: DataFrame,
     n_slices: int,
@@ -70,8 +104,6 @@ def _sliced_totals(
     order: Sequence[str],
     by: Sequence[str],
 ) -> DataFrame:
-    if n_slices <= 1:
-        return window_totals(sliced.drop(SLICE), amounts, order, by)
     keys = [*by, SLICE]
     per_slice = sliced.groupBy(*keys).agg(
         F.expr("1 AS _slices"), *(F.expr(f"sum({a}) AS {a}") for a in amounts)
@@ -88,7 +120,7 @@ def _sliced_totals(
     # Only a slice's first and last group can continue in another slice, and so need a shift.
     shifted = attach(window_totals(sliced, amounts, order, keys), shifts, keys, 2 * n_slices)
     return shifted.selectExpr(
-        *(name for name in sliced.columns if name != SLICE),
+        *(quoted(name) for name in sliced.columns if name != SLICE),
         *(f"{a}_before + nvl(_{a}_shift, 0) AS {a}_before" for a in amounts),
         *(f"nvl(_{a}_overall, {a}_total) AS {a}_total" for a in amounts),
     )

@@ -7,10 +7,10 @@ from panelwise.operators import lookup
 from panelwise.operators.auc import roc_auc
 from panelwise.operators.profiling import class_histograms, correlation_matrix
 from panelwise.operators.quantiles import box_plots
-from panelwise.operators.ranking import SLICE, range_slices, running_totals, window_totals
+from panelwise.operators.ranking import SLICE, SPAN, range_slices, running_totals, window_totals
 from panelwise.operators.reports import rank_features, summarise_folds
 from panelwise.operators.thresholds import confusion_at, tune_threshold
-from tests.support import assert_same_rows, column
+from tests.support import assert_same_rows, auc_of, column, plan_of
 
 
 @pytest.fixture
@@ -76,6 +76,28 @@ def test_running_totals_split_a_hot_group_yet_equal_one_window(one_hot_group):
     assert_same_rows(running_totals(*arguments), window_totals(*arguments))
 
 
+def test_auc_shuffles_its_rows_once_and_splits_a_hot_run_and_a_hot_score(spark):
+    scores = spark.range(30_000, numPartitions=5).selectExpr(
+        "IF(id % 3 > 0, 1, nullif(id % 50, 0)) AS run_id",
+        "int(pmod(hash(id), 10) < 3) AS label",
+        "IF(id % 2 = 0, 0.5, pmod(hash(id, 1), 10000) / 1e4 + label / 8) AS score",
+    )
+    aucs = roc_auc(scores, ["run_id"])
+    *small, on_rows = [line for line in plan_of(aucs).splitlines() if "Exchange" in line]
+    assert len(small) == 1 and SLICE in on_rows and "from_json" not in plan_of(aucs)
+    runs = scores.fillna(-1).toPandas().groupby("run_id")
+    for row in aucs.fillna(-1, "run_id").collect():
+        assert row.auc == pytest.approx(auc_of(runs.get_group(row.run_id)), rel=1e-12)
+    sizes = range_slices(scores, ["run_id", "score"]).groupBy(SLICE, SPAN).count().collect()
+    assert max(n_rows / span for _, span, n_rows in sizes) < 3_000
+
+
+def test_running_totals_need_no_range_shuffle(one_hot_group):
+    plan = plan_of(running_totals(one_hot_group, ["n"], ["id"], ["site"]))
+    rows_side, _, _ = plan.partition("BroadcastExchange")
+    assert rows_side.count("Exchange") == 1 and "rangepartitioning" not in plan
+
+
 def test_a_lookup_too_large_to_broadcast_is_salted_with_the_same_result(one_hot_group, monkeypatch):
     totals = one_hot_group.where("site IS NULL OR site < 30").groupBy("site").count()
     broadcast = lookup.attach(one_hot_group, totals, ["site"])
