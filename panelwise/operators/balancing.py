@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from panelwise.functions.draws import DEFAULT_SEED, uniform, uniform_index
 from panelwise.functions.metrics import class_counts
+from panelwise.functions.names import named, quoted
 from panelwise.operators.lookup import broadcast_if_small
-from panelwise.operators.neighbours import EXACT, NEIGHBOURS, NeighbourIndex, Space
+from panelwise.operators.neighbours import EXACT, NEIGHBOURS, NeighbourIndex
 from panelwise.operators.ranking import shuffled_totals
+from panelwise.operators.space import Space
 from panelwise.schema import KEY
 from panelwise.sources.storage import checkpoint
 
@@ -82,10 +84,11 @@ def synthetic_rows(
     """
     sizes = ClassSizes.of(rows)
     minority = rows.where(F.col("label") == sizes.minority_label).select(
-        key, *features, F.lit(1).alias("_rows")
+        key, *map(quoted, features), F.lit(1).alias("_rows")
     )
     numbered = checkpoint(shuffled_totals(minority, ["_rows"], key, seed, "minority"))
-    bases = numbered.withColumns({"base": F.struct(*features), "base_no": F.col("_rows_before")})
+    base = F.array(*(named(name).cast("double") for name in features))
+    bases = numbered.withColumns({"base": base, "base_no": F.col("_rows_before")})
     pairs = _fellows(bases, features, k, key, reach, carry=["base", "base_no"])
     draws = rows.sparkSession.range(sizes.n_synthetic).select(
         F.col("id").alias("synthetic_no"),
@@ -100,7 +103,10 @@ def synthetic_rows(
         f"{key} AS base_id",
         "donor_id AS neighbour_id",
         "share",
-        *(f"base.{name} + share * (donor_{name} - base.{name}) AS {name}" for name in features),
+        *(
+            f"base[{n}] + share * (donor_values[{n}] - base[{n}]) AS {quoted(name)}"
+            for n, name in enumerate(features)
+        ),
         f"{sizes.minority_label} AS label",
     )
 

@@ -14,6 +14,11 @@ LEAF_ROWS = 128
 QUERIES_PER_STEP = 512
 # Nearness is compared at this many decimals, so that floating-point noise decides no ties.
 DECIMALS = 8
+# Cells are cut along this many axes, and along another only once it is this many times wider.
+CELL_AXES = 2
+NEW_AXIS_HANDICAP = 8
+# So many times k donors suffice for a tight radius.
+AMPLE_SUPPLY = 100
 
 
 @dataclass(frozen=True)
@@ -29,11 +34,20 @@ class Cuts:
     child: np.ndarray
 
     @classmethod
-    def through(cls, points: np.ndarray, leaf_rows: int) -> Self:
+    def into_cells(cls, points: np.ndarray, leaf_rows: int) -> Self:
+        """Cuts for leaves that are costly to visit.
+
+        A query must visit one leaf for every pattern of gaps in the axes that are cut. So few
+        axes are used, and points are separated by those patterns before any value is cut.
+        """
+        return cls.through(points, leaf_rows, few_axes=True)
+
+    @classmethod
+    def through(cls, points: np.ndarray, leaf_rows: int, few_axes: bool = False) -> Self:
         """Halve the points until at most `leaf_rows` distinct ones remain together."""
         members, nodes = [np.arange(len(points))], []
         for rows in members:
-            split = _best_cut(points[rows]) if len(rows) > leaf_rows else None
+            split = _best_cut(points[rows], few_axes) if len(rows) > leaf_rows else None
             nodes.append((*split, len(members)) if split else (0, 0.0, 0))
             if split:
                 above = points[rows, split[0]] > split[1]
@@ -49,7 +63,7 @@ class Cuts:
         return node
 
 
-def _best_cut(points: np.ndarray) -> tuple[int, float] | None:
+def _best_cut(points: np.ndarray, few_axes: bool) -> tuple[int, float] | None:
     """Part groups first; then cut the axis along which the bulk of the points is widest."""
     ordered = np.sort(points.T)
     last = np.count_nonzero(~np.isnan(ordered), axis=1) - 1
@@ -58,7 +72,12 @@ def _best_cut(points: np.ndarray) -> tuple[int, float] | None:
     width = np.fmax(upper - lower + (most - least) / 1024, 0)
     width[:LABELS] = np.where(width[:LABELS] > 0, np.inf, 0)
     has_gaps = (last >= 0) & (last < len(points) - 1)
-    axis = int(np.argmax(width if width.any() else has_gaps))
+    appeal = width
+    if few_axes:
+        n_settled = np.count_nonzero((last < 0) | (~has_gaps & (width > 0)))
+        shares = (1 / NEW_AXIS_HANDICAP, 1) if n_settled >= CELL_AXES else (1, 1e-9)
+        appeal = width * np.where(has_gaps, *shares)
+    axis = int(np.argmax(appeal if width.any() else has_gaps))
     if has_gaps[axis]:
         return axis, -np.inf
     if not width[axis]:
@@ -103,15 +122,22 @@ class Boxes:
         qualifies = (self.holders[node, wanted] > 0) & ~gap[:, :LABELS].any(axis=1)
         return np.where(qualifies, total * (1 - 1e-12) - 10.0**-DECIMALS, np.nan)
 
-    def home(self, points: np.ndarray, wanted: np.ndarray, k: int) -> np.ndarray:
-        """A promising leaf for each query: nearby, and with `k` donors if there is a choice."""
+    def home(
+        self, points: np.ndarray, wanted: np.ndarray, k: int, fewest_axes_first: bool = False
+    ) -> np.ndarray:
+        """A promising leaf for each query: nearby, and with `k` donors if there is a choice.
+
+        Donors that lack a wide axis tend to be the nearest, so they can be preferred if ample.
+        """
         node = np.zeros(len(points), dtype=int)
         while len(rows := np.flatnonzero(self.child[node])):
             left, asked = self.child[node[rows]], wanted[rows]
             supply = [self.holders[left + side, asked] for side in (0, 1)]
             bound = [self.bound(left + side, points[rows], asked) for side in (0, 1)]
             lack = [2 * np.isnan(bound[side]) + (supply[side] < k) for side in (0, 1)]
-            nearer = np.where(bound[0] == bound[1], supply[1] > supply[0], bound[1] < bound[0])
+            is_ample = fewest_axes_first & (supply[0] >= AMPLE_SUPPLY * k)
+            on_a_tie = (supply[1] > supply[0]) & ~is_ample
+            nearer = np.where(bound[0] == bound[1], on_a_tie, bound[1] < bound[0])
             node[rows] = left + np.where(lack[0] == lack[1], nearer, lack[1] < lack[0])
         return node
 
@@ -176,7 +202,7 @@ def nearest_in_block(
 
     cuts = Cuts.through(donors, LEAF_ROWS)
     leaf = cuts.leaf_of(donors)
-    members = _rows_by_value(leaf)
+    members = rows_by_value(leaf)
     boxes = Boxes.from_leaves(cuts, *_leaf_extents(donors, leaf), averaged)
     # Complex numbers sort by real part, then imaginary part: by nearness, then donor row.
     best = np.repeat(radius[:, None] + 1j * len(donors), k, axis=1)
@@ -191,7 +217,7 @@ def nearest_in_block(
             best[rows[gains]] = np.partition(merged, k - 1)[:, :k]
 
     home = boxes.home(queries, wanted, k)
-    for node, visitors in _rows_by_value(home).items():
+    for node, visitors in rows_by_value(home).items():
         scan(node, visitors)
     pending = [(0, np.arange(len(queries)))]
     while pending:
@@ -217,7 +243,8 @@ def _leaf_extents(points: np.ndarray, leaf: np.ndarray) -> tuple[np.ndarray, lis
     ]
 
 
-def _rows_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
+def rows_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
+    """The row numbers at which each distinct value stands."""
     order = np.argsort(values, kind="stable")
     distinct, starts = np.unique(values[order], return_index=True)
     return dict(zip(distinct.tolist(), np.split(order, starts[1:]), strict=False))

@@ -5,16 +5,20 @@ unscaled (Dixon 1979; Troyanskaya et al. 2001). Donors are chosen per missing ce
 gaps of their own. Only observed values are used, so one fill never feeds another.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelwise.functions.cells import add_up
-from panelwise.operators.columns import for_every_column, stack
+from panelwise.functions.cells import add_up, count_missing
+from panelwise.functions.names import named, quoted
+from panelwise.operators.columns import for_every_column, stack, to_cells
 from panelwise.operators.lookup import GroupLookup, attach
-from panelwise.operators.neighbours import EXACT, NEIGHBOURS, NeighbourIndex, Space
-from panelwise.operators.quantiles import value_counts
+from panelwise.operators.neighbours import EXACT, NEIGHBOURS, NeighbourIndex
+from panelwise.operators.quantiles import exact_quantiles, value_counts
+from panelwise.operators.space import Space
 from panelwise.schema import KEY
 
 # A column with at most this many distinct values is categorical.
@@ -31,7 +35,8 @@ def column_roles(
     numbers = [name for name in columns if name not in texts]
     distinct = [value_counts(frame, numbers)] if numbers else []
     if texts:
-        distinct.append(frame.unpivot([], texts, "column_name", "text").dropna().distinct())
+        cells = frame.unpivot([], [quoted(name) for name in texts], "column_name", "text")
+        distinct.append(cells.dropna().distinct())
     counts = stack(distinct).groupBy("column_name").agg(F.count("*").alias("n_distinct"))
     role = F.when(F.col("column_name").isin(texts), "categorical").otherwise(_role(max_levels))
     return for_every_column(counts, columns).fillna(0).withColumn("role", role)
@@ -46,23 +51,43 @@ def sketched_column_roles(frame: DataFrame, columns: Sequence[str], by: Sequence
 
     def distinct_values(name: str) -> Column:
         # The hash gives the sketch an integer to count, and is the same for 0 and -0.
-        sketch = F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), SKETCH_BITS)
+        hashed = F.when(named(name).isNotNull(), F.xxhash64(named(name)))
+        sketch = F.hll_sketch_agg(hashed, SKETCH_BITS)
         # A union's estimate depends on the set of values alone, not on the order they came in.
         return F.hll_sketch_estimate(F.hll_union(sketch, sketch)).alias(name)
 
     counts = frame.groupBy(*by).agg(*map(distinct_values, columns))
-    by_column = counts.unpivot(list(by), list(columns), "column_name", "n_distinct")
+    by_column = counts.unpivot(list(by), [*map(quoted, columns)], "column_name", "n_distinct")
     return by_column.withColumn("role", _role(MAX_LEVELS))
 
 
 def fill_with_mode(frame: DataFrame, column: str) -> DataFrame:
     """Fill a column of any type with its most frequent value, flagging it in `was_missing`."""
-    counts = frame.where(F.isnotnull(column)).groupBy(column).count()
-    mode = counts.orderBy(F.desc("count"), column).select(F.col(column).alias("_mode"))
-    filled = {column: F.coalesce(column, "_mode"), "was_missing": F.isnull(column)}
+    value = named(column)
+    counts = frame.where(value.isNotNull()).groupBy(value.alias("_mode")).count()
+    mode = counts.orderBy(F.desc("count"), "_mode").select("_mode")
+    filled = {column: F.coalesce(value, "_mode"), "was_missing": value.isNull()}
     return attach(frame, mode.limit(1), ()).withColumns(filled).drop("_mode")
 
 
+@dataclass(frozen=True)
+class MedianImputer:
+    """Fills each gap with its column's median in another table, as a plain projection."""
+
+    medians: Mapping[str, float]
+
+    @classmethod
+    def fit(cls, frame: DataFrame, columns: Sequence[str]) -> Self:
+        """Take exact medians. A column without values gets none, and keeps its gaps."""
+        rows = exact_quantiles(frame, columns, {"median": 0.5}).collect()
+        return cls({row.column_name: row.median for row in rows})
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """The rows with their gaps filled."""
+        fills = self.medians.items()
+        return rows.withColumns({name: F.coalesce(named(name), F.lit(m)) for name, m in fills})
+
+
 class Imputer:
     """What a table of donors teaches about filling gaps, in that table or in any other.
 
@@ -72,7 +97,8 @@ class Imputer:
     plays no part in nearness either. With `by`, every group is its own table.
 
     Among equally near donors the lowest `key` wins. A `reach` below `EXACT` trades accuracy for
-    speed. The methods take `keys`: non-null columns that together identify a row to be filled.
+    speed, and `lasting` stores the donors for many small uses, such as a stream's batches. The
+    methods take `keys`: non-null columns that together identify a row to be filled.
     """
 
     def __init__(
@@ -86,6 +112,7 @@ class Imputer:
         k: int = NEIGHBOURS,
         key: str = KEY,
         reach: float = EXACT,
+        lasting: bool = False,
     ):
         self._measures, self._columns = list(measures), [*measures, *codes]
         self._k, self._reach = k, reach
@@ -95,23 +122,26 @@ class Imputer:
             is_numeric.alias("is_numeric"),
             F.when(is_numeric, F.col("mean")).otherwise(F.col("mode")).alias("fallback"),
         )
+        levelled = self._columns if max_levels else codes
         rules = (
-            _summary(donors, self._columns, by)
+            _summary(donors, self._columns, levelled, by)
             .groupBy(*by)
             .agg(F.map_from_entries(F.collect_list(F.struct(name, rule))).alias("rules"))
+            .withColumn("rules", F.transform(F.lit(self._columns), lambda c: F.col("rules")[c]))
             .selectExpr(
                 *by,
-                *(f"rules['{c}'].is_numeric AS _is_numeric_{c}" for c in self._measures),
-                *(f"rules['{c}'].fallback AS _fallback_{c}" for c in self._columns),
+                *(f"rules[{n}].is_numeric AS _is_numeric_{n}" for n in range(len(measures))),
+                *(f"rules[{n}].fallback AS _fallback_{n}" for n in range(len(self._columns))),
             )
         )
         self._rules = GroupLookup(rules, by)
         space = Space(self._measures, averaged=True, by=by)
-        self._index = NeighbourIndex(self._numeric_only(self._rules.attach(donors)), key, space, k)
+        numeric = self._numeric_only(self._rules.attach(donors))
+        self._index = NeighbourIndex(numeric, key, space, k, lasting)
 
     def numeric_columns(self) -> list[str]:
         """The columns that are filled from neighbours, if there are no groups."""
-        return [name for name in self._measures if self._rules.row[f"_is_numeric_{name}"]]
+        return [c for n, c in enumerate(self._measures) if self._rules.row[f"_is_numeric_{n}"]]
 
     def nearest_donors(self, rows: DataFrame, keys: Sequence[str] = (KEY,)) -> DataFrame:
         """One row per missing numeric cell and donor, nearest first in `place`.
@@ -125,9 +155,10 @@ class Imputer:
     def fill_cells(self, rows: DataFrame, keys: Sequence[str] = (KEY,)) -> DataFrame:
         """One row per missing cell: the `filled` value, `n_donors` and their `donor_ids`."""
         fallbacks = F.map_from_arrays(
-            F.lit(self._columns), F.array(*(f"_fallback_{name}" for name in self._columns))
+            F.lit(self._columns), F.array(*(f"_fallback_{n}" for n in range(len(self._columns))))
         )
-        gaps = _one_row_per(self._rules.attach(rows), {c: F.isnull(c) for c in self._columns})
+        lacks = {name: named(name).isNull() for name in self._columns}
+        gaps = _one_row_per(self._rules.attach(rows), lacks)
         return (
             gaps.select(*keys, "column_name", fallbacks[F.col("column_name")].alias("fallback"))
             .join(self._donor_means(rows, keys), [*keys, "column_name"], "left")
@@ -141,38 +172,39 @@ class Imputer:
         )
 
     def transform(self, rows: DataFrame, keys: Sequence[str] = (KEY,)) -> DataFrame:
-        """The rows with their gaps filled. Observed values and other columns do not change."""
+        """The rows with their gaps filled. Observed values and other columns do not change.
+
+        Rows without a gap pass straight through; only the others are shuffled to their fills.
+        """
+        number = F.array_position(F.lit(self._columns), F.col("column_name")) - 1
+        numbers = range(len(self._columns))
         means = (
             self._donor_means(rows, keys)
+            .withColumn("number", number)
             .groupBy(*keys)
-            .agg(
-                *(
-                    F.expr(f"max(IF(column_name = '{name}', donor_mean, NULL)) AS _mean_{name}")
-                    for name in self._columns
-                )
-            )
+            .agg(*(F.expr(f"max(IF(number = {n}, donor_mean, NULL)) AS _mean_{n}") for n in numbers))
         )
-        types = dict(rows.dtypes)
+        rows = rows.withColumns({name: named(name).cast("double") for name in self._measures})
+        types, has_gaps = dict(rows.dtypes), count_missing(self._columns) > 0
         filled = {
-            name: F.expr(f"coalesce({name}, _mean_{name}, _fallback_{name})").cast(
-                "double" if name in self._measures else types[name]
-            )
-            for name in self._columns
+            name: F.expr(f"coalesce({quoted(name)}, _mean_{n}, _fallback_{n})").cast(types[name])
+            for n, name in enumerate(self._columns)
         }
-        joined = self._rules.attach(rows.join(means, list(keys), "left"))
-        return joined.withColumns(filled).select(*types)
+        joined = self._rules.attach(rows.where(has_gaps).join(means, list(keys), "left"))
+        return rows.where(~has_gaps).union(joined.withColumns(filled).select(*map(quoted, types)))
 
     def _numeric_only(self, ruled: DataFrame) -> DataFrame:
-        return ruled.withColumns(
-            {name: F.expr(f"IF(_is_numeric_{name}, {name}, NULL)") for name in self._measures}
-        )
+        return ruled.withColumns(self._per_measure("IF(_is_numeric_{n}, {name}, NULL)"))
 
     def _donors_of(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         ruled = self._numeric_only(self._rules.attach(rows))
-        lacks = {name: F.expr(f"_is_numeric_{name} AND {name} IS NULL") for name in self._measures}
-        gaps = _one_row_per(ruled, lacks)
+        gaps = _one_row_per(ruled, self._per_measure("_is_numeric_{n} AND {name} IS NULL"))
         return self._index.search(gaps, keys, "column_name", reach=self._reach)
 
+    def _per_measure(self, template: str) -> dict[str, Column]:
+        numbered = enumerate(self._measures)
+        return {name: F.expr(template.format(n=n, name=quoted(name))) for n, name in numbered}
+
     def _donor_means(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         # Adding in order of place gives equal rows the same mean down to the last bit.
         total = add_up(
@@ -193,15 +225,24 @@ def _role(max_levels: int) -> Column:
     return F.when(F.col("n_distinct") <= max_levels, "categorical").otherwise("numeric")
 
 
-def _summary(frame: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    value, n = F.col("value"), F.col("n")
+def _summary(
+    frame: DataFrame, columns: Sequence[str], levelled: Sequence[str], by: Sequence[str]
+) -> DataFrame:
+    """Each column's mean, and the mode and distinct count of the `levelled` ones.
+
+    All values of any other column count as one level, so that only their sum is shuffled.
+    """
+    level, n = F.col("level"), F.col("n")
     return (
-        value_counts(frame, columns, by)
+        to_cells(frame, columns, by)
+        .withColumn("level", F.when(F.col("column_name").isin(list(levelled)), F.col("value")))
+        .groupBy(*by, "column_name", level)
+        .agg(F.count("*").alias("n"), F.sum("value").alias("total"))
         .groupBy(*by, "column_name")
         .agg(
             F.count("*").alias("n_distinct"),
-            F.min_by(value, F.struct(-n, value)).alias("mode"),
-            (F.sum(value * n) / F.sum(n)).alias("mean"),
+            F.min_by(level, F.struct(-n, level)).alias("mode"),
+            (F.sum(F.coalesce(level * n, "total")) / F.sum(n)).alias("mean"),
         )
     )
 

@@ -1,7 +1,7 @@
 """A k-nearest-neighbour join for rows with gaps, without comparing all pairs.
 
-Donors are partitioned into cells of nearby rows, cut from a bounded sample. A search then takes
-two shuffles by cell, after Lu et al., "Efficient Processing of k Nearest Neighbor Joins using
+Donors are partitioned into cells of nearby rows, cut from a sample. A search then takes two
+shuffles by cell, after Lu et al., "Efficient Processing of k Nearest Neighbor Joins using
 MapReduce" (2012):
 
 1. Each query visits one home cell. Its k-th nearest donor there gives it a radius.
@@ -9,24 +9,27 @@ MapReduce" (2012):
 
 No donor outside those cells can be nearer, so the sample affects the cost but never the result.
 Groups are just two more axes of the space: a hot group is cut into many cells, while small groups
-share one. Cells are counted before each shuffle and split further if either side is too large.
+share one.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 import panelwise
-from panelwise.operators.boxes import LABELS, LEAF_ROWS, Boxes, Cuts, nearest_in_block
-from panelwise.sources.storage import checkpoint
-from panelwise.sources.tables import small_table
+from panelwise.functions.names import named, quoted
+from panelwise.operators import donor_cells
+from panelwise.operators.boxes import LABELS, LEAF_ROWS, Boxes, nearest_in_block
+from panelwise.operators.donor_cells import DonorCells, hash_sample, meet
+from panelwise.operators.space import Space
+from panelwise.sources.storage import checkpoint, materialise
 
 # Task functions travel with their code, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(panelwise)
@@ -36,83 +39,35 @@ EXACT = 1.0
 # Skips boxes beyond half the k-th distance, so no neighbour is over twice as far as the true one.
 APPROXIMATE = 0.25
 
-CELL_ROWS = 50_000
-# Past this many, cells grow instead. This bounds the sample and the boxes sent to every task.
-MAX_CELLS = 50_000
-SAMPLE_ROWS_PER_CELL = 32
-MIN_SAMPLE_ROWS = 20_000
-# The most donors and queries that meet in one task.
-BLOCK_ROWS = 500_000
-BATCH_ROWS = 200_000
-MIN_BATCH_ROWS = 1_000
-
-MAX_VIEWS = 6
+MAX_VIEWS = 16
 # Keeping a donor in one more view costs about as much as this many comparisons.
 VIEW_COST = 400
 
-GROUP_LABELS = [f"_group_{number}" for number in range(LABELS)]
-
 
-@dataclass(frozen=True)
-class Space:
-    """What nearness means.
+class NeighbourIndex:
+    """Donors laid out for any number of searches for their `k` nearest; `key` breaks ties.
 
-    It is the sum of squared differences over the `coordinates` that two rows both have or, if
-    `averaged`, their mean, which takes at least one. Only rows equal in `by` are compared.
+    A `lasting` index is stored in order of cells, so that a search reads only those it visits.
     """
 
-    coordinates: Sequence[str]
-    averaged: bool
-    by: Sequence[str] = ()
-
-    @property
-    def axes(self) -> list[str]:
-        """The columns that make a point: its group's labels, then its coordinates."""
-        return [*GROUP_LABELS, *self.coordinates]
-
-    def place(self, rows: DataFrame, view: str, *others: str) -> DataFrame:
-        """Select `others`, the axes, and `_view`: a bit mask of the coordinates to be hidden."""
-        group = "".join(f"isnull({name}), {name}, " for name in self.by)
-        # Two 52-bit hashes, each exact as a double, stand for a group of any type and a view.
-        labels = [
-            f"shiftright(xxhash64({seed}, {group}_view), 12) AS {label}"
-            for seed, label in enumerate(GROUP_LABELS)
-        ]
-        values = [f"double({name}) AS {name}" for name in self.coordinates]
-        return rows.withColumn("_view", F.expr(view)).selectExpr(*others, "_view", *labels, *values)
-
-    def fingerprints(self) -> list[str]:
-        """Two hashes, 128 bits in all, shared by placed rows that their view cannot tell apart."""
-        shown = ", ".join(
-            f"nvl({name} * (1 - bit_get(_view, {bit})), double('NaN'))"
-            for bit, name in enumerate(self.coordinates)
-        )
-        return [f"xxhash64({label}, {shown})" for label in GROUP_LABELS]
-
-    def points(self, placed: pa.Table | pa.RecordBatch) -> np.ndarray:
-        """Placed rows as an array, in which a hidden coordinate only shows that it is present."""
-        points = _matrix(placed, self.axes)
-        hidden = placed["_view"].to_numpy()[:, None] >> np.arange(len(self.coordinates)) & 1
-        points[:, LABELS:] *= 1 - hidden
-        return points
-
-
-class NeighbourIndex:
-    """Donors laid out for any number of searches for their `k` nearest; `key` breaks ties."""
-
-    def __init__(self, donors: DataFrame, key: str, space: Space, k: int = NEIGHBOURS):
+    def __init__(
+        self, donors: DataFrame, key: str, space: Space, k: int = NEIGHBOURS, lasting: bool = False
+    ):
         self._space, self._k = space, k
         size = donors.count()
-        self._views = _choose_views(donors, key, space, size) if size > CELL_ROWS else []
-        every_view = f"explode(array({', '.join(f'{view}L' for view in [0, *self._views])}))"
-        placed = space.place(donors, every_view, f"{key} AS donor_id")
-        self._donors = self._without_spare_copies(placed)
         # Donors that fit into one cell need no sample, no boxes and no second step.
-        self._boxes: Boxes | None = None
-        if size > CELL_ROWS:
-            cuts = _cut_cells(placed, space, size * (1 + len(self._views)))
-            self._donors = _with_cell(self._donors, lambda batch: cuts.leaf_of(space.points(batch)))
-            self._boxes = _measure_cells(self._donors, cuts, space)
+        is_large = size > donor_cells.CELL_ROWS
+        self._views = _choose_views(donors, key, space, size) if is_large else []
+        every_view = f"explode(array({', '.join(f'{view}L' for view in [0, *self._views])}))"
+        placed = space.place(donors, every_view, named(key).alias("donor_id"))
+        self._donors, self._cells = self._without_spare_copies(placed), None
+        if is_large:
+            self._cells = DonorCells(placed, self._donors, space, size * (1 + len(self._views)))
+            self._donors = self._cells.donors
+        if lasting and is_large:
+            self._donors = self._donors.sort("_cell")
+        if lasting:
+            self._donors = materialise(self._donors)
 
     def search(
         self,
@@ -127,27 +82,23 @@ class NeighbourIndex:
         `keys` identify a query row. The result holds them, the `carry` columns, `donor_id`, and
         the `squared_sum` of differences over `n_shared` coordinates. If the column `wanted` names
         a coordinate, only donors that have it qualify, and it is given as `donor_value`.
-        Otherwise every coordinate is given, as `donor_<name>`.
+        Otherwise all coordinates are given, as the array `donor_values`.
         """
-        space, boxes, k = self._space, self._boxes, self._k
-        asked = [*keys, wanted] if wanted else list(keys)
+        space, k, keys = self._space, self._k, [quoted(key) for key in keys]
+        asked = [*keys, wanted] if wanted else keys
         # Every donor has axis 0, its group's label, so wanting that asks for nothing.
-        axis = f"array_position(array{tuple(space.axes)}, {wanted}) - 1" if wanted else "0L"
+        axis = F.lit(0).cast("long")
+        if wanted:
+            axis = F.array_position(F.lit(list(space.coordinates)), F.col(wanted)) + LABELS - 1
         visits = space.place(
             queries,
             self._view_of_query(),
-            f"struct({', '.join([*asked, *carry])}) AS query",
-            f"{axis} AS _wanted",
-            "double('inf') AS _radius",
+            F.struct(*asked, *carry).alias("query"),
+            axis.alias("_wanted"),
+            F.lit(math.inf).alias("_radius"),
         )
         task = _Task(space, k, reach, whole_donors=wanted is None)
-        if boxes is None:
-            matches = self._meet(visits, {0: visits.count()}, task)
-        else:
-            at_home = _with_cell(
-                visits, lambda batch: boxes.home(space.points(batch), _wanted(batch), k)
-            )
-            matches = self._meet_in_two_steps(at_home, task)
+        matches = self._meet_in_two_steps(visits, task) if self._cells else self._meet(visits, task)
         nearest_first = Window.partitionBy(*asked).orderBy("nearness", "donor_id")
         return (
             matches.select("query.*", *matches.columns[1:])
@@ -165,198 +116,125 @@ class NeighbourIndex:
 
     def _view_of_query(self) -> str:
         """The view that hides the most, among those that hide only what the query lacks anyway."""
-        choice = "0L"
-        for view in sorted(self._views, key=int.bit_count):
-            hidden = [name for bit, name in enumerate(self._space.coordinates) if view >> bit & 1]
+        choice, names = "0L", [quoted(name) for name in self._space.coordinates]
+        for view in sorted(reversed(self._views), key=int.bit_count):
+            hidden = [name for bit, name in enumerate(names) if view >> bit & 1]
             choice = f"IF(coalesce({', '.join(hidden)}) IS NULL, {view}L, {choice})"
         return choice
 
-    def _meet_in_two_steps(self, at_home: DataFrame, task: "_Task") -> DataFrame:
-        def demand(visits: DataFrame) -> dict[int, int]:
-            return dict(visits.groupBy("_cell").count().collect())
-
+    def _meet_in_two_steps(self, visits: DataFrame, task: "_Task") -> DataFrame:
+        at_home = self._cells.send_home(visits, self._k)
         # The first step returns matches and onward visits together; only visits have a cell.
-        first = checkpoint(self._meet(at_home, demand(at_home), replace(task, cells=self._boxes)))
-        matches = first.where("_cell IS NULL").drop(*at_home.columns[1:])
-        onward = first.where("_cell IS NOT NULL").select(at_home.columns)
-        still_asked = demand(onward)
-        return matches.union(self._meet(onward, still_asked, task)) if still_asked else matches
-
-    def _meet(self, visits: DataFrame, demand: dict[int, int], task: "_Task") -> DataFrame:
-        """Run the task on every batch of a cell's visits with every block of its donors."""
-        spark = visits.sparkSession
-        layout = self._layout(demand, spark.sparkContext.defaultParallelism)
-        n_tasks = sum(cell["_batches"] * cell["_blocks"] for cell in layout)
-
-        def by_task(side: DataFrame, batch: str, block: str) -> GroupedData:
-            if self._boxes is None:
-                sized = side.selectExpr("*", *(f"{n} AS {name}" for name, n in layout[0].items()))
-            else:
-                # One row per visited cell, and `MAX_CELLS` bounds the cells.
-                sizes = small_table(spark, layout, ", ".join(f"{name} long" for name in layout[0]))
-                sized = side.join(F.broadcast(sizes), "_cell")
-            number = "int(_first + _batch * _blocks + _block) AS _task"
-            return (
-                sized.selectExpr("*", f"{batch} AS _batch", f"{block} AS _block")
-                .selectExpr(*side.columns, "_block", number)
-                .repartitionById(max(n_tasks, 1), "_task")
-                .groupBy("_task")
-            )
+        first = checkpoint(self._meet(at_home, replace(task, regions=self._cells.regions)))
+        visit = [*at_home.columns, "_home", "_reach"]
+        onward = self._cells.send_onward(first.where("_cell IS NOT NULL").select(visit))
+        matches = first.where("_cell IS NULL").drop(*visit[1:])
+        return matches.union(self._meet(onward.select(at_home.columns), task))
 
-        batches = by_task(
-            visits, "pmod(xxhash64(query), _batches)", "explode(sequence(0, _blocks - 1))"
-        )
-        blocks = by_task(
-            self._donors, "explode(sequence(0, _batches - 1))", "pmod(xxhash64(donor_id), _blocks)"
-        )
+    def _meet(self, visits: DataFrame, task: "_Task") -> DataFrame:
         schema = task.schema(visits.schema, self._donors.schema["donor_id"])
-        return batches.cogroup(blocks).applyInArrow(lambda left, right: task(left, right), schema)
-
-    def _layout(self, demand: dict[int, int], cores: int) -> list[dict[str, int]]:
-        """Each visited cell's first task number and its counts of batches and blocks."""
-        batch_rows = min(max(sum(demand.values()) / cores, MIN_BATCH_ROWS), BATCH_ROWS)
-        layout, first = [], 0
-        for cell, n_visits in sorted(demand.items(), key=lambda item: -item[1]) or [(0, 0)]:
-            n_donors = self._boxes.holders[cell, 0] if self._boxes and n_visits else 0
-            batches = max(math.ceil(n_visits / batch_rows), 1)
-            blocks = max(math.ceil(n_donors / BLOCK_ROWS), 1)
-            layout.append({"_cell": cell, "_first": first, "_batches": batches, "_blocks": blocks})
-            first += batches * blocks
-        return layout
+        return meet(visits, self._donors, task, schema)
 
 
 @dataclass(frozen=True)
 class _Task:
-    """The work on one batch of visits and one block of donors.
+    """The work on one batch of visits to one cell.
 
-    It returns matches and, given the boxes of all `cells`, the visits that are still needed.
+    It returns matches and, given the boxes of all `regions`, the visits that are still needed.
     """
 
     space: Space
     k: int
     reach: float
     whole_donors: bool
-    cells: Boxes | None = None
-
-    @property
-    def donor_columns(self) -> list[str]:
-        shown = self.space.coordinates if self.whole_donors else ["value"]
-        return [f"donor_{name}" for name in shown]
+    regions: Boxes | None = None
 
     def schema(self, visits: StructType, donor_id: StructField) -> StructType:
-        doubles = [*self.donor_columns, "nearness", "squared_sum"]
-        figures = StructType.fromDDL(" double, ".join([*doubles, "n_shared int"]))
-        query, *visit = visits
-        return StructType([query, donor_id, *figures, *(visit if self.cells else [])])
+        shown = "donor_values array<double>" if self.whole_donors else "donor_value double"
+        figures = StructType.fromDDL(f"{shown}, nearness double, squared_sum double, n_shared int")
+        query, *visit = [*visits, *StructType.fromDDL("_home long, _reach double")]
+        return StructType([query, donor_id, *figures, *(visit if self.regions else [])])
 
     def __call__(self, visits: pa.Table, donors: pa.Table) -> pa.Table:
         space, donors = self.space, donors.sort_by("donor_id")
-        points, wanted, radius = space.points(visits), _wanted(visits), visits["_radius"].to_numpy()
+        points = space.points(visits)
+        wanted, radius = (visits[name].to_numpy() for name in ("_wanted", "_radius"))
         found, nearness = nearest_in_block(
             points, wanted, radius, space.points(donors), self.k, space.averaged, self.reach
         )
         rows, places = np.nonzero(found >= 0)
         chosen = donors.take(found[rows, places])
-        values = _matrix(chosen, space.axes)
+        values = space.values(chosen)
         difference = (points[rows] - values)[:, LABELS:]
-        asked_for = np.take_along_axis(values, wanted[rows, None], axis=1)
-        shown = (values[:, LABELS:] if self.whole_donors else asked_for).T
         matches = pa.table(
             {
                 "query": visits["query"].take(rows),
                 "donor_id": chosen["donor_id"],
-                **{
-                    name: pa.array(column, mask=np.isnan(column))
-                    for name, column in zip(self.donor_columns, shown, strict=True)
-                },
+                **self._shown(values, wanted[rows]),
                 "nearness": nearness[rows, places],
                 "squared_sum": np.nansum(difference**2, axis=1),
                 "n_shared": (~np.isnan(difference)).sum(axis=1, dtype=np.int32),
             }
         )
-        if self.cells is None:
+        if self.regions is None:
             return matches
         onward = self._onward(visits, points, nearness[:, -1])
         return pa.concat_tables([matches, onward], promote_options="default")
 
+    def _shown(self, values: np.ndarray, wanted: np.ndarray) -> dict[str, pa.Array]:
+        if not self.whole_donors:
+            return {"donor_value": pa.array(values[np.arange(len(values)), wanted])}
+        flat = pa.array(values[:, LABELS:].ravel(), from_pandas=True)
+        offsets = np.arange(len(values) + 1, dtype=np.int32) * len(self.space.coordinates)
+        return {"donor_values": pa.ListArray.from_arrays(offsets, flat)}
+
     def _onward(self, visits: pa.Table, points: np.ndarray, radius: np.ndarray) -> pa.Table:
-        # Any k donors give a valid radius, so just one of the home cell's blocks sends queries on.
-        sent = np.where(visits["_block"].to_numpy() == 0, self.reach * radius, np.nan)
-        rows, cells = self.cells.within(points, _wanted(visits), sent)
-        away = cells != visits["_cell"].to_numpy()[rows]
+        home = visits["_cell"].to_numpy()
+        pairs = self.regions.within(points, visits["_wanted"].to_numpy(), self.reach * radius)
+        rows, regions = pairs[:, pairs[1] != home[pairs[0]]]
         return (
-            visits.drop_columns(["_radius", "_cell", "_block", "_task"])
-            .take(rows[away])
-            .append_column("_radius", pa.array(radius[rows[away]]))
-            .append_column("_cell", pa.array(cells[away]))
+            visits.drop_columns(["_radius", "_cell"])
+            .take(rows)
+            .append_column("_radius", pa.array(radius[rows]))
+            .append_column("_cell", pa.array(regions))
+            .append_column("_home", pa.array(home[rows]))
+            .append_column("_reach", pa.array(self.reach * radius[rows]))
         )
 
 
 def _choose_views(donors: DataFrame, key: str, space: Space, size: int) -> list[int]:
-    """Gap patterns that deserve a copy of the donors with those coordinates hidden.
+    """Gap patterns that deserve a copy of the donors with those coordinates hidden, best first.
 
     A query cannot choose a side at a cut along a coordinate that it lacks, so each such cut
-    doubles its work. A view is never cut along what it hides. Queries are expected to have gaps
-    like the donors' own; a poor choice costs time but changes no result.
+    doubles its work. A view is never cut along what it hides, and serves every query that lacks
+    at least that. Queries are expected to have gaps like the donors' own; a poor choice costs
+    time but changes no result.
     """
-    rows = _hash_sample(donors, f"xxhash64({key})", MIN_SAMPLE_ROWS / size)
+    rows = hash_sample(donors, f"xxhash64({quoted(key)})", donor_cells.MIN_SAMPLE_ROWS / size)
     sample = space.points(space.place(rows, "0L").toArrow())
     if not len(sample):
         return []
     group_shares = np.unique(sample[:, 0], return_counts=True)[1] / len(sample)
-    values = sample[:, LABELS:]
+    # A view is a mask of 63 bits, so later coordinates are never hidden.
+    values = sample[:, LABELS : LABELS + 63]
     present = [column[~np.isnan(column)] for column in values.T]
     widths = np.array([np.ptp(np.quantile(v, [1 / 8, 7 / 8])) if len(v) else 0 for v in present])
     n_cuts = np.zeros(len(widths))
     for _ in range(int(math.log2(size * (group_shares @ group_shares) / LEAF_ROWS))):
         n_cuts[np.argmax(widths / 2**n_cuts)] += 1
     patterns, counts = np.unique(np.isnan(values), axis=0, return_counts=True)
-    queries_per_donor = counts / len(sample) * patterns.sum(axis=1) * ~patterns.all(axis=1)
-    cost = queries_per_donor * LEAF_ROWS * (2 ** (patterns @ n_cuts) - 1)
-    chosen = [row for row in np.argsort(-cost, kind="stable")[:MAX_VIEWS] if cost[row] > VIEW_COST]
+    common = np.argsort(-counts, kind="stable")[:256]
+    patterns, shares = patterns[common], counts[common] / len(sample)
+    queries_per_donor = shares * patterns.sum(axis=1) * ~patterns.all(axis=1)
+
+    # The comparisons per donor that the queries of each pattern (column) cost in each view (row).
+    blind_cuts, serves = patterns @ n_cuts, (patterns[:, None] <= patterns).all(axis=2)
+    costs = queries_per_donor * LEAF_ROWS * 2 ** (blind_cuts - serves * blind_cuts[:, None])
+    current, chosen = queries_per_donor * LEAF_ROWS * 2**blind_cuts, []
+    while len(chosen) < MAX_VIEWS:
+        savings = np.maximum(current - costs, 0).sum(axis=1)
+        if savings.max() <= VIEW_COST:
+            break
+        chosen.append(savings.argmax())
+        current = np.minimum(current, costs[chosen[-1]])
     return [sum(2 ** int(bit) for bit in np.flatnonzero(patterns[row])) for row in chosen]
-
-
-def _cut_cells(placed: DataFrame, space: Space, size: int) -> Cuts:
-    """Cut a sample of the distinct points into cells that should hold equally many donors."""
-    n_cells = min(size / CELL_ROWS, MAX_CELLS)
-    n_sampled = min(size, max(MIN_SAMPLE_ROWS, SAMPLE_ROWS_PER_CELL * n_cells))
-    sample = _hash_sample(placed, space.fingerprints()[0], n_sampled / size)
-    hashes = [f"{expression} AS _hash_{n}" for n, expression in enumerate(space.fingerprints())]
-    distinct = sample.groupBy(*map(F.expr, hashes)).agg(
-        *(F.expr(f"min({name}) AS {name}") for name in ["_view", *space.axes])
-    )
-    return Cuts.through(space.points(distinct.toArrow()), math.ceil(n_sampled / n_cells))
-
-
-def _with_cell(placed: DataFrame, locate: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
-    def add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.append_column("_cell", pa.array(locate(batch)))
-
-    nullable = [StructField(field.name, field.dataType) for field in placed.schema]
-    return checkpoint(placed.mapInArrow(add_cells, StructType(nullable).add("_cell", "long")))
-
-
-def _measure_cells(donors: DataFrame, cuts: Cuts, space: Space) -> Boxes:
-    extents = [
-        F.expr(f"array({', '.join(f'double({figure}({axis}))' for axis in space.axes)})")
-        for figure in ("min", "max", "count")
-    ]
-    cells, *figures = zip(*donors.groupBy("_cell").agg(*extents).collect(), strict=True)
-    figures = [np.array(figure, dtype=float) for figure in figures]
-    return Boxes.from_leaves(cuts, np.array(cells), figures, space.averaged)
-
-
-def _hash_sample(frame: DataFrame, hashed: str, share: float) -> DataFrame:
-    return frame.where(f"shiftrightunsigned({hashed}, 11) < {int(min(share, 1) * 2**53)}")
-
-
-def _wanted(visits: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return visits["_wanted"].to_numpy()
-
-
-def _matrix(table: pa.Table | pa.RecordBatch, columns: Sequence[str]) -> np.ndarray:
-    """The columns as one row of doubles per record, with NaN for null."""
-    values = [table[name].to_numpy(zero_copy_only=False) for name in columns]
-    return np.column_stack(values).astype(float, copy=False)

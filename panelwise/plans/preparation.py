@@ -6,13 +6,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from panelwise.functions.names import quoted
 from panelwise.operators.cleaning import clean_inputs, clean_labelled
+from panelwise.operators.columns import feature_columns, measure_columns
 from panelwise.operators.features import add_ratios, take_logs
 from panelwise.operators.imputation import MAX_LEVELS, Imputer
 from panelwise.operators.scaling import RobustScaler, UpperCaps, scale_features
 from panelwise.operators.splitting import OUTER_FOLDS, on_side, per_fold_sides
 from panelwise.plans.ingest import log_dropped
-from panelwise.schema import FEATURES, KEY, MEASURES
+from panelwise.schema import KEY, LAB_VALUES, MEASURES, NOT_FEATURES
 from panelwise.sources.storage import checkpoint, publish
 
 log = logging.getLogger(__name__)
@@ -30,27 +32,29 @@ class Options:
 PLAIN = Options()
 
 
-def prepare(panels: DataFrame, options: Options = PLAIN) -> DataFrame:
+def prepare(panels: DataFrame, options: Options = PLAIN, key: str = KEY) -> DataFrame:
     """Clean, drop unlabelled panels, fill every gap from the table itself and add the ratios.
 
+    Further numeric columns, of any number and name, are treated like the laboratory values.
     Clipping comes before filling, so donors give capped values. Logs and scaling come after the
     ratios, which keep their clinical meaning only on the original scale.
     """
-    cleaned = model_columns(clean_labelled(panels))
+    cleaned = model_columns(clean_labelled(panels, key), key)
     if options.clip:
-        cleaned = _clip(cleaned)
-    imputer = cohort_imputer(cleaned)
+        cleaned = _clip(cleaned, key)
+    imputer = cohort_imputer(cleaned, key=key)
     n_numeric = len(imputer.numeric_columns())
-    n_categorical = len(cleaned.drop(KEY, "label").columns) - n_numeric
+    n_categorical = len(feature_columns(cleaned, key)) - n_numeric
     log.info("filling %d numeric and %d categorical columns", n_numeric, n_categorical)
-    return rescale(model_columns(add_ratios(imputer.transform(cleaned))), options)
+    filled = imputer.transform(cleaned, [key])
+    return rescale(model_columns(add_ratios(filled), key), options, key)
 
 
-def rescale(prepared: DataFrame, options: Options) -> DataFrame:
+def rescale(prepared: DataFrame, options: Options, key: str = KEY) -> DataFrame:
     """Apply the optional stages that follow the ratios."""
     if options.logs:
         prepared = take_logs(prepared)
-    return scale_features(checkpoint(prepared)) if options.scale else prepared
+    return scale_features(checkpoint(prepared), key) if options.scale else prepared
 
 
 def write_prepared(panels: DataFrame, path: str, options: Options = PLAIN) -> DataFrame:
@@ -60,24 +64,28 @@ def write_prepared(panels: DataFrame, path: str, options: Options = PLAIN) -> Da
     return prepared
 
 
-def model_columns(panels: DataFrame) -> DataFrame:
-    """The key, the features that are present in their fixed order, and the label."""
-    return panels.select(KEY, *_present(panels, FEATURES), "label")
+def model_columns(panels: DataFrame, key: str = KEY) -> DataFrame:
+    """The key, the features and the label. Columns that cannot be features are logged."""
+    kept = [key, *feature_columns(panels, key), "label"]
+    if unusable := [name for name in panels.columns if name not in (*kept, *NOT_FEATURES)]:
+        log.warning("leaving out the columns that are not numeric: %s", ", ".join(unusable))
+    return panels.select(*map(quoted, kept))
 
 
-def cohort_imputer(cleaned: DataFrame, by: Sequence[str] = ()) -> Imputer:
+def cohort_imputer(cleaned: DataFrame, by: Sequence[str] = (), key: str = KEY) -> Imputer:
     """An imputer that tells categorical from numeric measures by the donors' own values."""
-    return Imputer(cleaned, _present(cleaned, MEASURES), ["gender"], by=by, max_levels=MAX_LEVELS)
+    measures = measure_columns(cleaned.drop(*by), key)
+    return Imputer(cleaned, measures, ["gender"], by=by, max_levels=MAX_LEVELS, key=key)
 
 
-def newcomer_imputer(cleaned_study: DataFrame) -> Imputer:
+def newcomer_imputer(cleaned_study: DataFrame, lasting: bool = False) -> Imputer:
     """An imputer for patients outside the study, whose measures all count as numeric."""
-    return Imputer(cleaned_study, _present(cleaned_study, MEASURES), ["gender"])
+    return Imputer(cleaned_study, measure_columns(cleaned_study), ["gender"], lasting=lasting)
 
 
 def prepare_newcomers(panels: DataFrame, imputer: Imputer, key: str = KEY) -> DataFrame:
     """Prepare raw panels for scoring. Each result depends on the panel and the study alone."""
-    return add_ratios(imputer.transform(clean_inputs(panels), [key]))
+    return add_ratios(imputer.transform(clean_inputs(panels, key), [key]))
 
 
 def scale_like(cleaned: DataFrame, cleaned_study: DataFrame) -> DataFrame:
@@ -94,13 +102,9 @@ def fill_within_folds(folded: DataFrame, n_folds: int = OUTER_FOLDS) -> DataFram
     return imputer.fill_cells(sides, ["fold", KEY, "side"])
 
 
-def _clip(cleaned: DataFrame) -> DataFrame:
-    caps = UpperCaps.fit(cleaned)
+def _clip(cleaned: DataFrame, key: str) -> DataFrame:
+    further = [name for name in measure_columns(cleaned, key) if name not in MEASURES]
+    caps = UpperCaps.fit(cleaned, [*LAB_VALUES, *further])
     for name, n_clipped in caps.count_clipped(cleaned).items():
         log.info("capping %s at %g clips %d values", name, caps.caps[name], n_clipped)
     return caps.transform(cleaned)
-
-
-def _present(frame: DataFrame, names: Sequence[str]) -> list[str]:
-    columns = frame.columns
-    return [name for name in names if name in columns]

@@ -1,9 +1,11 @@
+import re
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from panelwise.operators import boxes, lookup, neighbours
+from panelwise.operators import boxes, donor_cells, lookup, neighbours
 from panelwise.operators.imputation import Imputer, column_roles
 from panelwise.queries import (
     features,
@@ -15,7 +17,7 @@ from panelwise.queries import (
 )
 from panelwise.queries.inputs import measures
 from panelwise.schema import MEASURES
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, plan_of, run_sql
 
 
 def nearness_to_all(point: np.ndarray, others: np.ndarray, averaged: bool = True) -> np.ndarray:
@@ -27,10 +29,11 @@ def nearness_to_all(point: np.ndarray, others: np.ndarray, averaged: bool = True
 
 @pytest.fixture
 def tiny_tasks(monkeypatch):
-    """Limits so low that small tables take the paths of large ones: cells, views and blocks."""
-    limits = {"CELL_ROWS": 15, "MAX_CELLS": 9, "BLOCK_ROWS": 40, "BATCH_ROWS": 150}
-    limits |= {"MIN_SAMPLE_ROWS": 60, "SAMPLE_ROWS_PER_CELL": 8, "LEAF_ROWS": 1, "VIEW_COST": 0}
-    for name, value in (limits | {"MAX_VIEWS": 2}).items():
+    """Limits so low that small tables take the paths of large ones: regions, cells and views."""
+    limits = {"CELL_ROWS": 15, "MAX_REGIONS": 4, "BATCH_ROWS": 150}
+    for name, value in (limits | {"MIN_SAMPLE_ROWS": 60, "SAMPLE_ROWS_PER_CELL": 8}).items():
+        monkeypatch.setattr(donor_cells, name, value)
+    for name, value in {"LEAF_ROWS": 1, "VIEW_COST": 0, "MAX_VIEWS": 2}.items():
         monkeypatch.setattr(neighbours, name, value)
     monkeypatch.setattr(lookup, "BROADCAST_NUMBERS", 0)
     monkeypatch.setattr(lookup, "ROWS_PER_SALT", 25)
@@ -74,7 +77,7 @@ def test_block_search_equals_brute_force(seed, n_donors, gap_share, decimals, av
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
-def test_cells_views_blocks_and_salts_change_no_result(spark, awkward, query, sql):
+def test_regions_cells_views_and_salts_change_no_result(spark, awkward, query, sql):
     assert_same_rows(query(spark, awkward), run_sql(sql, awkward))
 
 
@@ -87,7 +90,7 @@ def test_a_table_of_nothing_but_copies_finds_the_first_ones(spark):
 
 @pytest.mark.parametrize("cell_rows", [10, 1_000])
 def test_rows_without_gaps_or_without_any_shared_column(spark, monkeypatch, cell_rows):
-    monkeypatch.setattr(neighbours, "CELL_ROWS", cell_rows)
+    monkeypatch.setattr(donor_cells, "CELL_ROWS", cell_rows)
     donors = spark.range(41).selectExpr("id AS panel_id", "id * 1D AS a", "id * 2D AS b")
     imputer = Imputer(donors, ["a", "b"])
     assert_same_rows(imputer.transform(donors), donors)
@@ -114,7 +117,7 @@ def test_nearness_is_averaged_over_shared_columns_and_the_mean_is_the_last_resor
 
 
 def test_approximate_donors_are_among_the_nearest(spark, small, monkeypatch):
-    monkeypatch.setattr(neighbours, "CELL_ROWS", 2_000)
+    monkeypatch.setattr(donor_cells, "CELL_ROWS", 2_000)
     panels = measures(spark, small).toPandas().set_index("panel_id")
     values = panels.to_numpy()
     cells = imputation.approx_knn_impute(spark, small).toPandas()
@@ -137,3 +140,31 @@ def test_approximate_fills_cover_every_odd_cell(spark, awkward):
     counted = ["panel_id", "column_name", "n_donors"]
     exact = Imputer(panels, MEASURES).fill_cells(panels).select(counted)
     assert_same_rows(imputation.approx_knn_impute(spark, awkward).select(counted), exact)
+
+
+def test_ten_times_the_rows_at_most_double_the_visits_per_gap(spark, small, monkeypatch):
+    monkeypatch.setattr(donor_cells, "CELL_ROWS", 5_000)
+    n_visits = []
+
+    def meet_and_count(visits, *arguments):
+        n_visits.append(visits.count())
+        return donor_cells.meet(visits, *arguments)
+
+    monkeypatch.setattr(neighbours, "meet", meet_and_count)
+    for n_copies in (1, 10):
+        jittered = (f"{c} * (1 + hash(panel_id, copy, '{c}') / 1e11) AS {c}" for c in MEASURES)
+        copies = measures(spark, small).selectExpr("*", f"explode(sequence(1, {n_copies})) AS copy")
+        panels = copies.selectExpr("panel_id * 10 + copy AS panel_id", *jittered).repartition(4)
+        Imputer(panels, MEASURES).fill_cells(panels.where("panel_id % 10 = 1"))
+    gaps, onward, more_gaps, more_onward = n_visits
+    assert more_onward / more_gaps <= 2 * onward / gaps <= 5
+
+
+def test_a_lasting_index_reads_only_the_cells_that_a_search_visits(spark, monkeypatch):
+    monkeypatch.setattr(donor_cells, "CELL_ROWS", 100)
+    donors = spark.range(5_000).selectExpr("id AS panel_id", "id * 1D AS a", "id / 100 AS b")
+    one = spark.createDataFrame([(-1, 2_000.0, None)], "panel_id long, a double, b double")
+    filled = Imputer(donors, ["a", "b"], lasting=True).transform(one)
+    (visited,) = set(re.findall(r"_cell#\d+L (?:IN \(|= )([-\d,]+)", plan_of(filled)))
+    assert len(visited.split(",")) <= 3
+    assert filled.collect() == [(-1, 2_000, pytest.approx(20))]
