@@ -5,26 +5,28 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwise.operators.cleaning import clean_labelled
-from panelwise.sources.exports import parse_lines, read_lines
+from panelwise.sources.exports import UNQUOTED, Dialect, parse_lines, read_lines
 from panelwise.sources.storage import claim_folder, exists, publish
 
 log = logging.getLogger(__name__)
 
 
-def load_files(spark: SparkSession, path: str, folder: str) -> DataFrame:
+def load_files(
+    spark: SparkSession, path: str, folder: str, dialect: Dialect = UNQUOTED
+) -> DataFrame:
     """`load_lines` for a CSV file or a folder of them. A missing path is an error."""
-    return load_lines(read_lines(spark, path), folder)
+    return load_lines(read_lines(spark, path), folder, dialect)
 
 
-def load_lines(lines: DataFrame, folder: str) -> DataFrame:
+def load_lines(lines: DataFrame, folder: str, dialect: Dialect = UNQUOTED) -> DataFrame:
     """Parse the data lines in one pass into `folder/lines`, partitioned by `status`.
 
     `status=ok` is the typed table, with `line_id` as its row id. The other partitions set the
     refused lines aside with their text. Each line is there once, however often the job is rerun.
     """
     spark, path = lines.sparkSession, f"{folder}/lines"
-    claim_folder(folder, lines, "load")
-    parsed = parse_lines(lines)
+    claim_folder(folder, lines, f"load {dialect}")
+    parsed = parse_lines(lines, dialect)
     if exists(spark, path):
         return spark.read.schema(parsed.schema).parquet(path)
     return publish(parsed, path, partition_by=["status"])

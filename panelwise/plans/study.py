@@ -20,24 +20,28 @@ from panelwise.plans.nested import FULL_PROTOCOL, Protocol, weighted_nested_cv
 from panelwise.plans.preparation import prepare
 from panelwise.plans.profiles import write_profile
 from panelwise.schema import KEY
-from panelwise.sources.exports import read_lines
+from panelwise.sources.exports import UNQUOTED, Dialect, read_lines
 from panelwise.sources.storage import publish_once
 
 
 def run_study(
-    spark: SparkSession, input_folder: str, output_folder: str, protocol: Protocol = FULL_PROTOCOL
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    protocol: Protocol = FULL_PROTOCOL,
+    dialect: Dialect = UNQUOTED,
 ) -> DataFrame:
     """Run or resume the study on a folder of CSV files. `protocol` holds the grid and the seed."""
-    return run_study_on_lines(read_lines(spark, input_folder), output_folder, protocol)
+    return run_study_on_lines(read_lines(spark, input_folder), output_folder, protocol, dialect)
 
 
 def run_study_on_lines(
-    lines: DataFrame, folder: str, protocol: Protocol = FULL_PROTOCOL
+    lines: DataFrame, folder: str, protocol: Protocol = FULL_PROTOCOL, dialect: Dialect = UNQUOTED
 ) -> DataFrame:
     """Return each quality figure's mean and deviation over the folds, with the cohort's size."""
     spark = lines.sparkSession
-    loaded = load_lines(lines, f"{folder}/load")
-    panels = loaded.where(F.col("status") == "ok").withColumnRenamed("line_id", KEY)
+    loaded = load_lines(lines, f"{folder}/load", dialect).where(F.col("status") == "ok")
+    panels = loaded.drop("status", "line").withColumnRenamed("line_id", KEY)
     audit = publish_once(spark, f"{folder}/label_audit", lambda: label_audit(panels)).first()
     prepared = publish_once(spark, f"{folder}/prepared", lambda: prepare(panels))
     write_profile(prepared, f"{folder}/profile")

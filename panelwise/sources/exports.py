@@ -3,15 +3,17 @@
 Exports differ in their columns and column order, and a line that cannot be read must be set aside
 with its reason. Spark's CSV reader assumes one header for all files, so files are read as text
 into `(line_id, file_id, line_no, line)` and every line is matched with its own file's header.
-Fields are separated by commas and never quoted.
+Fields are separated by commas. Quotes are ordinary characters unless a `Dialect` says otherwise.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwise.functions.cells import within
+from panelwise.functions.names import quoted
 from panelwise.operators.lookup import GroupLookup
 from panelwise.operators.ranking import running_totals
 from panelwise.schema import CSV_HEADERS, LAB_VALUES, LONG_TAILED, REQUIRED
@@ -20,6 +22,24 @@ from panelwise.sources.storage import checkpoint
 # The spellings of a missing value, and the form of a decimal number.
 GAP_WORDS = ("", "NA", "N/A", "NaN", "null")
 NUMBER_PATTERN = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
+# A field and its comma: in double quotes, with inner ones doubled, or else bare.
+QUOTED_FIELD_PATTERN = r'\G("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+
+
+@dataclass(frozen=True)
+class Dialect:
+    """Whether fields may be `quoted`, and the headers of further columns to load.
+
+    Further `measures` are numbers, and further `texts` stay verbatim. Each keeps its header as
+    its name, and is null for a file that lacks it.
+    """
+
+    quoted: bool = False
+    measures: Sequence[str] = ()
+    texts: Sequence[str] = ()
+
+
+UNQUOTED = Dialect()
 
 
 @dataclass(frozen=True)
@@ -81,29 +101,57 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """One row per data line, with its `status`, and its typed values if `'ok'`, else its text.
+def join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """Join the lines of every record that has a line break in quotes, under its first line's id.
 
-    A line is refused for `'missing_column'` if its file lacks a required column, for
+    A line begins in quotes if an odd number of them precede it in its file. That is a running
+    total, so unlike with Spark's multi-line reader a large file is still read by many tasks.
+    """
+    quotes = F.length("line") - F.length(F.replace("line", F.lit('"')))
+    counted = lines.withColumn("quotes", quotes)
+    counted = running_totals(counted, ["quotes"], ["line_no"], ["file_id"])
+    counted = checkpoint(counted.withColumn("opens", 1 - F.col("quotes_before") % 2))
+    is_whole = (F.col("opens") == 1) & (F.col("quotes") % 2 == 0)
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"]
+    joined = (
+        running_totals(counted.where(~is_whole), ["opens"], ["line_no"], ["file_id"])
+        .groupBy("file_id", F.col("opens_before") + F.col("opens"))
+        .agg(
+            *(F.min(name).alias(name) for name in ("line_id", "line_no")),
+            F.array_join(in_order, "\n").alias("line"),
+        )
+    )
+    columns = ["line_id", "file_id", "line_no", "line"]
+    return counted.where(is_whole).select(columns).union(joined.select(columns))
+
+
+def parse_lines(lines: DataFrame, dialect: Dialect = UNQUOTED) -> DataFrame:
+    """One row per record, with its `status`, and its typed values if `'ok'`, else its text.
+
+    A record is refused for `'missing_column'` if its file lacks a required column, for
     `'extra_fields'` if it is longer than the header, and for `'bad_number'` if a numeric field
     holds anything but a finite decimal or a gap. Values are not cleaned.
     """
+    if dialect.quoted:
+        lines = join_quoted_lines(lines)
+    headers = CSV_HEADERS | {header: header for header in (*dialect.measures, *dialect.texts)}
+    number_of = {name: number for number, name in enumerate(headers)}
+    numeric = [n for name, n in number_of.items() if name not in ("gender", *dialect.texts)]
     places = [
-        F.array_position("names", header).cast("int").alias(f"_place_{name}")
-        for name, header in CSV_HEADERS.items()
+        F.array_position("names", header).cast("int").alias(f"_place_{number}")
+        for number, header in enumerate(headers.values())
     ]
-    texts = _data_lines(lines, _headers(lines), *places).withColumns(
-        {name: F.get("fields", F.col(f"_place_{name}") - 1) for name in CSV_HEADERS}
+    texts = _data_lines(lines, _headers(lines, dialect), *places, dialect=dialect).withColumns(
+        {f"_text_{n}": F.get("fields", F.col(f"_place_{n}") - 1) for n in number_of.values()}
     )
-    texts = texts.withColumns({name: _unless_gap(F.col(name)) for name in CSV_HEADERS})
-    numeric = [name for name in CSV_HEADERS if name != "gender"]
+    fields = {n: F.col(f"_text_{n}") for n in number_of.values()}
+    texts = texts.withColumns({f"_text_{n}": _unless_gap(field) for n, field in fields.items()})
     typed = texts.withColumns(
-        {f"_typed_{name}": _number(F.col(name)) for name in numeric}
-        | {"_typed_gender": F.col("gender")}
+        {f"_typed_{n}": _number(field) if n in numeric else field for n, field in fields.items()}
     )
-    unreadable = " OR ".join(f"({name} IS NOT NULL AND _typed_{name} IS NULL)" for name in numeric)
+    unreadable = " OR ".join(f"(_text_{n} IS NOT NULL AND _typed_{n} IS NULL)" for n in numeric)
     status = (
-        F.when(F.least(*(f"_place_{name}" for name in REQUIRED)) == 0, "missing_column")
+        F.when(F.least(*(f"_place_{number_of[name]}" for name in REQUIRED)) == 0, "missing_column")
         .when(F.size("fields") > F.col("width"), "extra_fields")
         .when(F.expr(unreadable), "bad_number")
         .otherwise("ok")
@@ -112,7 +160,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "line_id",
         "file_id",
         "status",
-        *(f"IF(status = 'ok', _typed_{name}, NULL) AS {name}" for name in CSV_HEADERS),
+        *(f"IF(status = 'ok', _typed_{n}, NULL) AS {quoted(c)}" for c, n in number_of.items()),
         "IF(status = 'ok', NULL, line) AS line",
     )
 
@@ -179,17 +227,32 @@ def _non_empty(lines: DataFrame) -> DataFrame:
     return lines.where(~blank).withColumn("text", F.regexp_replace("line", r"\A\ufeff|\r\z", ""))
 
 
-def _headers(lines: DataFrame) -> DataFrame:
+def _fields(text: Column, dialect: Dialect) -> Column:
+    if not dialect.quoted:
+        return F.split(text, ",")
+
+    def unquote(field: Column) -> Column:
+        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.like('"%"'), inner).otherwise(field)
+
+    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(QUOTED_FIELD_PATTERN))
+    return F.transform(fields, unquote)
+
+
+def _headers(lines: DataFrame, dialect: Dialect = UNQUOTED) -> DataFrame:
     first = F.min(F.struct("line_no", "line_id", "text")).alias("first")
     return (
         _non_empty(lines)
         .groupBy("file_id")
         .agg(first)
-        .selectExpr("file_id", "first.line_id AS header_id", "split(first.text, ',') AS names")
+        .withColumn("names", _fields(F.col("first.text"), dialect))
+        .selectExpr("file_id", "first.line_id AS header_id", "names")
     )
 
 
-def _data_lines(lines: DataFrame, headers: DataFrame, *facts: Column) -> DataFrame:
+def _data_lines(
+    lines: DataFrame, headers: DataFrame, *facts: Column, dialect: Dialect = UNQUOTED
+) -> DataFrame:
     """Data lines split into `fields`, beside their header's `width` and other numeric `facts`."""
     layouts = headers.select("file_id", "header_id", F.size("names").alias("width"), *facts)
     return (
@@ -197,7 +260,7 @@ def _data_lines(lines: DataFrame, headers: DataFrame, *facts: Column) -> DataFra
         .attach(_non_empty(lines))
         .where(F.col("line_id") != F.col("header_id"))
         # As a generator's output, the split runs once and is not copied into later filters.
-        .withColumn("fields", F.explode(F.array(F.split("text", ","))))
+        .withColumn("fields", F.explode(F.array(_fields(F.col("text"), dialect))))
     )
 
 
