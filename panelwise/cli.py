@@ -19,6 +19,7 @@ from panelwise.plans.study import run_study
 from panelwise.queries.catalogue import QUERIES
 from panelwise.schema import FEED_SCHEMA, SCORE_LOG_SCHEMA
 from panelwise.session import build_session
+from panelwise.sources.exports import Dialect
 from panelwise.sources.storage import claim_folder, publish, publish_once
 from panelwise.sources.tables import read_stream
 from panelwise.streaming import monitors, panels
@@ -26,6 +27,7 @@ from panelwise.streaming import monitors, panels
 GRIDS = {
     "full": search.FULL_GRID,
     "oversampling": search.OVERSAMPLING_GRID,
+    "shortlist": search.SHORTLIST,
     "quick": search.QUICK_GRID,
 }
 FEED_STREAMS = {
@@ -46,7 +48,7 @@ Arguments = argparse.Namespace
 
 def load(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load CSV exports into a typed table, setting unreadable lines aside."""
-    return ingest.load_files(spark, args.csv, args.output).groupBy("status").count()
+    return ingest.load_files(spark, args.csv, args.output, _dialect(args)).groupBy("status").count()
 
 
 def explore(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -87,7 +89,7 @@ def evaluate(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def study(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run or resume the whole study, from CSV exports to cross-validated figures."""
-    return run_study(spark, args.csv, args.output, _protocol(args, "full"))
+    return run_study(spark, args.csv, args.output, _protocol(args, "full"), _dialect(args))
 
 
 def train(spark: SparkSession, args: Arguments) -> None:
@@ -95,9 +97,20 @@ def train(spark: SparkSession, args: Arguments) -> None:
     scoring.save_study_model(spark.read.parquet(args.panels), args.model, Settings(**args.settings))
 
 
+def tune(spark: SparkSession, args: Arguments) -> None:
+    """Search for the study model's settings and threshold on raw panels, and save the winner."""
+    grid = _grid(args.grid or "full")
+    scoring.save_tuned_model(spark.read.parquet(args.panels), args.model, grid)
+
+
+def validate(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write how well a saved model does on each site's labelled raw panels."""
+    return scoring.write_site_validation(spark.read.parquet(args.panels), args.model, args.output)
+
+
 def score(spark: SparkSession, args: Arguments) -> None:
     """Write the scores that a saved study model gives raw panels."""
-    scoring.write_scores(spark.read.parquet(args.panels), args.model, args.output)
+    scoring.write_scores(spark.read.parquet(args.panels), args.model, args.output, args.fill)
 
 
 def merge(spark: SparkSession, args: Arguments) -> None:
@@ -113,6 +126,8 @@ def stream(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run or resume a streaming job on a folder of messages or, for thresholds, of scores."""
     schema = SCORE_LOG_SCHEMA if args.job == "thresholds" else FEED_SCHEMA
     source = read_stream(spark, args.source, schema, args.files_per_batch)
+    if args.thin_copies and schema == FEED_SCHEMA:
+        source = panels.thin_copies(source)
     if args.job not in STUDY_STREAMS:
         job = FEED_STREAMS.get(args.job, monitors.best_thresholds)(source, args.output)
     elif args.study:
@@ -126,7 +141,10 @@ def stream(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a ready-made query on a folder of tables."""
-    result = QUERIES[args.name](spark, args.folder)
+    run = QUERIES[args.name]
+    if args.grid and "grid" not in inspect.signature(run).parameters:
+        raise SystemExit(f"{args.name} searches no grid")
+    result = run(spark, args.folder, _grid(args.grid)) if args.grid else run(spark, args.folder)
     return publish(result, args.output) if args.output else result
 
 
@@ -145,7 +163,7 @@ def build_parser() -> argparse.ArgumentParser:
             added.add_argument(name)
         return added
 
-    command(load, "csv", "output")
+    _add_dialect(command(load, "csv", "output"))
     command(explore, "panels")
     command(clean, "panels", "output")
     options = command(prepare, "panels", "output")
@@ -156,17 +174,22 @@ def build_parser() -> argparse.ArgumentParser:
     options = _add_protocol(command(evaluate, "panels", "output"))
     methods = ("weighted", "oversampled", "leak-free")
     options.add_argument("--method", choices=methods, default="weighted")
-    _add_protocol(command(study, "csv", "output"))
+    _add_dialect(_add_protocol(command(study, "csv", "output")))
     options = command(train, "panels", "model")
     options.add_argument("--settings", type=json.loads, default={}, help='like {"trees": 250}')
-    command(score, "panels", "model", "output")
+    _add_grid(command(tune, "panels", "model"))
+    command(validate, "panels", "model", "output")
+    options = command(score, "panels", "model", "output")
+    options.add_argument("--fill", choices=list(scoring.Fill), default=scoring.Fill.NEIGHBOURS)
     options = command(merge, "panels", "feed", "store")
     options.add_argument("--compact", action="store_true", help="store a snapshot afterwards")
     options = command(stream, "source", "output", job=[*FEED_STREAMS, *STUDY_STREAMS, "thresholds"])
     options.add_argument("--study", help=f"raw study panels, for {', '.join(STUDY_STREAMS)}")
     options.add_argument("--every", help="keep running at an interval such as '1 minute'")
     options.add_argument("--files-per-batch", type=int)
-    command(query, "folder", name=list(QUERIES)).add_argument("--output", help="a table to write")
+    options.add_argument("--thin-copies", action="store_true", help="expect storms of copies")
+    options = _add_grid(command(query, "folder", name=list(QUERIES)))
+    options.add_argument("--output", help="a table to write")
     return parser
 
 
@@ -180,9 +203,20 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(50)
 
 
-def _add_protocol(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+def _add_dialect(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--quoted", action="store_true", help="fields may be in double quotes")
+    options.add_argument("--measure", action="append", default=[], help="a further numeric header")
+    options.add_argument("--text", action="append", default=[], help="a further text header")
+
+
+def _add_grid(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
     example = '{"trees": [50, 100], "depth": [3, 5]}'
     options.add_argument("--grid", help=f"{', '.join(GRIDS)}, or choices like {example}")
+    return options
+
+
+def _add_protocol(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    _add_grid(options)
     options.add_argument("--outer-folds", type=int, default=OUTER_FOLDS)
     options.add_argument("--inner-folds", type=int, default=INNER_FOLDS)
     options.add_argument("--seed", type=int, default=DEFAULT_SEED)
@@ -190,7 +224,14 @@ def _add_protocol(options: argparse.ArgumentParser) -> argparse.ArgumentParser:
     return options
 
 
+def _dialect(args: Arguments) -> Dialect:
+    return Dialect(args.quoted, tuple(args.measure), tuple(args.text))
+
+
+def _grid(asked: str) -> Sequence[Settings]:
+    return GRIDS.get(asked) or search.grid(**json.loads(asked))
+
+
 def _protocol(args: Arguments, default_grid: str) -> nested.Protocol:
-    asked = args.grid or default_grid
-    grid = GRIDS.get(asked) or search.grid(**json.loads(asked))
+    grid = _grid(args.grid or default_grid)
     return nested.Protocol(grid, args.outer_folds, args.inner_folds, args.seed, args.parallel_fits)

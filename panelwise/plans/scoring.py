@@ -1,16 +1,45 @@
-"""Training the study model, saving it, and scoring other patients with the saved copy."""
+"""Training the study model, saving it, and scoring other patients with the saved copy.
+
+A model's folder holds its `trees` and `settings`, the study's `donors`, and under `decision` the
+study's medians and the threshold. A tuned model's folder also holds its `search`.
+"""
+
+from collections.abc import Iterable
+from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelwise.functions.cells import count_missing
 from panelwise.functions.draws import DEFAULT_SEED
-from panelwise.functions.metrics import predict
+from panelwise.functions.metrics import CONFUSION, DEFAULT_THRESHOLD, predict
 from panelwise.models.boosting import STANDARD_SETTINGS, Balancing, BoostedTrees, Examples, Settings
-from panelwise.operators.cleaning import clean_inputs, clean_labelled, recode_label
+from panelwise.models.search import FULL_GRID
+from panelwise.operators.auc import roc_auc
+from panelwise.operators.cleaning import clean_inputs, clean_labelled, drop_unlabelled, recode_label
+from panelwise.operators.columns import feature_columns
 from panelwise.operators.features import add_ratios
-from panelwise.plans.preparation import model_columns, newcomer_imputer, prepare
-from panelwise.schema import FEATURES, INPUTS, KEY
+from panelwise.operators.imputation import MedianImputer
+from panelwise.operators.lookup import attach
+from panelwise.operators.splitting import on_side, with_holdout_side
+from panelwise.plans.preparation import (
+    Options,
+    model_columns,
+    newcomer_imputer,
+    prepare,
+    write_prepared,
+)
+from panelwise.plans.validation import settings_columns, tune_and_refit
+from panelwise.schema import FEATURES, KEY, RATIOS
 from panelwise.sources.storage import checkpoint, publish, staged
+from panelwise.sources.tables import small_table
+
+
+class Fill(StrEnum):
+    """How a new patient's gaps are filled from the study. Medians need no shuffle."""
+
+    NEIGHBOURS = "neighbours"
+    MEDIANS = "medians"
 
 
 def fit_weighted(
@@ -20,22 +49,58 @@ def fit_weighted(
     return BoostedTrees.fit(Examples.of(rows, Balancing.by_weight(rows)), settings, seed)
 
 
+def train_and_score(
+    study: DataFrame, folder: str, settings: Settings = STANDARD_SETTINGS, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Prepare and scale a raw cohort with any measures, fit on three quarters, and score it all.
+
+    The tables `prepared` and `importances` are written to the folder, with every feature under
+    its own name. The result is the prepared table with each row's `side` and `score`.
+    """
+    prepared = write_prepared(study, f"{folder}/prepared", Options(scale=True))
+    split = checkpoint(with_holdout_side(prepared, seed=seed))
+    model = fit_weighted(on_side(split, "train"), settings, seed)
+    shares = [{"feature": name, "importance": s} for name, s in model.importances().items()]
+    importances = small_table(study.sparkSession, shares, "feature string, importance double")
+    publish(importances, f"{folder}/importances")
+    return model.score(split)
+
+
 def save_study_model(
     study: DataFrame, folder: str, settings: Settings = STANDARD_SETTINGS, seed: int = DEFAULT_SEED
 ) -> None:
-    """Fit on the prepared raw study, and save the model with the donors that fill new gaps."""
+    """Fit on the prepared raw study, and save the model with what filling new gaps needs."""
+    with staged(study.sparkSession, folder) as staging:
+        model = fit_weighted(checkpoint(prepare(study)), settings, seed)
+        _save(model, DEFAULT_THRESHOLD, study, staging)
+
+
+def save_tuned_model(
+    study: DataFrame, folder: str, grid: Iterable[Settings] = FULL_GRID, seed: int = DEFAULT_SEED
+) -> None:
+    """As `save_study_model`, but with settings and threshold chosen by a search on the study."""
     spark = study.sparkSession
     with staged(spark, folder) as staging:
-        fit_weighted(checkpoint(prepare(study)), settings, seed).save(spark, staging)
-        model_columns(clean_labelled(study)).drop("label").write.parquet(f"{staging}/donors")
+        prepared = checkpoint(prepare(study))
+        tuned = tune_and_refit(prepared, Balancing.by_weight(prepared), grid, seed)
+        _save(tuned.model, tuned.threshold(), study, staging)
+        tuned.search.table(spark).write.parquet(f"{staging}/search")
 
 
 class Scorer:
-    """A saved study model, loaded together with what preparing its input needs."""
+    """A saved study model, loaded together with what preparing its input needs.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._model = BoostedTrees.load(spark, folder)
-        self._imputer = newcomer_imputer(spark.read.parquet(f"{folder}/donors"))
+    A `lasting` scorer lays its donors out for many small uses, such as a stream's batches.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, fill: Fill = Fill.NEIGHBOURS, lasting: bool = False
+    ):
+        self.model = BoostedTrees.load(spark, folder)
+        self.threshold, medians = spark.read.parquet(f"{folder}/decision").first()
+        self._medians, self._neighbours = MedianImputer(medians), None
+        if fill == Fill.NEIGHBOURS:
+            self._neighbours = newcomer_imputer(spark.read.parquet(f"{folder}/donors"), lasting)
 
     def score(self, panels: DataFrame, key: str = KEY) -> DataFrame:
         """Replace raw panels' inputs by `n_filled`, `score` and `prediction`.
@@ -44,12 +109,42 @@ class Scorer:
         """
         if "selector" in panels.columns:
             panels = recode_label(panels)
-        inputs = [name for name in INPUTS if name in self._model.features]
-        cleaned = clean_inputs(panels).withColumn("n_filled", count_missing(inputs))
-        prepared = add_ratios(self._imputer.transform(cleaned, [key]))
-        return self._model.score(prepared).withColumn("prediction", predict()).drop(*FEATURES)
+        inputs = [name for name in self.model.features if name not in RATIOS]
+        cleaned = clean_inputs(panels, key).withColumn("n_filled", count_missing(inputs))
+        if self._neighbours:
+            filled = self._neighbours.transform(cleaned, [key])
+        else:
+            filled = self._medians.transform(cleaned)
+        scored = self.model.score(add_ratios(filled))
+        return scored.withColumn("prediction", predict(self.threshold)).drop(*FEATURES, *inputs)
 
 
-def write_scores(panels: DataFrame, model_folder: str, path: str) -> DataFrame:
+def write_scores(
+    panels: DataFrame, model_folder: str, path: str, fill: Fill = Fill.NEIGHBOURS
+) -> DataFrame:
     """Score raw panels with a saved study model, and write the result as a new table."""
-    return publish(Scorer(panels.sparkSession, model_folder).score(panels), path)
+    return publish(Scorer(panels.sparkSession, model_folder, fill).score(panels), path)
+
+
+def write_site_validation(panels: DataFrame, model_folder: str, path: str) -> DataFrame:
+    """Judge a saved model and its threshold on each site's labelled raw panels, in a new table.
+
+    Nothing is learned from the panels. A null site is a site like any other, and `auc` is null
+    for one that has a single label.
+    """
+    scorer, by = Scorer(panels.sparkSession, model_folder, Fill.MEDIANS), ["site_id"]
+    scores = checkpoint(scorer.score(drop_unlabelled(panels)).select(*by, "label", "score"))
+    judged = attach(roc_auc(scores, by), confusion_at(scores, by, scorer.threshold), by)
+    figures = ["n_pos", "n_neg", *CONFUSION, "accuracy", "mcc", "auc"]
+    model = [F.lit(scorer.threshold).alias("threshold"), *settings_columns(scorer.model.settings)]
+    return publish(judged.select(*by, *figures, *model), path)
+
+
+def _save(model: BoostedTrees, threshold: float, study: DataFrame, folder: str) -> None:
+    spark, donors = study.sparkSession, model_columns(clean_labelled(study)).drop("label")
+    model.save(spark, folder)
+    donors.write.parquet(f"{folder}/donors")
+    medians = MedianImputer.fit(donors, feature_columns(donors)).medians
+    decision = {"threshold": threshold, "medians": list(medians.items())}
+    schema = "threshold double, medians map<string, double>"
+    small_table(spark, [decision], schema).write.parquet(f"{folder}/decision")

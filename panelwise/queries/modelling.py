@@ -1,7 +1,7 @@
 """Queries that train, tune, validate and apply boosted-tree classifiers.
 
-Each takes `settings` or, if it searches, a `grid`. The grid defaults to the quick one here, whereas
-the jobs in `panelwise.plans` and the `study` and `evaluate` commands default to the full grids.
+Each takes `settings` or, if it searches, a `grid`: by default all 324 candidates, or 24 with
+oversampling. `panelwise.queries.shortlist` runs the searches on two of those.
 """
 
 from collections.abc import Sequence
@@ -9,9 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from panelwise.models.boosting import STANDARD_SETTINGS, Balancing, Settings
-from panelwise.models.search import QUICK_GRID, search_grid
+from panelwise.models.search import FULL_GRID, OVERSAMPLING_GRID, search_grid
 from panelwise.operators.features import add_ratios
 from panelwise.plans import nested, scoring, validation
+from panelwise.plans.scoring import Fill
 from panelwise.plans.study import run_study_on_lines
 from panelwise.plans.validation import HOLDOUT_SETTINGS
 from panelwise.queries.inputs import labelled, prepared_study
@@ -76,48 +77,66 @@ def compare_balancing(
     return validation.compare(validation.balancing_variants(prepared, settings=settings))
 
 
-def grid_search(spark: SparkSession, folder: str, grid: Grid = QUICK_GRID) -> DataFrame:
+def grid_search(spark: SparkSession, folder: str, grid: Grid = FULL_GRID) -> DataFrame:
     """Every candidate's three-fold ROC AUC on the study, with the winner marked."""
     prepared = prepared_study(spark, folder)
     return search_grid(prepared, Balancing.by_weight(prepared), grid).table(spark)
 
 
-def refit_best_model(spark: SparkSession, folder: str, grid: Grid = QUICK_GRID) -> DataFrame:
+def refit_best_model(spark: SparkSession, folder: str, grid: Grid = FULL_GRID) -> DataFrame:
     """Tune and refit on three quarters of the study, save model and search, and score the rest."""
     tuned, scores = validation.tune_on_holdout(prepared_study(spark, folder), grid)
     tuned.save(spark, scratch_folder(spark, "model"))
     return scores
 
 
-def nested_cv_weighted(spark: SparkSession, folder: str, grid: Grid = QUICK_GRID) -> DataFrame:
+def nested_cv_weighted(spark: SparkSession, folder: str, grid: Grid = FULL_GRID) -> DataFrame:
     """The fold report of a nested cross-validation of class-weighted trees on the study."""
     prepared, output = prepared_study(spark, folder), scratch_folder(spark, "nested")
     return nested.weighted_nested_cv(prepared, output, nested.Protocol(grid)).fold_report
 
 
-def nested_cv_oversampled(spark: SparkSession, folder: str, grid: Grid = QUICK_GRID) -> DataFrame:
-    """The same report with synthetic minority rows in place of class weights."""
+def cohort_importance_ranking(
+    spark: SparkSession, folder: str, grid: Grid = FULL_GRID
+) -> DataFrame:
+    """The features ranked by their mean importance in that run's ten tuned models."""
+    prepared, output = prepared_study(spark, folder), scratch_folder(spark, "nested")
+    return nested.weighted_nested_cv(prepared, output, nested.Protocol(grid)).ranking
+
+
+def nested_cv_oversampled(
+    spark: SparkSession, folder: str, grid: Grid = OVERSAMPLING_GRID
+) -> DataFrame:
+    """The fold report with synthetic minority rows in place of class weights."""
     prepared, output = prepared_study(spark, folder), scratch_folder(spark, "nested")
     return nested.oversampled_nested_cv(prepared, output, nested.Protocol(grid)).fold_report
 
 
-def nested_cv_leak_free(spark: SparkSession, folder: str, grid: Grid = QUICK_GRID) -> DataFrame:
+def nested_cv_leak_free(spark: SparkSession, folder: str, grid: Grid = FULL_GRID) -> DataFrame:
     """A fold report in which held-out rows shape neither fills, weight, settings nor threshold."""
     cleaned, output = labelled(spark, folder, "study_panels"), scratch_folder(spark, "nested")
     return nested.leak_free_nested_cv(cleaned, output, nested.Protocol(grid))
 
 
-def run_full_study(spark: SparkSession, folder: str, grid: Grid = QUICK_GRID) -> DataFrame:
+def run_full_study(spark: SparkSession, folder: str, grid: Grid = FULL_GRID) -> DataFrame:
     """Run the whole study on the CSV exports, and return its cross-validated quality figures."""
     lines = read_table(spark, folder, "panel_lines")
     return run_study_on_lines(lines, scratch_folder(spark, "study"), nested.Protocol(grid))
 
 
+def validate_final_model(spark: SparkSession, folder: str, grid: Grid = FULL_GRID) -> DataFrame:
+    """Tune and save one model and threshold on the study, and judge them at every laboratory."""
+    output = scratch_folder(spark, "validation")
+    scoring.save_tuned_model(read_table(spark, folder, "study_panels"), f"{output}/model", grid)
+    panels = read_table(spark, folder, "lab_panels")
+    return scoring.write_site_validation(panels, f"{output}/model", f"{output}/sites")
+
+
 def score_routine_panels(
     spark: SparkSession, folder: str, settings: Settings = STANDARD_SETTINGS
 ) -> DataFrame:
-    """All routine panels scored by the saved study model, to validate it on other patients."""
-    scores = _score_with_study_model(spark, folder, "lab_panels", settings)
+    """All routine panels scored by the saved study model in one pass, with medians for gaps."""
+    scores = _score_with_study_model(spark, folder, "lab_panels", settings, Fill.MEDIANS)
     return scores.select(KEY, "site_id", "label", "score", "prediction")
 
 
@@ -125,14 +144,14 @@ def score_screening_panels(
     spark: SparkSession, folder: str, settings: Settings = STANDARD_SETTINGS
 ) -> DataFrame:
     """New, undiagnosed patients scored by the saved study model."""
-    scores = _score_with_study_model(spark, folder, "screening_panels", settings)
+    scores = _score_with_study_model(spark, folder, "screening_panels", settings, Fill.NEIGHBOURS)
     return scores.select(KEY, "n_filled", "score", "prediction")
 
 
 def _score_with_study_model(
-    spark: SparkSession, folder: str, table: str, settings: Settings
+    spark: SparkSession, folder: str, table: str, settings: Settings, fill: Fill
 ) -> DataFrame:
     output = scratch_folder(spark, "scoring")
     scoring.save_study_model(read_table(spark, folder, "study_panels"), f"{output}/model", settings)
     panels = read_table(spark, folder, table)
-    return scoring.write_scores(panels, f"{output}/model", f"{output}/scores")
+    return scoring.write_scores(panels, f"{output}/model", f"{output}/scores", fill)

@@ -46,6 +46,22 @@ def test_batch_commands_write_their_tables(learnable, tmp_path, capsys):
         assert len(pd.read_parquet(tmp_path / table))
 
 
+def test_a_tuned_model_is_validated_from_its_folder_alone(learnable, tmp_path):
+    main(["tune", f"{learnable}/study_panels.parquet", f"{tmp_path}/model", *SMALL_PROTOCOL[:2]])
+    main(["validate", f"{learnable}/lab_panels.parquet", f"{tmp_path}/model", f"{tmp_path}/sites"])
+    sites = pd.read_parquet(tmp_path / "sites")
+    assert set(sites.threshold) == set(pd.read_parquet(tmp_path / "model" / "decision").threshold)
+    search = pd.read_parquet(tmp_path / "model" / "search")
+    assert set(sites.trees) == set(search[search.is_best].trees)
+
+
+def test_only_a_searching_query_takes_a_grid(learnable, tmp_path):
+    main(["query", "grid_search", learnable, *SMALL_PROTOCOL[:2], "--output", f"{tmp_path}/search"])
+    assert sorted(pd.read_parquet(tmp_path / "search").trees) == [1, 2]
+    with pytest.raises(SystemExit, match="no grid"):
+        main(["query", "box_stats", learnable, "--grid", "quick"])
+
+
 def test_feed_commands_write_their_tables(awkward, tmp_path):
     feed = f"{awkward}/panel_feed.parquet"
     main(["merge", f"{awkward}/lab_panels.parquet", feed, f"{tmp_path}/store", "--compact"])

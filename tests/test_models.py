@@ -1,19 +1,24 @@
 """The model queries, with few trees, on a made-up cohort in which only `sgot` tells the class."""
 
+import inspect
 import math
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from panelwise.models import search as grids
 from panelwise.models.boosting import UNBALANCED, Balancing, BoostedTrees, Examples, Settings
 from panelwise.models.search import FULL_GRID, OVERSAMPLING_GRID, grid, search_grid, shared_fits
 from panelwise.operators.splitting import with_ordered_fold
+from panelwise.plans import scoring, validation
 from panelwise.queries import modelling
 from panelwise.queries.inputs import labelled, prepared_study
 from panelwise.schema import FEATURES, INPUTS
+from panelwise.sources.tables import read_table
 from tests.made_up import learnable_tables
-from tests.support import assert_same_rows, auc_of
+from tests.support import assert_same_rows, auc_of, plan_of
 
 FEW_TREES = Settings(trees=6, depth=2, rate=0.2)
 TWO_TREES = Settings(trees=2, depth=2)
@@ -36,6 +41,19 @@ def test_default_grids_and_their_order():
     assert (second, fourth) == (replace(first, row_share=0.9), replace(first, trees=250))
 
 
+def test_searches_default_to_the_whole_grids_and_shortlists_are_real_members():
+    defaults = {
+        name: inspect.signature(query).parameters["grid"].default
+        for name, query in inspect.getmembers(modelling, inspect.isfunction)
+        if "grid" in inspect.signature(query).parameters
+    }
+    assert defaults.pop("nested_cv_oversampled") == OVERSAMPLING_GRID
+    assert list(defaults.values()) == [FULL_GRID] * 7
+    pairs = (grids.SHORTLIST, FULL_GRID), (grids.OVERSAMPLING_SHORTLIST, OVERSAMPLING_GRID)
+    for shortlist, whole in pairs:
+        assert set(shortlist) <= set(whole) and len(shared_fits(shortlist)) == 2
+
+
 def test_the_first_trees_are_the_smaller_model_from_any_storage_order(prepared):
     sampled = replace(FEW_TREES, row_share=0.7, feature_share=0.7)
     smaller = fit(prepared.repartition(5).sortWithinPartitions("tb"), replace(sampled, trees=3))
@@ -117,6 +135,46 @@ def test_out_of_fold_scores_cover_every_patient_once(spark, learnable, prepared)
     assert rows.fold.nunique() == 10 and auc_of(rows) > 0.8
 
 
+def test_a_folds_own_labels_do_not_change_its_scores(prepared):
+    honest = validation.weighted_cross_fit(prepared, TWO_TREES)
+    flipped = honest.folded.withColumn("label", F.expr("IF(fold = 3, 1 - label, label)"))
+
+    def scores(cross_fit, fold: int) -> list:
+        return sorted(cross_fit.held_out_scores(fold).drop("label").collect())
+
+    assert scores(replace(honest, folded=flipped), 3) == scores(honest, 3)
+    assert scores(replace(honest, folded=flipped), 4) != scores(honest, 4)
+
+
+def test_balancing_variants_train_on_the_stated_rows_and_weights(prepared):
+    totals = {}
+    for name, variant in validation.balancing_variants(prepared).items():
+        classes = Examples.of(variant.folded, variant.balancing).frame.groupBy("label")
+        totals[name] = sorted(classes.agg(F.count("*"), F.sum("weight")).collect())
+    n_neg, n_pos = (prepared.where(F.col("label") == label).count() for label in (0, 1))
+    assert totals["none"] == [(0, n_neg, n_neg), (1, n_pos, n_pos)]
+    assert totals["weights"] == [(0, n_neg, n_neg), (1, n_pos, pytest.approx(n_neg))]
+    assert totals["oversample"] == [(0, n_neg, n_neg), (1, n_neg, n_neg)]
+
+
+def test_preparation_variants_differ_as_named(spark, learnable):
+    variants = validation.preparation_variants(read_table(spark, learnable, "study_panels"))
+    plain, clip, log, scaled = (v.folded.orderBy("panel_id").toPandas() for v in variants.values())
+    assert all(table.fold.equals(plain.fold) for table in (clip, log, scaled))
+    assert clip.sgot.max() < plain.sgot.max()
+    assert np.allclose(log.sgot, np.log1p(plain.sgot))
+    q1, median, q3 = log.sgot.quantile([0.25, 0.5, 0.75])
+    assert np.allclose(scaled.sgot, (log.sgot - median) / (q3 - q1))
+
+
+def test_scoring_with_medians_is_one_pass_in_the_jvm(spark, learnable, tmp_path):
+    folder = str(tmp_path / "model")
+    scoring.save_study_model(read_table(spark, learnable, "study_panels"), folder, TWO_TREES)
+    scorer = scoring.Scorer(spark, folder, scoring.Fill.MEDIANS)
+    plan = plan_of(scorer.score(read_table(spark, learnable, "lab_panels")))
+    assert not any(step in plan for step in ("Exchange", "Python", "Arrow", "Join"))
+
+
 def test_the_telling_feature_is_the_most_important_in_every_fold(spark, learnable):
     rows = modelling.feature_importances(spark, learnable, TWO_TREES).toPandas()
     shares = rows.pivot(index="fold", columns="feature", values="importance")
