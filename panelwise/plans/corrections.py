@@ -28,7 +28,8 @@ class PanelStore:
             "sent_at": F.lit(None).cast("timestamp_ntz"),
             "message_id": F.lit(None).cast("long"),
         }
-        self.table.add(0, _stored_form(panels.withColumns(unversioned), was_stored=True))
+        if self.table.next_number() == 0:
+            self.table.add(0, _stored_form(panels.withColumns(unversioned), was_stored=True))
 
     def upsert(self, messages: DataFrame) -> None:
         """Merge raw messages in, without reading or rewriting the stored rows."""

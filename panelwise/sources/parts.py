@@ -11,59 +11,91 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwise.sources.storage import list_names, publish
+from panelwise.operators.lookup import is_small
+from panelwise.sources.storage import exists, list_names, publish
 
-Merge = Callable[[DataFrame], DataFrame]
+# A part, a snapshot of all parts up to a number, or one of the parts from a second number on.
+_NAME = re.compile(r"(part|snapshot)-(\d+)(?:-from-(\d+))?")
 
 
 @dataclass(frozen=True)
-class PartTable:
-    """`merge` reduces the rows of several parts to one row per key; without it, parts append.
+class Merge:
+    """Reduces rows to one per `key`, keeping the columns. Key columns have a small, fixed width."""
 
-    Each part must already hold one row per key, and `merge` must keep the columns.
-    """
+    key: Sequence[str]
+    reduce: Callable[[DataFrame], DataFrame]
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        return self.reduce(rows)
+
+    def into(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        """Merge changes into a table that has one row per key.
+
+        If the changed keys are few enough to broadcast, all other rows pass without a shuffle.
+        """
+        if not is_small(changes.count(), len(self.key)):
+            return self(base.unionByName(changes))
+        changed = F.broadcast(changes.select(*(F.col(k).alias(f"_changed_{k}") for k in self.key)))
+        is_changed = F.expr(" AND ".join(f"{name} <=> _changed_{name}" for name in self.key))
+        merged = self(base.join(changed, is_changed, "left_semi").unionByName(changes))
+        return base.join(changed, is_changed, "left_anti").unionByName(merged)
+
+
+@dataclass(frozen=True)
+class PartTable:
+    """Parts are numbered from 0. With a `merge` each holds one row per key; without, they append."""
 
     spark: SparkSession
     folder: str
     merge: Merge | None = None
 
+    def has(self, number: int) -> bool:
+        """Whether a part has been published. This takes the same time however many there are."""
+        return exists(self.spark, self._path("part", number))
+
     def next_number(self) -> int:
         """The number after the last published part."""
-        return max(self._numbers("part") + self._numbers("snapshot"), default=-1) + 1
+        return max(self._widest(), default=-1) + 1
 
     def add(self, number: int, rows: DataFrame) -> None:
         """Publish rows as a part, unless an earlier attempt has published that number."""
-        if number >= self.next_number():
+        if not self.has(number):
             publish(rows, self._path("part", number))
 
-    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The table as it is, or as it was `before` a part; with `keys`, only their rows."""
-        end = self.next_number() if before is None else before
-        snapshot = max((n for n in self._numbers("snapshot") if n < end), default=-1)
-        paths = [self._path("snapshot", snapshot)] if snapshot >= 0 else []
-        paths += [self._path("part", n) for n in self._numbers("part") if snapshot < n < end]
+    def read(self, first: int = 0) -> DataFrame:
+        """The table as it is, or what the parts from `first` on make of it."""
+        widest, paths = self._widest(first), []
+        last = max(widest, default=-1)
+        while last >= first:
+            start, name = widest[last]
+            paths.append(f"{self.folder}/{name}")
+            last = start - 1
         if not paths:
             raise FileNotFoundError(f"nothing has been written to {self.folder} yet")
-        rows = self.spark.read.parquet(*paths)
-        if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi")
-        return self.merge(rows) if self.merge and len(paths) > 1 else rows
+        *later, oldest = paths
+        if self.merge and later:
+            return self.merge.into(self.spark.read.parquet(oldest), self.spark.read.parquet(*later))
+        return self.spark.read.parquet(*paths)
 
-    def compact(self) -> None:
-        """Store the merged table as a snapshot, so that readers skip the parts before it.
+    def compact(self, first: int = 0) -> None:
+        """Store the parts from `first` on as one snapshot, which readers then take instead.
 
-        Those parts stay in place, for the folder's owner to expire.
+        The parts stay in place, for the folder's owner to expire.
         """
-        last = self.next_number() - 1
-        if last not in self._numbers("snapshot"):
-            publish(self.read(before=last + 1), self._path("snapshot", last))
+        path = self._path("snapshot", self.next_number() - 1) + (f"-from-{first}" if first else "")
+        if not exists(self.spark, path):
+            publish(self.read(first), path)
 
     def _path(self, kind: str, number: int) -> str:
         return f"{self.folder}/{kind}-{number:09d}"
 
-    def _numbers(self, kind: str) -> list[int]:
-        matches = (re.fullmatch(rf"{kind}-(\d+)", n) for n in list_names(self.spark, self.folder))
-        return sorted(int(match[1]) for match in matches if match)
+    def _widest(self, first: int = 0) -> dict[int, tuple[int, str]]:
+        """For each last part, the start and name of the longest stored run from `first` or later."""
+        runs = []
+        for match in filter(None, map(_NAME.fullmatch, list_names(self.spark, self.folder))):
+            kind, last, start = match.groups("0")
+            runs.append((int(last if kind == "part" else start), match[0], int(last)))
+        return {last: (at, name) for at, name, last in sorted(runs, reverse=True) if at >= first}
 
 
 def latest_per_key(key: Sequence[str], version: Sequence[str], **totals: str) -> Merge:
@@ -72,7 +104,7 @@ def latest_per_key(key: Sequence[str], version: Sequence[str], **totals: str) ->
     `totals` name columns that are instead aggregated over all versions, such as `n="sum"`.
     """
 
-    def merge(rows: DataFrame) -> DataFrame:
+    def reduce(rows: DataFrame) -> DataFrame:
         rest = [name for name in rows.columns if name not in (*key, *version, *totals)]
         merged = rows.groupBy(*key).agg(
             F.max(F.struct(*version, *rest)).alias("_latest"),
@@ -80,4 +112,4 @@ def latest_per_key(key: Sequence[str], version: Sequence[str], **totals: str) ->
         )
         return merged.select("*", "_latest.*").select(*rows.columns)
 
-    return merge
+    return Merge(key, reduce)

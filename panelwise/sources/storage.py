@@ -12,6 +12,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _folder_lock = threading.Lock()
+_checkpoints_made: ContextVar[list[str] | None] = ContextVar("checkpoints_made", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,7 +54,24 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once, into the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    stored = frame.checkpoint()
+    if (made := _checkpoints_made.get()) is not None:
+        made.append(stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return stored
+
+
+@contextmanager
+def short_lived_checkpoints(spark: SparkSession) -> Iterator[None]:
+    """Delete the checkpoints that this thread makes within the block, when the block ends."""
+    made: list[str] = []
+    outer = _checkpoints_made.set(made)
+    try:
+        yield
+    finally:
+        _checkpoints_made.reset(outer)
+        for path in made:
+            file_system, location = _hadoop_path(spark, path)
+            file_system.delete(location, True)
 
 
 class Workspace:
@@ -151,7 +170,7 @@ def claim_folder(folder: str, source: DataFrame, settings: str) -> None:
 
     Resuming with anything else would mix finished steps of two different jobs, so it is refused.
     """
-    checksum = F.sum(F.xxhash64(*source.columns).cast("decimal(28, 0)"))
+    checksum = F.sum(F.xxhash64("*").cast("decimal(28, 0)"))
     identity = source.agg(
         F.count("*").alias("n_rows"), checksum.alias("checksum"), F.lit(settings).alias("settings")
     )

@@ -3,6 +3,7 @@
 Spark replays an unfinished batch under the same number, and the table takes each number once.
 """
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from panelwise.sources.parts import Merge, PartTable
+from panelwise.sources.storage import checkpoint, short_lived_checkpoints
 
 # State grows with the messages seen and can outgrow an executor's heap, so it is kept in RocksDB,
 # and a batch uploads only its changes to it.
@@ -21,15 +23,21 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# So many parts are merged into a snapshot, so many of those into a larger one, and so on. A row
+# is thus rewritten only a few times in the life of a stream.
 BATCHES_PER_SNAPSHOT = 100
 
+# Starting a stream changes the session's settings for a moment, so streams start one at a time.
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
     """A stream whose new or updated rows go to `folder/table`, with progress kept beside it.
 
-    `to_part` turns a numbered batch into the rows to store, `merge` combines the rows of several
-    batches, and `present` turns the stored table into the job's result.
+    `to_part` turns a batch into the rows to store, `merge` combines the rows of several batches,
+    and `present` turns the stored table into the job's result. `audit` turns a batch into rows
+    for `folder/audit`. Checkpoints that these make are deleted when the batch is done.
     """
 
     stream: DataFrame
@@ -37,10 +45,11 @@ class StreamJob:
     merge: Merge | None = None
     to_part: Callable[[DataFrame, int], DataFrame] = lambda batch, number: batch
     present: Callable[[DataFrame], DataFrame] = lambda table: table
+    audit: Callable[[DataFrame, int], DataFrame] | None = None
 
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume, with a trigger such as `processingTime="1 minute"`."""
-        with _state_on_disk(self.stream.sparkSession):
+        with _starting, _state_on_disk(self.stream.sparkSession):
             return (
                 self.stream.writeStream.outputMode("update")
                 .option("checkpointLocation", f"{self.folder}/progress")
@@ -55,21 +64,35 @@ class StreamJob:
         return self.result()
 
     def result(self) -> DataFrame:
-        """The result as of the last finished batch. It can be read while the job runs."""
-        return self.present(self._table.read())
+        """The result as of the last finished batch, and so empty before the first.
+
+        It can be read while the job runs.
+        """
+        if self._table.next_number():
+            return self.present(self._table.read())
+        no_rows = self.stream.sparkSession.createDataFrame([], self.stream.schema)
+        return self.present(self.to_part(no_rows, 0))
 
     @property
     def _table(self) -> PartTable:
         return PartTable(self.stream.sparkSession, f"{self.folder}/table", self.merge)
 
     def _store(self, batch: DataFrame, number: int) -> None:
-        if number < self._table.next_number():
+        spark, table = self.stream.sparkSession, self._table
+        if table.has(number):
             # The rows are stored already, but the stream's state still has to take them in.
             batch.write.format("noop").mode("append").save()
             return
-        self._table.add(number, self.to_part(batch, number))
-        if self.merge and (number + 1) % BATCHES_PER_SNAPSHOT == 0:
-            self._table.compact()
+        with short_lived_checkpoints(spark):
+            if self.audit:
+                batch = checkpoint(batch)
+                PartTable(spark, f"{self.folder}/audit").add(number, self.audit(batch, number))
+            table.add(number, self.to_part(batch, number))
+        n_parts = 1
+        while (number + 1) % (n_parts * BATCHES_PER_SNAPSHOT) == 0:
+            n_parts *= BATCHES_PER_SNAPSHOT
+        if n_parts > 1:
+            table.compact(first=number + 1 - n_parts)
 
 
 @contextmanager

@@ -1,23 +1,26 @@
 """Streams that keep summaries current: data quality, distributions and decision thresholds."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
 from panelwise.functions.metrics import CONFUSION
 from panelwise.operators.cleaning import clean_all, clean_labelled
-from panelwise.operators.lookup import broadcast_if_small
 from panelwise.operators.profiling import bin_counts, full_matrix, pair_correlations, value_ranges
 from panelwise.operators.quality import gap_counts
 from panelwise.operators.thresholds import CUTS, best_point, confusion_curves, with_slot
-from panelwise.plans.corrections import VERSION
 from panelwise.schema import INPUTS, KEY, MEASURES
-from panelwise.sources.parts import PartTable, latest_per_key
-from panelwise.sources.storage import checkpoint, publish_once
+from panelwise.sources.parts import Merge, latest_per_key
+from panelwise.sources.storage import publish_once
 from panelwise.streaming.job import StreamJob
 from panelwise.streaming.panels import first_deliveries
 
+_CHANGE = pd.Index(["grp", "n"])
+
 
 def daily_gaps(feed: DataFrame, folder: str) -> StreamJob:
     """Count messages, missing diagnoses and missing cells per site and day of draw."""
@@ -70,34 +73,41 @@ def best_thresholds(scores: DataFrame, folder: str) -> StreamJob:
 def patients_by_gender_and_class(feed: DataFrame, folder: str) -> StreamJob:
     """Count panels by their current version's gender and label.
 
-    Each batch stores changes to the counts: minus one for the version that a touched panel had,
-    which `folder/versions` remembers, and plus one for the version that it has now.
+    Each panel's current version and group are kept in keyed state, so a batch looks up only the
+    panels that it touches. It stores changes to the counts: minus one for the group that a panel
+    has left, and plus one for the group that it has joined.
     """
-    latest = latest_per_key([KEY], VERSION)
-    versions = PartTable(feed.sparkSession, f"{folder}/versions", latest)
-
-    def add_up(changes: DataFrame) -> DataFrame:
-        return changes.groupBy("gender", "label").agg(F.sum("n").alias("n"))
-
-    def count_changes(batch: DataFrame, number: int) -> DataFrame:
-        arrived = checkpoint(latest(batch))
-        versions.add(number, arrived)
-        if number == 0:
-            return add_up(arrived.withColumn("n", F.lit(1)))
-        touched = broadcast_if_small(arrived.select(KEY), arrived.count(), width=1)
-        before = checkpoint(versions.read(before=number, keys=touched))
-        after = latest(before.unionByName(arrived))
-        return add_up(before.withColumn("n", F.lit(-1)).union(after.withColumn("n", F.lit(1))))
-
+    # A group is one number, in which either code may be null.
+    group = F.expr("3 * nvl(gender, 2) + nvl(label, 2)")
+    micros = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), "sent_at")
+    versions = clean_all(feed).select(KEY, micros.alias("sent"), "message_id", group.cast("long"))
+    moves = versions.groupBy(KEY).applyInPandasWithState(
+        _follow_panel, "grp long, n long", "sent long, id long, grp long", "update", "NoTimeout"
+    )
+    codes = ["int(nullif(grp DIV 3, 2)) AS gender", "int(nullif(grp % 3, 2)) AS label"]
+    key = ["gender", "label"]
+    add_up = Merge(key, lambda changes: changes.groupBy(key).agg(F.sum("n").alias("n")))
     return StreamJob(
-        clean_all(feed).select(KEY, *VERSION, "gender", "label"),
+        moves.selectExpr(*codes, "n"),
         folder,
         merge=add_up,
-        to_part=count_changes,
+        to_part=lambda changes, number: add_up(changes),
         present=lambda counts: counts.where(F.col("n") > 0),
     )
 
 
+def _follow_panel(
+    key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    """Keep a panel's latest version, and yield the changes to the counts if it changes group."""
+    before = [list(state.get)] if state.exists else []
+    latest = max(before + [max(chunk.to_numpy()[:, 1:].tolist()) for chunk in chunks])
+    state.update(tuple(latest))
+    if not before or before[0][-1] != latest[-1]:
+        changes = [(latest[-1], 1), *((old[-1], -1) for old in before)]
+        yield pd.DataFrame(np.array(changes), columns=_CHANGE)
+
+
 def _upserting(
     aggregate: DataFrame,
     folder: str,

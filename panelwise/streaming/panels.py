@@ -15,7 +15,7 @@ from panelwise.plans.corrections import CONTENT, VERSION
 from panelwise.plans.preparation import newcomer_imputer, prepare_newcomers
 from panelwise.plans.scoring import Scorer, save_study_model
 from panelwise.schema import FEATURES, INPUTS, KEY
-from panelwise.sources.parts import PartTable, latest_per_key
+from panelwise.sources.parts import latest_per_key
 from panelwise.sources.storage import checkpoint, exists, publish_once
 from panelwise.streaming.job import StreamJob
 
@@ -24,27 +24,35 @@ log = logging.getLogger(__name__)
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
     """Each message once. A redelivery may come after any delay, so no watermark expires the ids."""
+    return feed.dropDuplicates(["message_id"])
+
+
+def thin_copies(feed: DataFrame) -> DataFrame:
+    """Drop copies of a message that arrive close together, before any shuffle.
+
+    A stream's `dropDuplicates` has no map-side step, so a storm of copies would hit one task. Put
+    this before a job whose senders cause such storms; it costs a pass through Python.
+    """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.take(np.unique(batch["message_id"].to_numpy(), return_index=True)[1])
 
-    # A stream's `dropDuplicates` has no map-side step, so a storm of copies would hit one task.
-    return feed.mapInArrow(thin, feed.schema).dropDuplicates(["message_id"])
+    return feed.mapInArrow(thin, feed.schema)
 
 
 def cleaned_messages(feed: DataFrame, folder: str) -> StreamJob:
     """Append each labelled message, cleaned. `folder/audit` counts the dropped ones per batch."""
-    audits = PartTable(feed.sparkSession, f"{folder}/audit")
+
+    def audit(batch: DataFrame, number: int) -> DataFrame:
+        counts = checkpoint(label_audit(batch).withColumn("batch", F.lit(number)))
+        log.info("batch %d: dropped %d unlabelled messages", number, counts.first().n_removed)
+        return counts
 
     def clean(batch: DataFrame, number: int) -> DataFrame:
-        messages = checkpoint(batch)
-        audit = checkpoint(label_audit(messages).withColumn("batch", F.lit(number)))
-        audits.add(number, audit)
-        log.info("batch %d: dropped %d unlabelled messages", number, audit.first().n_removed)
-        return clean_labelled(messages).select("message_id", KEY, *CONTENT)
+        return clean_labelled(batch).select("message_id", KEY, *CONTENT)
 
-    return StreamJob(first_deliveries(feed), folder, to_part=clean)
+    return StreamJob(first_deliveries(feed), folder, to_part=clean, audit=audit)
 
 
 def current_panels(feed: DataFrame, folder: str) -> StreamJob:
@@ -67,7 +75,7 @@ def prepared_messages(feed: DataFrame, study: DataFrame, folder: str) -> StreamJ
     donors = publish_once(
         feed.sparkSession, f"{folder}/donors", lambda: clean_labelled(study).select(KEY, *INPUTS)
     )
-    imputer = newcomer_imputer(donors)
+    imputer = newcomer_imputer(donors, lasting=True)
 
     def prepare(batch: DataFrame, number: int) -> DataFrame:
         prepared = prepare_newcomers(checkpoint(batch), imputer, "message_id")
@@ -84,7 +92,7 @@ def scored_messages(
     spark, model_folder = feed.sparkSession, f"{folder}/model"
     if not exists(spark, model_folder):
         save_study_model(study, model_folder, settings)
-    scorer = Scorer(spark, model_folder)
+    scorer = Scorer(spark, model_folder, lasting=True)
 
     def score(batch: DataFrame, number: int) -> DataFrame:
         scored = scorer.score(checkpoint(batch), "message_id")

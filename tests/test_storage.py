@@ -1,17 +1,19 @@
+import csv
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
+from panelwise.operators import lookup
 from panelwise.plans.corrections import PanelStore
 from panelwise.plans.ingest import load_files
 from panelwise.queries.cleaning_sql import MERGE_PANEL_CORRECTIONS
 from panelwise.queries.files_sql import LOAD_PANEL_FILES
-from panelwise.sources.exports import read_lines
-from panelwise.sources.storage import claim_folder, publish, shared_folder
+from panelwise.sources.exports import Dialect, read_lines
+from panelwise.sources.storage import Workspace, claim_folder, exists, publish, shared_folder
 from panelwise.sources.tables import read_table
 from tests.made_up import CSV_FILES
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, plan_of, run_sql
 
 
 def cluster_session(settings: dict[str, str]) -> SimpleNamespace:
@@ -80,6 +82,36 @@ def test_a_second_load_leaves_each_line_there_once(spark, exports, awkward, tmp_
     assert ("extra_fields", "1,2,3,4,5,6") in loaded.select("status", "line").collect()
 
 
+@pytest.mark.parametrize("split_bytes", ["128m", "40"])
+def test_quoted_fields_keep_commas_quotes_and_line_breaks(spark, tmp_path, split_bytes):
+    notes = ['a,"b"\\', "one\r\n\n,two\n", '"\n"\n"', " é\r", "NA", '""' * 60]
+    (tmp_path / "in").mkdir()
+    for name, ending, quoting, step in [("a", "\r\n", csv.QUOTE_ALL, 1), ("b", "\n", 0, -1)]:
+        rows = [["Age", "Gender", "Selector", "GGT (U/l)", "Note.1"]]
+        rows += [[age, "Male", 1, age / 2, note] for age, note in enumerate(notes)]
+        with (tmp_path / "in" / name).open("w", newline="", encoding="utf-8") as file:
+            writer = csv.writer(file, lineterminator=ending, quoting=quoting)
+            writer.writerows(row[::step] for row in rows)
+    dialect = Dialect(quoted=True, measures=["GGT (U/l)"], texts=["Note.1"])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    try:
+        load_files(spark, str(tmp_path / "in"), str(tmp_path / "out"), dialect)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    loaded = spark.read.parquet(str(tmp_path / "out" / "lines")).orderBy("line_id")
+    expected = [("ok", n, n / 2, None if note == "NA" else note) for n, note in enumerate(notes)]
+    assert loaded.select("status", "age", "`GGT (U/l)`", "`Note.1`").collect() == expected * 2
+
+
+def test_a_workspace_deletes_its_own_tables_only(spark, tmp_path):
+    other = publish(spark.range(3), str(tmp_path / "other"))
+    with Workspace(spark) as workspace:
+        own_file = workspace.store(other).inputFiles()[0]
+        workspace.release(other)
+        assert exists(spark, own_file)
+    assert not exists(spark, own_file) and other.count() == 3
+
+
 def test_a_missing_input_path_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         load_files(spark, str(tmp_path / "absent"), str(tmp_path / "loaded"))
@@ -99,3 +131,13 @@ def test_corrections_may_be_merged_piecewise_twice_and_after_a_stop(spark, awkwa
     store.upsert(feed.where(f"NOT {newer}"))
     store.upsert(feed.where(f"NOT {newer}"))
     assert_same_rows(store.read(), run_sql(MERGE_PANEL_CORRECTIONS, awkward))
+
+
+def test_rows_that_no_correction_touches_are_not_shuffled(spark, awkward, tmp_path, monkeypatch):
+    store = PanelStore(spark, str(tmp_path))
+    store.create(read_table(spark, awkward, "lab_panels"))
+    store.upsert(read_table(spark, awkward, "panel_feed"))
+    untouched, _, _ = plan_of(store.read()).partition("FileScan")
+    assert "LeftAnti" in untouched and "Exchange" not in untouched and "Sort" not in untouched
+    monkeypatch.setattr(lookup, "BROADCAST_NUMBERS", 0)
+    assert_same_rows(store.read(), run_sql(MERGE_PANEL_CORRECTIONS, awkward))

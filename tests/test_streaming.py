@@ -13,7 +13,7 @@ from panelwise.schema import FEED_SCHEMA, SCORE_LOG_SCHEMA
 from panelwise.sources.parts import PartTable
 from panelwise.sources.tables import read_stream, read_table
 from panelwise.streaming import job, monitors, panels
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, plan_of, run_sql
 
 FEED_JOBS = {
     panels.cleaned_messages: streams_sql.STREAM_CLEAN_PANELS,
@@ -101,3 +101,48 @@ def test_a_stream_leaves_the_session_as_it_was(spark, awkward, tmp_path):
     feed = read_stream(spark, f"{awkward}/panel_feed.parquet", FEED_SCHEMA)
     panels.current_panels(feed, str(tmp_path)).catch_up()
     assert not any(spark.conf.get(name, None) for name in job.STATE_SETTINGS)
+
+
+@pytest.mark.parametrize("make_job", [*FEED_JOBS, *STUDY_JOBS])
+def test_an_empty_inbox_gives_what_an_empty_feed_does(spark, awkward, empty, tmp_path, make_job):
+    (tmp_path / "inbox").mkdir()
+    feed = read_stream(spark, str(tmp_path / "inbox"), FEED_SCHEMA)
+    study = [read_table(spark, awkward, "study_panels")] if make_job in STUDY_JOBS else []
+    result = make_job(feed, *study, str(tmp_path / "job")).catch_up()
+    assert_same_rows(result, run_sql((FEED_JOBS | STUDY_JOBS)[make_job], empty))
+
+
+def test_a_batch_reads_no_history(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr(job, "BATCHES_PER_SNAPSHOT", 4)
+    rows, inbox = pq.read_table(Path(awkward) / "panel_feed.parquet"), tmp_path / "inbox"
+    inbox.mkdir()
+    for piece in range(21):
+        pq.write_table(rows.take(list(range(piece, len(rows), 21))), inbox / f"{piece}.parquet")
+    add, plans = PartTable.add, []
+
+    def add_and_note(table, number, part):
+        plans.append(plan_of(part))
+        add(table, number, part)
+
+    monkeypatch.setattr(PartTable, "add", add_and_note)
+    feed = read_stream(spark, str(inbox), FEED_SCHEMA, files_per_batch=1)
+    counting = monitors.patients_by_gender_and_class(feed, str(tmp_path / "job"))
+    query = counting.start(availableNow=True)
+    query.awaitTermination()
+    assert len(plans) == 21 and not any("parquet" in plan for plan in plans)
+    for batch in query.recentProgress:
+        assert batch.stateOperators[0].numRowsUpdated <= batch.numInputRows
+    assert_same_rows(counting.result(), run_sql(streams_sql.STREAM_GENDER_BY_CLASS, awkward))
+    read = {Path(name).parent.name for name in counting.result().inputFiles()}
+    assert read == {"snapshot-000000015", "snapshot-000000019-from-16", "part-000000020"}
+
+
+def test_a_batch_leaves_no_checkpoints_and_a_storm_of_copies_no_trace(spark, awkward, tmp_path):
+    rows = pq.read_table(Path(awkward) / "panel_feed.parquet")
+    pq.write_table(rows.take([*range(len(rows)), *[0] * 500]), tmp_path / "storm.parquet")
+    feed = panels.thin_copies(read_stream(spark, str(tmp_path / "storm.parquet"), FEED_SCHEMA))
+    shared = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(shared.glob("rdd-*"))
+    cleaned = panels.cleaned_messages(feed, str(tmp_path / "job")).catch_up()
+    assert set(shared.glob("rdd-*")) <= before
+    assert_same_rows(cleaned, run_sql(streams_sql.STREAM_CLEAN_PANELS, awkward))
