@@ -4,8 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelwise.operators.lookup import GroupLookup
-from panelwise.sources.storage import checkpoint
+from panelwise.sources.storage import Workspace, materialise
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,27 +13,32 @@ def connected_components(links: DataFrame) -> DataFrame:
     Roots themselves are not listed. In each step every node takes its least neighbour as parent,
     links to a parent jump to the grandparent, and all other links move up to their ends' parents
     (Liu and Tarjan 2019). Links never grow in number, and a chain takes logarithmically many
-    steps. A hub is no hot spot: minima are combined before the shuffle, and looked up through a
-    measured broadcast or a salted join.
+    steps. A hub is no hot spot: minima are combined before the shuffle, and every join is between
+    two plain shuffles, where adaptive execution splits a hot key over many tasks.
     """
+    with Workspace(links.sparkSession) as workspace:
+        links = workspace.store(links.select("low", "high", F.lit(True).alias("moved")))
+        while links.where("moved").count():
+            least = links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("parent"))
+            before, parents = links, workspace.store(least)
+            links = workspace.store(_move_up(links, parents))
+            workspace.release(before)
+            workspace.release(parents)
+        return materialise(links.selectExpr("high AS node", "low AS root"))
+
+
+def _move_up(links: DataFrame, parents: DataFrame) -> DataFrame:
+    for end in ("low", "high"):
+        above = parents.selectExpr(f"node AS {end}", f"parent AS above_{end}")
+        links = links.join(above, end, "left")
     low, high = F.col("low"), F.col("high")
-    links = checkpoint(links.select(low, high).distinct())
-    while True:
-        least = links.groupBy(high.alias("node")).agg(F.min(low).alias("parent"))
-        parents = GroupLookup(least, ["node"])
-        for end in ("low", "high"):
-            found = parents.attach(links.withColumn("node", F.col(end)))
-            links = found.withColumn(f"above_{end}", F.coalesce("parent", end)).drop("parent")
-        one = F.col("above_low")
-        other = F.when(F.col("above_high") == low, high).otherwise(F.col("above_high"))
-        moved = links.where(one != other).select(
-            F.least(one, other).alias("low"),
-            F.greatest(one, other).alias("high"),
-            ((one != low) | (other != high)).alias("moved"),
-        )
-        links = checkpoint(moved.groupBy(low, high).agg(F.bool_or("moved").alias("moved")))
-        if links.where("moved").count() == 0:
-            return links.select(high.alias("node"), low.alias("root"))
+    one = F.coalesce("above_low", low)
+    other = F.when(F.col("above_high") == low, high).otherwise(F.col("above_high"))
+    return (
+        links.where(one != other)
+        .groupBy(F.least(one, other).alias("low"), F.greatest(one, other).alias("high"))
+        .agg(F.bool_or((one != low) | (other != high)).alias("moved"))
+    )
 
 
 def local_roots(n_nodes: int, ones: np.ndarray, others: np.ndarray) -> np.ndarray:

@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelwise.functions.names import quoted
 from panelwise.llm.arrays import run_offsets
 from panelwise.llm.components import connected_components, local_roots
 from panelwise.llm.frames import annotate, map_small_groups, spread, text_bytes
@@ -75,12 +76,13 @@ def near_duplicate_groups(
         rows.groupBy(F.col("fingerprint").alias("node")).agg(F.min(key).alias("first_key"))
     )
     roots = connected_components(close_links(nodes.select("node"), max_distance))
-    rooted = checkpoint(
-        attach(nodes, roots, ["node"]).withColumn("root", F.coalesce("root", "node"))
+    rooted = materialise(
+        nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     )
-    ids = rooted.groupBy("root").agg(F.min("first_key").alias("component_id"))
-    named = attach(rooted, ids, ["root"]).select(F.col("node").alias("fingerprint"), "component_id")
-    return attach(rows, named, ["fingerprint"])
+    # With both sides stored, adaptive execution can split a large group's rows in these joins.
+    ids = materialise(rooted.groupBy("root").agg(F.min("first_key").alias("component_id")))
+    named = rooted.join(ids, "root").select(F.col("node").alias("fingerprint"), "component_id")
+    return rows.join(named, "fingerprint").select(*map(quoted, rows.columns), "component_id")
 
 
 def close_links(nodes: DataFrame, max_distance: int, max_bucket: int = MAX_BUCKET) -> DataFrame:
