@@ -40,8 +40,8 @@ EXACT = 1.0
 APPROXIMATE = 0.25
 
 MAX_VIEWS = 16
-# Keeping a donor in one more view costs about as much as this many comparisons.
-VIEW_COST = 400
+# A view must save this many comparisons per donor. It saves the visits that lead to them too.
+VIEW_COST = 60
 
 
 class NeighbourIndex:

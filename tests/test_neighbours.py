@@ -143,7 +143,10 @@ def test_approximate_fills_cover_every_odd_cell(spark, awkward):
 
 
 def test_ten_times_the_rows_at_most_double_the_visits_per_gap(spark, small, monkeypatch):
-    monkeypatch.setattr(donor_cells, "CELL_ROWS", 5_000)
+    # A tenth of the limits makes these tables behave like 200,000 and 2,000,000 rows.
+    monkeypatch.setattr(donor_cells, "CELL_ROWS", donor_cells.CELL_ROWS // 10)
+    for name in ("LEAF_ROWS", "VIEW_COST"):
+        monkeypatch.setattr(neighbours, name, getattr(neighbours, name) / 10)
     n_visits = []
 
     def meet_and_count(visits, *arguments):
