@@ -177,12 +177,12 @@ class Imputer:
         Rows without a gap pass straight through; only the others are shuffled to their fills.
         """
         number = F.array_position(F.lit(self._columns), F.col("column_name")) - 1
-        numbers = range(len(self._columns))
+        mean = "max(IF(number = {0}, donor_mean, NULL)) AS _mean_{0}"
         means = (
             self._donor_means(rows, keys)
             .withColumn("number", number)
             .groupBy(*keys)
-            .agg(*(F.expr(f"max(IF(number = {n}, donor_mean, NULL)) AS _mean_{n}") for n in numbers))
+            .agg(*(F.expr(mean.format(n)) for n in range(len(self._columns))))
         )
         rows = rows.withColumns({name: named(name).cast("double") for name in self._measures})
         types, has_gaps = dict(rows.dtypes), count_missing(self._columns) > 0

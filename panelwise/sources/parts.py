@@ -43,7 +43,7 @@ class Merge:
 
 @dataclass(frozen=True)
 class PartTable:
-    """Parts are numbered from 0. With a `merge` each holds one row per key; without, they append."""
+    """Parts count from 0. With a `merge` each holds one row per key; without, they append."""
 
     spark: SparkSession
     folder: str
@@ -90,7 +90,7 @@ class PartTable:
         return f"{self.folder}/{kind}-{number:09d}"
 
     def _widest(self, first: int = 0) -> dict[int, tuple[int, str]]:
-        """For each last part, the start and name of the longest stored run from `first` or later."""
+        """Per last part, the start and name of the longest stored run from `first` or later."""
         runs = []
         for match in filter(None, map(_NAME.fullmatch, list_names(self.spark, self.folder))):
             kind, last, start = match.groups("0")

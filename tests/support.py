@@ -48,7 +48,7 @@ def _is_close(got, wanted) -> bool:
 def side_by_side(
     request, test: Callable, work: Callable, at_once: int
 ) -> Iterator[dict[str, Future]]:
-    """Start `work(**parameters)` for all selected cases of a test, as one leaves most cores idle."""
+    """Start `work(**parameters)` for a test's selected cases, as one leaves most cores idle."""
     cases = [item for item in request.session.items if item.function is test]
     pool = ThreadPoolExecutor(at_once)
     try:

@@ -16,7 +16,8 @@ from tests.support import auc_of, side_by_side
 
 SETTINGS = "trees depth rate row_share feature_share"
 COUNTS = "true_pos false_pos false_neg true_neg"
-FOLD_REPORT = f"fold {SETTINGS} inner_auc threshold {COUNTS} val_accuracy val_mcc train_mcc train_auc"
+QUALITY = "val_accuracy val_mcc train_mcc train_auc"
+FOLD_REPORT = f"fold {SETTINGS} inner_auc threshold {COUNTS} {QUALITY}"
 VARIANTS = f"variant fold val_auc threshold {COUNTS} val_mcc"
 
 EXPECTATIONS: dict[Callable, tuple[str, Callable]] = {}
