@@ -77,7 +77,7 @@ class ByteCnn:
         rng: np.random.Generator,
         rate: float = 0.02,
     ) -> None:
-        """Fit by Adam with a falling rate. Half of the windows are cut short, as short texts are."""
+        """Fit by Adam with a falling rate. Half the windows are cut short, like short texts."""
         size = windows.shape[1]
         means = [np.zeros_like(each) for each in self.parameters]
         squares = [np.zeros_like(each) for each in self.parameters]

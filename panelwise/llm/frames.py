@@ -4,7 +4,8 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -48,6 +49,21 @@ def text_batches(texts: pa.Array) -> Iterator[pa.Array]:
     return (texts[rows] for rows in bounded_slices(flat_bytes(texts)[1], BATCH_BYTES))
 
 
+def once_per_worker(
+    spark: SparkSession, start: Callable[[], BatchFunction]
+) -> Callable[[], BatchFunction]:
+    """Let a worker's tasks share what `start` returns, with all that it has cached."""
+    # A worker keeps the value of a broadcast for as long as its tasks go on using it.
+    shared = spark.sparkContext.broadcast({"start": cloudpickle.dumps(start)})
+
+    def resume() -> BatchFunction:
+        if "function" not in shared.value:
+            shared.value["function"] = cloudpickle.loads(shared.value["start"])()
+        return shared.value["function"]
+
+    return resume
+
+
 def annotate(
     rows: DataFrame, source: Column, fields: str, start: Callable[[], BatchFunction]
 ) -> DataFrame:

@@ -62,12 +62,8 @@ def pack(
     equal length; they may be null or repeated, and every row still gets a seat of its own.
     Columns with the added names are replaced and all others stay.
     """
-    pieces = pieces.drop("sequence_id", "offset")
-    rows = materialise(
-        pieces.select(
-            F.struct("*").alias("piece"), F.col("length").cast("long"), F.xxhash64(*key).alias("lot")
-        )
-    )
+    pieces, lot = pieces.drop("sequence_id", "offset"), F.xxhash64(*key).alias("lot")
+    rows = materialise(pieces.select(F.struct("*").alias("piece"), pieces.length.cast("long"), lot))
     valid = F.when(F.col("length").between(1, capacity), F.col("length"))
     counts = dict(rows.groupBy(valid).count().collect())
     if None in counts:

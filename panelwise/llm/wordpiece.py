@@ -16,12 +16,12 @@ import regex
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from panelwise.llm.frames import annotate, spread, text_bytes
+from panelwise.llm.frames import annotate, once_per_worker, spread, text_bytes
 
 CONTINUATION = "##"
 # A word is one punctuation mark (any ASCII symbol counts), or a run without those and white space.
 WORD_PATTERN = r"[^\s\p{P}!-/:-@\[-`{-~]+|\S"
-# A task remembers the counts of this many recent strings between spaces.
+# A worker remembers the counts of this many recent strings between spaces.
 CACHED_STRINGS = 1 << 19
 
 _FIRST, _LATER, _NOWHERE = 0, 1, -1
@@ -122,4 +122,5 @@ def count_tokens(docs: DataFrame, automaton: WordPieceAutomaton, text: str = "te
         return count_batch
 
     fields = "n_words long, n_tokens long, n_unknown long"
-    return annotate(spread(docs), text_bytes(text), fields, start)
+    counter = once_per_worker(docs.sparkSession, start)
+    return annotate(spread(docs), text_bytes(text), fields, counter)

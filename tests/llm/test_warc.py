@@ -13,7 +13,8 @@ from hypothesis import strategies as st
 from panelwise.llm import warc, warc_format
 from panelwise.llm.markup import read_page
 
-HTML = """<!DOCTYPE html><html lang=fr><head><meta charset="latin-1"><title>Caf&eacute; 1 < 2</title>
+HTML = """<!DOCTYPE html><html lang=fr><head><meta charset="latin-1">
+<title>Caf&eacute; 1 < 2</title>
 <script>let a = "</p>";</script><style>p {}</style></head><body><!-- <p>hidden</p> -->
 <P title="a > b">Un  <b>th</b>é &amp;lt;<br>deux<A HREF='/x?a=1&amp;b'>lien</a><img src=i.png>"""
 TEXT = "Café 1 < 2\nUn thé &lt;\ndeuxlien"
@@ -95,7 +96,7 @@ def test_what_cannot_be_converted_is_reported():
 
     assert outcome(response(b"", Type="request")) == []
     assert outcome(response(b"\x89PNG", "Content-Type: image/png")) == [("metadata", None)]
-    assert outcome(response(b"x", "Content-Encoding: br")) == [("metadata", "unreadable br payload")]
+    assert outcome(response(b"", "Content-Encoding: br")) == [("metadata", "unreadable br payload")]
     assert outcome(response(b"x").replace(b"HTTP/", b"DNS//")) == [("metadata", "no HTTP header")]
     assert outcome(response(b"long enough")[:-9]) == [(None, "the block is cut off")]
     assert outcome(response(b"", Date="")) == [(None, "no WARC-Record-ID or WARC-Date")]
@@ -124,7 +125,8 @@ def test_archives_make_the_round_trip_through_files(spark, tmp_path):
     derived = warc.build_derivatives(read)
     warc.write_archives(derived, str(tmp_path / "out"))
     written = warc.read_archives(spark, str(tmp_path / "out" / "record_type=conversion")).collect()
-    assert sorted(row.record for row in written) == sorted(warc.derive(r)[1].record for r in records)
+    expected = [warc.derive(record)[1].record for record in records]
+    assert sorted(row.record for row in written) == sorted(expected)
 
 
 def test_null_and_repeated_records_clashing_columns_and_an_empty_table(spark):
