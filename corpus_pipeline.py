@@ -25,6 +25,8 @@ from panelwise.sources.storage import Workspace, claim_folder, materialise, publ
 from panelwise.sources.tables import read_table
 
 MIN_LANGUAGE_SCORE = 0.5
+# Fifty words take about 300 bytes, and hardly ever fewer than this.
+PASSAGE_BYTES = 256
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,7 +63,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 400 bytes or more that occurs twice, and recount `n_chars`.
+    """Cut out every passage of `PASSAGE_BYTES` or more that occurs twice, and recount `n_chars`.
 
     A document that the cuts leave empty goes. Documents without a cut stay as they are.
     """
@@ -70,7 +72,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     for name in changes.keys() & docs.columns:
         shortened = shortened.withField(name, changes[name].cast(docs.schema[name].dataType))
     is_whole = F.size("removed_spans") == 0
-    rows = remove_repeats(_wrap(docs, "doc_id"), text="doc.text")
+    rows = remove_repeats(_wrap(docs, "doc_id"), PASSAGE_BYTES, text="doc.text")
     rows = rows.where(is_whole | (F.col("kept_text") != ""))
     return rows.select(F.when(is_whole, rows.doc).otherwise(shortened).alias("doc")).select("doc.*")
 

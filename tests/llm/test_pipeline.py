@@ -5,7 +5,7 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, prose
 
-PASSAGE = prose(99, 90)
+PASSAGE = prose(99, 51)
 CLEAN = {n: prose(n, 300, ["north", "south", "east"][n % 3]) for n in range(12)}
 LONG = prose(50, 6_000)
 EXTRAS = {"kept": "a", "score": "b", "fingerprint": "c", "doc": "d", "length": "e", "a.b": "f"}
