@@ -49,22 +49,19 @@ def word_piece_counts(spark: SparkSession, folder: str, tokenizers: str | None =
     return wordpiece.count_tokens(_documents(spark, folder), automaton).drop("text")
 
 
-def sentence_piece_ids(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+def sentence_piece_ids(
+    spark: SparkSession, folder: str, tokenizers: str | None = None
+) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them restores its text."""
     path = vocabulary_path(SENTENCEPIECE_FILE, tokenizers)
-    rows = sentence_pieces.decode(sentence_pieces.encode(_documents(spark, folder), path), path)
-    return rows.select(
-        "doc_id",
-        "ids",
-        F.size("ids").cast("long").alias("n_tokens"),
-        (text_bytes("decoded") == text_bytes("text")).alias("round_trip"),
-    )
+    rows = sentence_pieces.encode(_documents(spark, folder), path, verify=True)
+    return rows.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), "round_trip")
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint, and the least id in its group of near duplicates."""
-    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
-    return simhash.near_duplicate_groups(_documents(spark, folder)).withColumn("fingerprint", digits)
+    groups = simhash.near_duplicate_groups(_documents(spark, folder))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 The distinct words of a batch are concatenated and indexed by a suffix array. A binary search
 gives every piece its range of occurrences, which become the edges of a lattice. The edges are
-sorted by position and relaxed from left to right:
+sorted by position and relaxed from left to right, once for a prefix that several words share:
 
 - a unigram model keeps the edge that ends the best-scoring path;
 - a BPE model keeps the edge whose piece, after the one before it, would survive merging. Exactly
@@ -12,12 +12,15 @@ The ids equal those of the `sentencepiece` library, which here only reads the mo
 normalises text. Models with user-defined symbols are not supported.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import repeat
+from operator import add
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,34 +33,44 @@ from panelwise.llm.arrays import (
     offsets_of,
     ranges,
 )
-from panelwise.llm.frames import annotate, spread, text_bytes
+from panelwise.llm.frames import annotate, once_per_worker, spread, text_bytes
 from panelwise.llm.suffix_array import suffix_array
 
 SPACE = "▁"
 # One suffix array indexes this many bytes of words, or one longer word.
 INDEX_BYTES = 1 << 20
-# A task remembers for this many pairs of pieces whether they survive merging.
+# A worker remembers for this many pairs of pieces whether they survive merging.
 CACHED_PAIRS = 1 << 18
 # A unigram model scores an unknown character this far below its worst piece.
 UNKNOWN_PENALTY = 10.0
 
-Edges = Iterable[tuple[int, int]]
+Edges = Iterable[tuple[int, int, int]]
 
 
-def encode(docs: DataFrame, model_path: str, text: str = "text") -> DataFrame:
+def encode(docs: DataFrame, model_path: str, text: str = "text", verify: bool = False) -> DataFrame:
     """Add the `ids` of each whole text, without a shuffle.
 
+    With `verify` the ids are decoded again, and `round_trip` says whether that gives the text.
+
     Null and empty texts have no ids. A character without a piece becomes its UTF-8 bytes if the
-    model has byte pieces, and otherwise the unknown id. Repeated rows all stay. A column named
-    `ids` is replaced and all others stay.
+    model has byte pieces, and otherwise the unknown id. Repeated rows all stay. Columns with the
+    added names are replaced and all others stay.
     """
-    model = docs.sparkSession.sparkContext.broadcast(Path(model_path).read_bytes())
+    model = Path(model_path).read_bytes()
 
     def start():
-        encoder = Encoder(model.value)
-        return lambda texts: [encoder.encode(texts)]
+        encoder, decoder = Encoder(model), Decoder(model)
+
+        def encode_batch(texts: pa.Array) -> Iterator[pa.Array]:
+            yield (ids := encoder.encode(texts))
+            if verify:
+                yield pc.equal(pa.array(decoder.decode(ids), pa.binary()), texts)
+
+        return encode_batch
 
-    return annotate(spread(docs), text_bytes(text), "ids array<int>", start)
+    fields = "ids array<int>, round_trip boolean" if verify else "ids array<int>"
+    coder = once_per_worker(docs.sparkSession, start)
+    return annotate(spread(docs), text_bytes(text), fields, coder)
 
 
 def decode(rows: DataFrame, model_path: str, ids: str = "ids") -> DataFrame:
@@ -67,13 +80,14 @@ def decode(rows: DataFrame, model_path: str, ids: str = "ids") -> DataFrame:
     in the model count as unknown, and bytes that are no UTF-8 give U+FFFD. A column named
     `decoded` is replaced and all others stay.
     """
-    model = rows.sparkSession.sparkContext.broadcast(Path(model_path).read_bytes())
+    model = Path(model_path).read_bytes()
 
     def start():
-        decoder = Decoder(model.value)
+        decoder = Decoder(model)
         return lambda lists: [decoder.decode(lists)]
 
-    return annotate(rows, F.coalesce(ids, F.array()), "decoded string", start)
+    coder = once_per_worker(rows.sparkSession, start)
+    return annotate(rows, F.coalesce(ids, F.array()), "decoded string", coder)
 
 
 class PieceIndex:
@@ -90,26 +104,27 @@ class PieceIndex:
         self._ids = np.array(list(pieces.values()))
         self._unknown = unknown
 
-    def edges(self, points: np.ndarray, separators: np.ndarray) -> Edges:
-        """`(end, id)` of every occurrence, by position, and the longest first at each.
+    def edges(self, points: np.ndarray, separators: np.ndarray, nodes: np.ndarray) -> Edges:
+        """`(start, end, id)` of the occurrences between `nodes`, by end and then longest first.
 
-        Separators, and characters that are no piece by themselves, get the unknown id.
+        A character that is no piece by itself gets the unknown id.
         """
         symbols = self._symbols[points]
         symbols[separators] = 0
         suffixes = suffix_array(symbols)
         firsts, counts = self._occurrences(symbols, suffixes)
         starts, lengths = suffixes[ranges(firsts, counts)], np.repeat(self._lengths, counts)
-        is_piece = np.zeros(len(symbols), bool)
+        ids, is_piece = np.repeat(self._ids, counts), np.zeros(len(symbols), bool)
         is_piece[starts[lengths == 1]] = True
-        known = self._sort_keys(starts, lengths, np.repeat(self._ids, counts))
-        unknown = self._sort_keys(np.flatnonzero(~is_piece), 1, self._unknown)
-        edges = np.sort(np.append(known, unknown))
-        return zip(memoryview(edges >> 32), memoryview(edges & 0x3FFFFF))
 
-    @staticmethod
-    def _sort_keys(starts: np.ndarray, lengths, ids) -> np.ndarray:
-        return (starts + lengths) << 32 | (0x3FF - lengths) << 22 | ids
+        def sort_keys(ends: np.ndarray, sizes, pieces) -> np.ndarray:
+            return (ends << 32 | (0x3FF - sizes) << 22 | pieces)[is_node[ends]]
+
+        is_node = nodes == np.arange(len(nodes))
+        unknown = sort_keys(np.flatnonzero(~is_piece) + 1, 1, self._unknown)
+        keys = np.sort(np.append(sort_keys(starts + lengths, lengths, ids), unknown))
+        ends, lengths, ids = keys >> 32, 0x3FF - (keys >> 22 & 0x3FF), keys & 0x3FFFFF
+        return zip(*map(memoryview, (nodes[ends - lengths], ends, ids)))
 
     def _occurrences(self, symbols: np.ndarray, suffixes: np.ndarray):
         """Each piece's first slot and number of slots, narrowed one character at a time."""
@@ -141,15 +156,15 @@ class Encoder:
         ordinary = [i for i in range(len(model)) if not any(test(i) for test in special)]
         self._normalise, self._unknown = model.normalize, model.unk_id()
         self._pieces = model.id_to_piece(list(range(len(model))))
-        self._ids = {self._pieces[i]: i for i in ordinary}
-        self._index = PieceIndex(self._ids, self._unknown)
+        self._index = PieceIndex({self._pieces[i]: i for i in ordinary}, self._unknown)
         self._lengths = [len(piece) for piece in self._pieces]
         self._scores = model.get_score(list(range(len(model))))
+        self._scores_by_text = {self._pieces[i]: self._scores[i] for i in ordinary}
         self._lengths[self._unknown] = 1
         self._scores[self._unknown] = min(self._scores[i] for i in ordinary) - UNKNOWN_PENALTY
         self._byte_ids = np.array([model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)])
         self._has_bytes = model.is_byte(int(self._byte_ids[0]))
-        self._splits_words = not any(SPACE in piece.lstrip(SPACE) for piece in self._ids)
+        self._splits_words = not any(SPACE in piece.lstrip(SPACE) for piece in self._scores_by_text)
         self._relax = self._relax_by_score if _is_unigram(model) else self._relax_by_merges
         self._survives: Callable[[int, int], bool] = lru_cache(CACHED_PAIRS)(self._survives_merging)
 
@@ -160,21 +175,27 @@ class Encoder:
         opens = _first_spaces(data) if self._splits_words else np.zeros(len(data), bool)
         batch = DistinctWords(data, offsets, opens)
         ids, lengths = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
-        for rows in bounded_slices(flat_bytes(batch.words)[1], INDEX_BYTES):
-            found_ids, found_lengths = self._encode_words(batch.words[rows].cast(pa.string()))
+        order = pc.sort_indices(batch.words).to_numpy()
+        words = batch.words.take(order)
+        for rows in bounded_slices(flat_bytes(words)[1], INDEX_BYTES):
+            found_ids, found_lengths = self._encode_words(words[rows].cast(pa.string()))
             ids.append(found_ids)
             lengths.append(found_lengths)
-        return list_array(*batch.expand(np.concatenate(ids), np.concatenate(lengths)))
+        encoded = list_array(np.concatenate(ids), offsets_of(np.concatenate(lengths)))
+        encoded = encoded.take(np.argsort(order))
+        lengths = encoded.value_lengths().to_numpy()
+        return list_array(*batch.expand(encoded.flatten().to_numpy(), lengths))
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some words, and how many each word has."""
         words = words.to_pylist()
         points = code_points(" ".join([*words, ""]))
         separators = np.cumsum(np.fromiter(map(len, words), np.int64) + 1) - 1
-        last = self._relax(self._index.edges(points, separators), len(points))
-        path, position, lengths = [], len(points), self._lengths
+        nodes = _first_equal_prefixes(points, separators)
+        last = self._relax(self._index.edges(points, separators, nodes), len(points))
+        path, position, lengths, node_of = [], len(points), self._lengths, memoryview(nodes)
         while position:
-            path.append(piece := last[position])
+            path.append(piece := last[node_of[position]])
             position -= lengths[piece]
         ids = np.array(path[::-1], np.int32)
         starts = offsets_of(np.array(lengths)[ids])[:-1]
@@ -194,34 +215,31 @@ class Encoder:
         return ids, np.diff(np.cumsum(yields)[word_ends], prepend=0)
 
     def _relax_by_score(self, edges: Edges, size: int) -> list[int]:
-        """The last piece of the best-scoring path to each position."""
-        lengths, scores = self._lengths, self._scores
+        """The last piece of the best-scoring path to each node."""
         last, best = [self._unknown] * (size + 1), [0.0] + [-np.inf] * size
-        for end, piece in edges:
-            if (total := best[end - lengths[piece]] + scores[piece]) > best[end]:
+        for start, end, piece in edges:
+            if (total := best[start] + self._scores[piece]) > best[end]:
                 last[end], best[end] = piece, total
         return last
 
     def _relax_by_merges(self, edges: Edges, size: int) -> list[int]:
-        """The last piece of the BPE encoding of the text up to each position."""
-        lengths, survives = self._lengths, self._survives
-        last = [self._unknown] + [None] * size
-        for end, piece in edges:
-            if last[end] is None and survives(last[end - lengths[piece]], piece):
+        """The last piece of the BPE encoding of each node's prefix."""
+        last, survives = [self._unknown] + [None] * size, self._survives
+        for start, end, piece in edges:
+            if last[end] is None and survives(last[start], piece):
                 last[end] = piece
         return last
 
     def _survives_merging(self, left: int, right: int) -> bool:
         """Whether merging two pieces' characters, best score first, gives just those pieces."""
         pair = [self._pieces[piece] for piece in (left, right) if piece != self._unknown]
-        parts = list("".join(pair))
+        parts, score_of, never = list("".join(pair)), self._scores_by_text.get, -np.inf
         while len(parts) > 1:
-            merged = map(self._ids.get, map(str.__add__, parts, parts[1:]))
-            merges = [(-self._scores[i], at) for at, i in enumerate(merged) if i is not None]
-            if not merges:
+            scores = [*map(score_of, map(add, parts, parts[1:]), repeat(never))]
+            if (best := max(scores)) == never:
                 break
-            at = min(merges)[1]
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            at = scores.index(best)
+            parts[at] += parts.pop(at + 1)
         return parts == pair
 
 
@@ -264,6 +282,21 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
 
+def _first_equal_prefixes(points: np.ndarray, separators: np.ndarray) -> np.ndarray:
+    """For each position in some sorted words, the first at which a word has the same prefix."""
+    sizes, places = np.diff(separators, prepend=-1), np.arange(len(points))
+    symbols = points.astype(np.int64)
+    symbols[separators] = -1 - separators
+    steps_back = np.repeat(np.append(0, sizes[:-1]), sizes)
+    last_difference = np.maximum.accumulate(places * (symbols != symbols[places - steps_back]))
+    is_shared = last_difference < np.repeat(separators + 1 - sizes, sizes)
+    nodes = np.append(0, places + 1 - steps_back * is_shared)
+    nodes[separators + 1] = 0
+    while not np.array_equal(jumped := nodes[nodes], nodes):
+        nodes = jumped
+    return nodes
+
+
 def _first_spaces(data: np.ndarray) -> np.ndarray:
     """Mark where each run of `SPACE` begins in UTF-8 bytes."""
     one, two, three = SPACE.encode()

@@ -1,7 +1,8 @@
 """Suffix arrays by induced sorting (Nong, Zhang and Chan 2009), for one shard of text.
 
 The textbook algorithm visits one slot at a time. Here each step takes all slots up to the first
-one that is still to be filled, which does the same work in a few thousand NumPy calls.
+one that is still to be filled, which does the same work in a few thousand NumPy calls. Only
+where few slots are ready, as in long runs or in sorted text, are they taken one by one.
 """
 
 import numpy as np
@@ -9,6 +10,8 @@ import numpy as np
 from panelwise.llm.arrays import offsets_of, ranges, run_offsets
 
 _UNFILLED = -1
+# Fewer slots than this are not worth a NumPy step.
+_SHORTEST_STEP = 64
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -113,6 +116,9 @@ def _scan(slots: np.ndarray, symbol_before: np.ndarray, heads: np.ndarray) -> No
         ready = slots[at : at + reach]
         if ready[first_gap := ready.argmin()] == _UNFILLED:
             ready = ready[:first_gap]
+        if len(ready) < _SHORTEST_STEP:
+            at, reach = _scan_singly(slots, symbol_before, heads, at, 4 * _SHORTEST_STEP), 256
+            continue
         at, reach = at + len(ready), min(2 * len(ready) + 256, len(counting))
         # A stable sort by symbol, with each suffix's place in the scan as the low bits.
         packed = symbol_before[ready].astype(np.int64) << 32 | counting[: len(ready)]
@@ -125,3 +131,15 @@ def _scan(slots: np.ndarray, symbol_before: np.ndarray, heads: np.ndarray) -> No
             places = heads[symbols] + numbers - np.maximum.accumulate(run_starts)
             slots[places] = ready[packed & 0xFFFFFFFF] - 1
             heads[symbols] = places + 1
+
+
+def _scan_singly(
+    slots: np.ndarray, symbol_before: np.ndarray, heads: np.ndarray, first: int, n_slots: int
+) -> int:
+    """`_scan` for a few slots, one at a time. Returns the slot to go on with."""
+    slots, symbol_before, heads = map(memoryview, (slots, symbol_before, heads))
+    for suffix in slots[first : first + n_slots]:
+        if (symbol := symbol_before[suffix]) >= 0:
+            slots[heads[symbol]] = suffix - 1
+            heads[symbol] += 1
+    return first + n_slots
