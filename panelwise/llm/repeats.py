@@ -14,6 +14,7 @@ Reporting what is unique, rather than what is repeated, means that nothing is ev
 the many places of a common passage.
 """
 
+import re
 from collections.abc import Iterator
 from functools import partial
 
@@ -23,6 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelwise.functions.names import quoted
 from panelwise.llm.arrays import bounded_slices, flat_bytes, ranges, run_offsets
 from panelwise.llm.frames import expand, map_small_groups, spread, text_bytes, unused_name
 from panelwise.llm.suffix_array import permuted_lcp, suffix_array
@@ -129,6 +131,15 @@ def _identity(key: str, text: str) -> tuple[Column, Column]:
     return F.coalesce(F.col(key).cast("long"), F.lit(0)), F.hash(text)
 
 
+def _zero_of_all_columns(docs: DataFrame) -> Column:
+    """In a join key this keeps every column from being pruned, without changing any match.
+
+    Both joins with the documents then plan the same shuffle, which Spark runs only once.
+    """
+    hashable = [quoted(name) for name, kind in docs.dtypes if not re.search("map<|variant", kind)]
+    return F.hash(F.lit(0), *hashable).bitwiseAND(0)
+
+
 def _join_lists(
     docs: DataFrame, key: str, text: str, places: DataFrame, item: Column, name: str, how: str
 ) -> DataFrame:
@@ -136,6 +147,7 @@ def _join_lists(
     other_id, other_checksum = unused_name(), unused_name()
     lists = places.groupBy(F.col("id").alias(other_id), F.col("checksum").alias(other_checksum))
     own_id, checksum = _identity(key, text)
+    checksum += _zero_of_all_columns(docs)
     is_same = (own_id == F.col(other_id)) & (checksum == F.col(other_checksum))
     joined = docs.join(lists.agg(F.collect_list(item).alias(name)), is_same, how)
     return joined.drop(other_id, other_checksum)
