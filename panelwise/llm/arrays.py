@@ -26,6 +26,29 @@ def run_offsets(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(opens)
 
 
+def order_of_hashes(hashes: np.ndarray) -> np.ndarray:
+    """`np.argsort` for 64-bit hashes, several times faster.
+
+    A plain sort with the row numbers in place of the lowest bits leaves almost nothing to reorder.
+    """
+    bits = len(hashes).bit_length()
+    packed = hashes >> bits << bits
+    packed |= np.arange(len(hashes), dtype=np.uint64)
+    packed.sort()
+    packed &= (1 << bits) - 1
+    rows = packed.view(np.int64)
+    return rows[np.argsort(hashes[rows], kind="stable")]
+
+
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first row of each distinct hash in ascending order, and each row's place among those."""
+    order = order_of_hashes(hashes)
+    offsets = run_offsets(hashes[order])
+    places = np.empty_like(order)
+    places[order] = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    return order[offsets[:-1]], places
+
+
 def bounded_slices(offsets: np.ndarray, max_size: int) -> Iterator[slice]:
     """Cut rows into slices of at most `max_size` values. A larger row is a slice by itself."""
     start = 0

@@ -144,8 +144,9 @@ def _count_ngrams(
         for texts in text_batches(batch.column(0)):
             for level in Block(texts).levels(order, n_shards):
                 keys, tokens, counts = level.distinct()
-                traits = (each[tokens] for each in (level.is_longest, level.prefixes, level.suffixes))
-                sent = parcels.address(level.length, COUNTS, 0, keys, [counts, *traits], n_shards)
+                traits = level.is_longest, level.prefixes, level.suffixes
+                values = [counts, *(trait[tokens] for trait in traits)]
+                sent = parcels.address(level.length, COUNTS, 0, keys, values, n_shards)
                 yield from parcels.to_table(sent).to_batches()
 
 
@@ -176,8 +177,8 @@ class _Scorer:
     n_words: int
 
     def ask(self, rows: pa.Table) -> pa.Table:
-        sender, asked = rows["block"][0].as_py(), []
-        for level in Block(rows["bytes"]).levels(self.settings.order, self.n_shards):
+        block, sender, asked = Block(rows["bytes"].combine_chunks()), rows["block"][0].as_py(), []
+        for level in block.levels(self.settings.order, self.n_shards):
             keys = level.distinct_keys()
             asked += parcels.address(level.length, _QUESTION, sender, keys, [], self.n_shards)
         return parcels.to_table(asked)
@@ -189,8 +190,8 @@ class _Scorer:
             yield Parcel(asked.length, asked.sender, _ANSWER, asked.shard, NO_KEYS, found)
 
     def score(self, rows: pa.Table, answers: pa.Table) -> pa.Table:
-        block, answers = Block(rows["bytes"]), parcels.by_kind(answers)[_ANSWER]
-        counts, probabilities = self._predict(block, answers)
+        block = Block(rows["bytes"].combine_chunks())
+        counts, probabilities = self._predict(block, parcels.by_kind(answers)[_ANSWER])
         add_one = (counts + 1.0) / (self.n_tokens + self.n_words + 1)
         score = block.sum_by_text(np.log10(probabilities))
         scores = {

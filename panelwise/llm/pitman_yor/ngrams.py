@@ -7,26 +7,45 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from panelwise.llm.arrays import offsets_of, ranges, run_offsets
+from panelwise.llm.arrays import flat_bytes, offsets_of, order_of_hashes, ranges, run_offsets
 
 # Words keep all 64 bits of their hash. Longer n-grams keep this many beyond those that choose the
 # shard, so at any size about one lookup in ten million meets another n-gram's counts.
 FINGERPRINT_BITS = 42
-# No word is empty, so the empty word marks both the start and the end of a text.
-BOUNDARY = b""
+# Words up to this length are hashed all at once, eight bytes at a time.
+SHORT_WORD_BYTES = 16
 
+_IS_IN_WORD = bytes(not bytes([byte]).isspace() for byte in range(256))
 
-def word_keys(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+def word_keys(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The hash of each of some stretches of bytes."""
+    padded = data + bytes(SHORT_WORD_BYTES)
+    eight_from = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+    masks = np.array([256**n - 1 for n in range(9)], np.uint64)
+    keys = _scramble((lengths + 1).astype(np.uint64))
+    for offset in range(0, SHORT_WORD_BYTES, 8):
+        keys += eight_from[offset:][starts] & masks.take(lengths - offset, mode="clip")
+        keys = _scramble(keys)
+    long = np.flatnonzero(lengths > SHORT_WORD_BYTES)
+    spans = zip(starts[long].tolist(), lengths[long].tolist())
+    keys[long] = [xxhash.xxh3_64_intdigest(data[start : start + n]) for start, n in spans]
+    return keys
 
 
 def combine_keys(prefixes: np.ndarray, suffixes: np.ndarray, n_shards: int) -> np.ndarray:
     """The key of an n-gram, from the keys of all its tokens but the last and but the first."""
-    keys = prefixes * np.uint64(0x9E3779B97F4A7C15) + suffixes
-    keys ^= keys >> 32
-    keys *= np.uint64(0xD6E8FEB86659FD93)
-    spare_bits = max(0, 64 - FINGERPRINT_BITS - n_shards.bit_length())
-    return keys >> spare_bits << spare_bits
+    keys = _scramble(prefixes * np.uint64(0x9E3779B97F4A7C15) + suffixes)
+    keys &= 2**64 - 2 ** max(0, 64 - FINGERPRINT_BITS - n_shards.bit_length())
+    return keys
+
+
+def _scramble(keys: np.ndarray) -> np.ndarray:
+    """Mix the bits of each key, in place. Different keys stay different."""
+    for _ in range(2):
+        keys ^= keys >> 32
+        keys *= np.uint64(0xD6E8FEB86659FD93)
+    return keys
 
 
 @dataclass(frozen=True)
@@ -63,7 +82,7 @@ class Level:
         return places
 
     def _sorted_tokens(self) -> tuple[np.ndarray, np.ndarray]:
-        tokens = np.argsort(self.keys)
+        tokens = order_of_hashes(self.keys)
         tokens = tokens[self.exists[tokens]]
         return tokens, run_offsets(self.keys[tokens])
 
@@ -71,14 +90,18 @@ class Level:
 class Block:
     """The tokens of some texts: each text's words, with A to Z lower-cased, and then one end.
 
-    Words are separated by ASCII white space. The end of a text serves as the start of the next,
-    and that of the last text as the start of the first.
+    Words are separated by ASCII white space, and the end is an empty word. It also serves as the
+    start of the next text, and that of the last text as the start of the first.
     """
 
-    def __init__(self, texts: pa.Array | pa.ChunkedArray):
-        tokens = [word_keys([*text.as_py().lower().split(), BOUNDARY]) for text in texts]
-        self.n_tokens = np.array([len(each) for each in tokens], np.int64)
-        self._keys = np.concatenate(tokens)
+    def __init__(self, texts: pa.Array):
+        data = b" ".join([*texts.to_pylist(), b""]).lower()
+        is_in_word = np.frombuffer(data.translate(_IS_IN_WORD), bool)
+        starts, ends = np.flatnonzero(np.diff(is_in_word, prepend=False)).reshape(-1, 2).T
+        words_before = np.searchsorted(starts, np.cumsum(np.diff(flat_bytes(texts)[1]) + 1))
+        self.n_tokens = np.diff(words_before, prepend=0) + 1
+        starts, lengths = (np.insert(each, words_before, 0) for each in (starts, ends - starts))
+        self._keys = word_keys(data, starts, lengths)
 
     def levels(self, order: int, n_shards: int) -> Iterator[Level]:
         """The levels from length 0, whose only n-gram has the key 0, up to `order`."""

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from panelwise.llm.arrays import distinct_hashes
 from panelwise.llm.pitman_yor.parcels import NO_KEYS, Parcel, address, find, joined_values
 
 # Kinds of parcels.
@@ -69,8 +70,8 @@ def open_shard(inbox: Inbox, n_shards: int) -> Iterator[Parcel]:
     """Add up a shard's counts, set its singles aside and seat every dish at one table."""
     length, shard = inbox[COUNTS][0].length, inbox[COUNTS][0].shard
     all_keys = np.concatenate([parcel.keys for parcel in inbox[COUNTS]])
-    keys, firsts, codes = np.unique(all_keys, return_index=True, return_inverse=True)
-    counts, *traits = joined_values(inbox[COUNTS])
+    firsts, codes = distinct_hashes(all_keys)
+    keys, (counts, *traits) = all_keys[firsts], joined_values(inbox[COUNTS])
     counts = _sum_by(codes, counts, len(keys))
     is_longest, prefixes, suffixes = (each[firsts] for each in traits)
 
@@ -131,7 +132,8 @@ def reseat_shard(
         draws = [np.append(each, 0) for each in (openings, guests, probabilities)]
         for report in inbox[REPORT]:
             places = find(keys, report.keys)
-            yield Parcel(length + 1, report.sender, REPLY, shard, NO_KEYS, [d[places] for d in draws])
+            asked_for = [each[places] for each in draws]
+            yield Parcel(length + 1, report.sender, REPLY, shard, NO_KEYS, asked_for)
 
 
 def sample_tables(
@@ -182,8 +184,9 @@ class _Links:
 
     @classmethod
     def between(cls, prefix_keys: np.ndarray, suffix_keys: np.ndarray) -> "_Links":
-        keys, places = np.unique(np.append(prefix_keys, suffix_keys), return_inverse=True)
-        return cls(keys, *np.split(places, 2))
+        keys = np.append(prefix_keys, suffix_keys)
+        firsts, places = distinct_hashes(keys)
+        return cls(keys[firsts], *np.split(places, 2))
 
     @property
     def arrays(self) -> list[np.ndarray]:

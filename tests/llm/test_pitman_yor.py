@@ -59,7 +59,8 @@ def seatings(fitted) -> list[dict]:
     def key(ngram: tuple) -> np.ndarray:
         if len(ngram) > 1:
             return ngrams.combine_keys(key(ngram[:-1]), key(ngram[1:]), fitted.n_shards)
-        return ngrams.word_keys([ngram[0].encode()]) if ngram else np.zeros(1, np.uint64)
+        word = "".join(ngram).encode()
+        return len(ngram) * ngrams.word_keys(word, np.array([0]), np.array([len(word)]))
 
     seen = {g[cut:] for text in TRAINING for g in ngrams_of(text) for cut in range(len(g) + 1)}
     assert len(seen) == len(stored) and fitted.n_shards > 1
