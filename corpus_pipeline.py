@@ -56,10 +56,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     rows = _wrap(docs, "doc_id", "text").withColumn("checksum", F.xxhash64("text"))
     rows = rows.withColumn("identity", F.struct(F.isnull("doc_id").alias("unknown"), *identity))
     groups = near_duplicate_groups(rows.select("identity", "text"), key="identity")
-    firsts = groups.where("identity = component_id").select("identity")
-    copy = F.row_number().over(Window.partitionBy("identity").orderBy("identity"))
-    kept = rows.select("identity", "doc").withColumn("copy", copy).where("copy = 1")
-    return kept.join(firsts, "identity", "left_semi").select("doc.*")
+    firsts = groups.where("identity = component_id").select("component_id").distinct()
+    kept = rows.join(firsts, F.col("identity") == F.col("component_id"))
+    copy = F.row_number().over(Window.partitionBy("component_id").orderBy("component_id"))
+    return kept.withColumn("copy", copy).where("copy = 1").select("doc.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, prose
+from tests.support import plan_of
 
 PASSAGE = prose(99, 51)
 CLEAN = {n: prose(n, 300, ["north", "south", "east"][n % 3]) for n in range(12)}
@@ -63,6 +64,13 @@ def test_columns_of_any_name_pass_through_unchanged(stages):
         assert all(EXTRAS.items() <= doc.items() for doc in stages[name].to_pylist())
 
 
+def test_no_shuffle_follows_the_join_that_drops_near_duplicates(spark, odd_corpus):
+    docs = spark.read.parquet(f"{odd_corpus}/documents.parquet").hint("merge")
+    plan = plan_of(corpus_pipeline.drop_near_duplicates(spark, docs, odd_corpus))
+    after_join, join, _ = plan.partition("SortMergeJoin")
+    assert join and "Exchange" not in after_join
+
+
 def test_without_labels_no_language_is_rejected(spark):
     docs = spark.createDataFrame([("word", None), ("12", None)], "text string, lang string")
     assert corpus_pipeline.drop_unclear_language(spark, docs, "").collect() == [("word", None)]
