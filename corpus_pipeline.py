@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from panelwise.llm.byte_bpe import ByteBpe
 from panelwise.llm.language import UNDETERMINED, LanguageIdentifier
-from panelwise.llm.packing import cut_pieces, pack
+from panelwise.llm.packing import MAX_PADDING, cut_pieces, pack
 from panelwise.llm.quality import judge_quality
 from panelwise.llm.repeats import remove_repeats
 from panelwise.llm.simhash import near_duplicate_groups
@@ -80,8 +80,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its seat in a sequence of 1,024."""
     tokenizer = ByteBpe.from_file(vocabulary_path("byte_bpe_50k.json"))
-    pieces = cut_pieces(docs.select("doc_id", "text"), tokenizer)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")))
+    return pack(cut_pieces(docs.select("doc_id", "text"), tokenizer), max_padding=MAX_PADDING)
 
 
 STAGES = [

@@ -1,12 +1,17 @@
 """Packing tokenized documents into training sequences by minimum bin slack (Gupta and Ho 1999).
 
-A document is cut only if it is longer than a sequence. Pieces of equal length are
+A document is first cut only if it is longer than a sequence. Pieces of equal length are
 interchangeable, so the plan needs just the number of pieces of each length, and its size depends
 on the capacity alone. Each piece then finds its seat from its rank among those of its length.
+
+Some lengths fit together badly under any plan, such as many copies of a 600-token text. The
+loosest sequences can then be *closed up*: laid end to end, and cut anew where a sequence is full.
 """
 
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +27,14 @@ from panelwise.sources.tables import small_table
 
 # Pieces of one length are ranked in groups of about this many, however common the length.
 PIECES_PER_GROUP = 4_096
+# The usual trade: one padding token per hundred is accepted to keep more documents in one piece.
+MAX_PADDING = 0.01
+
+# Multisets of lengths, each with the number of sequences to be filled that way.
+Plan = list[tuple[Counter, int]]
 
 _PIECE = "start long, length long, doc_tokens long, ids binary"
-_SEATS = "length long, first_rank long, end_rank long, copies long, first_id long, offset long"
+_SEATS = "length long, first_rank long, end_rank long, copies long, origin long, stride long"
 
 
 def cut_pieces(
@@ -33,8 +43,8 @@ def cut_pieces(
     """Tokenize each text, append `end_id`, and cut after every `capacity` tokens.
 
     Each piece is a row with its document's other columns and, replacing any of these names,
-    `start` (tokens before it), `length`, `doc_tokens` and `ids` (little-endian 32-bit numbers).
-    A null or empty text is one piece that holds only `end_id`.
+    `start` (tokens before it), `length`, `doc_tokens`, `ids` (little-endian 32-bit numbers) and
+    their checksum `ids_crc32`. A null or empty text is one piece that holds only `end_id`.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer.merger)
     names = arrow_schema(_PIECE).names
@@ -50,33 +60,54 @@ def cut_pieces(
         pieces = pa.StructArray.from_arrays([starts, lengths, totals, contents], names)
         return [list_array(pieces, offsets_of(n_pieces))]
 
-    return expand(spread(docs), text_bytes(text), _PIECE, lambda: cut_batch).drop(text)
+    cut = expand(spread(docs), text_bytes(text), _PIECE, lambda: cut_batch)
+    return cut.drop(text).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def pack(
-    pieces: DataFrame, capacity: int = 1_024, key: Sequence[str] = ("doc_id", "start")
+    pieces: DataFrame,
+    capacity: int = 1_024,
+    key: Sequence[str] = ("doc_id", "start"),
+    max_padding: float | None = None,
+    keep_ids: bool = True,
 ) -> DataFrame:
     """Add each piece's `sequence_id` and its `offset` there, gapless from 0, in one shuffle.
 
     Every `length` must lie between 1 and `capacity`. The key columns decide among pieces of
     equal length; they may be null or repeated, and every row still gets a seat of its own.
     Columns with the added names are replaced and all others stay.
+
+    With `max_padding`, the padding stays under that share of the tokens plus one sequence.
+    Where the plan has more, some pieces are cut in two, so they must come from `cut_pieces`.
+
+    Without `keep_ids` only the seats are returned, and no ids are stored or shuffled. If pieces
+    have to be cut, they are then computed a second time for the ids of the lengths concerned.
     """
-    pieces, lot = pieces.drop("sequence_id", "offset"), F.xxhash64(*key).alias("lot")
-    rows = materialise(pieces.select(F.struct("*").alias("piece"), pieces.length.cast("long"), lot))
+
+    def stored(frame: DataFrame) -> DataFrame:
+        length, lot = F.col("length").cast("long"), F.xxhash64(*key).alias("lot")
+        return materialise(frame.select(F.struct("*").alias("piece"), length, lot))
+
+    pieces, unwanted = pieces.drop("sequence_id", "offset"), [] if keep_ids else ["ids"]
+    rows = stored(pieces.drop(*unwanted))
     valid = F.when(F.col("length").between(1, capacity), F.col("length"))
     counts = dict(rows.groupBy(valid).count().collect())
     if None in counts:
         raise ValueError(f"{counts[None]} pieces have no length between 1 and {capacity}")
 
-    seats = _planned_table(rows, list(_seats(plan_sequences(counts, capacity))), _SEATS)
-    place = F.col("rank") - F.col("first_rank")
-    seated = _rank_by_length(rows, counts).join(seats, "length")
-    return seated.where((place >= 0) & (F.col("rank") < F.col("end_rank"))).select(
-        "piece.*",
-        (F.col("first_id") + F.floor(place / F.col("copies"))).alias("sequence_id"),
-        (F.col("offset") + place % F.col("copies") * F.col("length")).alias("offset"),
-    )
+    padded, closed_up = list(plan_sequences(counts, capacity)), []
+    if max_padding is not None:
+        padded, closed_up = split_by_slack(padded, capacity, max_padding)
+    if closed_up and not keep_ids:
+        may_be_cut = F.col("length").isin({each for pattern, _ in closed_up for each in pattern})
+        rows = stored(pieces.withColumn("ids", F.when(may_be_cut, F.col("ids"))))
+
+    seats = _planned_table(rows, list(_seats(padded, closed_up, capacity)), _SEATS)
+    placed = _place(_rank_by_length(rows, counts), seats)
+    if closed_up:
+        placed = _cut_at_borders(placed, capacity)
+    seat = f"position DIV {capacity} AS sequence_id", f"position % {capacity} AS offset"
+    return placed.selectExpr("piece.*", *seat).drop(*unwanted)
 
 
 def assemble_sequences(packed: DataFrame, capacity: int = 1_024, pad_id: int = 0) -> DataFrame:
@@ -124,17 +155,61 @@ def fullest_multiset(counts: Mapping[int, int], room: int) -> Counter:
     return chosen
 
 
-def _seats(plan: Iterator[tuple[Counter, int]]) -> Iterator[dict[str, int]]:
-    """For each length of each pattern, the ranks of the pieces that it takes and where they go."""
-    taken, first_id = Counter(), 0
-    for pattern, repeats in plan:
-        offset = 0
+def split_by_slack(plan: Plan, capacity: int, max_padding: float) -> tuple[Plan, Plan]:
+    """The fullest sequences, whose padding is affordable, and the rest, which are closed up.
+
+    None is closed up unless that saves a whole sequence.
+    """
+    plan = sorted(plan, key=lambda step: -sum(step[0].elements()))
+    slacks = [(capacity - sum(pattern.elements())) * repeats for pattern, repeats in plan]
+    n_tokens = capacity * sum(repeats for _, repeats in plan) - sum(slacks)
+    n_padded = bisect_right(list(accumulate(slacks)), max_padding * n_tokens)
+    if sum(slacks[n_padded:]) < capacity:
+        return plan, []
+    return plan[:n_padded], plan[n_padded:]
+
+
+def _seats(padded: Plan, closed_up: Plan, capacity: int) -> Iterator[dict[str, int]]:
+    """For each length of each pattern, the ranks of the pieces that it takes and where they go.
+
+    With all sequences end to end, the first lies at `origin` and the pattern recurs every `stride`.
+    """
+    taken, first_position = Counter(), 0
+    for number, (pattern, repeats) in enumerate(padded + closed_up):
+        origin = first_position
+        stride = capacity if number < len(padded) else sum(pattern.elements())
         for length, copies in pattern.items():
             ranks = {"first_rank": taken[length], "end_rank": taken[length] + copies * repeats}
-            yield dict(length=length, copies=copies, first_id=first_id, offset=offset, **ranks)
+            yield dict(length=length, copies=copies, origin=origin, stride=stride, **ranks)
             taken[length] += copies * repeats
-            offset += copies * length
-        first_id += repeats
+            origin += copies * length
+        first_position += repeats * stride
+
+
+def _place(ranked: DataFrame, seats: DataFrame) -> DataFrame:
+    """Each `piece` and its `length`, with its `position` in all sequences end to end."""
+    seated = ranked.join(seats, "length").where("first_rank <= rank AND rank < end_rank")
+    position = "origin + (turn DIV copies) * stride + (turn % copies) * length AS position"
+    turns = seated.withColumn("turn", F.col("rank") - F.col("first_rank"))
+    return turns.selectExpr("piece", "length", position)
+
+
+def _cut_at_borders(placed: DataFrame, capacity: int) -> DataFrame:
+    """Cut each piece that reaches past the end of its sequence in two."""
+    piece, length, position, skip, size = map(F.col, "piece length position skip size".split())
+    head = F.least(length, capacity - position % capacity)
+    halves = (F.lit(0).cast("long"), head), (head, length - head)
+    parts = F.array(*(F.struct(first.alias("skip"), n.alias("size")) for first, n in halves))
+    ids = F.substring(piece["ids"], (4 * skip + 1).cast("int"), (4 * size).cast("int"))
+    part = (
+        piece.withField("start", piece["start"] + skip)
+        .withField("length", size)
+        .withField("ids", ids)
+        .withField("ids_crc32", F.crc32(ids))
+    )
+    cut = placed.select("*", F.inline(parts)).where(size > 0)
+    whole_or_part = F.when(size == length, piece).otherwise(part)
+    return cut.select(whole_or_part.alias("piece"), (position + skip).alias("position"))
 
 
 def _planned_table(like: DataFrame, rows: list[dict[str, int]], fields: str) -> DataFrame:

@@ -38,8 +38,8 @@ def packed_pieces(spark: SparkSession, folder: str, tokenizers: str | None = Non
     """The seat of every piece of every document in sequences of 1,024 tokens."""
     tokenizer = ByteBpe.from_file(vocabulary_path(BYTE_BPE_FILE, tokenizers))
     pieces = packing.cut_pieces(_documents(spark, folder), tokenizer)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return packing.pack(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    pieces = pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids")
+    return packing.pack(pieces, max_padding=packing.MAX_PADDING, keep_ids=False)
 
 
 def word_piece_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

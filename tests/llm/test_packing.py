@@ -1,4 +1,5 @@
 import itertools
+import math
 import sys
 import zlib
 from collections import Counter
@@ -121,3 +122,36 @@ def test_assembled_sequences_hold_all_tokens_and_then_padding(spark, tokenizer,
         assert ids[size:] == [99_999] * (32 - size)
         found.update(ids[:size])
     assert found == Counter(token for text in texts for token in [*library_ids(text), 7])
+
+
+@PROPERTIES
+@given(st.dictionaries(st.integers(1, 40), st.integers(1, 500), max_size=6), st.floats(0, 0.2))
+def test_closing_up_bounds_the_padding_of_any_lengths(counts, max_padding):
+    plan = list(packing.plan_sequences(counts, 40))
+    padded, closed_up = packing.split_by_slack(plan, 40, max_padding)
+    closed_tokens = sum(sum(pattern.elements()) * repeats for pattern, repeats in closed_up)
+    n_sequences = sum(repeats for _, repeats in padded) + math.ceil(closed_tokens / 40)
+    n_tokens = sum(length * n for length, n in counts.items())
+    assert 40 * n_sequences - n_tokens < max_padding * n_tokens + 40
+    assert bool(closed_up) == (n_sequences < sum(repeats for _, repeats in plan))
+
+
+@pytest.mark.parametrize("keep_ids", [True, False])
+def test_copies_of_an_awkward_length_are_cut_to_fit(spark, tokenizer, library_ids, keep_ids):
+    texts = [*[prose(3, 20)] * 200, None, "", prose(4, 300)]
+    ids = [np.array([*library_ids(text), 0], "<u4") for text in texts]
+    capacity = len(ids[0]) * 5 // 3
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    pieces = packing.cut_pieces(docs.selectExpr("*", "'mine' AS position"), tokenizer, capacity)
+    packed = packing.pack(pieces, capacity, max_padding=0.01, keep_ids=keep_ids)
+    assert ("ids" in packed.columns) == keep_ids
+    rows, covered = packed.orderBy("start").collect(), Counter()
+    for piece in rows:
+        own = ids[piece.doc_id][piece.start :][: piece.length].tobytes()
+        assert (piece.start, piece.ids_crc32) == (covered[piece.doc_id], zlib.crc32(own))
+        assert piece.position == "mine" and piece.asDict().get("ids", own) == own
+        covered[piece.doc_id] += piece.length
+    assert covered == dict(enumerate(map(len, ids)))
+    n_sequences = assert_gapless(rows, capacity)
+    assert capacity * (n_sequences - 1) < 1.01 * covered.total()
+    assert len(rows) < pieces.count() + n_sequences
