@@ -11,6 +11,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Every stage allocates one whole block, and fitting trees runs thousands of short stages.
+    "spark.broadcast.blockSize": "256k",
     # Recording the call site of every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
