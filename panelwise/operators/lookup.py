@@ -12,8 +12,9 @@ from panelwise.sources.storage import checkpoint
 BROADCAST_NUMBERS = 4_000_000
 # Beyond that, a group's rows are spread so that about this many meet in one task.
 ROWS_PER_SALT = 2_000_000
-# Only the largest groups are salted, which bounds the list of them. The rest join as they are.
-MAX_SALTED_GROUPS = 100_000
+# In a table so large that this would take more salts in all, each salt holds more rows instead.
+# Fewer groups than this can outgrow one salt, which bounds the list of them.
+MAX_SALTS = 100_000
 
 
 class GroupLookup:
@@ -45,9 +46,7 @@ class GroupLookup:
         return self._attach_salted(rows)
 
     def _attach_salted(self, rows: DataFrame) -> DataFrame:
-        sizes = rows.groupBy(*self._on).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
-        hottest = sizes.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_SALTED_GROUPS)
-        hot = F.broadcast(checkpoint(hottest))
+        hot = F.broadcast(salts_of_hot_groups(rows, self._on))
         salts = F.coalesce("_salts", F.lit(1))
         hashable = [quoted(name) for name, kind in rows.dtypes if "map<" not in kind]
         spread = _left_join(rows, hot, self._on).withColumn(
@@ -69,6 +68,15 @@ def attach(
     return GroupLookup(values, on).attach(rows)
 
 
+def salts_of_hot_groups(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Every group that outgrows one salt, with the number of `_salts` that it needs."""
+    sizes = rows.groupBy(*on).agg(F.count("*").alias("_rows"))
+    large = checkpoint(sizes.where(F.col("_rows") > ROWS_PER_SALT))
+    per_salt = max(ROWS_PER_SALT, (large.agg(F.sum("_rows")).first()[0] or 0) / MAX_SALTS)
+    salted = large.withColumn("_salts", F.ceil(F.col("_rows") / per_salt))
+    return salted.where("_salts > 1").drop("_rows")
+
+
 def broadcast_if_small(frame: DataFrame, max_rows: int, width: int) -> DataFrame:
     """Mark a frame for broadcast if its known bound of rows, each `width` numbers, allows it."""
     return F.broadcast(frame) if is_small(max_rows, width) else frame

@@ -104,3 +104,12 @@ def test_a_lookup_too_large_to_broadcast_is_salted_with_the_same_result(one_hot_
     monkeypatch.setattr(lookup, "BROADCAST_NUMBERS", 10)
     monkeypatch.setattr(lookup, "ROWS_PER_SALT", 100)
     assert_same_rows(lookup.attach(one_hot_group, totals, ["site"], max_rows=31), broadcast)
+
+
+def test_however_many_groups_are_hot_none_outgrows_its_salts(one_hot_group, monkeypatch):
+    monkeypatch.setattr(lookup, "ROWS_PER_SALT", 5)
+    monkeypatch.setattr(lookup, "MAX_SALTS", 20)
+    salts = dict(lookup.salts_of_hot_groups(one_hot_group, ["site"]).collect())
+    sizes = dict(one_hot_group.groupBy("site").count().collect())
+    assert salts == {0: 10, None: 2}
+    assert max(size / salts.get(site, 1) for site, size in sizes.items()) <= 2_000 / 20
