@@ -1,9 +1,11 @@
 """Exact top-k search by inner product, with MaxScore pruning (Turtle and Flood 1995).
 
-Each dimension is a term, whose postings are the candidates with a weight other than 0 in it.
-Terms whose bounds together stay below the score to beat are non-essential: no candidate can win
-by them alone. Only the essential terms' postings are traversed. The candidates found there are
-probed for the other terms, for as long as they can still win. Weights may be negative.
+A vector is a map from terms to weights, or an array whose dimensions are the terms. A term's
+postings are the candidates with a weight other than 0 in it. Terms whose bounds together stay
+below the score to beat are non-essential: no candidate can win by them alone. Only the essential
+terms' postings are traversed, and as the score to beat rises on the way, fewer terms stay
+essential. The candidates found there are probed for the other terms, for as long as they can
+still win. Weights may be negative.
 
 Candidates are cut into shards and queries into blocks, both of bounded size. Each block searches
 each shard, and the shards' best are merged.
@@ -15,6 +17,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
+
+from panelwise.llm.arrays import offsets_of, ranges
 
 # A shard of candidates, and a block of queries, hold about this many components.
 COMPONENTS_PER_SHARD = 1 << 19
@@ -40,8 +45,9 @@ def top_matches(
 ) -> DataFrame:
     """Each query's `k` highest inner products: `query_id`, `rank` from 1, the key and `score`.
 
-    Keys and components are whole numbers. Ties go to the smaller key, and with fewer than `k`
-    candidates all are returned. `skip_own` leaves out candidates with the query's key.
+    Vectors are arrays on both sides, or maps on both. Keys and components are whole numbers. Ties
+    go to the smaller key, and with fewer than `k` candidates all are returned, also those that
+    share no term with the query. `skip_own` leaves out candidates with the query's key.
 
     Rows with a null key, vector or component take no part. A shorter vector counts as padded
     with zeros. Repeated candidates each take a rank, and queries that share a key share one
@@ -49,8 +55,10 @@ def top_matches(
     """
     if k < 1:
         raise ValueError("k must be positive")
-    queries, n_blocks = _deal(queries, key, vector, "block", COMPONENTS_PER_BLOCK)
-    candidates, n_shards = _deal(candidates, key, vector, "shard", COMPONENTS_PER_SHARD)
+    queries, n_blocks = _deal(queries, key, vector, "block", COMPONENTS_PER_BLOCK, 1)
+    candidates, n_shards = _deal(candidates, key, vector, "shard", COMPONENTS_PER_SHARD, k)
+    if ("terms" in queries.columns) != ("terms" in candidates.columns):
+        raise ValueError("queries and candidates must both hold arrays, or both maps")
 
     def everywhere(n_parts: int) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_parts - 1)))
@@ -59,7 +67,7 @@ def top_matches(
         found = [np.zeros((3, 0), np.int64), *_search_shard(block, shard, k, skip_own)]
         return pa.table(list(np.hstack(found)), names=["query_id", "id", "score"])
 
-    blocks = queries.distinct().withColumn("shard", everywhere(n_shards)).groupBy("block", "shard")
+    blocks = queries.withColumn("shard", everywhere(n_shards)).groupBy("block", "shard")
     shards = candidates.withColumn("block", everywhere(n_blocks)).groupBy("block", "shard")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     matches = blocks.cogroup(shards).applyInArrow(search, _MATCH)
@@ -68,76 +76,130 @@ def top_matches(
 
 
 class InvertedIndex:
-    """The postings of a shard, with each term's extreme weights. `weights` has a row per term."""
+    """The postings of a shard's `size` members, with each term's extreme weights.
+
+    It is built from one entry per component, and its memory follows their number.
+    """
 
-    def __init__(self, weights: np.ndarray):
-        self._weights = weights
-        self._postings = [(np.flatnonzero(row), row[row != 0]) for row in weights]
-        self._lightest, self._heaviest = weights.argmin(axis=1), weights.argmax(axis=1)
+    def __init__(
+        self, members: np.ndarray, terms: np.ndarray, weights: np.ndarray, size: int, n_terms: int
+    ):
+        cells = terms * size + members
+        order = np.argsort(cells)
+        self._size, self._members = size, members[order]
+        self._offsets = offsets_of(np.bincount(terms, minlength=n_terms))
+        # A last entry beyond all cells ends every binary search.
+        self._cells = np.append(cells[order], n_terms * size)
+        self._weights = np.append(weights[order], 0)
+        self._lowest, self._highest = np.zeros((2, n_terms), weights.dtype)
+        np.minimum.at(self._lowest, terms, weights)
+        np.maximum.at(self._highest, terms, weights)
+        self._by_cell = None
+        if n_terms * size <= 2 * len(cells):
+            self._by_cell = np.zeros(n_terms * size, weights.dtype)
+            self._by_cell[cells] = weights
+
+    def postings(self, term: int) -> tuple[np.ndarray, np.ndarray]:
+        """The members that have a term, and their weights."""
+        entries = slice(self._offsets[term], self._offsets[term + 1])
+        return self._members[entries], self._weights[entries]
+
+    def probe(self, terms: np.ndarray, members: np.ndarray) -> np.ndarray:
+        """Some members' weights for some terms, by binary search unless the shard is dense."""
+        cells = terms * self._size + members
+        if self._by_cell is not None:
+            return self._by_cell[cells]
+        places = np.searchsorted(self._cells, cells)
+        return np.where(self._cells[places] == cells, self._weights[places], 0)
 
     def contenders(
-        self, query: np.ndarray, k: int, is_allowed: np.ndarray
+        self, terms: np.ndarray, factors: np.ndarray, k: int, is_allowed: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Some allowed candidates with their scores, among them all that reach the k-th best."""
-        terms = np.flatnonzero(query)
-        champions = np.where(query[terms] > 0, self._heaviest[terms], self._lightest[terms])
-        bounds = np.maximum(query[terms] * self._weights[terms, champions], 0)
+        """Some allowed members with their scores, among them all that reach the k-th best."""
+        bounds = factors * np.where(factors > 0, self._highest[terms], self._lowest[terms])
         order = np.argsort(bounds)
-        terms, reach = terms[order], np.cumsum(bounds[order])
-
-        # The candidates that set the bounds give a first score to beat.
-        seeds = np.unique(champions[is_allowed[champions]])
-        to_beat = _kth_highest(query @ self._weights[:, seeds], k)
-        n_optional = int(np.searchsorted(reach, to_beat))
-
-        scores = np.zeros(len(is_allowed), self._weights.dtype)
-        for term in terms[n_optional:]:
-            members, weights = self._postings[term]
-            scores[members] += query[term] * weights
-        alive = np.flatnonzero(is_allowed)
+        terms, factors = terms[order], factors[order]
+        # The most that the first n terms can add to a score.
+        reach = np.append(0, np.cumsum(bounds[order]))
+
+        alive, scores = np.flatnonzero(is_allowed), np.zeros(self._size, self._weights.dtype)
+        n_left, to_beat, raised_at = len(terms), -np.inf, reach[-1]
+        while n_left and reach[n_left] >= to_beat:
+            n_left -= 1
+            members, weights = self.postings(terms[n_left])
+            scores[members] += factors[n_left] * weights
+            # Whenever the remaining reach has halved, the leaders' full scores raise the bar.
+            if 2 * reach[n_left] < raised_at and len(alive) >= k:
+                leaders, raised_at = alive[np.argpartition(scores[alive], -k)[-k:]], reach[n_left]
+                rest = factors[:n_left, None] * self.probe(terms[:n_left, None], leaders)
+                to_beat = max(to_beat, _bar(scores[leaders] + rest.sum(axis=0)))
+
         scores = scores[alive]
-        for place in reversed(range(n_optional)):
-            is_competitive = scores + reach[place] >= to_beat
-            alive, term = alive[is_competitive], terms[place]
-            scores = scores[is_competitive] + query[term] * self._weights[term, alive]
+        for place in reversed(range(n_left)):
+            is_competitive = scores + reach[place + 1] >= to_beat
+            alive = alive[is_competitive]
+            scores = scores[is_competitive] + factors[place] * self.probe(terms[place], alive)
         return alive[scores >= to_beat], scores[scores >= to_beat]
 
 
 def _deal(
-    rows: DataFrame, key: str, vector: str, part: str, components_per_part: int
+    rows: DataFrame, key: str, vector: str, part: str, components_per_part: int, n_ranks: int
 ) -> tuple[DataFrame, int]:
-    """The usable rows, each with the number of its part, and the number of parts."""
-    rows = rows.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"))
-    rows = rows.where(F.col("id").isNotNull() & F.forall("vector", lambda x: x.isNotNull()))
-    n_parts = (rows.agg(F.sum(F.size("vector") + 1)).first()[0] or 0) // components_per_part + 1
-    return rows.withColumn(part, F.pmod(F.xxhash64("id"), F.lit(n_parts))), n_parts
+    """The usable rows, each with the number of its part, and the number of parts.
+
+    Copies of a row can take `n_ranks` ranks at most, so they are counted before the shuffle and
+    only that many go on. However often a key or row is repeated, it overfills no part.
+    """
+    columns = [F.col(vector).alias("weights")]
+    if isinstance(rows.select(vector).schema[0].dataType, MapType):
+        terms = F.map_keys(vector).cast("array<string>")
+        columns = [F.map_values(vector).alias("weights"), terms.alias("terms")]
+    rows = rows.select(F.col(key).cast("long").alias("id"), *columns)
+    rows = rows.where(F.col("id").isNotNull() & F.forall("weights", lambda x: x.isNotNull()))
+    n_parts = (rows.agg(F.sum(F.size("weights") + 1)).first()[0] or 0) // components_per_part + 1
+    copy = F.explode(F.sequence(F.lit(1).cast("long"), F.least("count", F.lit(n_ranks))))
+    thinned = rows.groupBy(rows.columns).count().withColumn("copy", copy).select(rows.columns)
+    return thinned.withColumn(part, F.pmod(F.xxhash64(*rows.columns), F.lit(n_parts))), n_parts
 
 
 def _search_shard(block: pa.Table, shard: pa.Table, k: int, skip_own: bool) -> Iterator[np.ndarray]:
     """For each query, three rows: its id, and its best candidates' ids and scores."""
     if not (len(block) and len(shard)):
         return
-    vectors = _matrix(pa.chunked_array([*block["vector"].chunks, *shard["vector"].chunks]))
-    index, ids = InvertedIndex(vectors[len(block) :].T.copy()), shard["id"].to_numpy()
-    for query_id, query in zip(block["id"].to_pylist(), vectors):
-        found, scores = index.contenders(query, k, (ids != query_id) | (not skip_own))
+    rows, terms, weights = _components(shard, block)
+    firsts = np.searchsorted(rows, len(shard) + np.arange(len(block) + 1))
+    indexed = (each[: firsts[0]] for each in (rows, terms, weights))
+    index = InvertedIndex(*indexed, len(shard), terms.max(initial=0) + 1)
+    ids = shard["id"].to_numpy()
+    for query_id, own in zip(block["id"].to_pylist(), map(slice, firsts, firsts[1:])):
+        is_allowed = (ids != query_id) | (not skip_own)
+        found, scores = index.contenders(terms[own], weights[own], k, is_allowed)
         scores = scores.clip(_LONG.min, _LONG.max).astype(np.int64)
         best = np.lexsort([ids[found], ~scores])[:k]
         yield np.array([np.full(len(best), query_id), ids[found[best]], scores[best]])
 
 
-def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-    """One padded row per vector; of Python integers if a long could overflow."""
-    vectors = vectors.combine_chunks()
-    lengths, values = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
-    matrix = np.zeros((len(lengths), lengths.max()), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = values
-    largest = np.abs(values.astype(np.float64)).max(initial=0)
-    return matrix.astype(object) if matrix.shape[1] * largest**2 >= 2.0**62 else matrix
+def _components(*tables: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, term number and weight of every component but zeros, through all the tables.
+
+    The weights are Python integers if a long could overflow.
+    """
+
+    def lists(name: str, kind: pa.DataType) -> pa.Array:
+        return pa.concat_arrays([t[name].cast(pa.list_(kind)).combine_chunks() for t in tables])
+
+    vectors = lists("weights", pa.int64())
+    lengths, weights = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
+    if "terms" in tables[0].column_names:
+        terms = lists("terms", pa.string()).flatten().dictionary_encode().indices.to_numpy()
+    else:
+        terms = ranges(np.zeros_like(lengths), lengths)
+    rows, matters = np.repeat(np.arange(len(lengths)), lengths), weights != 0
+    if lengths.max() * np.abs(weights.astype(np.float64)).max(initial=0) ** 2 >= 2.0**62:
+        weights = weights.astype(object)
+    return rows[matters], terms[matters].astype(np.int64), weights[matters]
 
 
-def _kth_highest(scores: np.ndarray, k: int):
-    """A score that k candidates reach, even after scores have been limited to a long's range."""
-    if len(scores) < k or (score := np.sort(scores)[-k]) <= _LONG.min:
-        return -np.inf
-    return min(score, _LONG.max)
+def _bar(scores: np.ndarray):
+    """A score that all of these reach, even after they have been limited to a long's range."""
+    return min(scores.min(), _LONG.max) if scores.min() > _LONG.min else -np.inf

@@ -28,6 +28,13 @@ def vector_table(spark, vectors, kind="long"):
     return small_table(spark, rows, f"vec_id long, vector array<{kind}>, score int, id int")
 
 
+def contenders(weights: np.ndarray, query: np.ndarray, k: int, is_allowed: np.ndarray):
+    """Search a matrix that has a row per term."""
+    terms, members = np.nonzero(weights)
+    index = maxscore.InvertedIndex(members, terms, weights[terms, members], *weights.T.shape)
+    return index.contenders(np.flatnonzero(query), query[query != 0], k, is_allowed)
+
+
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
 @given(st.integers(0, 10**6), st.sampled_from([0.1, 1.0]), st.sampled_from([-9, -1, 0]))
 def test_pruning_keeps_all_that_reach_the_kth_best(seed, density, least):
@@ -35,7 +42,7 @@ def test_pruning_keeps_all_that_reach_the_kth_best(seed, density, least):
     size, k = draw.integers(1, 80), draw.integers(1, 6)
     weights = draw.integers(least, 4, (12, size)) * (draw.random((12, size)) < density)
     query, is_allowed = draw.integers(least, 6, 12), draw.random(size) < 0.9
-    found, scores = maxscore.InvertedIndex(weights).contenders(query, k, is_allowed)
+    found, scores = contenders(weights, query, k, is_allowed)
     exact = query @ weights
     assert scores.tolist() == exact[found].tolist() and is_allowed[found].all()
     if is_allowed.any():
@@ -46,10 +53,46 @@ def test_pruning_keeps_all_that_reach_the_kth_best(seed, density, least):
 def test_most_candidates_are_pruned():
     draw = np.random.default_rng(0)
     weights = draw.integers(1, 100, (30, 5_000)) * (draw.random((30, 5_000)) < 0.02)
-    found, _ = maxscore.InvertedIndex(weights).contenders(np.arange(30), 5, np.ones(5_000, bool))
+    found, _ = contenders(weights, np.arange(30), 5, np.ones(5_000, bool))
     assert 5 <= len(found) < 250
 
 
+def test_the_postings_of_common_light_terms_are_never_traversed(monkeypatch):
+    draw, traversed, postings = np.random.default_rng(0), [], maxscore.InvertedIndex.postings
+    rare = draw.integers(50, 100, (3, 5_000)) * (draw.random((3, 5_000)) < 0.01)
+    weights = np.vstack([rare, draw.integers(0, 3, (20, 5_000))])
+
+    def noted_postings(index, term):
+        traversed.append(term)
+        return postings(index, term)
+
+    monkeypatch.setattr(maxscore.InvertedIndex, "postings", noted_postings)
+    _, scores = contenders(weights, np.ones(23, np.int64), 5, np.ones(5_000, bool))
+    assert sorted(traversed) == [0, 1, 2]
+    assert sorted(scores)[-5:] == sorted(weights.sum(axis=0))[-5:]
+
+
+def test_maps_of_terms_give_what_their_arrays_would(spark, monkeypatch):
+    monkeypatch.setattr(maxscore, "COMPONENTS_PER_SHARD", 150)
+    monkeypatch.setattr(maxscore, "COMPONENTS_PER_BLOCK", 250)
+    draw = np.random.default_rng(2)
+    dense = draw.integers(-3, 9, (80, 200)) * (draw.random((80, 200)) < 1 / np.arange(2, 202))
+    vectors = dict(enumerate(dense.tolist())) | {80: []}
+    maps = [(key, {f"é{n}": x for n, x in enumerate(own) if x}) for key, own in vectors.items()]
+    maps += [(81, None), (82, {"é1": None})]
+    table = spark.createDataFrame(maps, "vec_id long, vector map<string, int>")
+    assert sorted(maxscore.top_matches(table, table, k=3).collect()) == plain_matches(vectors, 3)
+    with pytest.raises(ValueError, match="both maps"):
+        maxscore.top_matches(table, vector_table(spark, []))
+
+
+def test_a_repeated_row_or_key_overfills_no_shard(spark):
+    rows = spark.range(3_000).selectExpr("0 AS vec_id", "array(IF(id % 3 = 0, 0, id)) AS vector")
+    dealt, _ = maxscore._deal(rows, "vec_id", "vector", "shard", 600, 10)
+    sizes = [size for _, size in dealt.groupBy("shard").count().collect()]
+    assert sum(sizes) == 2_010 and max(sizes) < 300
+
+
 def test_many_shards_and_blocks_with_ties_and_a_hot_vector(spark, monkeypatch):
     monkeypatch.setattr(maxscore, "COMPONENTS_PER_SHARD", 300)
     monkeypatch.setattr(maxscore, "COMPONENTS_PER_BLOCK", 500)
