@@ -14,7 +14,8 @@ from panelwise.functions.cells import round_to
 from panelwise.functions.names import quoted
 from panelwise.operators.columns import for_every_column, to_cells
 from panelwise.operators.lookup import attach
-from panelwise.operators.ranking import running_totals
+from panelwise.operators.ranking import stored_totals
+from panelwise.sources.storage import checkpoint
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 WHISKER_REACH = 1.5
@@ -33,7 +34,7 @@ def exact_quantiles(
 
     Level q of n sorted values is interpolated linearly at zero-based position q * (n - 1).
     """
-    return _quantiles(_ranked_values(frame, columns, by), levels, by)
+    return _quantiles(checkpoint(value_counts(frame, columns, by)), levels, by)
 
 
 def sketched_quantiles(
@@ -71,11 +72,11 @@ def box_plots(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
     every column gets a row; with groups, only where it has values.
     """
     keys = [*by, "column_name"]
-    ranked = _ranked_values(frame, columns, by)
-    boxes = _with_fences(_quantiles(ranked, QUARTILES, by)).drop("n")
+    counts = checkpoint(value_counts(frame, columns, by))
+    boxes = _with_fences(_quantiles(counts, QUARTILES, by)).drop("n")
     inside = "FILTER (WHERE value BETWEEN fence_low AND fence_high)"
     plots = (
-        attach(ranked.select(*keys, "value", "n"), boxes, keys, None if by else len(columns))
+        attach(counts, boxes, keys, None if by else len(columns))
         .groupBy(*keys)
         .agg(
             F.sum("n").alias("n"),
@@ -108,10 +109,10 @@ def outlying_cells(frame: DataFrame, columns: Sequence[str], key: str) -> DataFr
 
 def upper_tails(frame: DataFrame, columns: Sequence[str], level: float) -> DataFrame:
     """Per column: `n_values`, their quantile `cap`, and `n_above`, those strictly above it."""
-    ranked = _ranked_values(frame, columns, ())
-    caps = _quantiles(ranked, {"cap": level}, ()).drop("n")
+    counts = checkpoint(value_counts(frame, columns))
+    caps = _quantiles(counts, {"cap": level}, ()).drop("n")
     tails = (
-        attach(ranked.select("column_name", "value", "n"), caps, ["column_name"], len(columns))
+        attach(counts, caps, ["column_name"], len(columns))
         .groupBy("column_name")
         .agg(
             F.sum("n").alias("n_values"),
@@ -122,11 +123,8 @@ def upper_tails(frame: DataFrame, columns: Sequence[str], level: float) -> DataF
     return for_every_column(tails, columns).fillna(0, ["n_values", "n_above"])
 
 
-def _ranked_values(frame: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    return running_totals(value_counts(frame, columns, by), ["n"], ["value"], [*by, "column_name"])
-
-
-def _quantiles(ranked: DataFrame, levels: Mapping[str, float], by: Sequence[str]) -> DataFrame:
+def _quantiles(counts: DataFrame, levels: Mapping[str, float], by: Sequence[str]) -> DataFrame:
+    ranked = stored_totals(counts, ["n"], ["value"], [*by, "column_name"])
     return ranked.groupBy(*by, "column_name").agg(
         F.sum("n").alias("n"), *(_quantile(level).alias(name) for name, level in levels.items())
     )

@@ -63,11 +63,17 @@ def running_totals(
     `order` must be unique within a group. The rows are shuffled once. Rows that a single task
     holds already are not sliced.
     """
-    stored = checkpoint(frame)
+    return stored_totals(checkpoint(frame), amounts, order, by)
+
+
+def stored_totals(
+    stored: DataFrame, amounts: Sequence[str], order: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
+    """`running_totals` of rows that the caller has stored, to use them for more than this."""
     if stored.rdd.getNumPartitions() <= 1:
         return window_totals(stored, amounts, order, by)
     sliced = range_slices(stored, [*by, *order]).drop(SPAN)
-    return _sliced_totals(sliced, 2 * _n_slices(frame), amounts, order, by)
+    return _sliced_totals(sliced, 2 * _n_slices(stored), amounts, order, by)
 
 
 def shuffled_totals(
