@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from panelwise.llm.arrays import binary_array, list_array, offsets_of, ranges
 from panelwise.llm.byte_bpe import ByteBpe
 from panelwise.llm.frames import arrow_schema, expand, spread, text_bytes
+from panelwise.llm.twins import scatter_twins
 from panelwise.operators.lookup import broadcast_if_small
 from panelwise.sources.storage import materialise
 from panelwise.sources.tables import small_table
@@ -220,6 +221,7 @@ def _planned_table(like: DataFrame, rows: list[dict[str, int]], fields: str) ->
 def _rank_by_length(rows: DataFrame, counts: Mapping[int, int]) -> DataFrame:
     """Number each length's pieces from 0: within a group, after those of all earlier groups."""
     sizes = [dict(length=each, n_groups=-(-n // PIECES_PER_GROUP)) for each, n in counts.items()]
+    rows = scatter_twins(rows, F.lit(1), PIECES_PER_GROUP)
     rows = rows.join(_planned_table(rows, sizes, "length long, n_groups long"), "length")
     rows = rows.withColumn("group", F.pmod("lot", "n_groups"))
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("group")) - F.col("count")

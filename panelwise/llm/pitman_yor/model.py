@@ -13,7 +13,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,6 +22,7 @@ from panelwise.llm.pitman_yor import parcels, seating
 from panelwise.llm.pitman_yor.ngrams import Block
 from panelwise.llm.pitman_yor.parcels import NO_KEYS, PARCEL_FIELDS, PARQUET_OPTIONS, Parcel
 from panelwise.llm.pitman_yor.seating import COUNTS, SEATED, SINGLES, Inbox, Settings
+from panelwise.llm.twins import scatter_twins
 from panelwise.sources.storage import Workspace, materialise, staged
 
 # One block is scored, and one shard of n-grams kept, for about this much text.
@@ -89,12 +90,15 @@ class PitmanYorModel:
         """
         added = StructType.fromDDL(_SCORES)
         keep = [name for name in keep if name not in added.names]
-        block = F.pmod(F.xxhash64(text, *keep), F.lit(_n_parts(docs, text)))
+        kept = (F.col(name).alias(f"kept_{i}") for i, name in enumerate(keep))
+        lot = F.xxhash64(text, *keep).alias("lot")
+        texts = docs.select(lot, text_bytes(text).alias("bytes"), *kept)
+        texts = scatter_twins(texts, _weight("bytes"), BYTES_PER_PART)
+        block = F.pmod("lot", F.lit(_n_parts(docs, text)))
 
         def blocks() -> DataFrame:
             """Both uses plan the same shuffle of the texts, so Spark runs it once."""
-            kept = (F.col(name).alias(f"kept_{i}") for i, name in enumerate(keep))
-            return docs.select(block.alias("block"), text_bytes(text).alias("bytes"), *kept)
+            return texts.select(block.alias("block"), "*").drop("lot")
 
         scorer = _Scorer(self.settings, self.n_shards, self.n_tokens, self.n_words)
         questions = (
@@ -122,10 +126,13 @@ class PitmanYorModel:
         return cls(shards, Settings(**about), **sizes)
 
 
+def _weight(text: str) -> Column:
+    """A text's bytes and a few for its row, so that empty texts also spread over blocks."""
+    return F.length(text_bytes(text)) + 64
+
+
 def _n_parts(docs: DataFrame, text: str) -> int:
-    # A row is charged a few bytes too, so that empty texts also spread over blocks.
-    size = docs.agg(F.sum(F.length(text_bytes(text)) + 64)).first()[0] or 0
-    return size // BYTES_PER_PART + 1
+    return (docs.agg(F.sum(_weight(text))).first()[0] or 0) // BYTES_PER_PART + 1
 
 
 def _deliver(sent: DataFrame, handle: Callable[[Inbox], Iterable[Parcel]]) -> DataFrame:

@@ -28,6 +28,7 @@ from panelwise.functions.names import quoted
 from panelwise.llm.arrays import bounded_slices, flat_bytes, ranges, run_offsets
 from panelwise.llm.frames import expand, map_small_groups, spread, text_bytes, unused_name
 from panelwise.llm.suffix_array import permuted_lcp, suffix_array
+from panelwise.llm.twins import split_twins
 from panelwise.operators.lookup import attach
 from panelwise.sources.storage import checkpoint, materialise
 
@@ -41,7 +42,7 @@ MAX_SEGMENTS_PER_ANCHOR = 2_048
 WINDOWS_PER_STRETCH = 1 << 16
 
 _SEGMENT = "anchor long, digest binary, start int, n_windows int, periodic boolean"
-_UNIQUE_RUN = "id long, checksum int, start int, n_windows int"
+_UNIQUE_RUN = "id long, checksum long, start int, n_windows int"
 _PLACE = ["id", "checksum", "start", "n_windows"]
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -65,8 +66,11 @@ def remove_repeats(
         raise ValueError("width must be positive")
     unique, content, kept = unused_name(), unused_name(), unused_name()
     run = _span(F.col("start"), F.col("start") + F.col("n_windows"))
-    runs = _unique_runs(docs, width, key, text)
-    joined = _join_lists(docs, key, text, runs, run, unique, "left")
+    alone, twins, distinct = split_twins(docs, key, text)
+    runs = _unique_runs(docs, distinct, width, key, text)
+    # A repeated row has no unique window, and so stays out of the join.
+    joined = _join_lists(alone, key, text, runs, run, unique, "left")
+    joined = joined.union(twins.withColumn(unique, F.lit(None)))
 
     size = F.length(content)
     repeated = _gaps(F.array_sort(F.coalesce(unique, F.array())), size - width + 1)
@@ -128,7 +132,7 @@ def _mix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def _identity(key: str, text: str) -> tuple[Column, Column]:
     """What tells rows apart. The checksum matters only if keys are null or repeated."""
-    return F.coalesce(F.col(key).cast("long"), F.lit(0)), F.hash(text)
+    return F.coalesce(F.col(key).cast("long"), F.lit(0)), F.xxhash64(text)
 
 
 def _zero_of_all_columns(docs: DataFrame) -> Column:
@@ -153,8 +157,13 @@ def _join_lists(
     return joined.drop(other_id, other_checksum)
 
 
-def _unique_runs(docs: DataFrame, width: int, key: str, text: str) -> DataFrame:
-    """The places of all windows that start nowhere else, as runs."""
+def _unique_runs(
+    docs: DataFrame, distinct: DataFrame, width: int, key: str, text: str
+) -> DataFrame:
+    """The places of all windows that start nowhere else, as runs.
+
+    Segments are cut out of the `distinct` rows, so that repeated rows cannot swell a shard.
+    """
     own_id, checksum = _identity(key, text)
     texts = docs.select(own_id.alias("id"), checksum.alias("checksum"), F.col(text).alias("text"))
 
@@ -178,7 +187,7 @@ def _unique_runs(docs: DataFrame, width: int, key: str, text: str) -> DataFrame:
     contested = checkpoint(anchors.where("contested").drop("contested"))
     segments = attach(segments, contested, ["anchor"])
 
-    excerpts = _cut_out(docs, key, text, segments.where("crowded IS NOT NULL"), width)
+    excerpts = _cut_out(distinct, key, text, segments.where("crowded IS NOT NULL"), width)
     search = partial(_search_shards, width=width)
     runs = segments.where("single AND crowded IS NULL").select(_PLACE)
     runs = runs.union(
