@@ -10,7 +10,7 @@ column, repeated rows and an empty table.
 import argparse
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwise.llm.byte_bpe import ByteBpe
@@ -19,6 +19,7 @@ from panelwise.llm.packing import MAX_PADDING, cut_pieces, pack
 from panelwise.llm.quality import judge_quality
 from panelwise.llm.repeats import remove_repeats
 from panelwise.llm.simhash import near_duplicate_groups
+from panelwise.llm.twins import split_twins
 from panelwise.llm.vocabularies import vocabulary_path
 from panelwise.session import build_session
 from panelwise.sources.storage import Workspace, claim_folder, materialise, publish_once
@@ -50,16 +51,15 @@ def drop_unclear_language(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each SimHash group: the one with the least `doc_id`, nulls last.
 
-    Rows with the same id are told apart by a checksum of their text.
+    Rows with the same id are told apart by a checksum of their text. Those with the same text too
+    are merged first, so that the join back to the texts has no hot key.
     """
-    identity = ["doc_id", "checksum"]
-    rows = _wrap(docs, "doc_id", "text").withColumn("checksum", F.xxhash64("text"))
-    rows = rows.withColumn("identity", F.struct(F.isnull("doc_id").alias("unknown"), *identity))
+    unknown, checksum = F.isnull("doc_id").alias("unknown"), F.xxhash64("text").alias("checksum")
+    rows = split_twins(_wrap(docs, "doc_id", "text"), "doc_id", "text").distinct
+    rows = rows.withColumn("identity", F.struct(unknown, "doc_id", checksum))
     groups = near_duplicate_groups(rows.select("identity", "text"), key="identity")
-    firsts = groups.where("identity = component_id").select("component_id").distinct()
-    kept = rows.join(firsts, F.col("identity") == F.col("component_id"))
-    copy = F.row_number().over(Window.partitionBy("component_id").orderBy("component_id"))
-    return kept.withColumn("copy", copy).where("copy = 1").select("doc.*")
+    firsts = groups.where("identity = component_id").select("identity")
+    return rows.join(firsts, "identity", "left_semi").select("doc.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
