@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from panelwise.llm.arrays import bounded_slices, flat_bytes, run_offsets
 from panelwise.llm.frames import spread, text_batches, text_bytes
 from panelwise.llm.pitman_yor import parcels, seating
 from panelwise.llm.pitman_yor.ngrams import Block
@@ -27,6 +28,8 @@ from panelwise.sources.storage import Workspace, materialise, staged
 
 # One block is scored, and one shard of n-grams kept, for about this much text.
 BYTES_PER_PART = 12 << 20
+# A block is worked through in pieces of this much text, since each token takes many numbers.
+BYTES_PER_PIECE = 1 << 19
 # The sampler's state is written to the shared folder after this many steps.
 STEPS_PER_TABLE = 2
 
@@ -157,6 +160,13 @@ def _count_ngrams(
                 yield from parcels.to_table(sent).to_batches()
 
 
+def _pieces(rows: pa.Table) -> Iterator[Block]:
+    """The texts in order, at most `BYTES_PER_PIECE` at a time, or one longer text."""
+    for texts in filter(len, rows["bytes"].chunks):
+        for own in bounded_slices(flat_bytes(texts)[1], BYTES_PER_PIECE):
+            yield Block(texts[own])
+
+
 class _ShardReader:
     """An n-gram's count and sampled seatings: all 1 for a single, and all 0 for an unseen one."""
 
@@ -184,10 +194,9 @@ class _Scorer:
     n_words: int
 
     def ask(self, rows: pa.Table) -> pa.Table:
-        block, sender, asked = Block(rows["bytes"].combine_chunks()), rows["block"][0].as_py(), []
-        for level in block.levels(self.settings.order, self.n_shards):
-            keys = level.distinct_keys()
-            asked += parcels.address(level.length, _QUESTION, sender, keys, [], self.n_shards)
+        sender, asked = rows["block"][0].as_py(), []
+        for length, keys in self._distinct_keys(_pieces(rows)).items():
+            asked += parcels.address(length, _QUESTION, sender, keys, [], self.n_shards)
         return parcels.to_table(asked)
 
     def answer(self, inbox: Inbox) -> Iterator[Parcel]:
@@ -197,8 +206,29 @@ class _Scorer:
             yield Parcel(asked.length, asked.sender, _ANSWER, asked.shard, NO_KEYS, found)
 
     def score(self, rows: pa.Table, answers: pa.Table) -> pa.Table:
-        block = Block(rows["bytes"].combine_chunks())
-        counts, probabilities = self._predict(block, parcels.by_kind(answers)[_ANSWER])
+        pieces, answered = list(_pieces(rows)), parcels.by_kind(answers)[_ANSWER]
+        known = {
+            length: (keys, parcels.joined_values(a for a in answered if a.length == length))
+            for length, keys in self._distinct_keys(pieces).items()
+        }
+        scores = pa.concat_tables(self._score_piece(piece, known) for piece in pieces)
+        kept = rows.drop_columns(["block", "bytes"])
+        return pa.table(kept.columns + scores.columns, kept.column_names + scores.column_names)
+
+    def _distinct_keys(self, pieces: Iterable[Block]) -> dict[int, np.ndarray]:
+        """The ascending keys of the n-grams of each length in any of the pieces."""
+        found = {}
+        for piece in pieces:
+            for level in piece.levels(self.settings.order, self.n_shards):
+                found.setdefault(level.length, []).append(level.distinct_keys())
+        for length in found:
+            keys = found[length] = np.concatenate(found[length])
+            keys.sort()
+            found[length] = keys[run_offsets(keys)[:-1]]
+        return found
+
+    def _score_piece(self, block: Block, known: dict[int, tuple]) -> pa.Table:
+        counts, probabilities = self._predict(block, known)
         add_one = (counts + 1.0) / (self.n_tokens + self.n_words + 1)
         score = block.sum_by_text(np.log10(probabilities))
         scores = {
@@ -208,16 +238,17 @@ class _Scorer:
             "score": score,
             "perplexity": 10 ** (-score / block.n_tokens),
         }
-        kept = rows.drop_columns(["block", "bytes"])
-        return pa.table(dict(zip(kept.column_names, kept.columns)) | scores)
+        return pa.table(scores)
 
-    def _predict(self, block: Block, answers: list[Parcel]) -> tuple[np.ndarray, np.ndarray]:
+    def _predict(self, block: Block, known: dict[int, tuple]) -> tuple[np.ndarray, np.ndarray]:
         """Each token's count in the corpus, and its probability averaged over the seatings."""
         discount, strength = self.settings.discount, float(self.settings.strength)
         shape = self.settings.samples, block.n_tokens.sum()
         probabilities, restaurants, contexts = np.full(shape, 1 / (self.n_words + 1)), [], None
         for level in block.levels(self.settings.order, self.n_shards):
-            counts, *seats = parcels.joined_values(a for a in answers if a.length == level.length)
+            keys, values = known[level.length]
+            own = np.searchsorted(keys, level.distinct_keys())
+            counts, *seats = (each[own] for each in values)
             places = level.places()
             if level.length == 1:
                 word_counts = counts[places]

@@ -1,10 +1,12 @@
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from panelwise.llm import queries
@@ -161,3 +163,22 @@ def test_counts_and_base_scores_equal_brute_force(spark, request, monkeypatch, t
         known = sum(token in counts for token in tokens)
         assert row[:6] == (key, key in held_out, len(tokens), known, total, pytest.approx(base))
         assert -math.inf < row.score < 0
+
+
+def test_scoring_a_block_takes_a_few_numbers_per_token_and_pieces_change_no_score(monkeypatch):
+    draw = random.Random(0)
+    texts = [" ".join(map(str, draw.choices(range(40), k=200))).encode() for _ in range(2_000)]
+    rows = pa.table({"block": [0] * len(texts), "bytes": texts})
+    scorer, answers = model._Scorer(Settings(), n_shards=1, n_tokens=1_000, n_words=40), []
+    for asked in parcels.by_kind(scorer.ask(rows))["question"]:
+        found = [(asked.keys % 251 + 1).astype(np.uint8)] * (1 + 4 * Settings().samples)
+        answers.append(parcels.Parcel(asked.length, 0, "answer", 0, parcels.NO_KEYS, found))
+    whole = scorer.score(rows, parcels.to_table(answers))
+    monkeypatch.setattr(model, "BYTES_PER_PIECE", 20_000, raising=False)
+    tracemalloc.start()
+    try:
+        in_pieces = scorer.score(rows, parcels.to_table(answers))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert in_pieces.equals(whole) and peak < 32 * 200 * len(texts)
