@@ -19,6 +19,11 @@ from panelwise.sources.storage import publish_once
 from panelwise.streaming.job import StreamJob
 from panelwise.streaming.panels import first_deliveries
 
+# Panels share this many rows of state by their hash, which bounds a batch's calls into Python.
+# A job must be resumed with the number that it was started with.
+STATE_BUCKETS = 1 << 15
+
+_N_GROUPS = 9
 _CHANGE = pd.Index(["grp", "n"])
 
 
@@ -74,15 +79,19 @@ def patients_by_gender_and_class(feed: DataFrame, folder: str) -> StreamJob:
     """Count panels by their current version's gender and label.
 
     Each panel's current version and group are kept in keyed state, so a batch looks up only the
-    panels that it touches. It stores changes to the counts: minus one for the group that a panel
-    has left, and plus one for the group that it has joined.
+    buckets of the panels that it touches. It stores changes to the counts: minus one for the group
+    that a panel has left, and plus one for the group that it has joined.
     """
     # A group is one number, in which either code may be null.
     group = F.expr("3 * nvl(gender, 2) + nvl(label, 2)")
     micros = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), "sent_at")
-    versions = clean_all(feed).select(KEY, micros.alias("sent"), "message_id", group.cast("long"))
-    moves = versions.groupBy(KEY).applyInPandasWithState(
-        _follow_panel, "grp long, n long", "sent long, id long, grp long", "update", "NoTimeout"
+    bucket = F.when(F.col(KEY).isNull(), -1).otherwise(F.pmod(F.xxhash64(KEY), STATE_BUCKETS))
+    fields = {"bucket": bucket, KEY: KEY, "sent": micros, "id": "message_id", "grp": group}
+    versions = clean_all(feed).select(
+        *(F.coalesce(value, F.lit(-(2**63))).alias(name) for name, value in fields.items())
+    )
+    moves = versions.groupBy("bucket").applyInPandasWithState(
+        _follow_panels, "grp long, n long", "versions binary", "update", "NoTimeout"
     )
     codes = ["int(nullif(grp DIV 3, 2)) AS gender", "int(nullif(grp % 3, 2)) AS label"]
     key = ["gender", "label"]
@@ -96,16 +105,20 @@ def patients_by_gender_and_class(feed: DataFrame, folder: str) -> StreamJob:
     )
 
 
-def _follow_panel(
+def _follow_panels(
     key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Keep a panel's latest version, and yield the changes to the counts if it changes group."""
-    before = [list(state.get)] if state.exists else []
-    latest = max(before + [max(chunk.to_numpy()[:, 1:].tolist()) for chunk in chunks])
-    state.update(tuple(latest))
-    if not before or before[0][-1] != latest[-1]:
-        changes = [(latest[-1], 1), *((old[-1], -1) for old in before)]
-        yield pd.DataFrame(np.array(changes), columns=_CHANGE)
+    """Keep the latest version of each panel in a bucket, and yield the changes to the counts."""
+    # The columns are the panel, the time sent, the message and the group.
+    before = latest = np.frombuffer(state.get[0] if state.exists else b"", "<i8").reshape(-1, 4)
+    for chunk in chunks:
+        versions = np.concatenate([latest, chunk.to_numpy("<i8")[:, 1:]])
+        versions = versions[np.lexsort(versions.T[::-1])]
+        latest = versions[np.append(versions[1:, 0] != versions[:-1, 0], True)]
+    state.update((latest.tobytes(),))
+    joined, left = (np.bincount(each[:, -1], minlength=_N_GROUPS) for each in (latest, before))
+    if len(groups := np.flatnonzero(joined - left)):
+        yield pd.DataFrame(np.column_stack([groups, (joined - left)[groups]]), columns=_CHANGE)
 
 
 def _upserting(

@@ -146,3 +146,17 @@ def test_a_batch_leaves_no_checkpoints_and_a_storm_of_copies_no_trace(spark, awk
     cleaned = panels.cleaned_messages(feed, str(tmp_path / "job")).catch_up()
     assert set(shared.glob("rdd-*")) <= before
     assert_same_rows(cleaned, run_sql(streams_sql.STREAM_CLEAN_PANELS, awkward))
+
+
+def test_panels_share_rows_of_state_and_are_still_told_apart(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr(monitors, "STATE_BUCKETS", 3, raising=False)
+    rows, inbox = pq.read_table(Path(awkward) / "panel_feed.parquet"), tmp_path / "inbox"
+    inbox.mkdir()
+    for piece in range(2):
+        pq.write_table(rows.take(list(range(piece, len(rows), 2))), inbox / f"{piece}.parquet")
+    feed = read_stream(spark, str(inbox), FEED_SCHEMA, files_per_batch=1)
+    counting = monitors.patients_by_gender_and_class(feed, str(tmp_path / "job"))
+    query = counting.start(availableNow=True)
+    query.awaitTermination()
+    assert [batch.stateOperators[0].numRowsUpdated for batch in query.recentProgress] == [3, 3]
+    assert_same_rows(counting.result(), run_sql(streams_sql.STREAM_GENDER_BY_CLASS, awkward))
