@@ -1,9 +1,11 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql.types import StructType
 
 from panelwise.operators import boxes, donor_cells, lookup, neighbours
 from panelwise.operators.imputation import Imputer, column_roles
@@ -171,3 +173,18 @@ def test_a_lasting_index_reads_only_the_cells_that_a_search_visits(spark, monkey
     (visited,) = set(re.findall(r"_cell#\d+L (?:IN \(|= )([-\d,]+)", plan_of(filled)))
     assert len(visited.split(",")) <= 3
     assert filled.collect() == [(-1, 2_000, pytest.approx(20))]
+
+
+def test_a_busy_cell_is_served_whole_in_steps_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(donor_cells, "STEP_ROWS", 300, raising=False)
+    visits = spark.range(20_000).selectExpr("id", "IF(id < 100, id % 4, 0) AS _cell")
+    residents = spark.range(36_000).selectExpr("id AS donor_id", "id % 3 AS _cell")
+
+    def work(arrived: pa.Table, present: pa.Table) -> pa.Table:
+        sizes = {"n_arrived": len(arrived), "n_present": len(present)}
+        return pa.table({"id": arrived["id"]} | {k: [n] * len(arrived) for k, n in sizes.items()})
+
+    schema = StructType.fromDDL("id long, n_arrived long, n_present long")
+    met = donor_cells.meet(visits, residents, work, schema).toPandas()
+    assert sorted(met.id) == [n for n in range(20_000) if n >= 100 or n % 4 < 3]
+    assert met.n_arrived.max() == 300 and set(met.n_present) == {12_000}
