@@ -188,3 +188,32 @@ def test_a_busy_cell_is_served_whole_in_steps_of_bounded_size(spark, monkeypatch
     met = donor_cells.meet(visits, residents, work, schema).toPandas()
     assert sorted(met.id) == [n for n in range(20_000) if n >= 100 or n % 4 < 3]
     assert met.n_arrived.max() == 300 and set(met.n_present) == {12_000}
+
+
+@pytest.mark.parametrize("reach", [neighbours.EXACT, neighbours.APPROXIMATE])
+def test_few_pairs_are_measured_one_by_one(monkeypatch, reach):
+    points = np.random.default_rng(0).normal(size=(3_000, 8))
+    points[:, : boxes.LABELS] = 1
+    nearness, n_measured = boxes._nearness, []
+
+    def measure_and_count(*arguments) -> np.ndarray:
+        found = nearness(*arguments)
+        n_measured.append(found.size)
+        return found
+
+    monkeypatch.setattr(boxes, "_nearness", measure_and_count)
+    wanted, no_radius = np.zeros(200, int), np.full(200, np.inf)
+    found, _ = boxes.nearest_in_block(points[:200], wanted, no_radius, points, 5, True, reach)
+    assert found[:, 0].tolist() == list(range(200)) and sum(n_measured) < 200 * 30
+
+
+@pytest.mark.parametrize(("offset", "step"), [(1e9, 1e-3), (1e150, 1e145), (0, 1e-5)])
+def test_sifting_loses_no_neighbour_among_huge_or_tied_values(offset, step):
+    points = offset + step * np.random.default_rng(0).integers(30, size=(700, 5))
+    points[:, : boxes.LABELS] = 1
+    wanted, no_radius = np.zeros(50, int), np.full(50, np.inf)
+    found, _ = boxes.nearest_in_block(points[:50], wanted, no_radius, points, 5, True, 1.0)
+    for query, rows in zip(points, found, strict=False):
+        nearness = nearness_to_all(query[2:], points[:, 2:])
+        nearness = np.where(nearness < 2.0**53, nearness.round(8), nearness)
+        assert rows.tolist() == np.argsort(nearness, kind="stable")[:5].tolist()
