@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from panelwise.operators import boxes, donor_cells, lookup, neighbours
 from panelwise.operators.imputation import Imputer, column_roles
+from panelwise.operators.space import Space
 from panelwise.queries import (
     features,
     features_sql,
@@ -217,3 +218,18 @@ def test_sifting_loses_no_neighbour_among_huge_or_tied_values(offset, step):
         nearness = nearness_to_all(query[2:], points[:, 2:])
         nearness = np.where(nearness < 2.0**53, nearness.round(8), nearness)
         assert rows.tolist() == np.argsort(nearness, kind="stable")[:5].tolist()
+
+
+def test_only_points_with_spare_copies_are_sorted_to_drop_them(spark, monkeypatch):
+    monkeypatch.setattr(donor_cells, "CELL_ROWS", 300)
+    drop_copies, n_sorted = neighbours.NeighbourIndex._without_spare_copies, []
+
+    def count_and_drop(index, placed):
+        n_sorted.append(placed.count())
+        return drop_copies(index, placed)
+
+    monkeypatch.setattr(neighbours.NeighbourIndex, "_without_spare_copies", count_and_drop)
+    donors = spark.range(1_000).selectExpr("id", "double(least(id, 900)) AS a")
+    index = neighbours.NeighbourIndex(donors, "id", Space(["a"], averaged=True))
+    assert sorted(row.donor_id for row in index._donors.collect()) == list(range(905))
+    assert n_sorted == [100]
