@@ -1 +1 @@
-"""Boosted-tree classifiers on MLlib: fitting, scoring and parameter search."""
+"""Boosted-tree classifiers: fitting, scoring and parameter search."""
