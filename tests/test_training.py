@@ -63,3 +63,25 @@ def test_fits_side_by_side_share_their_jobs_and_change_no_result(spark, monkeypa
 def test_a_sample_heavier_than_expected_keeps_the_edges_of_its_upper_tail():
     edges = histograms.bin_edges(np.arange(1.0, 661), np.ones(660), expected=640, n_bins=64)
     assert edges.tolist() == [10 * n + 0.5 for n in range(1, 66)]
+
+
+@pytest.mark.parametrize("n_rows", [0, 40, 5_000])
+def test_rows_are_counted_and_summed_alike_singly_and_in_pairs_of_features(n_rows):
+    draw = np.random.default_rng(0)
+    bins, values = draw.integers(8, size=(5, n_rows), dtype=np.uint8), draw.normal(size=n_rows)
+    is_in_bin = bins[:, None] == np.arange(8)[:, None]
+    counts, sums = histograms._count_and_sum(bins, values, 8)
+    assert np.array_equal(counts, is_in_bin.sum(axis=2))
+    assert np.allclose(sums, is_in_bin @ values, rtol=0, atol=1e-10)
+
+
+def test_no_level_of_a_tree_has_to_decompress_the_cached_blocks(spark, monkeypatch):
+    add_up, is_plain = training._Passes._sum, []
+
+    def note_and_add_up(passes, asked):
+        is_plain.append(passes._blocks.getStorageLevel().deserialized)
+        return add_up(passes, asked)
+
+    monkeypatch.setattr(training._Passes, "_sum", note_and_add_up)
+    BoostedTrees.fit(Examples.of(noisy_rows(spark, 500), Balancing()), Settings(trees=6, depth=1))
+    assert is_plain == [True] * 6
