@@ -1,16 +1,18 @@
 import math
+import re
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from panelwise.operators import lookup
 from panelwise.operators.balancing import ClassSizes, oversample, synthetic_rows
 from panelwise.operators.splitting import with_holdout_side, with_ordered_fold, with_stratified_fold
 from panelwise.queries import features_sql, sampling, sampling_sql
 from panelwise.queries.inputs import labelled
 from panelwise.schema import FEATURES, INPUTS
-from tests.support import assert_same_rows, column, run_sql
+from tests.support import assert_same_rows, column, plan_of, run_sql
 
 
 def cohort(spark, n_neg: int, n_pos: int):
@@ -125,3 +127,12 @@ def test_approximate_synthetic_patients_use_near_neighbours(spark, request, tabl
         squared = ((minority - minority.loc[row.base_id]) ** 2).sum(axis=1)
         ranks.append((squared < squared[row.neighbour_id]).sum())
     assert np.mean(np.array(ranks) <= 25) >= 0.95
+
+
+@pytest.mark.parametrize(("n_pos", "side"), [(60, "Left"), (2, "Right")])
+def test_the_smaller_of_draws_and_neighbours_is_broadcast(spark, monkeypatch, n_pos, side):
+    rows = cohort(spark, 140, n_pos)
+    synthetic = synthetic_rows(rows, ["tb"])
+    assert re.findall(r"BroadcastHashJoin \[base_no.*Build(\w+)", plan_of(synthetic)) == [side]
+    monkeypatch.setattr(lookup, "BROADCAST_NUMBERS", 0)
+    assert_same_rows(synthetic, synthetic_rows(rows, ["tb"]))
