@@ -233,3 +233,22 @@ def test_only_points_with_spare_copies_are_sorted_to_drop_them(spark, monkeypatc
     index = neighbours.NeighbourIndex(donors, "id", Space(["a"], averaged=True))
     assert sorted(row.donor_id for row in index._donors.collect()) == list(range(905))
     assert n_sorted == [100]
+
+
+def test_queries_that_reach_every_region_are_sent_on_whole_in_bounded_pieces():
+    space, n_queries, n_regions = Space(["a"], averaged=True), 2_000, 256
+    points = np.column_stack([np.ones((n_regions, boxes.LABELS)), np.arange(n_regions)])
+    cuts = boxes.Cuts.through(points, leaf_rows=1)
+    leaves = cuts.leaf_of(points)
+    regions = boxes.Boxes.from_leaves(cuts, *boxes._leaf_extents(points, leaves), averaged=True)
+    first = dict(zip(space.axes, points[0], strict=True)) | {"_view": 0, "_cell": leaves[0]}
+    asking = first | {"_wanted": boxes.LABELS, "_radius": np.inf}
+    visits = pa.Table.from_pylist([asking | {"query": n} for n in range(n_queries)])
+    task = neighbours._Task(space, 5, neighbours.EXACT, whole_donors=False, regions=regions)
+    pieces = list(task(visits, pa.Table.from_pylist([first | {"donor_id": 7}])))
+    assert max(map(len, pieces)) < 10_000
+    rows = pa.concat_tables(pieces).to_pandas()
+    assert sorted(rows["query"][rows.donor_id == 7]) == list(range(n_queries))
+    onward = rows[rows.donor_id.isna()]
+    assert not onward.duplicated(["query", "_cell"]).any()
+    assert onward["_cell"].value_counts().to_dict() == dict.fromkeys(leaves[1:], n_queries)
