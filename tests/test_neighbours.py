@@ -252,3 +252,15 @@ def test_queries_that_reach_every_region_are_sent_on_whole_in_bounded_pieces():
     onward = rows[rows.donor_id.isna()]
     assert not onward.duplicated(["query", "_cell"]).any()
     assert onward["_cell"].value_counts().to_dict() == dict.fromkeys(leaves[1:], n_queries)
+
+
+@pytest.mark.parametrize("averaged", [False, True])
+def test_axes_without_gaps_are_sifted_in_one_term_each(averaged):
+    points = np.random.default_rng(0).normal(size=(2_000, 14)).round(1)
+    points[:, : boxes.LABELS], points[::7, -1] = 1, np.nan
+    wanted, no_radius = np.zeros(40, int), np.full(40, np.inf)
+    assert boxes._Sieve(points[:40], wanted, points, averaged)._asking.shape == (40, 11 + 2 + 3)
+    found, _ = boxes.nearest_in_block(points[:40], wanted, no_radius, points, 5, averaged, 1.0)
+    for query, rows in zip(points, found, strict=False):
+        nearness = nearness_to_all(query[2:], points[:, 2:], averaged).round(8)
+        assert rows.tolist() == np.argsort(nearness, kind="stable")[:5].tolist()
