@@ -85,3 +85,14 @@ def test_no_level_of_a_tree_has_to_decompress_the_cached_blocks(spark, monkeypat
     monkeypatch.setattr(training._Passes, "_sum", note_and_add_up)
     BoostedTrees.fit(Examples.of(noisy_rows(spark, 500), Balancing()), Settings(trees=6, depth=1))
     assert is_plain == [True] * 6
+
+
+def test_the_draws_for_many_trees_are_not_generated_as_one_long_method(spark, capsys):
+    rows = spark.range(200).selectExpr("id % 2 AS label")
+    drawn = rows.select(training._rows_offered(100, 0.7, 42).alias("words"))
+    drawn.explain()
+    (step,) = (line for line in capsys.readouterr().out.splitlines() if "rand(43)" in line)
+    assert step.startswith("Project")
+    expected = rows.selectExpr(*(f"rand({43 + n}) < 0.7D" for n in range(100))).collect()
+    bits = [tuple(row.words[n // 16] >> n % 16 & 1 for n in range(100)) for row in drawn.collect()]
+    assert bits == expected
