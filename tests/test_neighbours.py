@@ -264,3 +264,17 @@ def test_axes_without_gaps_are_sifted_in_one_term_each(averaged):
     for query, rows in zip(points, found, strict=False):
         nearness = nearness_to_all(query[2:], points[:, 2:], averaged).round(8)
         assert rows.tolist() == np.argsort(nearness, kind="stable")[:5].tolist()
+
+
+def test_a_cell_with_a_whole_cores_share_of_the_visits_is_served_by_several_tasks(
+    spark, monkeypatch
+):
+    monkeypatch.setattr(donor_cells, "STEP_ROWS", 500)
+    cores = spark.sparkContext.defaultParallelism
+    visits = spark.range(4_000 * cores).selectExpr("id", f"id % {cores} AS _cell")
+    residents = spark.range(cores).selectExpr("id AS donor_id", "id AS _cell")
+    schema = StructType.fromDDL("id long, _cell long")
+    met = donor_cells.meet(visits, residents, lambda arrived, present: arrived, schema)
+    served = met.selectExpr("*", "spark_partition_id() AS task").toPandas()
+    assert sorted(served.id) == list(range(4_000 * cores))
+    assert served.groupby(["_cell", "task"]).size().max() < 1_500
