@@ -278,3 +278,20 @@ def test_a_cell_with_a_whole_cores_share_of_the_visits_is_served_by_several_task
     served = met.selectExpr("*", "spark_partition_id() AS task").toPandas()
     assert sorted(served.id) == list(range(4_000 * cores))
     assert served.groupby(["_cell", "task"]).size().max() < 1_500
+
+
+def test_sibling_boxes_are_measured_against_one_copy_of_their_visitors(monkeypatch):
+    points = np.random.default_rng(0).normal(size=(3_000, 6))
+    points[:, : boxes.LABELS] = 1
+    bound, measured = boxes.Boxes.bound, []
+
+    def note_and_bound(tree, node, visitors, wanted) -> np.ndarray:
+        if np.isscalar(node) and node:
+            measured.append(visitors)
+        return bound(tree, node, visitors, wanted)
+
+    monkeypatch.setattr(boxes.Boxes, "bound", note_and_bound)
+    asked = points[:500], np.zeros(500, int), np.full(500, np.inf)
+    found, _ = boxes.nearest_in_block(*asked, points, 5, False, neighbours.APPROXIMATE)
+    assert found[:, 0].tolist() == list(range(500))
+    assert 2 * len({visitors.ctypes.data for visitors in measured}) == len(measured) > 0
