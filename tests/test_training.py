@@ -96,3 +96,15 @@ def test_the_draws_for_many_trees_are_not_generated_as_one_long_method(spark, ca
     expected = rows.selectExpr(*(f"rand({43 + n}) < 0.7D" for n in range(100))).collect()
     bits = [tuple(row.words[n // 16] >> n % 16 & 1 for n in range(100)) for row in drawn.collect()]
     assert bits == expected
+
+
+def test_a_fit_reads_its_stored_features_without_converting_them(spark, monkeypatch):
+    edges, kinds = training._edges, []
+
+    def note_and_find_edges(examples, *arguments):
+        kinds.append(dict(examples.dtypes)["features"])
+        return edges(examples, *arguments)
+
+    monkeypatch.setattr(training, "_edges", note_and_find_edges)
+    BoostedTrees.fit(Examples.of(noisy_rows(spark, 500), Balancing()), Settings(trees=1, depth=1))
+    assert kinds == ["array<double>"]
