@@ -1,5 +1,6 @@
 """Boosting in shared passes, on rows that are made up for the test."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -108,3 +109,17 @@ def test_a_fit_reads_its_stored_features_without_converting_them(spark, monkeypa
     monkeypatch.setattr(training, "_edges", note_and_find_edges)
     BoostedTrees.fit(Examples.of(noisy_rows(spark, 500), Balancing()), Settings(trees=1, depth=1))
     assert kinds == ["array<double>"]
+
+
+def test_summing_a_block_makes_few_copies_of_its_rows_and_leaves_it_unchanged():
+    draw, n_rows, unit = np.random.default_rng(0), 400_000, 2.0**-30
+    bins, margin = draw.integers(64, size=(5, n_rows), dtype=np.uint8), draw.normal(size=n_rows)
+    block = {"sign": 1.0, "weight": 1.0, "bins": bins, "n_bins": 64, "offered": []}
+    block |= {"margin": margin.copy(), "n_trees": 1}
+    tracemalloc.start()
+    (sums,) = histograms._histograms(block, [], 1, [], [0], unit)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 24 * n_rows and np.array_equal(block["margin"], margin)
+    expected = [np.bincount(each, 4 / (1 + np.exp(2 * margin))) for each in bins]
+    assert np.allclose(sums[histograms.RESIDUALS] * unit, expected, rtol=1e-12)
