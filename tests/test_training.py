@@ -123,3 +123,18 @@ def test_summing_a_block_makes_few_copies_of_its_rows_and_leaves_it_unchanged():
     assert peak < 24 * n_rows and np.array_equal(block["margin"], margin)
     expected = [np.bincount(each, 4 / (1 + np.exp(2 * margin))) for each in bins]
     assert np.allclose(sums[histograms.RESIDUALS] * unit, expected, rtol=1e-12)
+
+
+def test_the_tasks_of_a_level_fill_whole_waves_of_cores(spark, monkeypatch):
+    cores, add_up, n_tasks = spark.sparkContext.defaultParallelism, training._Passes._sum, []
+
+    def note_and_add_up(passes, asked):
+        n_tasks.append(passes._blocks.getNumPartitions())
+        return add_up(passes, asked)
+
+    monkeypatch.setattr(training._Passes, "_sum", note_and_add_up)
+    monkeypatch.setattr(training, "MIN_TASK_ROWS", 10)
+    monkeypatch.setattr(training, "MAX_TASK_ROWS", 100)
+    examples = Examples.of(noisy_rows(spark, 100 * cores + 1), Balancing())
+    BoostedTrees.fit(examples, Settings(trees=1, depth=1))
+    assert n_tasks == [2 * cores]
