@@ -138,3 +138,16 @@ def test_the_tasks_of_a_level_fill_whole_waves_of_cores(spark, monkeypatch):
     examples = Examples.of(noisy_rows(spark, 100 * cores + 1), Balancing())
     BoostedTrees.fit(examples, Settings(trees=1, depth=1))
     assert n_tasks == [2 * cores]
+
+
+def test_one_python_worker_unpacks_and_deals_the_blocks_of_a_new_fit(spark, monkeypatch):
+    deal, lineages = training._Passes._dealt, []
+
+    def deal_and_note(passes, fits):
+        blocks = deal(passes, fits)
+        lineages.append(blocks.toDebugString().decode())
+        return blocks
+
+    monkeypatch.setattr(training._Passes, "_dealt", deal_and_note)
+    BoostedTrees.fit(Examples.of(noisy_rows(spark, 500), Balancing()), Settings(trees=1, depth=1))
+    assert [each.partition("ShuffledRDD")[2].count("PythonRDD") for each in lineages] == [1]
