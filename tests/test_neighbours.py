@@ -295,3 +295,13 @@ def test_sibling_boxes_are_measured_against_one_copy_of_their_visitors(monkeypat
     found, _ = boxes.nearest_in_block(*asked, points, 5, False, neighbours.APPROXIMATE)
     assert found[:, 0].tolist() == list(range(500))
     assert 2 * len({visitors.ctypes.data for visitors in measured}) == len(measured) > 0
+
+
+def test_copies_at_most_double_the_donors_of_a_cell(spark, monkeypatch):
+    monkeypatch.setattr(donor_cells, "CELL_ROWS", 300)
+    donors = spark.range(9_600).selectExpr("id", "double(id % 1200) AS a")
+    index = neighbours.NeighbourIndex(donors, "id", Space(["a"], averaged=True))
+    sizes = index._donors.groupBy("_cell").count().toPandas()["count"]
+    assert sizes.sum() == 5 * 1_200 and sizes.max() <= 600
+    found = index.search(donors.where("id = 9599"), ["id"]).orderBy("place").collect()
+    assert [row.donor_id for row in found] == [1_199 + 1_200 * n for n in range(5)]
