@@ -305,3 +305,18 @@ def test_copies_at_most_double_the_donors_of_a_cell(spark, monkeypatch):
     assert sizes.sum() == 5 * 1_200 and sizes.max() <= 600
     found = index.search(donors.where("id = 9599"), ["id"]).orderBy("place").collect()
     assert [row.donor_id for row in found] == [1_199 + 1_200 * n for n in range(5)]
+
+
+def test_queries_that_bring_a_radius_open_only_the_leaves_within_it(monkeypatch):
+    donors = np.column_stack([np.ones((4_000, boxes.LABELS)), np.arange(4_000)])
+    queries = np.column_stack([np.ones((3, boxes.LABELS)), [-50, 9_000, 0]])
+    pairs, n_sifted = boxes._Sieve.pairs, []
+
+    def count_and_sift(sieve, visitors, *arguments):
+        n_sifted.append(len(visitors))
+        return pairs(sieve, visitors, *arguments)
+
+    monkeypatch.setattr(boxes._Sieve, "pairs", count_and_sift)
+    asked = queries, np.zeros(3, int), np.full(3, 4.0)
+    found, _ = boxes.nearest_in_block(*asked, donors, 5, False, neighbours.EXACT)
+    assert found.tolist() == [[-1] * 5, [-1] * 5, [0, 1, 2, -1, -1]] and n_sifted == [1]
