@@ -1,4 +1,5 @@
 import re
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -320,3 +321,11 @@ def test_queries_that_bring_a_radius_open_only_the_leaves_within_it(monkeypatch)
     asked = queries, np.zeros(3, int), np.full(3, 4.0)
     found, _ = boxes.nearest_in_block(*asked, donors, 5, False, neighbours.EXACT)
     assert found.tolist() == [[-1] * 5, [-1] * 5, [0, 1, 2, -1, -1]] and n_sifted == [1]
+
+
+def test_freed_memory_is_given_back_before_each_cell(monkeypatch):
+    rows = pa.record_batch({"_cell": [0, 0, 1, 1, 2, 2], "_is_visit": [False, True] * 3})
+    pool = Mock()
+    monkeypatch.setattr(pa, "default_memory_pool", lambda: pool)
+    meetings = donor_cells._meetings(iter([rows]), step_rows=10)
+    assert [pool.release_unused.call_count for _ in meetings] == [1, 2, 3]
