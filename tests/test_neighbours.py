@@ -1,4 +1,5 @@
 import re
+import tracemalloc
 from unittest.mock import Mock
 
 import numpy as np
@@ -329,3 +330,16 @@ def test_freed_memory_is_given_back_before_each_cell(monkeypatch):
     monkeypatch.setattr(pa, "default_memory_pool", lambda: pool)
     meetings = donor_cells._meetings(iter([rows]), step_rows=10)
     assert [pool.release_unused.call_count for _ in meetings] == [1, 2, 3]
+
+
+def test_an_exact_search_makes_no_whole_copy_of_a_cells_donors():
+    donors = np.random.default_rng(0).normal(size=(100_000, 14))
+    donors[:, : boxes.LABELS] = 1
+    asked = donors[:3], np.zeros(3, int), np.full(3, np.inf)
+    tracemalloc.start()
+    found, _ = boxes.nearest_in_block(*asked, donors, 5, False, neighbours.EXACT)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < donors.nbytes
+    for query, rows in zip(donors, found, strict=False):
+        assert rows.tolist() == np.argsort(nearness_to_all(query, donors, False))[:5].tolist()
