@@ -1,5 +1,6 @@
 """Boosting in shared passes, on rows that are made up for the test."""
 
+import pickle
 import tracemalloc
 from dataclasses import replace
 
@@ -151,3 +152,14 @@ def test_one_python_worker_unpacks_and_deals_the_blocks_of_a_new_fit(spark, monk
     monkeypatch.setattr(training._Passes, "_dealt", deal_and_note)
     BoostedTrees.fit(Examples.of(noisy_rows(spark, 500), Balancing()), Settings(trees=1, depth=1))
     assert [each.partition("ShuffledRDD")[2].count("PythonRDD") for each in lineages] == [1]
+
+
+def test_a_stored_block_sheds_the_draws_of_finished_trees_and_keeps_the_others():
+    draw, n_rows = np.random.default_rng(0), 10_000
+    block = {"sign": 1.0, "weight": 1.0, "n_bins": 8, "margin": np.zeros(n_rows), "n_trees": 35}
+    block["bins"] = draw.integers(8, size=(2, n_rows), dtype=np.uint8)
+    block["offered"] = draw.integers(2**16, size=(4, n_rows), dtype=np.uint16)
+    _, stored = training._catch_up({0: ([], 35)}, (0, block))
+    assert len(pickle.dumps(stored)) < len(pickle.dumps(block)) - 3 * n_rows
+    asked = [], 35, [], [0], 2.0**-30
+    assert np.array_equal(*(histograms._histograms(each, *asked) for each in (block, stored)))
