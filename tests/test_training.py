@@ -163,3 +163,18 @@ def test_a_stored_block_sheds_the_draws_of_finished_trees_and_keeps_the_others()
     assert len(pickle.dumps(stored)) < len(pickle.dumps(block)) - 3 * n_rows
     asked = [], 35, [], [0], 2.0**-30
     assert np.array_equal(*(histograms._histograms(each, *asked) for each in (block, stored)))
+
+
+def test_fits_on_the_same_examples_find_their_edges_once_per_seed(spark, monkeypatch):
+    examples, edges, seeds = Examples.of(noisy_rows(spark, 500), Balancing()), training._edges, []
+
+    def note_and_find_edges(*arguments):
+        seeds.append(arguments[-1])
+        return edges(*arguments)
+
+    def fit(seed: int) -> BoostedTrees:
+        return BoostedTrees.fit(examples, Settings(trees=1, depth=1), seed)
+
+    monkeypatch.setattr(training, "_edges", note_and_find_edges)
+    list(map_concurrently(spark, fit, [1, 2, 1, 1], 4))
+    assert sorted(seeds) == [1, 2]
