@@ -178,3 +178,27 @@ def test_fits_on_the_same_examples_find_their_edges_once_per_seed(spark, monkeyp
     monkeypatch.setattr(training, "_edges", note_and_find_edges)
     list(map_concurrently(spark, fit, [1, 2, 1, 1], 4))
     assert sorted(seeds) == [1, 2]
+
+
+def test_a_level_of_a_deep_tree_walks_at_most_one_finished_tree(spark, monkeypatch):
+    add_up, n_walked = training._Passes._sum, []
+
+    def note_and_add_up(passes, asked):
+        n_walked.extend(len(latest) for latest, *_ in asked.values())
+        return add_up(passes, asked)
+
+    monkeypatch.setattr(training._Passes, "_sum", note_and_add_up)
+    BoostedTrees.fit(Examples.of(noisy_rows(spark, 500), Balancing()), Settings(trees=4, depth=6))
+    assert max(n_walked) == 1
+
+
+@pytest.mark.parametrize("n_splits", [0, 1, 9, 127, 300])
+def test_rows_reach_the_leaves_that_a_walk_from_the_root_finds(n_splits):
+    draw, leaves, splits = np.random.default_rng(0), [0], []
+    bins, expected = draw.integers(8, size=(6, 2_000), dtype=np.uint8), np.zeros(2_000, int)
+    for left in range(1, 2 * n_splits, 2):
+        place, feature, last = draw.integers([len(leaves), 6, 7]).tolist()
+        splits.append((parent := leaves.pop(place), feature, last, left))
+        leaves += [left, left + 1]
+        expected = np.where(expected == parent, left + (bins[feature] > last), expected)
+    assert np.array_equal(histograms._node_of(bins, splits), expected)
