@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql.types import StructType
 
-from panelwise.operators import boxes, donor_cells, lookup, neighbours
+from panelwise.operators import balancing, boxes, donor_cells, lookup, neighbours
 from panelwise.operators.imputation import Imputer, column_roles
 from panelwise.operators.space import Space
 from panelwise.queries import (
@@ -343,3 +343,17 @@ def test_an_exact_search_makes_no_whole_copy_of_a_cells_donors():
     assert peak < donors.nbytes
     for query, rows in zip(donors, found, strict=False):
         assert rows.tolist() == np.argsort(nearness_to_all(query, donors, False))[:5].tolist()
+
+
+def test_minority_neighbours_are_found_without_returning_their_features(spark, monkeypatch):
+    returned = []
+
+    def note_and_meet(visits, residents, work, schema):
+        returned.extend(schema.names)
+        return donor_cells.meet(visits, residents, work, schema)
+
+    monkeypatch.setattr(neighbours, "meet", note_and_meet)
+    rows = spark.range(9).selectExpr("id AS panel_id", "pow(id, 2) AS a", "int(id < 3) AS label")
+    found = balancing.minority_neighbours(rows, ["a"], k=1).collect()
+    assert sorted(found) == [(0, 1, 1, 1), (1, 1, 0, 1), (2, 1, 1, 3)]
+    assert "donor_id" in returned and "donor_values" not in returned
