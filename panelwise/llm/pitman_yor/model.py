Count n-grams without sending keys that can be derived

Symptom: language_model_scores (op1) shuffles eleven times its input; a quarter of that is the first count of n-grams.
Evidence: On 0.51 GB the counting stage wrote 1,418 of 5,732 MB. Each word pair carried three hashes, though its key follows from the other two.
Fix: Send only prefix and suffix, in order of prefix, and let the receiving shard work out the key.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 741 -> 792 s, shuffle 6.53 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 5.62 -> 5.54 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 7301 -> 7586 s, shuffle 65.53 -> 40.67 GB, spill 0.00 -> 0.00 GB, read 52.01 -> 50.72 GB, longest task 37 -> 40 s, peak JVM execution memory of a task 235 -> 204 MB; with hot keys, at 0.6 GB of input CPU 348 -> 376 s, shuffle 1.86 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 1.69 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -22,7 +22,7 @@ from panelwise.llm.frames import spread, text_batches, text_bytes
 from panelwise.llm.pitman_yor import parcels, seating
 from panelwise.llm.pitman_yor.ngrams import Block
 from panelwise.llm.pitman_yor.parcels import NO_KEYS, PARCEL_FIELDS, PARQUET_OPTIONS, Parcel
-from panelwise.llm.pitman_yor.seating import COUNTS, SEATED, SINGLES, Inbox, Settings
+from panelwise.llm.pitman_yor.seating import SEATED, SINGLES, Inbox, Settings
 from panelwise.llm.twins import scatter_twins
 from panelwise.sources.storage import Workspace, materialise, staged
 
@@ -152,12 +152,8 @@ def _count_ngrams(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in text_batches(batch.column(0)):
-            for level in Block(texts).levels(order, n_shards):
-                keys, tokens, counts = level.distinct()
-                traits = level.is_longest, level.prefixes, level.suffixes
-                values = [counts, *(trait[tokens] for trait in traits)]
-                sent = parcels.address(level.length, COUNTS, 0, keys, values, n_shards)
-                yield from parcels.to_table(sent).to_batches()
+            sent = seating.count_block(Block(texts), order, n_shards)
+            yield from parcels.to_table(sent).to_batches()
 
 
 def _pieces(rows: pa.Table) -> Iterator[Block]:

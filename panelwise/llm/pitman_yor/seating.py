@@ -13,11 +13,12 @@ An n-gram that occurs once has one customer at one table, and takes no part afte
 """
 
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
-from panelwise.llm.arrays import distinct_hashes
+from panelwise.llm.arrays import distinct_hashes, order_of_hashes
+from panelwise.llm.pitman_yor.ngrams import Block, combine_keys
 from panelwise.llm.pitman_yor.parcels import NO_KEYS, Parcel, address, find, joined_values
 
 # Kinds of parcels.
@@ -66,14 +67,34 @@ class Settings:
         return self.sampled_steps(0).stop
 
 
+def count_block(block: Block, order: int, n_shards: int) -> Iterator[Parcel]:
+    """Send the counts of a block's distinct n-grams to their shards.
+
+    The key of an n-gram of several tokens follows from its prefix and suffix, so it is not sent.
+    The prefixes take its place, where their ascending order makes them small.
+    """
+    for level in block.levels(order, n_shards):
+        keys, *values = level.distinct()
+        for parcel in address(level.length, COUNTS, 0, keys, values, n_shards):
+            tokens, counts = parcel.values
+            if level.length > 1:
+                by_prefix = order_of_hashes(level.prefixes[tokens])
+                tokens, counts = tokens[by_prefix], counts[by_prefix]
+                parcel = replace(parcel, keys=level.prefixes[tokens])
+            yield replace(parcel, values=[counts, level.is_longest[tokens], level.suffixes[tokens]])
+
+
 def open_shard(inbox: Inbox, n_shards: int) -> Iterator[Parcel]:
     """Add up a shard's counts, set its singles aside and seat every dish at one table."""
     length, shard = inbox[COUNTS][0].length, inbox[COUNTS][0].shard
     all_keys = np.concatenate([parcel.keys for parcel in inbox[COUNTS]])
+    counts, is_longest, suffixes = joined_values(inbox[COUNTS])
+    prefixes = np.zeros_like(suffixes)
+    if length > 1:
+        prefixes, all_keys = all_keys, combine_keys(all_keys, suffixes, n_shards)
     firsts, codes = distinct_hashes(all_keys)
-    keys, (counts, *traits) = all_keys[firsts], joined_values(inbox[COUNTS])
-    counts = _sum_by(codes, counts, len(keys))
-    is_longest, prefixes, suffixes = (each[firsts] for each in traits)
+    keys, counts = all_keys[firsts], _sum_by(codes, counts, len(firsts))
+    is_longest, prefixes, suffixes = is_longest[firsts], prefixes[firsts], suffixes[firsts]
 
     once = counts == 1
     yield Parcel(length, shard, SINGLES, shard, keys[once])

@@ -182,3 +182,12 @@ def test_scoring_a_block_takes_a_few_numbers_per_token_and_pieces_change_no_scor
     finally:
         tracemalloc.stop()
     assert in_pieces.equals(whole) and peak < 32 * 200 * len(texts)
+
+
+def test_a_counted_word_pair_is_sent_without_a_key_of_its_own():
+    draw = random.Random(0)
+    texts = [" ".join(map(str, draw.choices(range(300), k=200))) for _ in range(500)]
+    n_pairs = len({ngram[-2:] for text in texts for ngram in ngrams_of(text)})
+    batch = pa.record_batch({"bytes": [text.encode() for text in texts]})
+    sent = model._count_ngrams(iter([batch]), order=2, n_shards=2)
+    assert sum(each.nbytes for each in sent) < 5 * n_pairs
