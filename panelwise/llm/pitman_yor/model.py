Keep the sampler's fixed state in place between its steps

Symptom: language_model_scores (op1) shuffled about 270 MB in each of ten sampler steps on 0.51 GB of text, half of all its shuffle.
Evidence: The steps wrote 2,737 MB. Each one moved every shard's unchanged n-grams to the same shard, repeated the keys in all reports, and sent draws that nobody read.
Fix: Partition and store what never changes once, with one partition per shard, and cogroup each step's messages with it. A step sends only sums, the draws in use and the samples so far.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 741 -> 792 s, shuffle 6.53 -> 3.73 GB, spill 0.00 -> 0.00 GB, read 5.62 -> 5.54 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 7301 -> 7586 s, shuffle 65.53 -> 40.67 GB, spill 0.00 -> 0.00 GB, read 52.01 -> 50.72 GB, longest task 37 -> 40 s, peak JVM execution memory of a task 235 -> 204 MB; with hot keys, at 0.6 GB of input CPU 348 -> 376 s, shuffle 1.86 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 1.69 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -22,7 +22,7 @@ from panelwise.llm.frames import spread, text_batches, text_bytes
 from panelwise.llm.pitman_yor import parcels, seating
 from panelwise.llm.pitman_yor.ngrams import Block
 from panelwise.llm.pitman_yor.parcels import NO_KEYS, PARCEL_FIELDS, PARQUET_OPTIONS, Parcel
-from panelwise.llm.pitman_yor.seating import SEATED, SINGLES, Inbox, Settings
+from panelwise.llm.pitman_yor.seating import CHAIN, REPORT, SEATED, SINGLES, Inbox, Settings
 from panelwise.llm.twins import scatter_twins
 from panelwise.sources.storage import Workspace, materialise, staged
 
@@ -30,9 +30,10 @@ from panelwise.sources.storage import Workspace, materialise, staged
 BYTES_PER_PART = 12 << 20
 # A block is worked through in pieces of this much text, since each token takes many numbers.
 BYTES_PER_PIECE = 1 << 19
-# The sampler's state is written to the shared folder after this many steps.
+# The sampler's messages are written to the shared folder after this many steps.
 STEPS_PER_TABLE = 2
 
+_ADDRESS = ("length", "shard")
 _QUESTION = "question"
 _ANSWER = "answer"
 _SCORES = "n_tokens long, n_known long, base_score double, score double, perplexity double"
@@ -61,19 +62,20 @@ class PitmanYorModel:
         with Workspace(docs.sparkSession, PARQUET_OPTIONS) as workspace:
             opened = _deliver(counts, partial(seating.open_shard, n_shards=n_shards))
             opened = workspace.store(opened)
-            words = opened.where("length = 1").where(F.col("kind").isin(SINGLES, seating.CHAIN))
+            words = opened.where("length = 1").where(F.col("kind").isin(SINGLES, CHAIN))
             n_words = words.agg(F.sum("n_keys")).first()[0] or 0
             reseat = partial(
                 seating.reseat_shard, settings=settings, n_shards=n_shards, n_words=n_words
             )
-            state = opened.where(~is_single)
+            chains = workspace.store_grouped(_settled(opened, settings.order), n_shards, _ADDRESS)
+            sent = opened.where(F.col("kind") == REPORT)
             for steps in batched(range(settings.n_steps), STEPS_PER_TABLE):
-                before = state
+                before = sent
                 for step in steps:
-                    state = _deliver(state, partial(reseat, step=step))
-                state = workspace.store(state)
+                    sent = _deliver_to(chains, sent, partial(reseat, step=step))
+                sent = workspace.store(sent)
                 workspace.release(before)
-            shards = materialise(state.union(opened.where(is_single)), PARQUET_OPTIONS)
+            shards = materialise(sent.union(opened.where(is_single)), PARQUET_OPTIONS)
         root = parcels.by_kind(shards.where("length = 0").toArrow())
         n_tokens = int(_ShardReader(root, settings).read(np.zeros(1, np.uint64))[0][0])
         return cls(shards, settings, n_shards, n_tokens, n_words)
@@ -144,7 +146,26 @@ def _deliver(sent: DataFrame, handle: Callable[[Inbox], Iterable[Parcel]]) -> Da
     def run(table: pa.Table) -> pa.Table:
         return parcels.to_table(handle(parcels.by_kind(table)))
 
-    return sent.groupBy("length", "shard").applyInArrow(run, PARCEL_FIELDS)
+    return sent.groupBy(*_ADDRESS).applyInArrow(run, PARCEL_FIELDS)
+
+
+def _deliver_to(
+    shards: DataFrame, sent: DataFrame, handle: Callable[[Inbox], Iterable[Parcel]]
+) -> DataFrame:
+    """`_deliver` to shards that are stored by address, and whose own parcels so stay in place."""
+
+    def run(own: pa.Table, arrived: pa.Table) -> pa.Table:
+        return parcels.to_table(handle(parcels.by_kind(own) | parcels.by_kind(arrived)))
+
+    both = shards.groupBy(*_ADDRESS).cogroup(sent.groupBy(*_ADDRESS))
+    return both.applyInArrow(run, PARCEL_FIELDS)
+
+
+def _settled(opened: DataFrame, order: int) -> DataFrame:
+    """What no step of the sampler changes. Nothing reports to the longest n-grams."""
+    fixed = opened.where(~F.col("kind").isin(SINGLES, REPORT))
+    is_longest = F.col("length") == order
+    return _deliver(fixed.where(~is_longest), seating.settle_shard).union(fixed.where(is_longest))
 
 
 def _count_ngrams(

@@ -9,7 +9,9 @@ dish's number of tables is independent of all other dishes. So in each step ever
 all its dishes at once, reports sums to the shards of their prefixes and suffixes, and replies to
 the reports that it got with new draws. A restaurant or word of any size costs one sum per shard.
 
-An n-gram that occurs once has one customer at one table, and takes no part after the first step.
+An n-gram that occurs once has one customer at one table, and takes no part in the steps. Neither
+a shard's other n-grams, its *chain*, nor those that it reports to ever change. So their keys are
+sent once, and a step sends only sums, draws and the samples so far.
 """
 
 from collections.abc import Iterator, Mapping
@@ -26,8 +28,11 @@ COUNTS = "counts"
 SINGLES = "singles"
 SINGLES_REPORT = "singles report"
 CHAIN = "chain"
+LINKS = "links"
+PLACES = "places"
 REPORT = "report"
 REPLY = "reply"
+SAMPLES = "samples"
 SEATED = "seated"
 
 # Up to this many customers, a dish's tables are drawn from their exact distribution.
@@ -99,32 +104,53 @@ def open_shard(inbox: Inbox, n_shards: int) -> Iterator[Parcel]:
     once = counts == 1
     yield Parcel(length, shard, SINGLES, shard, keys[once])
     links, ones = _Links.between(prefixes[once], suffixes[once]), counts[once]
-    yield from links.report(length, SINGLES_REPORT, shard, ones, ones, n_shards)
+    yield from links.send(length, SINGLES_REPORT, shard, links.sums(ones, ones), n_shards)
 
     links, counts = _Links.between(prefixes[~once], suffixes[~once]), counts[~once]
     own_customers, ones = counts * is_longest[~once], np.ones_like(counts)
     state = [counts, own_customers, np.zeros_like(counts), *links.arrays]
     yield Parcel(length, shard, CHAIN, shard, keys[~once], state)
-    yield from links.report(length, REPORT, shard, np.maximum(own_customers, 1), ones, n_shards)
+    yield from links.send(length, LINKS, shard, [], n_shards)
+    yield from links.report(length, shard, np.maximum(own_customers, 1), ones, n_shards)
+
+
+def settle_shard(inbox: Inbox) -> Iterator[Parcel]:
+    """Add the longer singles to a shard's chain, and find the places each sender reports to."""
+    (chain,) = inbox[CHAIN]
+    counts, customers, guests, *links = chain.values
+    places = [find(chain.keys, report.keys) for report in inbox[SINGLES_REPORT]]
+    from_singles, single_guests, _ = _add_reports(inbox[SINGLES_REPORT], places, len(chain.keys))
+    yield replace(chain, values=[counts, customers + from_singles, guests + single_guests, *links])
+    for linked in inbox[LINKS]:
+        yield replace(linked, kind=PLACES, keys=find(chain.keys, linked.keys).astype(np.uint64))
 
 
 def reseat_shard(
     inbox: Inbox, step: int, settings: Settings, n_shards: int, n_words: int
 ) -> Iterator[Parcel]:
-    """One step of one shard. It is a pure function of its inbox, so a retry gives the same.
+    """One step of one settled shard. It is a pure function of its inbox, so a retry gives the same.
 
     After the last step the shard yields its counts and then, for each sample, its dishes'
     customers and tables and its restaurants' customers and tables.
     """
     (chain,) = inbox[CHAIN]
     length, shard, keys, discount = chain.length, chain.shard, chain.keys, settings.discount
-    counts, fixed_customers, fixed_guests, linked, prefixes, suffixes, *samples = chain.values
-    links = _Links(linked, prefixes, suffixes)
+    counts, fixed_customers, fixed_guests, linked, prefixes, suffixes = chain.values
+    links, samples = _Links(linked, prefixes, suffixes), joined_values(inbox[SAMPLES])
     rng = np.random.default_rng([settings.seed, step, length, shard])
 
-    from_singles, single_guests, _ = _add_reports(keys, inbox[SINGLES_REPORT])
-    fixed_customers, fixed_guests = fixed_customers + from_singles, fixed_guests + single_guests
-    customers, guests, guest_tables = _add_reports(keys, inbox[REPORT])
+    def kept() -> Iterator[Parcel]:
+        if step == settings.n_steps - 1:
+            yield Parcel(length, shard, SEATED, shard, keys, [counts, *samples])
+        elif samples:
+            yield Parcel(length, shard, SAMPLES, shard, NO_KEYS, samples)
+
+    if step >= settings.sampled_steps(length).stop:
+        yield from kept()
+        return
+
+    places = [parcel.keys.astype(np.int64) for parcel in inbox[PLACES]]
+    customers, guests, guest_tables = _add_reports(inbox[REPORT], places, len(keys))
     customers = np.maximum(customers + fixed_customers, 1)
     guests, guest_tables = guests + fixed_guests, guest_tables + fixed_guests
 
@@ -132,29 +158,23 @@ def reseat_shard(
     if length == 0:
         probabilities += 1 / (n_words + 1)
     elif inbox[REPLY]:
-        openings, crowds, parents = joined_values(inbox[REPLY])
-        rates = openings[prefixes].astype(np.float64) * parents[suffixes]
+        parents, openings, *crowds = joined_values(inbox[REPLY])
+        restaurants, dishes = _ranks(prefixes), _ranks(suffixes)
+        rates = openings[restaurants].astype(np.float64) * parents[dishes]
         tables = sample_tables(customers, rates, discount, rng)
         if length < settings.order:
             masses = rng.gamma(customers - discount * tables + rates)
-            probabilities = masses / (float(settings.strength) + crowds[prefixes])
+            probabilities = masses / (float(settings.strength) + crowds[0][restaurants])
 
     if step in settings.sampled_steps(length):
         samples += [customers, tables, guests, guest_tables]
-    if step == settings.n_steps - 1:
-        yield Parcel(length, shard, SEATED, shard, keys, [counts, *samples])
-        return
-    state = [counts, fixed_customers, fixed_guests, *links.arrays, *samples]
-    yield Parcel(length, shard, CHAIN, shard, keys, state)
-    if step < settings.sampled_steps(length).stop:
-        yield from links.report(length, REPORT, shard, customers, tables, n_shards)
-    if inbox[REPORT]:
+    yield from kept()
+    yield from links.report(length, shard, customers, tables, n_shards)
+    if inbox[REPORT] and step + 1 < settings.sampled_steps(length + 1).stop:
         openings = discount * rng.gamma(settings.strength / discount + guest_tables)
-        draws = [np.append(each, 0) for each in (openings, guests, probabilities)]
-        for report in inbox[REPORT]:
-            places = find(keys, report.keys)
-            asked_for = [each[places] for each in draws]
-            yield Parcel(length + 1, report.sender, REPLY, shard, NO_KEYS, asked_for)
+        # The longest n-grams draw no probabilities, so they need no number of guests.
+        crowds = [guests] if length + 1 < settings.order else []
+        yield from _replies(inbox[REPORT], places, [probabilities, openings, *crowds])
 
 
 def sample_tables(
@@ -213,27 +233,48 @@ class _Links:
     def arrays(self) -> list[np.ndarray]:
         return [self.keys, self.prefixes, self.suffixes]
 
-    def report(
-        self,
-        length: int,
-        kind: str,
-        sender: int,
-        customers: np.ndarray,
-        tables: np.ndarray,
-        n_shards: int,
+    def sums(self, customers: np.ndarray, tables: np.ndarray) -> list[np.ndarray]:
+        """For each key, its customers as a dish, and its two totals as a restaurant."""
+        parts = (self.suffixes, tables), (self.prefixes, customers), (self.prefixes, tables)
+        return [_sum_by(places, values, len(self.keys)) for places, values in parts]
+
+    def send(
+        self, length: int, kind: str, sender: int, values: list[np.ndarray], n_shards: int
     ) -> Iterator[Parcel]:
-        """Tell the level above the customers of its dishes, and its restaurants' two totals."""
+        """Send the keys, with any values for each, to the level above."""
         if length > 0:
-            parts = (self.suffixes, tables), (self.prefixes, customers), (self.prefixes, tables)
-            sums = [_sum_by(places, values, len(self.keys)) for places, values in parts]
-            yield from address(length - 1, kind, sender, self.keys, sums, n_shards)
+            yield from address(length - 1, kind, sender, self.keys, values, n_shards)
+
+    def report(
+        self, length: int, sender: int, customers: np.ndarray, tables: np.ndarray, n_shards: int
+    ) -> Iterator[Parcel]:
+        """Tell the level above the `sums`, in the order of the keys that it already has."""
+        for parcel in self.send(length, REPORT, sender, self.sums(customers, tables), n_shards):
+            yield replace(parcel, keys=NO_KEYS)
 
 
-def _add_reports(keys: np.ndarray, reports: list[Parcel]) -> list[np.ndarray]:
+def _add_reports(reports: list[Parcel], places: list[np.ndarray], size: int) -> list[np.ndarray]:
     if not reports:
-        return list(np.zeros((3, len(keys)), np.int64))
-    places = np.concatenate([find(keys, report.keys) for report in reports])
-    return [_sum_by(places, values, len(keys) + 1)[:-1] for values in joined_values(reports)]
+        return list(np.zeros((3, size), np.int64))
+    all_places = np.concatenate(places)
+    return [_sum_by(all_places, values, size + 1)[:-1] for values in joined_values(reports)]
+
+
+def _replies(
+    reports: list[Parcel], places: list[np.ndarray], draws: list[np.ndarray]
+) -> Iterator[Parcel]:
+    """Send the first of the `draws` for each reported dish, and the others for each restaurant."""
+    of_dishes, *of_restaurants = (np.append(each, 0) for each in draws)
+    for report, own in zip(reports, places, strict=True):
+        customers, _, guest_tables = report.values
+        dishes, restaurants = own[customers > 0], own[guest_tables > 0]
+        asked_for = [of_dishes[dishes], *(each[restaurants] for each in of_restaurants)]
+        yield Parcel(report.length + 1, report.sender, REPLY, report.shard, NO_KEYS, asked_for)
+
+
+def _ranks(places: np.ndarray) -> np.ndarray:
+    """Each place's position among the distinct ones."""
+    return (np.cumsum(np.bincount(places) > 0) - 1)[places]
 
 
 def _sum_by(places: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
 
 _folder_lock = threading.Lock()
 _checkpoints_made: ContextVar[list[str] | None] = ContextVar("checkpoints_made", default=None)
@@ -110,8 +111,19 @@ class Workspace:
         self._paths[table] = path
         return table
 
+    def store_grouped(self, frame: DataFrame, n_partitions: int, keys: Sequence[str]) -> DataFrame:
+        """Shuffle and sort a frame once, so that no later grouping by `keys` has to.
+
+        The table is a checkpoint, since Spark would not know how a Parquet folder is partitioned.
+        """
+        # A checkpoint remembers its partitioning only if its plan was not adaptive.
+        with _settings(self._spark, {ADAPTIVE_SETTING: "false", SHUFFLE_CLEANUP_SETTING: "true"}):
+            table = checkpoint(frame.repartition(n_partitions, *keys).sortWithinPartitions(*keys))
+        self._paths[table] = table._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+        return table
+
     def release(self, table: DataFrame) -> None:
-        """Delete a table that `store` returned. Any other frame is left alone."""
+        """Delete a table that was stored here. Any other frame is left alone."""
         if table in self._paths:
             file_system, location = _hadoop_path(self._spark, self._paths.pop(table))
             file_system.delete(location, True)
@@ -129,6 +141,18 @@ def materialise(frame: DataFrame, options: Mapping[str, str] | None = None) -> D
     return Workspace(frame.sparkSession, options).store(frame)
 
 
+@contextmanager
+def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

@@ -13,8 +13,9 @@ from panelwise.llm import queries
 from panelwise.llm.pitman_yor import model, ngrams, parcels, seating
 from panelwise.llm.pitman_yor.model import PitmanYorModel
 from panelwise.llm.pitman_yor.seating import Settings
+from panelwise.sources.storage import ADAPTIVE_SETTING, Workspace
 from tests.llm.corpus import documents_in, in_order, table_of
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 
 TRIGRAMS = Settings(order=3, discount=0.6, strength=2.0, burn_in=1, samples=2)
 END = ""
@@ -191,3 +192,27 @@ def test_a_counted_word_pair_is_sent_without_a_key_of_its_own():
     batch = pa.record_batch({"bytes": [text.encode() for text in texts]})
     sent = model._count_ngrams(iter([batch]), order=2, n_shards=2)
     assert sum(each.nbytes for each in sent) < 5 * n_pairs
+
+
+def test_a_step_of_the_sampler_shuffles_neither_chains_nor_keys(spark, monkeypatch):
+    store, plans, keyed = Workspace.store, [], []
+
+    def recording_store(workspace, frame):
+        table = store(workspace, frame)
+        plans.append(plan_of(frame))
+        keyed.append({row.kind for row in table.where("n_keys > 0").select("kind").collect()})
+        return table
+
+    monkeypatch.setattr(Workspace, "store", recording_store)
+    monkeypatch.setattr(model, "BYTES_PER_PART", 5_000)
+    PitmanYorModel.fit(table_of(spark, TRAINING), Settings(burn_in=0, samples=2))
+    assert keyed[1:-1] == [set(), set(), {seating.SEATED}]
+    assert {plan.count("Exchange") for plan in plans[1:-1]} == {model.STEPS_PER_TABLE}
+    assert spark.conf.get(ADAPTIVE_SETTING) == "true"
+
+
+def test_a_seed_fixes_the_scores_of_null_empty_and_repeated_rows(spark, fitted):
+    rows = [(None, None), (1, ""), (None, "ONCE never"), *[(2, chain_text(0))] * 2]
+    scored = fitted.score(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = [-8.127788665208904] * 2 + [-5.791516205272682] + [-1.4378508991127246] * 2
+    assert sorted(row.score for row in scored) == pytest.approx(expected, rel=1e-12)
