Fetch features only for the neighbours that oversampling draws

Symptom: smote_oversample shuffled 80 MB for a cohort of 150,000 panels.
Evidence: Its largest exchange, 19.4 MB, held 268,482 candidate pairs with the features of both ends, for 58,720 draws.
Fix: The search returns row numbers only, and the drawn pairs then join the features. Those are shuffled once for both ends and never broadcast.
Effect, together with 6 more commits on this code: at 1 GB of input CPU 847 -> 775 s, shuffle 1.74 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 377 -> 261 MB; at 6 GB of input CPU 4199 -> 2679 s, shuffle 15.77 -> 6.35 GB, spill 0.29 -> 0.00 GB, read 1.87 -> 1.86 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 906 -> 604 MB; with hot keys, at 1 GB of input CPU 989 -> 745 s, shuffle 1.74 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 377 -> 261 MB.

@@ -61,7 +61,7 @@ def minority_neighbours(
 ) -> DataFrame:
     """Each minority row's `k` nearest other minority rows, by unscaled Euclidean distance."""
     minority = rows.where(F.col("label") == ClassSizes.of(rows).minority_label)
-    return _fellows(minority, features, k, key, EXACT, with_values=False).select(
+    return _fellows(minority, features, k, key, EXACT).select(
         key,
         "place",
         F.col("donor_id").alias("neighbour_id"),
@@ -87,22 +87,29 @@ def synthetic_rows(
         key, *map(quoted, features), F.lit(1).alias("_rows")
     )
     numbered = checkpoint(shuffled_totals(minority, ["_rows"], key, seed, "minority"))
-    base = F.array(*(named(name).cast("double") for name in features))
-    bases = numbered.withColumns({"base": base, "base_no": F.col("_rows_before")})
-    pairs = _fellows(bases, features, k, key, reach, carry=["base", "base_no"])
+    numbered = numbered.selectExpr("*", "_rows_before AS base_no", "_rows_before AS donor_no")
+    pairs = _fellows(numbered, features, k, key, reach, carry=["base_no"], tags=["donor_no"])
     draws = rows.sparkSession.range(sizes.n_synthetic).select(
         F.col("id").alias("synthetic_no"),
         uniform_index("id", seed, "base", sizes.n_minority).alias("base_no"),
         (uniform_index("id", seed, "neighbour", min(k, sizes.n_minority - 1)) + 1).alias("place"),
-        uniform("id", seed, "share").alias("share"),
     )
     # Draws are spread evenly over the pairs, so the join is skewed only if the pairs are few.
-    n_pairs, pair_width, draw_width = sizes.n_minority * k, 2 * len(features) + 4, 4
+    n_pairs, pair_width, draw_width = sizes.n_minority * k, 5, 3
     if sizes.n_synthetic * draw_width < n_pairs * pair_width:
         draws = broadcast_if_small(draws, sizes.n_synthetic, draw_width)
     else:
         pairs = broadcast_if_small(pairs, n_pairs, pair_width)
-    return draws.join(pairs, ["base_no", "place"]).selectExpr(
+    # Most candidates are never drawn, so only the drawn pairs fetch the features of their ends.
+    # Those grow with the table, so they are never broadcast.
+    values = F.array(*(named(name).cast("double") for name in features))
+    ends = numbered.select("_rows_before", values).hint("merge")
+    drawn = (
+        draws.join(pairs, ["base_no", "place"])
+        .join(ends.toDF("base_no", "base"), "base_no")
+        .join(ends.toDF("donor_no", "donor_values"), "donor_no")
+    )
+    return drawn.withColumn("share", uniform("synthetic_no", seed, "share")).selectExpr(
         "synthetic_no",
         f"{key} AS base_id",
         "donor_id AS neighbour_id",
@@ -143,12 +150,12 @@ def _fellows(
     key: str,
     reach: float,
     carry: Sequence[str] = (),
-    with_values: bool = True,
+    tags: Sequence[str] = (),
 ) -> DataFrame:
     """Search a table for its own rows, with one neighbour to spare for the row itself."""
-    index = NeighbourIndex(rows, key, Space(features, averaged=False), k + 1)
+    index = NeighbourIndex(rows, key, Space(features, averaged=False), k + 1, tags=tags)
     return (
-        index.search(rows, [key], carry=carry, reach=reach, with_values=with_values)
+        index.search(rows, [key], carry=carry, reach=reach, with_values=False)
         .where(F.col("donor_id") != F.col(key))
         .withColumn("place", F.row_number().over(Window.partitionBy(key).orderBy("place")))
         .where(F.col("place") <= k)

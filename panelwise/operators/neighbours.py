@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 import panelwise
 from panelwise.functions.names import named, quoted
@@ -51,18 +51,25 @@ class NeighbourIndex:
     """Donors laid out for any number of searches for their `k` nearest; `key` breaks ties.
 
     A `lasting` index is stored in order of cells, so that a search reads only those it visits.
+    `tags` are further columns of the donors, which every match shows beside `donor_id`.
     """
 
     def __init__(
-        self, donors: DataFrame, key: str, space: Space, k: int = NEIGHBOURS, lasting: bool = False
+        self,
+        donors: DataFrame,
+        key: str,
+        space: Space,
+        k: int = NEIGHBOURS,
+        lasting: bool = False,
+        tags: Sequence[str] = (),
     ):
-        self._space, self._k = space, k
+        self._space, self._k, self._tags = space, k, tags
         size = donors.count()
         # Donors that fit into one cell need no sample, no boxes and no second step.
         is_large = size > donor_cells.CELL_ROWS
         self._views = _choose_views(donors, key, space, size) if is_large else []
         every_view = f"explode(array({', '.join(f'{view}L' for view in [0, *self._views])}))"
-        placed = space.place(donors, every_view, named(key).alias("donor_id"))
+        placed = space.place(donors, every_view, named(key).alias("donor_id"), *map(named, tags))
         thin = self._thinned if is_large else self._without_spare_copies
         self._donors, self._cells = thin(placed), None
         if is_large:
@@ -104,7 +111,7 @@ class NeighbourIndex:
             axis.alias("_wanted"),
             F.lit(math.inf).alias("_radius"),
         )
-        task = _Task(space, k, reach, whole_donors=with_values and wanted is None)
+        task = _Task(space, k, reach, whole_donors=with_values and wanted is None, tags=self._tags)
         matches = self._meet_in_two_steps(visits, task) if self._cells else self._meet(visits, task)
         if not with_values:
             matches = matches.drop("donor_value")
@@ -152,7 +159,7 @@ class NeighbourIndex:
         return matches.union(self._meet(onward.select(at_home.columns), task))
 
     def _meet(self, visits: DataFrame, task: "_Task") -> DataFrame:
-        schema = task.schema(visits.schema, self._donors.schema["donor_id"])
+        schema = task.schema(visits.schema, self._donors.schema)
         return meet(visits, self._donors, task, schema)
 
 
@@ -169,12 +176,14 @@ class _Task:
     reach: float
     whole_donors: bool
     regions: Boxes | None = None
+    tags: Sequence[str] = ()
 
-    def schema(self, visits: StructType, donor_id: StructField) -> StructType:
+    def schema(self, visits: StructType, donors: StructType) -> StructType:
+        donor = [donors[name] for name in ("donor_id", *self.tags)]
         shown = "donor_values array<double>" if self.whole_donors else "donor_value double"
         figures = StructType.fromDDL(f"{shown}, nearness double, squared_sum double, n_shared int")
         query, *visit = [*visits, *StructType.fromDDL("_home long, _reach double")]
-        return StructType([query, donor_id, *figures, *(visit if self.regions else [])])
+        return StructType([query, *donor, *figures, *(visit if self.regions else [])])
 
     def __call__(self, visits: pa.Table, donors: pa.Table) -> Iterator[pa.Table]:
         space, donors = self.space, donors.sort_by("donor_id").combine_chunks()
@@ -192,7 +201,7 @@ class _Task:
             return pa.table(
                 {
                     "query": visits["query"].take(rows),
-                    "donor_id": chosen["donor_id"],
+                    **{name: chosen[name] for name in ("donor_id", *self.tags)},
                     **self._shown(values, wanted[rows]),
                     "nearness": nearness[rows, places],
                     "squared_sum": np.nansum(difference**2, axis=1),

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from panelwise.operators import lookup
+from panelwise.operators import donor_cells, lookup, neighbours
 from panelwise.operators.balancing import ClassSizes, oversample, synthetic_rows
 from panelwise.operators.splitting import with_holdout_side, with_ordered_fold, with_stratified_fold
 from panelwise.queries import features_sql, sampling, sampling_sql
@@ -136,3 +136,26 @@ def test_the_smaller_of_draws_and_neighbours_is_broadcast(spark, monkeypatch, n_
     assert re.findall(r"BroadcastHashJoin \[base_no.*Build(\w+)", plan_of(synthetic)) == [side]
     monkeypatch.setattr(lookup, "BROADCAST_NUMBERS", 0)
     assert_same_rows(synthetic, synthetic_rows(rows, ["tb"]))
+
+
+def test_candidate_neighbours_travel_without_their_features(spark, monkeypatch):
+    schemas = []
+
+    def note_and_meet(visits, residents, work, schema):
+        schemas.extend([visits.schema, schema])
+        return donor_cells.meet(visits, residents, work, schema)
+
+    monkeypatch.setattr(neighbours, "meet", note_and_meet)
+    rows = cohort(spark, 50, 20)
+    assert_interpolated(synthetic_rows(rows, ["tb"]).toPandas(), rows.toPandas(), ["tb"])
+    assert schemas and not any("array" in schema.simpleString() for schema in schemas)
+
+
+def test_rows_with_one_key_keep_their_own_features_and_keyless_ones_give_none(spark):
+    minority = [(None, 3.0, 1.0), (1, 0.0, 1.0), (1, 50.0, 2.0), (2, 4.0, None), (3, 47.0, 3.0)]
+    rows = [(*row, 1) for row in minority] + [(n, 9.0, 9.0, 0) for n in range(10, 30)]
+    table = spark.createDataFrame(rows, "panel_id long, tb double, db double, label int")
+    found = sorted(synthetic_rows(table, ["tb", "db"], k=3).collect())
+    assert [row[:3] for row in found] == [(3, 2, 1), (4, 3, 1), (8, 3, 1), (14, 2, 3)]
+    assert [round(row.tb, 3) for row in found] == [0.737, 47.729, 47.132, 34.055]
+    assert [row.db is None for row in found] == [True, False, False, True]
