Keep a few wild ratios from deciding the cells of a minority search

Symptom: Once the minority outgrows one cell, smote_oversample and minority_neighbours shuffle almost every row to almost every cell.
Evidence: A denominator near zero makes a ratio huge, so that narrow feature looked widest. Cells were cut along it and overlapped in the features that decide distance.
Fix: The exact minority search cuts where the bulk of the rows is widest. Approximate searches keep their cuts, and so their results.
Effect, together with 6 more commits on this code: at 1 GB of input CPU 847 -> 775 s, shuffle 1.74 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 377 -> 261 MB; at 6 GB of input CPU 4199 -> 2679 s, shuffle 15.77 -> 6.35 GB, spill 0.29 -> 0.00 GB, read 1.87 -> 1.86 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 906 -> 604 MB; with hot keys, at 1 GB of input CPU 989 -> 745 s, shuffle 1.74 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 377 -> 261 MB.

@@ -153,7 +153,9 @@ def _fellows(
     tags: Sequence[str] = (),
 ) -> DataFrame:
     """Search a table for its own rows, with one neighbour to spare for the row itself."""
-    index = NeighbourIndex(rows, key, Space(features, averaged=False), k + 1, tags=tags)
+    # Features include ratios, which a denominator near zero sends into the millions.
+    space = Space(features, averaged=False, by_bulk=reach == EXACT)
+    index = NeighbourIndex(rows, key, space, k + 1, tags=tags)
     return (
         index.search(rows, [key], carry=carry, reach=reach, with_values=False)
         .where(F.col("donor_id") != F.col(key))

@@ -49,13 +49,15 @@ class Cuts:
     child: np.ndarray
 
     @classmethod
-    def into_cells(cls, points: np.ndarray, leaf_rows: int, copies: np.ndarray | int = 1) -> Self:
+    def into_cells(
+        cls, points: np.ndarray, leaf_rows: int, copies: np.ndarray | int = 1, by_bulk: bool = False
+    ) -> Self:
         """Cuts for leaves that are costly to visit.
 
         A query must visit one leaf for every pattern of gaps in the axes that are cut. So few
         axes are used, and points are separated by those patterns before any value is cut.
         """
-        return cls.through(points, leaf_rows, few_axes=True, copies=copies)
+        return cls.through(points, leaf_rows, few_axes=True, copies=copies, by_bulk=by_bulk)
 
     @classmethod
     def through(
@@ -64,6 +66,7 @@ class Cuts:
         leaf_rows: int,
         few_axes: bool = False,
         copies: np.ndarray | int = 1,
+        by_bulk: bool = False,
     ) -> Self:
         """Halve the points until at most `leaf_rows` distinct ones remain together.
 
@@ -72,7 +75,7 @@ class Cuts:
         members, nodes, copies = [np.arange(len(points))], [], np.broadcast_to(copies, len(points))
         for rows in members:
             is_overfull = len(rows) > leaf_rows or copies[rows].sum() > OVERFILL * leaf_rows
-            split = _best_cut(points[rows], few_axes) if is_overfull else None
+            split = _best_cut(points[rows], few_axes, by_bulk) if is_overfull else None
             nodes.append((*split, len(members)) if split else (0, 0.0, 0))
             if split:
                 above = points[rows, split[0]] > split[1]
@@ -88,14 +91,19 @@ class Cuts:
         return node
 
 
-def _best_cut(points: np.ndarray, few_axes: bool) -> tuple[int, float] | None:
-    """Part groups first; then cut the axis along which the bulk of the points is widest."""
+def _best_cut(points: np.ndarray, few_axes: bool, by_bulk: bool) -> tuple[int, float] | None:
+    """Part groups first; then cut the axis along which the bulk of the points is widest.
+
+    Extreme values add a little to a width or, `by_bulk`, count only if no bulk has any.
+    """
     ordered = np.sort(points.T)
     last = np.count_nonzero(~np.isnan(ordered), axis=1) - 1
     picks = np.stack([0 * last, last // 8, last - last // 8, last], axis=1)
     least, lower, upper, most = np.take_along_axis(ordered, picks, axis=1).T
     width = np.fmax(upper - lower + (most - least) / 1024, 0)
     width[:LABELS] = np.where(width[:LABELS] > 0, np.inf, 0)
+    if by_bulk and (upper > lower)[LABELS:].any():
+        width[LABELS:] = np.fmax(upper - lower, 0)[LABELS:]
     has_gaps = (last >= 0) & (last < len(points) - 1)
     appeal = width
     if few_axes:

@@ -84,7 +84,9 @@ class DonorCells:
         space = self._space
 
         def cut(sample: pa.Table, region: pa.Table) -> pa.Table:
-            return _tree_row(region, Cuts.into_cells(space.points(sample), SAMPLE_ROWS_PER_CELL))
+            points = space.points(sample)
+            cells = Cuts.into_cells(points, SAMPLE_ROWS_PER_CELL, by_bulk=space.by_bulk)
+            return _tree_row(region, cells)
 
         def locate(tree: dict, rows: pa.Table) -> tuple:
             return ..., Cuts(**tree).leaf_of(space.points(rows))
@@ -201,7 +203,7 @@ def _cut_regions(placed: DataFrame, space: Space, size: int, k: int) -> Cuts:
         F.expr(f"least(count(*), {k}) AS _copies"),
     )
     rows, leaf_rows = distinct.toArrow(), math.ceil(n_sampled / n_regions)
-    return Cuts.into_cells(space.points(rows), leaf_rows, rows["_copies"].to_numpy())
+    return Cuts.into_cells(space.points(rows), leaf_rows, rows["_copies"].to_numpy(), space.by_bulk)
 
 
 def _with_cell(placed: DataFrame, locate: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:

@@ -18,11 +18,15 @@ class Space:
 
     It is the sum of squared differences over the `coordinates` that two rows both have or, if
     `averaged`, their mean, which takes at least one. Only rows equal in `by` are compared.
+
+    A space that is cut `by_bulk` is not cut along a narrow coordinate for the sake of a few wild
+    values. That changes the cost of an exact search, and the neighbours of an approximate one.
     """
 
     coordinates: Sequence[str]
     averaged: bool
     by: Sequence[str] = ()
+    by_bulk: bool = False
 
     @property
     def axes(self) -> list[str]:

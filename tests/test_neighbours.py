@@ -357,3 +357,20 @@ def test_minority_neighbours_are_found_without_returning_their_features(spark, m
     found = balancing.minority_neighbours(rows, ["a"], k=1).collect()
     assert sorted(found) == [(0, 1, 1, 1), (1, 1, 0, 1), (2, 1, 1, 3)]
     assert "donor_id" in returned and "donor_values" not in returned
+
+
+def test_a_few_wild_ratios_do_not_send_every_minority_row_to_every_cell(spark, monkeypatch):
+    ratio = "IF(id % 100 = 0, 1e9, pmod(hash(id), 100) / 100) AS ratio"
+    rows = spark.range(4_000).selectExpr("id AS panel_id", "id AS a", ratio, "int(id < 1600) label")
+    in_one_cell = balancing.minority_neighbours(rows, ["a", "ratio"]).toArrow()
+    n_visits = []
+
+    def meet_and_count(visits, *arguments):
+        n_visits.append(visits.count())
+        return donor_cells.meet(visits, *arguments)
+
+    monkeypatch.setattr(neighbours, "meet", meet_and_count)
+    monkeypatch.setattr(donor_cells, "CELL_ROWS", 200)
+    assert_same_rows(balancing.minority_neighbours(rows, ["a", "ratio"]), in_one_cell)
+    at_home, onward = n_visits
+    assert onward < at_home / 4
