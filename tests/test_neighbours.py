@@ -374,3 +374,31 @@ def test_a_few_wild_ratios_do_not_send_every_minority_row_to_every_cell(spark, m
     assert_same_rows(balancing.minority_neighbours(rows, ["a", "ratio"]), in_one_cell)
     at_home, onward = n_visits
     assert onward < at_home / 4
+
+
+def test_visits_and_matches_are_flat_rows_of_numbers(spark, monkeypatch):
+    kinds = set()
+
+    def note_and_meet(visits, residents, work, schema):
+        kinds.update(field.dataType.typeName() for field in [*visits.schema, *schema])
+        return donor_cells.meet(visits, residents, work, schema)
+
+    monkeypatch.setattr(neighbours, "meet", note_and_meet)
+    rows = spark.range(9).selectExpr("id AS panel_id", "id * 1D AS a", "nullif(id, 8) * 2D AS b")
+    found = Imputer(rows, ["a", "b"], k=1).nearest_donors(rows).collect()
+    assert [row[:5] for row in found] == [(8, "b", 1, 7, 14)]
+    assert kinds == {"integer", "long", "double"}
+
+
+@pytest.mark.parametrize("cell_rows", [10, 1_000])
+def test_keyless_rows_get_the_mean_and_rows_with_one_key_share_donors(
+    spark, monkeypatch, cell_rows
+):
+    monkeypatch.setattr(donor_cells, "CELL_ROWS", cell_rows)
+    donors = spark.range(41).selectExpr("id AS panel_id", "id * 1D AS a", "id * 2D AS b")
+    imputer = Imputer(donors, ["a", "b"], k=2, lasting=True)
+    rows = [(None, 3.0, None), (7, 10.0, None), (7, 40.0, None), (8, None, None)]
+    table = spark.createDataFrame(rows, "panel_id long, a double, b double")
+    filled = imputer.transform(table).orderBy("a").collect()
+    assert filled == [(None, 3, 40), (7, 10, 50), (8, 20, 40), (7, 40, 50)]
+    assert imputer.transform(table.limit(0)).isEmpty()
