@@ -402,3 +402,15 @@ def test_keyless_rows_get_the_mean_and_rows_with_one_key_share_donors(
     filled = imputer.transform(table).orderBy("a").collect()
     assert filled == [(None, 3, 40), (7, 10, 50), (8, 20, 40), (7, 40, 50)]
     assert imputer.transform(table.limit(0)).isEmpty()
+
+
+def test_a_lasting_index_writes_its_donors_once_and_a_few_cells_to_a_file(spark, monkeypatch):
+    monkeypatch.setattr(donor_cells, "CELL_ROWS", 100)
+    monkeypatch.setattr(donor_cells, "checkpoint", Mock(wraps=donor_cells.checkpoint))
+    donors = spark.range(3_000).selectExpr("id", "id * 1D AS a")
+    index = neighbours.NeighbourIndex(donors, "id", Space(["a"], averaged=True), lasting=True)
+    donor_cells.checkpoint.assert_not_called()
+    stored = index._donors.select("donor_id", "_cell", "_metadata.file_name").toPandas()
+    assert sorted(stored.donor_id) == list(range(3_000))
+    assert stored.sort_values("file_name", kind="stable")["_cell"].is_monotonic_increasing
+    assert stored.groupby("file_name")["_cell"].nunique().max() == donor_cells.CELLS_PER_TASK
