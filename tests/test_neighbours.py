@@ -414,3 +414,16 @@ def test_a_lasting_index_writes_its_donors_once_and_a_few_cells_to_a_file(spark,
     assert sorted(stored.donor_id) == list(range(3_000))
     assert stored.sort_values("file_name", kind="stable")["_cell"].is_monotonic_increasing
     assert stored.groupby("file_name")["_cell"].nunique().max() == donor_cells.CELLS_PER_TASK
+
+
+@pytest.mark.parametrize(("max_named", "n_checkpoints"), [(3, 0), (2, 1)])
+def test_visits_to_few_cells_are_counted_without_a_checkpoint(
+    spark, monkeypatch, max_named, n_checkpoints
+):
+    monkeypatch.setattr(donor_cells, "MAX_NAMED_CELLS", max_named)
+    monkeypatch.setattr(donor_cells, "checkpoint", Mock(wraps=donor_cells.checkpoint))
+    visits = spark.range(30).selectExpr("id", "id % 3 AS _cell")
+    residents = spark.range(5).selectExpr("id AS donor_id", "id AS _cell")
+    met = donor_cells.meet(visits, residents, lambda arrived, present: arrived, visits.schema)
+    assert sorted(met.collect()) == visits.collect()
+    assert donor_cells.checkpoint.call_count == n_checkpoints
