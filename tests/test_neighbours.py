@@ -427,3 +427,19 @@ def test_visits_to_few_cells_are_counted_without_a_checkpoint(
     met = donor_cells.meet(visits, residents, lambda arrived, present: arrived, visits.schema)
     assert sorted(met.collect()) == visits.collect()
     assert donor_cells.checkpoint.call_count == n_checkpoints
+
+
+@pytest.mark.parametrize("averaged", [False, True])
+@pytest.mark.parametrize("n_shared", [0, 3])
+def test_axes_that_one_side_lacks_altogether_are_not_sifted(averaged, n_shared):
+    points = np.random.default_rng(0).normal(size=(2_040, boxes.LABELS + n_shared + 2)).round(1)
+    points[:, : boxes.LABELS] = 1
+    queries, donors = points[:40], points[40:]
+    queries[:, -1] = donors[:, -2] = np.nan
+    wanted, no_radius = np.zeros(40, int), np.full(40, np.inf)
+    assert boxes._Sieve(queries, wanted, donors, averaged)._asking.shape == (40, n_shared + 2)
+    found, _ = boxes.nearest_in_block(queries, wanted, no_radius, donors, 5, averaged, 1.0)
+    for query, rows in zip(queries, found, strict=True):
+        nearness = nearness_to_all(query[2:], donors[:, 2:], averaged).round(8)
+        ranked = np.argsort(nearness, kind="stable")[:5]
+        assert rows[rows >= 0].tolist() == ranked[~np.isnan(nearness[ranked])].tolist()
